@@ -1,0 +1,71 @@
+"""SQL expressions over schemaless JSON documents held as variants.
+
+Each helper takes the SQL name of a variant and a dotted path, and returns SQL text, so it works
+in ``selectExpr`` and inside the lambda of a higher-order function alike. None of them fails on a
+field of the wrong type, and a path through anything but an object is simply absent.
+"""
+
+from salesflow.functions.text import PLAIN_DECIMAL, to_number
+
+
+def field(doc: str, path: str, as_type: str = "variant") -> str:
+    """The field cast to ``as_type``; null if it is absent or cannot be cast."""
+    return f"try_variant_get({doc}, '$.{path}', '{as_type}')"
+
+
+def has(doc: str, path: str) -> str:
+    """True if the field exists, even as JSON null."""
+    return f"({field(doc, path)} IS NOT NULL)"
+
+
+def elements(doc: str, path: str) -> str:
+    """The elements of an array field; null if the field is no array."""
+    return field(doc, path, "array<variant>")
+
+
+def is_string(doc: str, path: str) -> str:
+    """True if the field is a JSON string."""
+    return f"({_type_name(doc, path)} <=> 'STRING')"
+
+
+def is_number(doc: str, path: str) -> str:
+    """True if the field is a JSON number."""
+    return f"coalesce({_type_name(doc, path)} RLIKE '^(BIGINT|DECIMAL|DOUBLE)', false)"
+
+
+def text(doc: str, path: str) -> str:
+    """A scalar as text, a container as empty text, and null if absent or JSON null."""
+    value = field(doc, path, "string")
+    has_bracket = f"startswith({value}, '[') OR startswith({value}, '{{')"
+    return f"IF(({has_bracket}) AND NOT {is_string(doc, path)}, '', {value})"
+
+
+def literal_text(doc: str, path: str) -> str:
+    """Like ``text``, but JSON null reads as the word ``null``."""
+    return f"coalesce({text(doc, path)}, IF({has(doc, path)}, 'null', NULL))"
+
+
+def number(doc: str, path: str) -> str:
+    """A number or plain decimal text as its value, true as 1, and anything else as 0."""
+    from_text = to_number(field(doc, path, "string"))
+    return f"IF({is_string(doc, path)}, {from_text}, coalesce({field(doc, path, 'double')}, 0D))"
+
+
+def whole_number(doc: str, path: str) -> str:
+    """Like ``number``, but as a BIGINT without the fraction; 0 if it is out of range."""
+    digits = f"regexp_extract({field(doc, path, 'string')}, {PLAIN_DECIMAL}, 1)"
+    from_text = f"try_cast({digits} AS BIGINT)"
+    return f"coalesce(IF({is_string(doc, path)}, {from_text}, {field(doc, path, 'bigint')}), 0L)"
+
+
+def with_fields(doc: str, **values: str) -> str:
+    """The object ``doc`` with fields added or overwritten. A null value leaves its field as is."""
+    entries = ", ".join(f"'{name}', CAST({value} AS VARIANT)" for name, value in values.items())
+    return f"""to_variant_object(map_zip_with(
+        try_cast({doc} AS MAP<STRING, VARIANT>),
+        map_filter(map({entries}), (_, supplied) -> supplied IS NOT NULL),
+        (_, own, supplied) -> coalesce(supplied, own)))"""
+
+
+def _type_name(doc: str, path: str) -> str:
+    return f"schema_of_variant({field(doc, path)})"

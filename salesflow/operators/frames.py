@@ -1,0 +1,42 @@
+"""Small helpers for building and running DataFrames."""
+
+import json
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """Return a DataFrame without rows, which the optimizer removes from any plan."""
+    return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
+
+
+def literal_frame(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
+    """Return a few rows of JSON values as a DataFrame that needs no Python worker."""
+    return spark.sql("SELECT inline(from_json(?, ?))", [json.dumps(rows), f"ARRAY<STRUCT<{schema}>>"])
+
+
+def derive(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Add or replace columns, each given as SQL text."""
+    kept = [f"`{name}`" for name in rows.columns if name not in expressions]
+    return rows.selectExpr(*kept, *(f"{sql} AS `{name}`" for name, sql in expressions.items()))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows that several actions read, and free them afterwards."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Submit independent Spark actions at once and return their results in order."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

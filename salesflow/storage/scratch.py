@@ -1,0 +1,59 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import atexit
+import re
+import shutil
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """Return the folder that ``spark.checkpoint.dir`` names, and make checkpoints go there.
+
+    Only a local session may leave it unset; it then gets a temporary folder for this process.
+    """
+    context = spark.sparkContext
+    checkpoints = context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or checkpoints
+    if not folder:
+        if not re.match(r"local($|\[|-cluster\[)", context.master):
+            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="salesflow-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    if not checkpoints:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """Return an unused path in the shared folder."""
+    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them, with their partitions and order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write the rows as a new Parquet table, by default in the shared folder, and read it back.
+
+    Later plans start from the table, prune its columns and know its true size.
+    """
+    spark = rows.sparkSession
+    folder = folder or new_folder(spark, "table")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_and_count(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """Materialize the rows and, in the same pass, count those that meet ``condition``."""
+    observation = Observation()
+    table = materialize(rows.observe(observation, F.expr(f"count_if({condition}) AS matching")))
+    return table, observation.get["matching"]

@@ -48,3 +48,10 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     firsts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1)
     first = f"array({', '.join(f'{position}L' for position in firsts)})[{partition}]"
     return ordered.selectExpr(f"{first} + _id % {_IDS_PER_PARTITION} AS position", *rows.columns)
+
+
+def cut_points(rows: DataFrame, column: Column | str, parts: int) -> list[int]:
+    """Return rising values that cut the rows into about equal parts. Times are epoch seconds."""
+    values = rows.select(column).toDF("value").selectExpr("bigint(value) AS value")
+    shares = [part / parts for part in range(1, parts)]
+    return sorted({int(cut) for cut in values.approxQuantile("value", shares, 0.01)})

@@ -1,0 +1,67 @@
+"""Repair of stored invoices whose seller registered only after they arrived."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from salesflow.functions.times import seconds_between
+from salesflow.operators.joins import asof_join, lookup_join
+from salesflow.operators.ranking import LOG_ORDER, keep_last
+from salesflow.records.invoices import read_invoices
+from salesflow.records.sellers import SELLER_DETAILS, read_seller_versions
+from salesflow.storage.scratch import materialize, new_folder
+from salesflow.storage.tables import MergedTable
+
+_ROWS = """offset_no BIGINT, invoice_id STRING, ssn STRING, state STRING, salesman STRING,
+    city STRING, country STRING, total_amount DOUBLE, waited_seconds DOUBLE, arrived_at TIMESTAMP"""
+
+_INVOICE = ("offset_no", "invoice_id", "ssn", "total_amount", "arrived_at")
+_SELLER = ("seller.seller_name AS salesman", "seller.city", "seller.country")
+
+
+class RepairableResults:
+    """One row per invoice, whose ``state`` is ON_TIME, UNMATCHED or, after a repair, REPAIRED."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = MergedTable(spark, folder, _ROWS, self._prefer_repaired)
+
+    def store(self, invoices: DataFrame, sellers: DataFrame) -> None:
+        """Fill the table, unless it is filled, with each invoice's seller as known on arrival."""
+        wanted = invoices.withColumnsRenamed({"seller_ssn": "ssn", "amount": "total_amount"})
+        rows = asof_join(wanted.select(*_INVOICE), sellers, ["ssn"], "seller").selectExpr(
+            *_INVOICE,
+            *_SELLER,
+            "IF(seller IS NULL, 'UNMATCHED', 'ON_TIME') AS state",
+            "double(NULL) AS waited_seconds",
+        )
+        self._table.put(0, rows)
+
+    def repair(self, sellers: DataFrame) -> None:
+        """Give each unmatched row its seller's first version, if there is one by now."""
+        first = F.min(F.struct(*LOG_ORDER, *SELLER_DETAILS)).alias("seller")
+        unmatched = self._table.read().where("state = 'UNMATCHED'").select(*_INVOICE)
+        repairs = (
+            lookup_join(unmatched, sellers.groupBy("ssn").agg(first), ["ssn"])
+            .where("seller IS NOT NULL")
+            .withColumn("waited_seconds", seconds_between("arrived_at", "seller.arrived_at"))
+            .selectExpr(*_INVOICE, *_SELLER, "'REPAIRED' AS state", "waited_seconds")
+        )
+        self._table.put(self._table.last_batch() + 1, repairs)
+
+    def read(self) -> DataFrame:
+        """Return the table."""
+        return self._table.read().drop("arrived_at")
+
+    @staticmethod
+    def _prefer_repaired(rows: DataFrame) -> DataFrame:
+        return keep_last(rows, ["offset_no"], ["state = 'REPAIRED'"])
+
+
+def late_seller_repair(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store every invoice with the seller known on arrival, then repair those that came too soon."""
+    sellers = materialize(read_seller_versions(spark, data_dir))
+    results = RepairableResults(spark, output_dir or new_folder(spark, "repaired-results"))
+    results.store(read_invoices(spark, data_dir), sellers)
+    results.repair(sellers)
+    return results.read()

@@ -29,8 +29,11 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    children = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
-    listing = spark._jvm.org.apache.commons.lang3.StringUtils.join(children, "\n")
+    statuses = file_system.listStatus(location)
+    children = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    # Joined in the JVM, because fetching the paths one by one takes several calls for each.
+    listing = _java(spark, "org.apache.commons.collections4.IteratorUtils").getIterator(children)
+    listing = _java(spark, "org.apache.commons.lang3.StringUtils").join(listing, "\n")
     return [posixpath.basename(child) for child in listing.splitlines()]
 
 
@@ -72,6 +75,10 @@ class FolderWriter:
             file_system.delete(location, True)
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

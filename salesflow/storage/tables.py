@@ -110,7 +110,11 @@ class MergedTable:
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Merge the rows into the table, unless this batch was merged before."""
-        self._changes.append(batch, self._merge(rows))
+        self.put(batch, self._merge(rows))
+
+    def put(self, batch: int, states: DataFrame) -> None:
+        """Like ``upsert``, for rows that are already merged among themselves."""
+        self._changes.append(batch, states)
         pending = self._changes.batches(after=self._snapshots.last_batch())
         if len(pending) >= self._compact_every:
             self._snapshots.publish(pending[-1], self.read())

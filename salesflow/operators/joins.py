@@ -1,4 +1,4 @@
-"""Lookups of facts in dimensions. Neither join drops or multiplies a fact."""
+"""Lookups of facts in dimensions. None of these joins multiplies a fact."""
 
 from collections.abc import Sequence
 
@@ -26,6 +26,12 @@ def lookup_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) ->
     )
 
 
+def semi_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the rows whose keys occur in ``wanted``, treating nulls and hot keys as a lookup does."""
+    marked = wanted.select(*keys).distinct().withColumn("_wanted", F.lit(True))
+    return lookup_join(rows, marked, keys).where("_wanted").drop("_wanted")
+
+
 def asof_join(
     facts: DataFrame,
     versions: DataFrame,

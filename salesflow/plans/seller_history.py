@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.functions.times import HOUR, time_block
-from salesflow.operators.joins import lookup_join
+from salesflow.operators.joins import lookup_join, semi_join
 from salesflow.operators.ranking import keep_last
 from salesflow.operators.sequences import following, scan, total_before, with_previous_row
 from salesflow.plans.loads import id_ranges, new_rows
@@ -59,9 +59,8 @@ class SellerHistory:
             self._versions.append(highest, seller_versions(new))
         unmerged = self._versions.batches(after=self._periods.last_batch())
         if unmerged:
-            mentioned = self._versions.read(unmerged).selectExpr("ssn", "true AS touched").distinct()
-            versions = lookup_join(self._versions.read(), mentioned, ["ssn"]).where("touched")
-            periods = seller_periods(versions.drop("touched"))
+            mentioned = semi_join(self._versions.read(), self._versions.read(unmerged), ["ssn"])
+            periods = seller_periods(mentioned)
             self._periods.put(unmerged[-1], periods.selectExpr("*", f"{unmerged[-1]}L AS revision"))
 
     def read(self) -> DataFrame:

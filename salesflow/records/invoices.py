@@ -41,7 +41,7 @@ _TABLE_FIELDS = {
     "subtotal": _number_if_present("subtotal"),
     "discount": _number_if_present("discount"),
     "total": _number_if_present("total"),
-    "line_count": f"bigint(size({_LINES}))",
+    "line_count": f"IF(doc IS NULL, NULL, bigint(size({_LINES})))",
 }
 
 _WORKING_FIELDS = {

@@ -16,6 +16,7 @@ from salesflow.monitoring.series import (
     points,
     spans,
 )
+from salesflow.operators.joins import semi_join
 from salesflow.operators.ranking import keep_last
 from salesflow.schemas import METRIC_SAMPLES
 from salesflow.sources.tables import read_table
@@ -58,9 +59,9 @@ class CounterRates(UpsertJob):
         nearby = self._samples.read().where(
             f"second BETWEEN {first - WINDOW_SECONDS} AND {last + WINDOW_SECONDS}"
         )
-        touched = _per_window(new.select(*SERIES, "ts"), "ts").drop("ts").distinct()
         pieces = _per_window(spans(points(nearby), SLIDE_SECONDS), "span_start")
-        windows = join_spans(pieces.join(touched, ["window_end", *SERIES], "semi"), "window_end")
+        touched = _per_window(new, "ts")
+        windows = join_spans(semi_join(pieces, touched, ["window_end", *SERIES]), "window_end")
         rates = windows.where("points >= 2").selectExpr(
             f"IF(metric = '{WRITE_COUNTER}', 'written', 'errors') AS counter",
             *TASK,

@@ -58,13 +58,32 @@ def whole_number(doc: str, path: str) -> str:
     return f"coalesce(IF({is_string(doc, path)}, {from_text}, {field(doc, path, 'bigint')}), 0L)"
 
 
+def object_head(**values: str) -> str:
+    """The JSON text of an object's first scalar fields, up to the comma before the next field.
+
+    Null values are left out; at least one must not be null.
+    """
+    entries = ", ".join(f"'{name}', {value}" for name, value in values.items())
+    return f"rtrim('}}', to_json(named_struct({entries}), map('ignoreNullFields', 'true'))) || ','"
+
+
+def object_tail(doc: str, **replaced: str) -> str:
+    """The JSON text of the object ``doc`` after its opening brace.
+
+    Each keyword names a field to leave out if its condition holds; at least one field must remain.
+    """
+    cases = " ".join(f"WHEN '{name}' THEN NOT ({when})" for name, when in replaced.items())
+    fields = f"try_cast({doc} AS MAP<STRING, VARIANT>)"
+    return f"substr(to_json(map_filter({fields}, (name, _) -> CASE name {cases} ELSE true END)), 2)"
+
+
 def with_fields(doc: str, **values: str) -> str:
-    """The object ``doc`` with fields added or overwritten. A null value leaves its field as is."""
-    entries = ", ".join(f"'{name}', CAST({value} AS VARIANT)" for name, value in values.items())
-    return f"""to_variant_object(map_zip_with(
-        try_cast({doc} AS MAP<STRING, VARIANT>),
-        map_filter(map({entries}), (_, supplied) -> supplied IS NOT NULL),
-        (_, own, supplied) -> coalesce(supplied, own)))"""
+    """The JSON text of the object ``doc`` with scalar fields added or overwritten.
+
+    A null value leaves its field as it is. Joining text is much faster than building new variants.
+    """
+    replaced = {name: f"{value} IS NOT NULL" for name, value in values.items()}
+    return f"{object_head(**values)} || {object_tail(doc, **replaced)}"
 
 
 def _type_name(doc: str, path: str) -> str:

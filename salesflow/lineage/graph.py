@@ -6,33 +6,67 @@ from pyspark.sql import functions as F
 from salesflow.lineage.datasets import DATASET, JOB, dataset_mentions
 from salesflow.operators.components import contract, strong_components
 from salesflow.operators.joins import lookup_join
-from salesflow.operators.paths import longest_distances, shortest_hops
+from salesflow.operators.paths import heaviest_paths, shortest_hops
 from salesflow.sources.tables import read_table
 from salesflow.storage.scratch import materialize
 
+EDGES_PER_CHUNK = 2**14
 
-def flow_graph(events: DataFrame) -> DataFrame:
+_JOB = "(true AS is_job, job_namespace AS namespace, job_name AS name)"
+_DATASET = "(false AS is_job, dataset_namespace AS namespace, dataset_name AS name)"
+
+
+def flow_graph(events: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """Return the edges from inputs to their jobs and from jobs to their outputs.
 
     Nodes are structs of ``is_job``, ``namespace`` and ``name``. Keeping jobs as nodes spares a
-    job with many inputs and outputs an edge for every pair of them.
+    job with many inputs and outputs an edge for every pair of them. Edges are cut into chunks in
+    the order of their jobs, which keeps the chains of one namespace together.
     """
-    job = "(true AS is_job, job_namespace AS namespace, job_name AS name)"
-    dataset = "(false AS is_job, dataset_namespace AS namespace, dataset_name AS name)"
     return materialize(
         dataset_mentions(events)
         .select(*JOB, "direction", *DATASET)
         .distinct()
+        .orderBy(*JOB, *DATASET)
         .selectExpr(
-            f"IF(direction = 'input', {dataset}, {job}) AS source",
-            f"IF(direction = 'input', {job}, {dataset}) AS target",
+            f"IF(direction = 'input', {_DATASET}, {_JOB}) AS source",
+            f"IF(direction = 'input', {_JOB}, {_DATASET}) AS target",
+            f"monotonically_increasing_id() DIV {edges_per_chunk} AS chunk",
         )
     )
 
 
+def rebuild_order(edges: DataFrame) -> DataFrame:
+    """Give each dataset of a ``flow_graph`` its group of mutually dependent ones, and its stage.
+
+    The stage is the greatest number of groups that have to be built, one after another, before it.
+    """
+    nodes, edges = _numbered(edges)
+    labelled = lookup_join(nodes, strong_components(edges), ["node"])
+    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
+    groups = labelled.groupBy("component").agg(
+        F.min("entity").alias("least"),
+        F.expr("count_if(NOT entity.is_job) AS group_size"),
+        F.expr("count(*) > 1 AS in_cycle"),
+    )
+    weights = groups.selectExpr("component AS source", "int(group_size > 0) AS weight")
+    steps = lookup_join(contract(edges, labelled), weights, ["source"])
+    stages = heaviest_paths(steps).withColumnRenamed("node", "component")
+    datasets = labelled.where("NOT entity.is_job")
+    return lookup_join(datasets, groups.join(stages, "component", "left"), ["component"]).selectExpr(
+        "entity.namespace AS dataset_namespace",
+        "entity.name AS dataset_name",
+        "least.namespace AS group_namespace",
+        "least.name AS group_name",
+        "group_size",
+        "in_cycle",
+        "int(zeroifnull(distance)) AS stage",
+    )
+
+
 def lineage_downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """List for every dataset all datasets downstream of it, and how many jobs away they are."""
-    edges = flow_graph(read_table(spark, data_dir, "lineage_events"))
+    edges = flow_graph(read_table(spark, data_dir, "lineage_events")).drop("chunk")
     reads = edges.where("target.is_job").withColumnRenamed("target", "job")
     writes = edges.where("source.is_job").withColumnRenamed("source", "job")
     return shortest_hops(reads.join(writes, "job")).selectExpr(
@@ -45,31 +79,20 @@ def lineage_downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lineage_rebuild_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order the datasets into stages for a full rebuild, grouping those that feed each other.
+    """Order the datasets into stages for a full rebuild, grouping those that feed each other."""
+    return rebuild_order(flow_graph(read_table(spark, data_dir, "lineage_events")))
 
-    A group's stage is the greatest number of groups that have to be built, one after another,
-    before it.
-    """
-    edges = flow_graph(read_table(spark, data_dir, "lineage_events"))
-    nodes = edges.selectExpr("explode(array(source, target)) AS node").distinct()
-    labelled = lookup_join(nodes, strong_components(edges), ["node"])
-    labelled = materialize(labelled.selectExpr("node", "coalesce(component, node) AS label"))
-    # Datasets sort before jobs, so only a job that is on no cycle names a group.
-    groups = labelled.groupBy("label").agg(
-        F.min("node").alias("component"),
-        F.expr("count_if(NOT node.is_job) AS group_size"),
-        F.expr("count(*) > 1 AS in_cycle"),
-    )
-    members = materialize(lookup_join(labelled, groups, ["label"]))
-
-    steps = materialize(contract(edges, members).selectExpr("*", "int(NOT source.is_job) AS weight"))
-    stages = longest_distances(steps).withColumnRenamed("node", "component")
-    return lookup_join(members.where("NOT node.is_job"), stages, ["component"]).selectExpr(
-        "node.namespace AS dataset_namespace",
-        "node.name AS dataset_name",
-        "component.namespace AS group_namespace",
-        "component.name AS group_name",
-        "group_size",
-        "in_cycle",
-        "zeroifnull(distance) AS stage",
+
+def _numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give each ``entity`` a ``node`` number, the busiest last, and use those in the edges."""
+    nodes = materialize(
+        edges.selectExpr("stack(2, source, true, target, false) AS (entity, leaves)")
+        .groupBy("entity")
+        .agg(F.expr("count_if(leaves) * count_if(NOT leaves) AS traffic"))
+        .orderBy("traffic", F.xxhash64("entity"))
+        .selectExpr("entity", "monotonically_increasing_id() + 1 AS node")
     )
+    for end in ("source", "target"):
+        numbered = lookup_join(edges.withColumnRenamed(end, "entity"), nodes, ["entity"])
+        edges = numbered.drop("entity").withColumnRenamed("node", end)
+    return nodes, materialize(edges)

@@ -54,8 +54,10 @@ class OverdueModel:
         # One featureless example of each label keeps the fit defined on little or no data.
         prior = settled.sparkSession.sql("SELECT explode(array(0, 1)) AS label")
         examples = _vectorize(settled.unionByName(prior, allowMissingColumns=True))
-        model = cls(LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples), {})
-        model.regression.save(f"{folder}/regression")
+        LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples).save(f"{folder}/regression")
+        # The saved copy lacks the training summary, which holds the session and cannot be sent
+        # to executors.
+        model = cls(LogisticRegressionModel.load(f"{folder}/regression"), {})
         shift = f"sum(label - risk) / (sum(risk * (1 - risk)) + {_PARTY_PRIOR_PRECISION}) AS shift"
         for party in PARTIES:
             shifts = model.score(settled).dropna(subset=party).groupBy(party).agg(F.expr(shift))

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,8 +14,8 @@ from salesflow.sources.tables import read_table
 
 _INCIDENT_BLOCK_SECONDS = 10 * MINUTE
 _HISTORIES_PER_BLOCK = 4
-_BASELINES = """connector STRING, task STRING, micros BIGINT, reading DOUBLE, baseline_ms DOUBLE,
-    history_points BIGINT"""
+_BASELINES = """connector STRING, task STRING, micros BIGINT, reading DOUBLE, block BIGINT,
+    baseline_ms DOUBLE, history_points BIGINT"""
 
 
 def connector_incidents(spark: SparkSession, data_dir: str, silent_seconds: int = 60) -> DataFrame:
@@ -60,13 +61,13 @@ def poll_time_spikes(
     history = history_seconds * MICROS_PER_SECOND
     width = _HISTORIES_PER_BLOCK * history
 
-    def add_baselines(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("micros")
-        readings = block["reading"].set_axis(block["micros"].astype("datetime64[us]"))
-        recent = readings.rolling(f"{history_seconds}s", closed="left", min_periods=0)
-        block["baseline_ms"] = recent.median().to_numpy()
-        block["history_points"] = recent.count().to_numpy("int64")
-        return block[block["micros"] // width == block.pop("block")]
+    def add_baselines(block: pa.Table) -> pa.Table:
+        block = block.sort_by("micros")
+        times = block["micros"].to_numpy().astype("datetime64[us]")
+        readings = pd.Series(block["reading"].to_numpy(), times)
+        recent = readings.rolling(pd.offsets.Second(history_seconds), closed="left", min_periods=0)
+        block = block.append_column("baseline_ms", pa.array(recent.median().to_numpy()))
+        return block.append_column("history_points", pa.array(recent.count().to_numpy("int64")))
 
     blocks = f"sequence(floor(micros / {width}), floor((micros + {history}) / {width}))"
     return (
@@ -74,7 +75,8 @@ def poll_time_spikes(
         .selectExpr(*TASK, "unix_micros(ts) AS micros", "reading")
         .selectExpr("*", f"explode({blocks}) AS block")
         .groupBy("block", *TASK)
-        .applyInPandas(add_baselines, _BASELINES)
+        .applyInArrow(add_baselines, _BASELINES)
+        .where(f"floor(micros / {width}) = block")
         .where(f"history_points >= {min_history} AND reading > {factor} * baseline_ms")
         .selectExpr(
             *TASK,

@@ -1,112 +1,118 @@
-"""Connected and strongly connected components.
+"""Connected and strongly connected components of graphs of ``source`` and ``target`` nodes.
 
-Graphs are DataFrames of ``source`` and ``target`` nodes of any orderable type. Every step takes
-space in proportion to the edges, and is stored in the shared folder, which keeps plans short.
+Every step takes space in proportion to the edges and is stored in the shared folder, which keeps
+plans short and lets the job outlive any executor.
 """
 
+from collections.abc import Iterator
 from functools import reduce
-from itertools import count
+from itertools import batched, count
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.operators.joins import lookup_join
+from salesflow.operators.paths import heaviest_paths
 from salesflow.storage.scratch import materialize, materialize_and_count
 
+# A task contracts at most this many Arrow batches of edges at a time, which bounds its memory.
+_BATCHES_PER_CHUNK = 32
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` a ``component`` label, ignoring the direction of the edges.
+    """Give each text ``node`` a ``component`` label, ignoring the direction of the edges.
 
-    This is randomized contraction: every node merges into the lowest-hashed of itself and its
-    neighbours, and the same is done to the resulting graph until no edge is left. The graph
+    This is randomized contraction: every node merges into the lowest-hashed node that some task
+    sees it linked to, and the same is done to the resulting graph until the tasks agree. The graph
     shrinks by a constant share each time, so even a long chain takes logarithmically many steps.
+    ``edges`` is read twice.
     """
     merges = []
     for step in count():
-        both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (node, other)")
-        lower = f"IF(xxhash64({step}, node) < xxhash64({step}, other), node, other)"
-        merged = materialize(
-            both_ways.selectExpr("node", f"{lower} AS other")
+        merged, disputed = materialize_and_count(
+            _local_roots(edges, step)
             .groupBy("node")
-            .agg(F.expr(f"min_by(other, xxhash64({step}, other)) AS component"))
+            .agg(
+                F.expr("min_by(root, root_hash) AS component"),
+                F.expr("min(root) != max(root) AS disputed"),
+            ),
+            "disputed",
         )
-        merges.append(merged)
-        edges, remaining = materialize_and_count(contract(edges, merged))
-        if not remaining:
+        merges.append(merged.drop("disputed"))
+        if not disputed:
             break
-    return reduce(lambda later, earlier: _relabel(earlier, "component", later), reversed(merges))
+        edges = materialize(contract(edges, merged))
+    return reduce(lambda later, earlier: relabel(earlier, "component", later), reversed(merges))
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
     """Give nodes that reach each other one ``component`` label. Nodes on no cycle may be absent.
 
-    Each node learns the lowest-hashed node upstream and downstream of it. If both are the same,
-    that node names its component. An edge whose ends learn different things is on no cycle, so
-    dropping such edges splits the rest into ever smaller pieces, which are treated alike.
+    Nodes are numbers from 1, best given in random order with the hubs last, and edges have a
+    ``chunk`` as for ``heaviest_paths``. Each node learns the highest node upstream and downstream
+    of it. If both are the same, that node names its component. An edge whose ends learn different
+    things is on no cycle, so dropping such edges splits the rest into ever smaller pieces.
     """
-    found = []
-    for step in count():
-        lowest = _lowest_reachable(edges, step).groupBy("node")
-        ends = lowest.agg(
-            F.expr("max(IF(forward, lowest, NULL)) AS upstream"),
-            F.expr("max(IF(forward, NULL, lowest)) AS downstream"),
+    found, remaining = [], True
+    while remaining:
+        # The reversed graph rides along under negated node numbers.
+        both_ways = edges.selectExpr(
+            "chunk", "stack(2, source, target, -target, -source) AS (source, target)", "0 AS weight"
+        )
+        ends = (
+            heaviest_paths(both_ways, head_start=F.abs)
+            .groupBy(F.abs("node").alias("node"))
+            .agg(
+                F.expr("max(IF(node > 0, distance, NULL)) AS upstream"),
+                F.expr("max(IF(node < 0, distance, NULL)) AS downstream"),
+            )
         )
         found.append(ends.where("upstream = downstream").selectExpr("node", "upstream AS component"))
         pieces = ends.where("upstream != downstream")
-        edges, remaining = materialize_and_count(
-            lookup_join(edges, pieces.withColumnRenamed("node", "source"), ["source"])
-            .join(pieces.withColumnRenamed("node", "target"), ["target", "upstream", "downstream"])
-            .select("source", "target")
-        )
-        if not remaining:
-            break
+        for end in ("source", "target"):
+            of_end = pieces.selectExpr(f"node AS {end}", f"(upstream, downstream) AS {end}_piece")
+            edges = lookup_join(edges, of_end, [end])
+        inside = edges.where("source_piece = target_piece").select("source", "target", "chunk")
+        edges, remaining = materialize_and_count(inside)
     return reduce(DataFrame.unionByName, found)
 
 
-def contract(edges: DataFrame, components: DataFrame) -> DataFrame:
-    """Return the distinct edges between components. A node without one stands for itself."""
-    relabelled = _relabel(_relabel(edges, "source", components), "target", components)
-    return relabelled.where("source != target").distinct()
-
-
-def describe_groups(components: DataFrame) -> DataFrame:
-    """Add the ``least_member`` and the ``group_size`` of each node's ``component``."""
-    components = materialize(components)
-    groups = components.groupBy("component").agg(
-        F.min("node").alias("least_member"), F.count("*").alias("group_size")
-    )
-    return lookup_join(components, groups, ["component"])
-
-
-def _relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
+def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
+    """Replace the node in ``column`` by its component. A node without one stands for itself."""
     labels = components.selectExpr(f"node AS {column}", "component AS _label")
     labelled = lookup_join(rows, labels, [column])
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def _lowest_reachable(edges: DataFrame, seed: int) -> DataFrame:
-    """Spread the lowest-hashed node along the edges (``forward``) and against them.
+def contract(edges: DataFrame, components: DataFrame) -> DataFrame:
+    """Return the distinct edges between different components."""
+    relabelled = relabel(relabel(edges, "source", components), "target", components)
+    return relabelled.where("source != target").distinct()
+
 
-    Besides its neighbours, a node asks the lowest node it knows so far, which skips long paths.
-    """
-    links = edges.selectExpr(
-        "stack(2, true, source, target, false, target, source) AS (forward, informant, node)"
-    )
-    known = links.selectExpr(
-        "forward", "stack(3, node, node, node, informant, informant, informant) AS (node, lowest)"
-    )
-    lowest = f"min_by(lowest, (xxhash64({seed}, lowest), lowest))"
-    known = known.groupBy("forward", "node").agg(F.expr(f"{lowest} AS lowest"))
-    known, changed = known.selectExpr("*", "true AS changed"), True
-    while changed:
-        asked = links.unionByName(known.selectExpr("forward", "lowest AS informant", "node"))
-        news = known.where("changed").selectExpr("forward", "node AS informant", "lowest")
-        heard = asked.join(news, ["forward", "informant"])
-        known, changed = materialize_and_count(
-            known.selectExpr("forward", "node", "lowest", "lowest AS before")
-            .unionByName(heard, allowMissingColumns=True)
-            .groupBy("forward", "node")
-            .agg(F.expr(f"{lowest} AS lowest"), F.expr(f"{lowest} != max(before) AS changed")),
-            "changed",
-        )
-    return known
+def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
+    """Within each chunk of edges, give every node the lowest-hashed ``root`` it is connected to."""
+    hash_key = f"{seed:016}"
+
+    def find_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for chunk in batched(batches, _BATCHES_PER_CHUNK):
+            ends = pa.array(pd.concat(chunk).to_numpy().ravel()).dictionary_encode()
+            nodes = ends.dictionary.to_numpy(zero_copy_only=False)
+            hashes = pd.util.hash_array(nodes, hash_key=hash_key, categorize=False).view("int64")
+            by_hash = np.argsort(hashes)
+            links = np.argsort(by_hash)[ends.indices].reshape(-1, 2)
+            root = np.arange(len(nodes))
+            while (root[links[:, 0]] != root[links[:, 1]]).any():
+                np.minimum.at(root, root[links].max(axis=1), root[links].min(axis=1))
+                while (root != root[root]).any():
+                    root = root[root]
+            roots = by_hash[root]
+            yield pd.DataFrame(
+                {"node": nodes[by_hash], "root": nodes[roots], "root_hash": hashes[roots]}
+            )
+
+    pairs = edges.select("source", "target")
+    return pairs.mapInPandas(find_roots, "node STRING, root STRING, root_hash BIGINT")

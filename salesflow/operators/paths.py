@@ -1,10 +1,17 @@
 """Shortest and longest paths of any depth in graphs of ``source`` and ``target`` nodes."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesflow.operators.joins import lookup_join
 from salesflow.storage.scratch import materialize_and_count
 
+_ENDS = ("source", "target")
+
 
 def shortest_hops(edges: DataFrame) -> DataFrame:
     """Return ``hops``, the length of the shortest path, for every two different nodes with one.
@@ -27,34 +34,39 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
     return paths
 
 
-def longest_distances(edges: DataFrame) -> DataFrame:
-    """Return each target ``node`` with ``distance``, the weight of the heaviest path ending in it.
+def heaviest_paths(
+    edges: DataFrame, head_start: Callable[[str], Column] = lambda _node: F.lit(0)
+) -> DataFrame:
+    """Give each ``node`` the ``distance`` of the heaviest path that ends in it.
 
-    The graph must have no cycle, and each edge a ``weight`` of 0 or more. A node remembers where
-    its best path so far starts and follows up on that node as well as on its predecessors, so the
-    known part of a chain doubles with each step.
+    A path weighs its first node's ``head_start`` plus the ``weight`` of its edges. Nodes and
+    weights are whole numbers, and cycles must weigh nothing. Edges also have a ``chunk``, which
+    must hold a bounded number of them. Each chunk settles its own part of the graph in one task,
+    and chunks then swap what they know of shared nodes until they agree. The more a chunk's edges
+    belong together, the fewer swaps it takes.
     """
-    best = F.expr("max((distance, origin)) AS best")
-    known = (
-        edges.selectExpr("target AS node", "weight AS distance", "source AS origin")
-        .groupBy("node")
-        .agg(best)
-        .selectExpr("node", "best.*", "true AS changed")
-    )
-    changed = True
-    while changed:
-        shortcuts = known.selectExpr("origin AS source", "node AS target", "distance AS weight")
-        extended = (
-            edges.unionByName(shortcuts)
-            .join(known.withColumnRenamed("node", "source"), "source")
-            .selectExpr("target AS node", "distance + weight AS distance", "origin")
-        )
-        known, changed = materialize_and_count(
-            known.selectExpr("node", "distance", "origin", "distance AS before")
-            .unionByName(extended, allowMissingColumns=True)
+
+    def settle(chunk: pd.DataFrame) -> pd.DataFrame:
+        ends, nodes = pd.factorize(chunk[["source", "target"]].to_numpy().ravel())
+        distance = np.empty(len(nodes), "int64")
+        distance[ends] = chunk[["source_distance", "target_distance"]].to_numpy().ravel()
+        source, target, weight = ends[::2], ends[1::2], chunk["weight"].to_numpy()
+        while (better := distance[source] + weight > distance[target]).any():
+            np.maximum.at(distance, target[better], distance[source[better]] + weight[better])
+        return pd.DataFrame({"node": nodes, "distance": distance})
+
+    known = edges.withColumns({f"{end}_distance": head_start(end) for end in _ENDS})
+    while True:
+        distances, disputed = materialize_and_count(
+            known.groupBy("chunk")
+            .applyInPandas(settle, "node BIGINT, distance BIGINT")
             .groupBy("node")
-            .agg(best, F.max("before").alias("before"))
-            .selectExpr("node", "best.*", "best.distance > before AS changed"),
-            "changed",
+            .agg(F.max("distance").alias("distance"), F.min("distance").alias("least")),
+            "distance != least",
         )
-    return known.select("node", "distance")
+        if not disputed:
+            return distances.drop("least")
+        known = edges
+        for end in _ENDS:
+            of_end = distances.selectExpr(f"node AS {end}", f"distance AS {end}_distance")
+            known = lookup_join(known, of_end, [end])

@@ -1,10 +1,11 @@
 """A census of the field paths and JSON types in schemaless documents, at any depth."""
 
 import json
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 
-import pyarrow as pa
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,36 +34,37 @@ def field_census(objects: DataFrame, column: str, addressable_only: bool = False
     hands on only a tally per Arrow batch.
     """
 
-    def count_values(text: str) -> Counter:
-        root, _ = json.JSONDecoder().raw_decode(text.lstrip())
-        values = [(None, root)]
-        for path, value in values:
-            if isinstance(value, dict):
-                values.extend(
-                    (name if path is None else f"{path}.{name}", child)
-                    for name, child in value.items()
-                    if not (addressable_only and "." in name)
-                )
-            elif isinstance(value, list) and not addressable_only:
-                values.extend((f"{path}[]", child) for child in value)
-        return Counter((path, JSON_TYPES[type(value)]) for path, value in values)
+    def find_holders(texts: list[str]) -> dict[tuple, list[int]]:
+        """List for each path and type the row number of every such value."""
+        holders, decoder = defaultdict(list), json.JSONDecoder()
+        for row, text in enumerate(texts):
+            values = [(None, decoder.raw_decode(text.lstrip())[0])]
+            for path, value in values:
+                json_type = JSON_TYPES[type(value)]
+                holders[path, json_type].append(row)
+                if json_type == "object":
+                    prefix = "" if path is None else f"{path}."
+                    values += [
+                        (prefix + name, child)
+                        for name, child in value.items()
+                        if not (addressable_only and "." in name)
+                    ]
+                elif json_type == "array" and not addressable_only:
+                    values += [(f"{path}[]", child) for child in value]
+        return holders
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            totals = {}
-            for text, micros in zip(batch[0].to_pylist(), batch[1].to_pylist()):
-                for key, values in count_values(text).items():
-                    seen, documents, first, last = totals.get(key, (0, 0, micros, micros))
-                    totals[key] = seen + values, documents + 1, min(first, micros), max(last, micros)
-            if totals:
-                paths, types = zip(*totals)
-                paths = pa.array([path and path.encode(errors="replace") for path in paths], pa.utf8())
-                columns = [paths, pa.array(types), *map(pa.array, zip(*totals.values()))]
-                yield pa.record_batch(columns, [column.split()[0] for column in _TALLY.split(",")])
+            micros, tallies = batch["micros"].to_numpy(), []
+            for (path, json_type), rows in find_holders(batch[column].tolist()).items():
+                times = micros[np.unique(rows)]
+                valid_path = path and path.encode(errors="replace").decode()
+                tallies.append((valid_path, json_type, len(rows), len(times), times.min(), times.max()))
+            yield pd.DataFrame(tallies)
 
     return (
-        objects.selectExpr(column, "unix_micros(arrived_at)")
-        .mapInArrow(tally, _TALLY)
+        objects.selectExpr(column, "unix_micros(arrived_at) AS micros")
+        .mapInPandas(tally, _TALLY)
         .groupBy("path", "json_type")
         .agg(
             F.sum("occurrences").alias("occurrences"),

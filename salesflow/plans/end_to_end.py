@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.operators.frames import cached, run_together
+from salesflow.operators.frames import run_together
 from salesflow.records.enrichment import lookup_versions, result_messages
 from salesflow.records.files import accepted_messages, with_file_outcome
 from salesflow.records.products import catalog_versions
@@ -24,44 +24,42 @@ REPORT_KEYS = {"city": ["city"], "salesman": ["salesman", "country"]}
 class SalesLoad:
     """Loads invoice files into the tables under ``folder``.
 
-    Each step takes only what its own table lacks, so the load can be run again after a failure, on
-    the same input, or with more files. Files are known by their names.
+    A run first stores the files whose names are new as one batch, and every later step works from
+    that batch. So it can be run again after a failure, on the same input, or with more files.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._intake = BatchTable(spark, f"{folder}/intake", f"{INVOICE_FILES}, outcome STRING")
+        self._consumer = ResultConsumer(spark, f"{folder}/results")
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", INVOICE_FILES)
         self.records = Topic(spark, f"{folder}/records")
-        self._consumer = ResultConsumer(spark, f"{folder}/results")
         self.results = self._consumer.results
         self._spark = spark
         self._folder = folder
 
     def run(self, files: DataFrame, product_rows: DataFrame, requests: DataFrame) -> DataFrame:
         """Load the new files, publish both reports as JSON, and return them one below the other."""
+        new = with_file_outcome(files.join(self._intake.read(), "file_name", "anti"))
+        self._intake.append(self._intake.next_batch(), new.where("outcome != 'IGNORED'"))
         versions = lookup_versions(
             catalog_versions(product_rows), seller_versions(requests_to_messages(requests))
         )
-        known = self.records.read().selectExpr("msg_key AS file_name")
-        known = known.unionByName(self.quarantine.read().select("file_name"))
-        with cached(with_file_outcome(files.join(known, "file_name", "anti"))) as new:
-            run_together(
-                self._spark,
-                partial(self._quarantine_bad_files, new),
-                partial(self._process_good_files, new, versions),
-            )
-        for batch in self.records.batches(after=self.results.last_batch()):
-            self._consumer.process(self._consumer.prepare(self.records.read([batch])), batch)
+        for batch in self._intake.batches(after=self.results.last_batch()):
+            self._process(batch, versions)
 
-        cities, salesmen = run_together(self._spark, *(partial(self._publish, r) for r in REPORT_KEYS))
-        both = cities.unionByName(salesmen, allowMissingColumns=True)
+        reports = run_together(self._spark, *(partial(self._publish, name) for name in REPORT_KEYS))
+        both = reports[0].unionByName(reports[1], allowMissingColumns=True)
         return both.select("report", "position", "city", "salesman", "country", "total_amount")
 
-    def _quarantine_bad_files(self, files: DataFrame) -> None:
-        self.quarantine.append(self.quarantine.next_batch(), files.where("outcome = 'ERROR'"))
-
-    def _process_good_files(self, files: DataFrame, versions: DataFrame) -> None:
+    def _process(self, batch: int, versions: DataFrame) -> None:
+        files = self._intake.read([batch])
         records = result_messages(accepted_messages(files), versions, message_id="msg_key")
-        self.records.append_with_new_offsets(self.records.next_batch(), records)
+        run_together(
+            self._spark,
+            lambda: self.quarantine.append(batch, files.where("outcome = 'ERROR'")),
+            lambda: self.records.append_with_new_offsets(batch, records),
+        )
+        self._consumer.process(self._consumer.prepare(self.records.read([batch])), batch)
 
     def _publish(self, name: str) -> DataFrame:
         report = leaderboard(self.results.read(), REPORT_KEYS[name])

@@ -76,12 +76,12 @@ def _usage(sellers: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def _with_keys(spellings: DataFrame) -> DataFrame:
-    """Add ``key``: the country and the name, reduced to their letters, accents and digits."""
-    folded = [
-        F.regexp_replace(_fold(column), r"[^\p{L}\p{M}\p{N}]", "").alias(name)
-        for name, column in (("country", "country"), ("name", "city"))
-    ]
-    return spellings.withColumn("key", F.struct(folded))
+    """Add ``region`` and ``name``, the country and city reduced to letters and digits, and ``key``."""
+    folded = {
+        name: F.regexp_replace(_fold(column), r"[^\p{L}\p{M}\p{N}]", "")
+        for name, column in (("region", "country"), ("name", "city"))
+    }
+    return spellings.withColumns(folded).withColumn("key", F.concat_ws("/", "region", "name"))
 
 
 def _fold(column: str) -> Column:
@@ -97,13 +97,12 @@ def _fold(column: str) -> Column:
 
 def _respellings(sellers: DataFrame) -> DataFrame:
     """Link a seller's names that are equal without accents, or once each loses at most a letter."""
+    may_have_typo = "length(plain) BETWEEN {} AND {}".format(*_TYPO_LENGTHS)
     without_letter = "transform(sequence(1, length(plain)), i -> overlay(plain, '', i, 1))"
-    variants = f"""array_union(array(plain),
-        IF(length(plain) BETWEEN {_TYPO_LENGTHS[0]} AND {_TYPO_LENGTHS[1]}, {without_letter}, array()))"""
-    block = ["ssn", "country", "variant"]
-    blocked = sellers.selectExpr(
-        "ssn", "key", "key.country", r"regexp_replace(key.name, r'\p{M}', '') AS plain"
-    ).selectExpr("ssn", "key", "country", f"explode({variants}) AS variant")
+    variants = f"array_union(array(plain), IF({may_have_typo}, {without_letter}, array()))"
+    plain = sellers.selectExpr("ssn", "region", "key", r"regexp_replace(name, r'\p{M}', '') AS plain")
+    blocked = plain.withColumn("variant", F.explode(F.expr(variants)))
+    block = ["ssn", "region", "variant"]
     firsts = blocked.groupBy(*block).agg(F.min("key").alias("target"))
     links = lookup_join(blocked, firsts, block).selectExpr("key AS source", "target")
     return links.where("source != target").distinct()
@@ -111,8 +110,7 @@ def _respellings(sellers: DataFrame) -> DataFrame:
 
 def _adopt_countries(spellings: DataFrame) -> DataFrame:
     """Move a name without a country to the only place that has that name, if there is just one."""
-    named = spellings.withColumn("name", F.col("key.name"))
     only = F.expr("IF(min(place) = max(place), min(place), NULL) AS only_place")
-    homes = named.where("key.country != ''").groupBy("name").agg(only)
-    adopted = F.expr("IF(key.country = '', nvl(only_place, place), place)")
-    return lookup_join(named, homes, ["name"]).withColumn("place", adopted)
+    homes = spellings.where("region != ''").groupBy("name").agg(only)
+    adopted = F.expr("IF(region = '', nvl(only_place, place), place)")
+    return lookup_join(spellings, homes, ["name"]).withColumn("place", adopted)

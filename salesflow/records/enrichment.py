@@ -98,21 +98,24 @@ def _enriched_document() -> str:
         product_name="matches[i + 1].name",
         product_category="matches[i + 1].category",
     )
-    return json.with_fields(
-        "doc",
-        seller=f"IF({json.has('doc', 'seller.ssn')}, {seller}, NULL)",
-        items=f"to_variant_object(transform(items, (item, i) -> IF({IS_LINE}, {line}, item)))",
-    )
+    has_seller = json.has("doc", "seller.ssn")
+    items = f"array_join(transform(items, (item, i) -> IF({IS_LINE}, {line}, to_json(item))), ',')"
+    return f"""concat(
+        '{{',
+        IF({has_seller}, concat('"seller":', {seller}, ','), ''),
+        IF(items IS NOT NULL, concat('"items":[', {items}, '],'), ''),
+        {json.object_tail("doc", seller=has_seller, items="items IS NOT NULL")})"""
 
 
 def _processed_record(clock: str) -> str:
-    return f"""to_json(struct(
-        invoice_id AS original_invoice_id,
-        {clock} AS processed_at,
-        'PROCESSED' AS status,
-        total AS total_amount,
-        status AS original_status,
-        {_enriched_document()} AS raw_data), map('ignoreNullFields', 'true'))"""
+    head = json.object_head(
+        original_invoice_id="invoice_id",
+        processed_at=clock,
+        status="'PROCESSED'",
+        total_amount="total",
+        original_status="status",
+    )
+    return f"""concat({head}, '"raw_data":', {_enriched_document()}, '}}')"""
 
 
 def _error_record(clock: str) -> str:

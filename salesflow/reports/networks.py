@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.functions.money import money_sum
-from salesflow.operators.components import connected_components, describe_groups
+from salesflow.operators.components import connected_components
 from salesflow.operators.cycles import short_cycles
+from salesflow.operators.joins import lookup_join
 from salesflow.records.invoices import current_invoices, read_invoices
 from salesflow.storage.scratch import materialize
 
@@ -26,9 +27,12 @@ def trading_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("node")
         .agg(F.expr(role).alias("role"))
     )
-    groups = describe_groups(connected_components(links))
-    return roles.join(groups, "node").selectExpr(
-        "node AS ssn", "role", "least_member AS group_ssn", "group_size"
+    parties = materialize(roles.join(connected_components(links), "node"))
+    groups = parties.groupBy("component").agg(
+        F.min("node").alias("group_ssn"), F.count("*").alias("group_size")
+    )
+    return lookup_join(parties, groups, ["component"]).selectExpr(
+        "node AS ssn", "role", "group_ssn", "group_size"
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.operators.frames import cached, run_together
-from salesflow.operators.sequences import scan, total_before
+from salesflow.operators.ranking import with_position
 from salesflow.records.results import with_result_fields
 from salesflow.schemas import MESSAGES, STORED_RESULTS
 from salesflow.sources.tables import read_payloads
@@ -16,14 +16,13 @@ RESULT_TABLE = f"""{STORED_RESULTS},
     offset_no BIGINT, msg_key STRING, lines_found BIGINT, lines_missed BIGINT"""
 
 _FLAT_FIELDS = ("invoice_id", "salesman", "city", "country", "status", "total_amount", "processed_at")
-_OFFSETS_PER_BLOCK = 2**15
 
 
 class ResultConsumer(StreamJob):
     """Appends one flat row to ``results`` for every message that parses; nothing is merged.
 
     Ids count the rows from 1 without gaps, in the order of batches and offsets. Messages that do
-    not parse are kept in ``skipped``, where they can be counted and inspected.
+    not parse are kept in ``skipped``, and counted in the observed metrics of the query's progress.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -45,17 +44,18 @@ class ResultConsumer(StreamJob):
         return flat.observe("consumer", F.expr("count_if(NOT parses) AS skipped"))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        first_id = self.results.highest("id", default=0) + 1
-        block = F.expr(f"offset_no DIV {_OFFSETS_PER_BLOCK}")
         with cached(rows):
-            counted = scan(rows.where("parses"), [], block, ["offset_no"], earlier=total_before("1"))
-            numbered = counted.withColumn("id", F.col("earlier") + first_id)
             run_together(
                 self.spark,
-                lambda: self.results.append(batch, numbered),
+                lambda: self._store(rows.where("parses"), batch),
                 lambda: self.skipped.append(batch, rows.where("NOT parses")),
             )
 
+    def _store(self, records: DataFrame, batch: int) -> None:
+        last_id = self.results.highest("id", default=0)
+        numbered = with_position(records, ["offset_no"])
+        self.results.append(batch, numbered.withColumn("id", F.col("position") + last_id))
+
 
 def result_consumer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored result topic into a new result table and return that table."""

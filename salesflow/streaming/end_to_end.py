@@ -1,8 +1,7 @@
 """The whole flow as one stream: ingestion, enrichment and the result table."""
 
-import logging
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +30,6 @@ _STAGES = (
 )
 _STAGE_COUNTS = "counted_at TIMESTAMP, stage STRING, records BIGINT, errors BIGINT"
 
-logger = logging.getLogger(__name__)
-
 
 class SalesFlow(StreamJob):
     """Takes each batch of files, catalog rows and SOAP requests through all five stages.
@@ -56,19 +53,17 @@ class SalesFlow(StreamJob):
     def run(self, *streams: DataFrame, every: str | None = None) -> None:
         """Run all stages until they have caught up or, with ``every``, until interrupted."""
         with self.reported_run():
-            query = self.start(*streams, every=every)
-            try:
-                query.awaitTermination()
-            except KeyboardInterrupt:
-                logger.info("stopping; the next run resumes from %s", self.folder)
-            finally:
-                query.stop()
+            super().run(*streams, every=every)
 
     @contextmanager
     def reported_run(self) -> Iterator[None]:
-        """Report the start of every stage and, unless the body fails, its completion."""
+        """Report the start of every stage and, unless the body fails, its completion.
+
+        An interrupt is the regular way to stop the flow, not a failure.
+        """
         run_together(self.spark, *(run.start for run in self._runs.values()))
-        yield
+        with suppress(KeyboardInterrupt):
+            yield
         run_together(self.spark, *(run.complete for run in self._runs.values()))
 
     def prepare(self, files: DataFrame, product_rows: DataFrame, requests: DataFrame) -> DataFrame:
@@ -79,14 +74,15 @@ class SalesFlow(StreamJob):
         )
 
     def process(self, rows: DataFrame, batch: int) -> None:
+        versions = self.processor.versions
         with cached(rows):
             products, sellers = select_input(rows, "products"), select_input(rows, "sellers")
             run_together(
                 self.spark,
-                partial(self.files.process, select_input(rows, "files"), batch),
-                partial(self.product_topic.append, batch, products),
-                partial(self.sellers.process, sellers, batch),
-                partial(self.processor.learn, products, sellers, batch),
+                lambda: self.files.write(select_input(rows, "files"), batch),
+                lambda: self.product_topic.append(batch, products),
+                lambda: self.sellers.process(sellers, batch),
+                lambda: versions.process(versions.prepare(products, sellers), batch),
             )
         self.processor.publish(self.files.topic.read([batch]), batch)
         records = self.processor.topic.read([batch])

@@ -29,13 +29,17 @@ class InvoiceFileIngest(StreamJob):
         return with_file_outcome(files, self._pattern)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows) as files:
-            run_together(
-                self.spark,
-                lambda: self.topic.append_with_new_offsets(batch, accepted_messages(files)),
-                lambda: self.quarantine.append(batch, files.where("outcome = 'ERROR'")),
-                lambda: self.outcomes.append(batch, files),
-            )
+        with cached(rows):
+            self.write(rows, batch)
+
+    def write(self, files: DataFrame, batch: int) -> None:
+        """Write the three tables from prepared files, which are read once for each."""
+        run_together(
+            self.spark,
+            lambda: self.topic.append_with_new_offsets(batch, accepted_messages(files)),
+            lambda: self.quarantine.append(batch, files.where("outcome = 'ERROR'")),
+            lambda: self.outcomes.append(batch, files),
+        )
 
 
 class SellerSoapIngest(StreamJob):

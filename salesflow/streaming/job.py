@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from salesflow.storage.scratch import new_folder
 
@@ -29,8 +29,8 @@ class StreamJob(ABC):
     def process(self, rows: DataFrame, batch: int) -> None:
         """Write the effects of one batch."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start the job. It polls at the interval ``every`` or, without one, stops when caught up."""
+    def writer(self, *streams: DataFrame, every: str | None = None) -> DataStreamWriter:
+        """Set the job up to poll at the interval ``every`` or, without one, to stop when caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)
@@ -38,9 +38,12 @@ class StreamJob(ABC):
             .foreachBatch(self.process)
             .option("checkpointLocation", f"{self.folder}/_checkpoint")
             .trigger(**trigger)
-            .start()
         )
 
-    def catch_up(self, *streams: DataFrame) -> None:
-        """Process all that the streams hold now, then stop."""
-        self.start(*streams).awaitTermination()
+    def run(self, *streams: DataFrame, every: str | None = None) -> None:
+        """Process all that the streams hold and, with ``every``, go on until interrupted."""
+        query = self.writer(*streams, every=every).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

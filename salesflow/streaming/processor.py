@@ -1,9 +1,9 @@
 """The invoice processor: three topics in, one result record per invoice message out."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from salesflow.functions import documents as json
-from salesflow.operators.frames import cached
 from salesflow.records.enrichment import (
     LOOKUP_KEYS,
     VERSIONS_SCHEMA,
@@ -17,15 +17,32 @@ from salesflow.sources.tables import read_payloads
 from salesflow.sources.topics import RESULT_TOPIC, Topic
 from salesflow.storage.versions import VersionStore
 from salesflow.streaming.job import StreamJob
-from salesflow.streaming.multiplex import multiplex, select_input
 from salesflow.streaming.replay import replay
 
 
+class VersionLoader(StreamJob):
+    """Adds the versions among the product and seller messages to ``store``, dropping the rest."""
+
+    def __init__(self, spark: SparkSession, folder: str, accept_json_sellers: bool = False):
+        super().__init__(spark, folder)
+        self.store = VersionStore(spark, folder, VERSIONS_SCHEMA, LOOKUP_KEYS)
+        self._accept_json = accept_json_sellers
+
+    def prepare(self, products: DataFrame, sellers: DataFrame) -> DataFrame:
+        return lookup_versions(
+            product_versions(products), seller_versions(sellers, accept_json=self._accept_json)
+        )
+
+    def process(self, rows: DataFrame, batch: int) -> None:
+        self.store.add(batch, rows)
+
+
 class InvoiceProcessor(StreamJob):
     """Enriches each invoice with the products and the seller known on its arrival.
 
-    Every batch takes all that the three topics hold, which keeps them in step: do not limit the
-    rate of one of them. A miss is final, and later versions never revise a record.
+    Once a batch of invoices is fixed, the product and seller topics are read to their ends. So an
+    invoice never overtakes a version published before it, however the batches fall. A miss is
+    final, and later versions never revise a record.
     """
 
     def __init__(
@@ -37,28 +54,21 @@ class InvoiceProcessor(StreamJob):
     ):
         super().__init__(spark, folder)
         self.topic = Topic(spark, result_topic or f"{self.folder}/{RESULT_TOPIC}")
-        self._versions = VersionStore(spark, f"{self.folder}/versions", VERSIONS_SCHEMA, LOOKUP_KEYS)
-        self._accept_json_sellers = accept_json_sellers
+        self.versions = VersionLoader(spark, f"{self.folder}/versions", accept_json_sellers)
+        self._version_loading: DataStreamWriter | None = None
 
     def prepare(self, invoices: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
-        return multiplex(invoices=invoices, products=products, sellers=sellers)
+        self._version_loading = self.versions.writer(products, sellers)
+        return invoices
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            self.learn(select_input(rows, "products"), select_input(rows, "sellers"), batch)
-            self.publish(select_input(rows, "invoices"), batch)
-
-    def learn(self, products: DataFrame, sellers: DataFrame, batch: int) -> None:
-        """Store the versions among a batch of product and seller messages, dropping the rest."""
-        versions = lookup_versions(
-            product_versions(products),
-            seller_versions(sellers, accept_json=self._accept_json_sellers),
-        )
-        self._versions.add(batch, versions)
+        self._version_loading.start().awaitTermination()
+        self.publish(rows, batch)
 
     def publish(self, invoices: DataFrame, batch: int) -> None:
-        """Publish the result records of a batch of invoice messages."""
-        self.topic.append(batch, result_messages(invoices, self._versions.versions_for(invoices)))
+        """Publish the records of a batch of invoice messages, by the versions stored so far."""
+        versions = self.versions.store.versions_for(invoices)
+        self.topic.append(batch, result_messages(invoices, versions))
 
 
 def invoice_processor_stream(spark: SparkSession, data_dir: str) -> DataFrame:

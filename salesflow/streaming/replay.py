@@ -32,11 +32,12 @@ def replay(job: StreamJob, *tables: tuple[DataFrame, Column | str], batches: int
         watch_table(spark, f"{folder}/released", rows.schema)
         for (rows, _), folder in zip(tables, folders)
     ]
+    writer = job.writer(*streams)
     for part in range(len(cuts) + 1):
         for folder in folders:
             if exists(spark, f"{folder}/held/part={part}"):
                 move(spark, f"{folder}/held/part={part}", f"{folder}/released/{part}")
-        job.catch_up(*streams)
+        writer.start().awaitTermination()
 
 
 def _hold(rows: DataFrame, order: Column | str, cuts: Sequence[int], folder: str) -> None:

@@ -4,7 +4,7 @@ import json
 import logging
 import time
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -82,27 +82,31 @@ class RunReporter:
         """Report the start of the run, with the fields of its datasets."""
         self._report_boundary("START")
 
-    def handled(self, records: DataFrame, batch: int = 0) -> None:
-        """Report one event per record. A batch that an earlier run reported is left as it is."""
-        self._report(f"{self._job.name}-{batch}", "RUNNING", lambda: records.select("offset_no"))
+    def handled(self, records: DataFrame, batch: int | None = None) -> None:
+        """Report one event per record, for the whole run or for one batch of a stream.
+
+        A batch that an earlier run of the job has reported is left as it is.
+        """
+        name = f"{self.run_id}-RUNNING" if batch is None else f"{self._job.name}-{batch}"
+        self._report(name, "RUNNING", records)
 
     def complete(self) -> None:
         """Report the end of the run, with the fields of its datasets."""
         self._report_boundary("COMPLETE")
 
     def _report_boundary(self, event_type: str) -> None:
-        one_row = partial(self._spark.sql, "SELECT bigint(NULL) AS offset_no")
+        one_row = self._spark.sql("SELECT bigint(NULL) AS offset_no")
         self._report(f"{self.run_id}-{event_type}", event_type, one_row)
 
-    def _report(self, name: str, event_type: str, offsets: Callable[[], DataFrame]) -> None:
+    def _report(self, name: str, event_type: str, records: DataFrame) -> None:
         if self._writer is None:
             return
         try:
-            self._writer.write_once(name, self._events(event_type, offsets()))
+            self._writer.write_once(name, self._events(event_type, records))
         except Exception:
             logger.warning("could not report %s of %s", event_type, self._job.name, exc_info=True)
 
-    def _events(self, event_type: str, offsets: DataFrame) -> DataFrame:
+    def _events(self, event_type: str, records: DataFrame) -> DataFrame:
         self._last_micros = max(self._last_micros, time.time_ns() // 1000)
         describe = partial(self._describe, with_fields=event_type != "RUNNING")
         event = {
@@ -115,7 +119,7 @@ class RunReporter:
         }
         constant = F.from_json(F.lit(json.dumps(event)), schemas.LINEAGE_EVENTS)
         return (
-            offsets.withColumn("event", constant)
+            records.withColumn("event", constant)
             .select("event.*", "offset_no")
             .withColumn("event_time", F.timestamp_micros(F.lit(self._last_micros)))
         )

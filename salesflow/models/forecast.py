@@ -10,6 +10,7 @@ from salesflow.operators.frames import empty_frame
 from salesflow.sources.tables import read_table
 
 HALF_LIFE_DAYS = 42
+_CURVE_DAYS = 728
 
 # A sale counts for at most this many standard deviations above the mean, on a log scale.
 _OUTLIER_DEVIATIONS = 3
@@ -29,10 +30,10 @@ def forecast_sales(sales: DataFrame, first_day: int, last_day: int, horizon: int
     limit = cap.first()[0] or 0.0
     amount = F.least(F.greatest(F.nanvl("total_amount", F.lit(0.0)), F.lit(-limit)), F.lit(limit))
 
-    days = np.arange(first_day, last_day + 1)
-    totals = np.zeros(len(days))
-    for day_no, total in sales.groupBy("day_no").agg(F.sum(F.abs(amount))).collect():
-        totals[day_no - first_day] = total
+    days = np.arange(max(first_day, last_day + 1 - _CURVE_DAYS), last_day + 1)
+    daily = sales.where(f"day_no >= {days[0]}").groupBy("day_no").agg(F.sum(F.abs(amount)))
+    known = dict(daily.collect())
+    totals = np.array([known.get(day, 0.0) for day in days])
     past, future = np.split(_shared_curve(totals, horizon), [len(days)])
     weighted_past = (0.5 ** ((last_day - days) / HALF_LIFE_DAYS) * past).sum()
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salesflow.functions.times import DAY, seconds_between
 from salesflow.operators.joins import lookup_join
-from salesflow.sources.tables import read_table
+from salesflow.sources.tables import read_payloads, read_table
 from salesflow.storage.scratch import materialize
 
 WILDCARD = "<*>"
@@ -54,10 +54,10 @@ def message_templates(
 
 def log_message_templates(spark: SparkSession, data_dir: str, new_seconds: int = DAY) -> DataFrame:
     """Learn the message patterns of the logs; ``is_new`` marks those first seen in the last day."""
-    lines = read_table(spark, data_dir, "log_lines")
+    present = read_table(spark, data_dir, "log_lines").agg(F.max("ts")).scalar()
     return (
-        message_templates(lines)
-        .withColumn("present", lines.agg(F.max("ts")).scalar())
+        message_templates(read_payloads(spark, data_dir, "log_lines"))
+        .withColumn("present", present)
         .withColumn("is_new", seconds_between("first_seen", "present") < new_seconds)
         .drop("present")
     )

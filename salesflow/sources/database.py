@@ -26,3 +26,24 @@ def read_rows_above(
         return spark.read.jdbc(url, table, properties=settings).limit(0)
     rows = spark.read.jdbc(url, table, "id", lowest, highest + 1, connections, properties=settings)
     return rows.where(f"id BETWEEN {lowest} AND {highest}")
+
+
+def append_missing_rows(
+    rows: DataFrame,
+    url: str,
+    table: str,
+    mark: int | None = None,
+    properties: Mapping[str, str] | None = None,
+    connections: int = 8,
+) -> None:
+    """Insert the rows above ``mark`` whose ``id`` the table lacks, creating the table if needed.
+
+    Each connection commits on its own, so a failure can leave a part of the rows in the table.
+    Running this again adds just the rest.
+    """
+    settings = dict(properties or {})
+    rows.limit(0).write.jdbc(url, table, "append", settings)
+    stored = read_rows_above(rows.sparkSession, url, table, mark, settings, connections)
+    newer = rows if mark is None else rows.where(f"id > {int(mark)}")
+    missing = newer.join(stored, "id", "anti")
+    missing.repartition(connections, "id").write.jdbc(url, table, "append", settings)

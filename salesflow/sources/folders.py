@@ -1,4 +1,8 @@
-"""Folders into which other systems drop files."""
+"""Folders into which other systems drop files.
+
+Spark does not list files that are empty or whose names start with a dot or an underscore, and it
+reads each path once. Writers should therefore give a file its final name when it is complete.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -6,6 +10,7 @@ from pyspark.sql.types import StructType
 from salesflow.storage.files import make_folder
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_FILE_NAME = "substring_index(path, '/', -1)"
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,7 +20,17 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def watch_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the files that appear in a folder, shaped as in ``read_documents``."""
-    return _as_documents(spark.readStream.load(folder, format="binaryFile", schema=_BINARY_FILE))
+    return _as_documents(_watch_files(spark, folder))
+
+
+def watch_request_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream files of one SOAP body each as requests. A hash of the path stands for the offset."""
+    return _watch_files(spark, folder).selectExpr(
+        "xxhash64(path) AS offset_no",
+        f"{_FILE_NAME} AS msg_key",
+        "content AS body",
+        "modificationTime AS arrived_at",
+    )
 
 
 def watch_table(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -24,9 +39,14 @@ def watch_table(spark: SparkSession, folder: str, schema: StructType | str) -> D
     return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
+def _watch_files(spark: SparkSession, folder: str) -> DataFrame:
+    make_folder(spark, folder)
+    return spark.readStream.load(folder, "binaryFile", _BINARY_FILE, ignoreMissingFiles=True)
+
+
 def _as_documents(files: DataFrame) -> DataFrame:
     return files.selectExpr(
-        "substring_index(path, '/', -1) AS file_name",
+        f"{_FILE_NAME} AS file_name",
         "modificationTime AS modified_at",
         "make_valid_utf8(string(content)) AS content",
     )

@@ -17,7 +17,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose JSON or XML is about to be parsed.
+    """Read a table whose JSON, XML or log text is about to be parsed.
 
     A Parquet row group is read by one task, so a small table would be parsed on one core. Such a
     table is spread over the cores first. A large one is never shuffled for this.

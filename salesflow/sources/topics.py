@@ -53,8 +53,3 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         "make_valid_utf8(string(value)) AS payload",
         "timestamp AS arrived_at",
     )
-
-
-def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Shape published messages for Spark's Kafka sink."""
-    return messages.selectExpr("topic", "msg_key AS key", "payload AS value")

@@ -130,7 +130,7 @@ class HourlyCountrySales(UpsertJob):
     def totals(self) -> DataFrame:
         """Return the hourly totals so far."""
         return self.table.read().select(
-            (F.col("hour") * HOUR).try_cast("timestamp").alias("hour_start"),
+            F.try_multiply("hour", F.lit(HOUR)).try_cast("timestamp").alias("hour_start"),
             "country",
             "records",
             from_cents("cents").alias("total_amount"),

@@ -4,11 +4,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesflow.functions.times import as_utc
 from salesflow.lineage import reporting
+from salesflow.monitoring.series import ERROR_COUNTER, WRITE_COUNTER
 from salesflow.operators.frames import cached, run_together
 from salesflow.records.products import rows_to_messages
 from salesflow.sources.tables import read_payloads, read_table
@@ -95,6 +96,18 @@ class SalesFlow(StreamJob):
             partial(self._count_stages, batch),
         )
 
+    def metric_samples(self) -> DataFrame:
+        """Return the stage counts as running counters, which the monitoring jobs can read."""
+        so_far = Window.partitionBy("stage").orderBy("counted_at")
+        totals = {name: F.sum(name).over(so_far).cast("double") for name in ("records", "errors")}
+        counters = f"stack(2, '{WRITE_COUNTER}', records, '{ERROR_COUNTER}', errors)"
+        return (
+            self.stage_counts.read()
+            .withColumns(totals)
+            .selectExpr("counted_at", "stage", f"{counters} AS (metric, reading)")
+            .selectExpr("counted_at AS ts", "metric", "stage AS connector", "'0' AS task", "reading")
+        )
+
     def _count_stages(self, batch: int) -> None:
         """Count from the stored batch what each stage handled, and how much of it went wrong."""
         outputs = [

@@ -1,13 +1,11 @@
 """The Spark session and the input tables that the tests share."""
 
-import os
-from pathlib import Path
-
 import pytest
 
 from salesflow.session import build_session
 from tests import awkward
 from tests.brute_force import Tables
+from tests.support import stored_tables
 
 
 def pytest_addoption(parser):
@@ -54,7 +52,3 @@ def tables(request, tmp_path_factory):
 def sample():
     """Stored tables large enough to learn from."""
     return stored_tables("sf0.01")
-
-
-def stored_tables(name):
-    return Tables(str(Path(os.environ["TEST_DATA_DIR"]) / name))

@@ -2,6 +2,8 @@
 
 import json
 import math
+import os
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from xml.sax.saxutils import escape
 
@@ -10,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from salesflow.schemas import MESSAGES
+from tests.brute_force import Tables
 
 START = datetime(2025, 3, 1, tzinfo=UTC)
 
@@ -18,17 +21,21 @@ def at(**delta):
     return START + timedelta(**delta)
 
 
+def stored_tables(name):
+    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], name))
+
+
 def frame(spark, schema, rows):
     struct = StructType.fromDDL(schema)
     named = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 
 
-def messages(spark, *entries, first_offset=0):
+def messages(spark, *entries):
     """Build a topic from pairs of hour of arrival and payload, which is text or a JSON value."""
     rows = [
         (offset, f"key-{offset}", as_payload(payload), at(hours=hour))
-        for offset, (hour, payload) in enumerate(entries, first_offset)
+        for offset, (hour, payload) in enumerate(entries)
     ]
     return frame(spark, MESSAGES, rows)
 
@@ -46,6 +53,18 @@ def soap(header="", **fields):
     )
 
 
+@contextmanager
+def settings(spark, changed):
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def dicts(df):
     return df.toArrow().to_pylist()
 

@@ -3,9 +3,9 @@
 from collections import Counter
 from decimal import Decimal
 
-from salesflow.quality import invoices, products, sellers
+from salesflow.quality import cities, invoices, products, sellers
 from tests import brute_force as bf
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 
 
 def broken_rules(m):
@@ -151,3 +151,35 @@ def test_namesake_sellers(spark, tables):
             for person, own in people.items():
                 expected.append((*pair, person, len(people), len(own), total(own), total(records)))
     assert_rows(sellers.namesake_sellers(spark, tables.path), expected)
+
+
+def test_city_resolution_keeps_every_stored_sale(spark, tables):
+    named = [row for row in tables.rows("stored_results") if row["city"] is not None]
+    expected = [
+        (*spelling, len(rows), bf.money(row["total_amount"] for row in rows))
+        for spelling, rows in bf.group(named, lambda row: (row["city"], row["country"])).items()
+    ]
+    resolved = cities.city_name_resolution(spark, tables.path).where("records > 0")
+    assert_rows(resolved.select("city", "country", "records", "total_amount"), expected)
+
+
+def test_spellings_merge_and_different_places_stay_apart(spark):
+    expected = {
+        ("São Vale", "XA"): ("São Vale", "XA"),
+        ("SÃO  VALE ", "XA"): ("São Vale", "XA"),
+        ("Sao-Vale", "XA"): ("São Vale", "XA"),
+        ("São Valle", "XA"): ("São Vale", "XA"),
+        ("são vale", None): ("São Vale", "XA"),
+        ("São Male", "XA"): ("São Male", "XA"),
+        ("Aster", "XA"): ("Aster", "XA"),
+        ("Aster", "XB"): ("Aster", "XB"),
+        ("Aster", None): ("Aster", None),
+    }
+    used = {"1": ["São Vale", "São Valle", "Aster"], "2": ["São Vale", "Sao-Vale"], "3": ["São Male"]}
+    requests = [(ssn, city, "XA") for ssn, names in used.items() for city in names]
+    resolved = cities.resolve_cities(
+        frame(spark, "ssn STRING, city STRING, country STRING", requests),
+        frame(spark, "city STRING, country STRING", expected).selectExpr("*", "1D AS total_amount"),
+    )
+    mapping = resolved.select("city", "country", "resolved_city", "resolved_country")
+    assert_rows(mapping, [(*spelling, *place) for spelling, place in expected.items()])

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from contextlib import suppress
 
 from salesflow.jobs import JOBS
-from salesflow.lineage.reporting import read_events, to_openlineage
+from salesflow.lineage.export import to_openlineage
+from salesflow.lineage.reporting import read_events
 from salesflow.plans.product_poll import poll_products
 from salesflow.session import build_session
 from salesflow.sources.database import append_missing_rows, read_rows_above
@@ -52,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     run = add_command("run", _run, configurable=True)
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("data", help="folder of the input tables")
-    run.add_argument("--save", metavar="FOLDER", help="write the result as Parquet, not to the screen")
+    run.add_argument("--save", metavar="FOLDER", help="write the result here as Parquet")
 
     stream = add_command("stream", _stream, configurable=True)
     stream.add_argument("job", choices=STREAMS, metavar="JOB")
@@ -69,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     results.add_argument("data", help="folder that holds the result table")
     results.add_argument("url", help="JDBC URL of the reporting database")
     results.add_argument("--table", default="result_entity")
-    results.add_argument("--above", type=int, help="an id up to which the copy is known to be whole")
+    results.add_argument("--above", type=int, help="an id up to which the copy is complete")
 
     lineage = add_command("export-lineage", _export_lineage)
     lineage.add_argument("events", help="folder of an event table")
@@ -120,7 +121,7 @@ def _export_results(args: argparse.Namespace) -> None:
 
 
 def _export_lineage(args: argparse.Namespace) -> None:
-    """Write lineage events as OpenLineage JSON lines."""
+    """Write the lineage events that a stream reported as OpenLineage JSON lines."""
     events = to_openlineage(read_events(build_session(), args.events))
     events.select("event_json").write.text(args.output)
 

@@ -8,6 +8,7 @@ from salesflow.lineage.datasets import (
     lineage_schema_changes,
     lineage_stale_fields,
 )
+from salesflow.lineage.export import lineage_event_export
 from salesflow.lineage.graph import lineage_downstream_impact, lineage_rebuild_order
 from salesflow.lineage.reporting import lineage_run_reporting
 from salesflow.lineage.runs import lineage_run_summary
@@ -22,6 +23,7 @@ from salesflow.monitoring.dashboard import connector_dashboard, connector_status
 from salesflow.monitoring.logs import invoice_trace_from_logs, select_container_logs
 from salesflow.monitoring.taps import record_tap_counts
 from salesflow.monitoring.templates import log_message_templates
+from salesflow.monitoring.topics import topic_delivery_health
 from salesflow.plans.end_to_end import sales_end_to_end
 from salesflow.plans.lookups import (
     enrich_items_as_of,
@@ -42,6 +44,7 @@ from salesflow.records.products import key_product_messages
 from salesflow.records.sellers import shred_seller_soap
 from salesflow.reports.accounting import (
     audit_sample,
+    days_to_payment,
     net_city_sales_by_currency,
     receivables_aging,
     seller_reported_vs_invoiced,
@@ -93,6 +96,7 @@ JOBS = {
         lineage_dataset_fields,
         lineage_schema_changes,
         lineage_stale_fields,
+        lineage_event_export,
         lineage_downstream_impact,
         lineage_rebuild_order,
         lineage_run_reporting,
@@ -112,6 +116,7 @@ JOBS = {
         select_container_logs,
         record_tap_counts,
         log_message_templates,
+        topic_delivery_health,
         sales_end_to_end,
         enrich_items_as_of,
         enrich_seller_as_of,
@@ -135,6 +140,7 @@ JOBS = {
         key_product_messages,
         shred_seller_soap,
         audit_sample,
+        days_to_payment,
         net_city_sales_by_currency,
         receivables_aging,
         seller_reported_vs_invoiced,

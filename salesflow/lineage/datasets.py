@@ -71,7 +71,7 @@ def lineage_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         f"""map_from_entries(transform(array_distinct(array_compact(fields.name)),
             name -> (name, nvl({first_type}, '')))) AS types""",
     )
-    compared = "map_zip_with(previous.types, types, (_, old_type, new_type) -> (old_type, new_type))"
+    compared = "map_zip_with(previous.types, types, (_, a, b) -> (a AS old_type, b AS new_type))"
     return (
         with_previous_row(schemas, DATASET, time_block("changed_at", HOUR), ["changed_at"])
         .selectExpr(*DATASET, "changed_at", f"explode({compared}) AS (field_name, field)")

@@ -52,8 +52,8 @@ def rebuild_order(edges: DataFrame) -> DataFrame:
     weights = groups.selectExpr("component AS source", "int(group_size > 0) AS weight")
     steps = lookup_join(contract(edges, labelled), weights, ["source"])
     stages = heaviest_paths(steps).withColumnRenamed("node", "component")
-    datasets = labelled.where("NOT entity.is_job")
-    return lookup_join(datasets, groups.join(stages, "component", "left"), ["component"]).selectExpr(
+    staged = groups.join(stages, "component", "left")
+    return lookup_join(labelled.where("NOT entity.is_job"), staged, ["component"]).selectExpr(
         "entity.namespace AS dataset_namespace",
         "entity.name AS dataset_name",
         "least.namespace AS group_namespace",

@@ -1,4 +1,4 @@
-"""Reporting of the library's own runs as lineage events, and their export as OpenLineage JSON."""
+"""Reporting of the library's own runs as lineage events."""
 
 import json
 import logging
@@ -22,8 +22,6 @@ from salesflow.storage.files import FolderWriter, exists
 from salesflow.storage.scratch import new_folder
 
 EVENTS_SCHEMA = f"{schemas.LINEAGE_EVENTS}, offset_no BIGINT"
-PRODUCER = "urn:salesflow"
-RUN_EVENT_SPEC = "https://openlineage.io/spec/2-0-2/OpenLineage.json#/$defs/RunEvent"
 
 logger = logging.getLogger(__name__)
 
@@ -53,7 +51,7 @@ _RESULTS = Dataset(topics.RESULT_TOPIC, schemas.RESULT_DOCUMENT)
 _FILES = Dataset("invoice_files", schemas.INVOICE_FILES)
 _CATALOG = Dataset("product_rows", schemas.PRODUCT_ROWS)
 _REQUESTS = Dataset("seller_messages", schemas.SELLER_REQUESTS)
-_RESULT_TABLE = Dataset("mydb.result_entity", schemas.STORED_RESULTS)
+_RESULT_TABLE = Dataset("mydb.result_entity", schemas.RESULT_TABLE)
 
 FILE_INGEST = Job("invoice-file-ingest", (_FILES,), (_INVOICES,))
 PRODUCT_INGEST = Job("product-table-ingest", (_CATALOG,), (_PRODUCTS,))
@@ -136,32 +134,6 @@ def read_events(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(EVENTS_SCHEMA).parquet(folder, recursiveFileLookup=True)
 
 
-def to_openlineage(events: DataFrame) -> DataFrame:
-    """Add ``event_json``, each event in the JSON form that OpenLineage services take."""
-
-    def datasets(column: str) -> str:
-        schema = f"named_struct('_producer', '{PRODUCER}', 'fields', d.fields)"
-        return f"""transform(filter({column}, d -> d.namespace IS NOT NULL AND d.name IS NOT NULL),
-            d -> (d.namespace AS namespace, d.name AS name,
-                IF(size(d.fields) > 0, named_struct('schema', {schema}), NULL) AS facets))"""
-
-    event = f"""struct(
-        event_type AS eventType,
-        event_time AS eventTime,
-        named_struct('runId', run_id) AS run,
-        (job_namespace AS namespace, job_name AS name) AS job,
-        {datasets("inputs")} AS inputs,
-        {datasets("outputs")} AS outputs,
-        '{PRODUCER}' AS producer,
-        '{RUN_EVENT_SPEC}' AS schemaURL)"""
-    options = {
-        "timeZone": "UTC",
-        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-        "ignoreNullFields": "true",
-    }
-    return events.withColumn("event_json", F.to_json(F.expr(event), options))
-
-
 def lineage_run_reporting(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

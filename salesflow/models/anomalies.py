@@ -95,4 +95,6 @@ def _rarity_surprises(invoices: DataFrame) -> DataFrame:
     share = F.sum("rows").over(whole.orderBy("times")) / F.sum("rows").over(whole)
     levels = counts.groupBy(*profile, "times").agg(F.sum("times").alias("rows"))
     rarities = lookup_join(counts, levels.withColumn("surprise", -F.ln(share)), [*profile, "times"])
-    return lookup_join(values, rarities, [*profile, "value"]).select("offset_no", "aspect", "surprise")
+    return lookup_join(values, rarities, [*profile, "value"]).select(
+        "offset_no", "aspect", "surprise"
+    )

@@ -14,7 +14,8 @@ _CURVE_DAYS = 728
 
 # A sale counts for at most this many standard deviations above the mean, on a log scale.
 _OUTLIER_DEVIATIONS = 3
-_BACKTEST = "city STRING, day DATE, actual_amount DOUBLE, baseline_amount DOUBLE, forecast_amount DOUBLE"
+_BACKTEST = """city STRING, day DATE, actual_amount DOUBLE, baseline_amount DOUBLE,
+    forecast_amount DOUBLE"""
 
 
 def forecast_sales(sales: DataFrame, first_day: int, last_day: int, horizon: int) -> DataFrame:
@@ -42,7 +43,9 @@ def forecast_sales(sales: DataFrame, first_day: int, last_day: int, horizon: int
         sales.groupBy("city")
         .agg((F.sum(amount * weight) / float(weighted_past)).alias("share"))
         .select("*", F.posexplode(F.lit(future.tolist())).alias("ahead", "curve"))
-        .selectExpr("city", f"{last_day + 1}L + ahead AS day_no", "share * curve AS forecast_amount")
+        .selectExpr(
+            "city", f"{last_day + 1}L + ahead AS day_no", "share * curve AS forecast_amount"
+        )
     )
 
 
@@ -59,7 +62,9 @@ def city_sales_forecast(spark: SparkSession, data_dir: str, horizon: int = 14) -
 
     training, held_out = sales.where(f"day_no <= {last_day}"), sales.where(f"day_no > {last_day}")
     total = money_sum("total_amount")
-    means = training.groupBy("city").agg((total / (last_day - first_day + 1)).alias("baseline_amount"))
+    means = training.groupBy("city").agg(
+        (total / (last_day - first_day + 1)).alias("baseline_amount")
+    )
     actual = held_out.groupBy("city", "day_no").agg(total.alias("actual_amount"))
     return (
         forecast_sales(training, first_day, last_day, horizon)

@@ -76,7 +76,9 @@ class OverdueModel:
         scored = predicted.withColumn("log_odds", vector_to_array("rawPrediction")[1])
         for party, shifts in self.shifts.items():
             shifted = lookup_join(scored, shifts, [party])
-            scored = shifted.withColumn("log_odds", F.expr("log_odds + nvl(shift, 0)")).drop("shift")
+            scored = shifted.withColumn("log_odds", F.expr("log_odds + nvl(shift, 0)")).drop(
+                "shift"
+            )
         return scored.selectExpr(*features.columns, f"{_RISK} AS risk")
 
 

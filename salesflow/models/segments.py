@@ -45,7 +45,10 @@ def seller_segments(
     raw = profiles.withColumn("point", array_to_vector(F.expr(_POINT)))
     scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
     points = scaler.fit(raw).transform(raw)
-    attempts = (KMeans(k=segments, seed=seed, predictionCol="segment", maxIter=50, tol=1e-3) for seed in range(starts))
+    attempts = (
+        KMeans(k=segments, seed=seed, predictionCol="segment", maxIter=50, tol=1e-3)
+        for seed in range(starts)
+    )
     models = run_together(spark, *(partial(attempt.fit, points) for attempt in attempts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select(*profiles.columns, "segment")

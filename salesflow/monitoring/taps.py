@@ -39,7 +39,9 @@ class Tap:
     def counts(self) -> list[dict]:
         """Return one row of counts per status, once the action has run."""
         seen = self._observation.get
-        return [{"tap": self._name, "status": name, **seen[name].asDict()} for name in self._statuses]
+        return [
+            {"tap": self._name, "status": name, **seen[name].asDict()} for name in self._statuses
+        ]
 
 
 def record_tap_counts(

@@ -100,7 +100,10 @@ def _parameter_places(words: DataFrame, min_variants: int, keyword_share: float)
     return (
         lookup_join(lookup_join(words, variants, [*slot, "token"]), slots, slot)
         .groupBy("id")
-        .agg(F.expr(f"collect_list(IF({is_parameter}, place, NULL)) AS places"), F.count("*").alias("words"))
+        .agg(
+            F.expr(f"collect_list(IF({is_parameter}, place, NULL)) AS places"),
+            F.count("*").alias("words"),
+        )
         .where("2 * size(places) <= words")
         .drop("words")
     )

@@ -70,7 +70,9 @@ def strong_components(edges: DataFrame) -> DataFrame:
                 F.expr("max(IF(node < 0, distance, NULL)) AS downstream"),
             )
         )
-        found.append(ends.where("upstream = downstream").selectExpr("node", "upstream AS component"))
+        found.append(
+            ends.where("upstream = downstream").selectExpr("node", "upstream AS component")
+        )
         pieces = ends.where("upstream != downstream")
         for end in ("source", "target"):
             of_end = pieces.selectExpr(f"node AS {end}", f"(upstream, downstream) AS {end}_piece")

@@ -22,7 +22,10 @@ def short_cycles(edges: DataFrame) -> DataFrame:
     closing = ranked.selectExpr("source AS b", "target AS c", "weight AS bc")
 
     mutual = leaving.join(returning.withColumnRenamed("c", "b"), ["a", "b"]).selectExpr(
-        "least(a, b) AS first", "greatest(a, b) AS second", "NULL AS third", "least(ab, ca) AS weight"
+        "least(a, b) AS first",
+        "greatest(a, b) AS second",
+        "NULL AS third",
+        "least(ab, ca) AS weight",
     )
     rotations = "array(a, b, c), array(b, c, a), array(c, a, b)"
     triangles = (

@@ -16,7 +16,9 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
 
 def literal_frame(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
     """Return a few rows of JSON values as a DataFrame that needs no Python worker."""
-    return spark.sql("SELECT inline(from_json(?, ?))", [json.dumps(rows), f"ARRAY<STRUCT<{schema}>>"])
+    return spark.sql(
+        "SELECT inline(from_json(?, ?))", [json.dumps(rows), f"ARRAY<STRUCT<{schema}>>"]
+    )
 
 
 def derive(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:

@@ -27,7 +27,7 @@ def lookup_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) ->
 
 
 def semi_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the rows whose keys occur in ``wanted``, treating nulls and hot keys as a lookup does."""
+    """Keep the rows whose keys occur in ``wanted``, by way of ``lookup_join``."""
     marked = wanted.select(*keys).distinct().withColumn("_wanted", F.lit(True))
     return lookup_join(rows, marked, keys).where("_wanted").drop("_wanted")
 

@@ -19,7 +19,9 @@ def frequent_pairs(baskets: DataFrame, min_baskets: int) -> DataFrame:
     finds every such pair, while huge baskets, whose pairs are quadratic, mostly drop out. The few
     baskets set aside are then checked for just the pairs that were found.
     """
-    members = baskets.selectExpr("explode(items) AS item", "(size(items) AS size, basket) AS basket")
+    members = baskets.selectExpr(
+        "explode(items) AS item", "(size(items) AS size, basket) AS basket"
+    )
     items = materialize(_frequent_items(members, min_baskets))
     pairable = (
         lookup_join(members, items.select("item", "largest_kept"), ["item"])

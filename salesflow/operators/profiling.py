@@ -59,7 +59,9 @@ def field_census(objects: DataFrame, column: str, addressable_only: bool = False
             for (path, json_type), rows in find_holders(batch[column].tolist()).items():
                 times = micros[np.unique(rows)]
                 valid_path = path and path.encode(errors="replace").decode()
-                tallies.append((valid_path, json_type, len(rows), len(times), times.min(), times.max()))
+                tallies.append(
+                    (valid_path, json_type, len(rows), len(times), times.min(), times.max())
+                )
             yield pd.DataFrame(tallies)
 
     return (

@@ -59,6 +59,16 @@ def total_before(value: str) -> Measure:
     )
 
 
+def greatest_before(value: str) -> Measure:
+    """The greatest of the values before the row."""
+    return Measure(
+        value,
+        over=lambda name, window: F.max(name).over(_earlier_rows(window)),
+        summarize=lambda name, _order: F.max(name),
+        combine=F.greatest,
+    )
+
+
 def scan(
     rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str], **measures: Measure
 ) -> DataFrame:

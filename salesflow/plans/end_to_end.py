@@ -71,7 +71,9 @@ class SalesLoad:
         return report.withColumn("report", F.lit(name))
 
 
-def sales_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sales_end_to_end(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Take the stored files, catalog and SOAP requests to the result table and both reports."""
     return SalesLoad(spark, output_dir or new_folder(spark, "sales")).run(
         read_payloads(spark, data_dir, "invoice_files"),

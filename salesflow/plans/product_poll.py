@@ -11,7 +11,9 @@ from salesflow.sources.topics import Topic
 from salesflow.storage.scratch import new_folder
 
 
-def poll_products(source: DataFrame, topic: Topic, up_to: int | None = None, **routing: str) -> None:
+def poll_products(
+    source: DataFrame, topic: Topic, up_to: int | None = None, **routing: str
+) -> None:
     """Publish the rows above the highest id published so far. Updates and deletes go unseen.
 
     A poll's batch is numbered by its highest id, so the messages and the id to resume from are

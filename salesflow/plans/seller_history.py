@@ -37,7 +37,11 @@ def seller_periods(versions: DataFrame) -> DataFrame:
         next=following("(valid_from, details)"),
     )
     return periods.selectExpr(
-        "ssn", "int(earlier + 1) AS period_no", "details.*", "valid_from", "next.valid_from AS valid_to"
+        "ssn",
+        "int(earlier + 1) AS period_no",
+        "details.*",
+        "valid_from",
+        "next.valid_from AS valid_to",
     )
 
 

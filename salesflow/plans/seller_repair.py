@@ -59,7 +59,7 @@ class RepairableResults:
 def late_seller_repair(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store every invoice with the seller known on arrival, then repair those that came too soon."""
+    """Store each invoice with the seller known on arrival, then repair those that came early."""
     sellers = materialize(read_seller_versions(spark, data_dir))
     results = RepairableResults(spark, output_dir or new_folder(spark, "repaired-results"))
     results.store(read_invoices(spark, data_dir), sellers)

@@ -13,7 +13,7 @@ from salesflow.records.sellers import read_seller_versions
 from salesflow.sources.tables import read_table
 from salesflow.storage.scratch import materialize, materialize_and_count
 
-# Shorter names that differ in one letter are too often different places, and longer text is no name.
+# Typos are looked for in names of these lengths. Shorter ones are too often different places.
 _TYPO_LENGTHS = (6, 64)
 
 
@@ -63,7 +63,7 @@ def city_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _usage(sellers: DataFrame, results: DataFrame) -> DataFrame:
-    stored = results.where("city IS NOT NULL").select("city", "country", cents("total_amount").alias("cents"))
+    stored = results.where("city IS NOT NULL").withColumn("cents", cents("total_amount"))
     return (
         stored.unionByName(sellers.select("city", "country", "count"), allowMissingColumns=True)
         .groupBy("city", "country")
@@ -76,7 +76,7 @@ def _usage(sellers: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def _with_keys(spellings: DataFrame) -> DataFrame:
-    """Add ``region`` and ``name``, the country and city reduced to letters and digits, and ``key``."""
+    """Reduce country and city to letters and digits, as ``region``, ``name`` and joint ``key``."""
     folded = {
         name: F.regexp_replace(_fold(column), r"[^\p{L}\p{M}\p{N}]", "")
         for name, column in (("region", "country"), ("name", "city"))
@@ -89,7 +89,9 @@ def _fold(column: str) -> Column:
 
     @F.arrow_udf("string")
     def fold(texts: pa.Array) -> pa.Array:
-        folded = (unicodedata.normalize("NFKD", text or "").casefold() for text in texts.to_pylist())
+        folded = (
+            unicodedata.normalize("NFKD", text or "").casefold() for text in texts.to_pylist()
+        )
         return pa.array(folded, pa.string())
 
     return fold(column)
@@ -100,7 +102,9 @@ def _respellings(sellers: DataFrame) -> DataFrame:
     may_have_typo = "length(plain) BETWEEN {} AND {}".format(*_TYPO_LENGTHS)
     without_letter = "transform(sequence(1, length(plain)), i -> overlay(plain, '', i, 1))"
     variants = f"array_union(array(plain), IF({may_have_typo}, {without_letter}, array()))"
-    plain = sellers.selectExpr("ssn", "region", "key", r"regexp_replace(name, r'\p{M}', '') AS plain")
+    plain = sellers.selectExpr(
+        "ssn", "region", "key", r"regexp_replace(name, r'\p{M}', '') AS plain"
+    )
     blocked = plain.withColumn("variant", F.explode(F.expr(variants)))
     block = ["ssn", "region", "variant"]
     firsts = blocked.groupBy(*block).agg(F.min("key").alias("target"))

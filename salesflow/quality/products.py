@@ -43,7 +43,9 @@ def unknown_skus(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .selectExpr("*", f"{_SPELLING} AS spelling")
     )
-    spellings = published.groupBy(F.expr(f"{_SPELLING} AS spelling")).agg(F.min("sku").alias("alike"))
+    spellings = published.groupBy(F.expr(f"{_SPELLING} AS spelling")).agg(
+        F.min("sku").alias("alike")
+    )
     return lookup_join(misses, spellings, ["spelling"]).selectExpr(
         "sku",
         """CASE WHEN published_at IS NOT NULL THEN 'LATE' WHEN alike IS NOT NULL THEN 'MISSPELT'

@@ -29,7 +29,9 @@ def null_city_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_sales_restated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each city's sales as recorded on arrival with a replay against today's sellers."""
     sellers = materialize(read_seller_versions(spark, data_dir, ("city",)))
-    invoices = read_invoices(spark, data_dir).selectExpr("seller_ssn AS ssn", "arrived_at", "amount")
+    invoices = read_invoices(spark, data_dir).selectExpr(
+        "seller_ssn AS ssn", "arrived_at", "amount"
+    )
     recorded = (
         asof_join(invoices, sellers, ["ssn"], "seller")
         .groupBy("ssn", "seller.city")
@@ -38,7 +40,9 @@ def city_sales_restated(spark: SparkSession, data_dir: str) -> DataFrame:
     today = sellers.groupBy("ssn").agg(last_row(["city"]).alias("today"))
     return (
         lookup_join(recorded, today, ["ssn"])
-        .selectExpr("stack(2, city, cents, 0D, today.city, 0D, cents) AS (city, recorded, restated)")
+        .selectExpr(
+            "stack(2, city, cents, 0D, today.city, 0D, cents) AS (city, recorded, restated)"
+        )
         .groupBy("city")
         .agg(
             from_cents("sum(recorded)").alias("recorded_amount"),

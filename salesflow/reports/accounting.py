@@ -7,11 +7,12 @@ from salesflow.functions.money import money_sum
 from salesflow.functions.text import to_date, to_number
 from salesflow.functions.times import utc_day
 from salesflow.operators.joins import asof_join, lookup_join
-from salesflow.operators.ranking import keep_last, top_per_group
+from salesflow.operators.ranking import LOG_ORDER, keep_last, top_per_group
 from salesflow.records.invoices import current_invoices, read_invoices
 from salesflow.records.sellers import read_seller_versions
 from salesflow.sources.tables import read_table
 
+_OPEN_STATUSES = ("PENDING", "OVERDUE")
 _AGE_BUCKET = """CASE WHEN days_late IS NULL THEN 'undated' WHEN days_late <= 0 THEN 'not_due'
     WHEN days_late <= 30 THEN '1_30' WHEN days_late <= 60 THEN '31_60'
     WHEN days_late <= 90 THEN '61_90' ELSE 'over_90' END"""
@@ -42,7 +43,7 @@ def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
         current_invoices(
             read_invoices(spark, data_dir), "seller_ssn", "currency", "status", "amount", due
         )
-        .where("status IN ('PENDING', 'OVERDUE')")
+        .where(F.col("status").isin(*_OPEN_STATUSES))
         .withColumn("days_late", F.datediff(today, "due"))
         .groupBy("seller_ssn", "currency", F.expr(_AGE_BUCKET).alias("bucket"))
         .agg(
@@ -53,6 +54,39 @@ def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def days_to_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how long each seller waits for their money, and how often it comes after the due date.
+
+    An invoice counts if it was seen open before its first PAID message, whose day of arrival is
+    taken as the day of payment, and if that message has a sound issue date.
+    """
+    payment = F.struct(
+        *LOG_ORDER,
+        "seller_ssn",
+        "currency",
+        "amount",
+        F.datediff(utc_day("arrived_at"), F.expr(to_date("issue_date"))).alias("days"),
+        (utc_day("arrived_at") > F.expr(to_date("due_date"))).alias("after_due"),
+    )
+    is_open = F.col("status").isin(*_OPEN_STATUSES)
+    return (
+        read_invoices(spark, data_dir)
+        .groupBy("invoice_id")
+        .agg(
+            F.min(F.when(is_open, F.col("arrived_at"))).alias("open_at"),
+            F.min(F.when(F.col("status") == "PAID", payment)).alias("payment"),
+        )
+        .where("open_at < payment.arrived_at AND payment.days IS NOT NULL")
+        .groupBy("payment.seller_ssn", "payment.currency")
+        .agg(
+            F.count("*").alias("paid_invoices"),
+            money_sum("payment.amount").alias("paid_amount"),
+            F.avg("payment.days").alias("mean_days"),
+            F.count_if("payment.after_due").alias("paid_after_due"),
+        )
+    )
+
+
 def seller_reported_vs_invoiced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the sales that sellers reported with those they invoiced, by month and currency.
 

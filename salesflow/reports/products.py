@@ -95,7 +95,9 @@ def product_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     def with_previous(rows: DataFrame) -> DataFrame:
-        return with_previous_row(rows, ["sku"], time_block("arrived_at", HOUR), ["arrived_at", "id"])
+        return with_previous_row(
+            rows, ["sku"], time_block("arrived_at", HOUR), ["arrived_at", "id"]
+        )
 
     new_prices = with_previous(versions).where("NOT price_usd <=> previous.price_usd")
     return (

@@ -29,7 +29,9 @@ class Topic(BatchTable):
     def append_with_new_offsets(self, batch: int, messages: DataFrame) -> None:
         """Append messages that have no offsets yet. They get unique ones, with gaps."""
         first = self.highest("offset_no", default=-1) + 1
-        self.append(batch, messages.withColumn("offset_no", F.monotonically_increasing_id() + first))
+        self.append(
+            batch, messages.withColumn("offset_no", F.monotonically_increasing_id() + first)
+        )
 
 
 def watch_topic(spark: SparkSession, location: str) -> DataFrame:

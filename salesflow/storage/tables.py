@@ -82,6 +82,36 @@ class VersionedTable(BatchTable):
         """Return the newest version."""
         return self.read(self.batches()[-1:])
 
+    def before(self, version: int) -> DataFrame:
+        """Return the version on which ``version`` builds, even if that is published already."""
+        return self.read([number for number in self.batches() if number < version][-1:])
+
+
+class RangedTable(BatchTable):
+    """A table that knows each batch's range of a numeric column, and opens only those needed."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, column: str):
+        super().__init__(spark, path, schema)
+        self._column = column
+        self._ranges: dict[int, tuple[int, int] | None] = {}
+
+    def ranges(self) -> dict[int, tuple[int, int]]:
+        """Return the least and greatest value of every batch that has rows."""
+        unmeasured = [batch for batch in self.batches() if batch not in self._ranges]
+        if unmeasured:
+            folder = rf"regexp_extract(_metadata.file_path, r'{_BATCH}(-?\d+)/[^/]*$')"
+            per_batch = self.read(unmeasured).groupBy(F.expr(f"bigint({folder})"))
+            measured = per_batch.agg(F.min(self._column), F.max(self._column)).collect()
+            self._ranges |= dict.fromkeys(unmeasured)
+            self._ranges |= {batch: (low, high) for batch, low, high in measured}
+        return {batch: span for batch, span in self._ranges.items() if span}
+
+    def between(self, low: int, high: int) -> DataFrame:
+        """Return the rows whose value lies within the bounds."""
+        spans = self.ranges().items()
+        rows = self.read(batch for batch, (first, last) in spans if first <= high and last >= low)
+        return rows.where(f"{self._column} BETWEEN {low} AND {high}")
+
 
 class MergedTable:
     """A keyed table whose upserts cost as much as the batch, not as much as the table.

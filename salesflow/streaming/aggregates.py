@@ -1,7 +1,7 @@
 """Running reports over the invoice and result topics.
 
-Small reports live in Spark's aggregation state and are published whole after each batch. Those
-that grow with time are merged into a table, so that neither state nor batches grow with it.
+Rankings are published whole after each batch. Reports that grow with time are merged into a
+table instead, so that the cost of a batch does not grow with them.
 """
 
 import math
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.functions import documents as json
-from salesflow.functions.money import cents, from_cents, money_sum
+from salesflow.functions.money import cents, from_cents
 from salesflow.functions.times import HOUR, utc_day
 from salesflow.operators.frames import cached, run_together
 from salesflow.records.invoices import SKU, invoices_in
@@ -24,48 +24,45 @@ from salesflow.streaming.replay import replay
 from salesflow.streaming.upserts import UpsertJob
 
 
-class PublishedReport(StreamJob):
-    """Publishes the whole result of a streaming aggregation to ``report`` after each batch."""
+class CityLeaderboard(StreamJob):
+    """The city report, kept current from the result topic and published to ``report``.
 
-    output_mode = "complete"
-    schema: str
+    Each version is the one before it plus a batch, so the report is all the state there is.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.report = VersionedTable(spark, f"{self.folder}/report", self.schema)
-
-    def process(self, rows: DataFrame, batch: int) -> None:
-        self.report.publish(batch, rows)
-
-
-class CityLeaderboard(PublishedReport):
-    """The city report, kept current from the result topic."""
-
-    schema = "position BIGINT, city STRING, records BIGINT, total_amount DOUBLE"
+        schema = "position BIGINT, city STRING, records BIGINT, total_amount DOUBLE, cents DOUBLE"
+        self.report = VersionedTable(spark, f"{self.folder}/report", schema)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return (
-            results_in(messages)
-            .groupBy("city")
-            .agg(F.count("*").alias("records"), money_sum("total_amount").alias("total_amount"))
-        )
+        one_record = F.lit(1).alias("records")
+        return results_in(messages).select("city", one_record, cents("total_amount").alias("cents"))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            super().process(rank_totals(rows, ["city"]), batch)
+        so_far = self.report.before(batch).select(*rows.columns)
+        totals = _sums(rows.unionByName(so_far), "city")
+        ranked = rank_totals(totals.withColumn("total_amount", from_cents("cents")), ["city"])
+        self.report.publish(batch, ranked)
+
+    def standings(self) -> DataFrame:
+        """Return the newest report, without the unrounded sums that the next one builds on."""
+        return self.report.current().drop("cents")
 
 
-class HotSkus(PublishedReport):
+class HotSkus(StreamJob):
     """Every sku on at least ``share`` of all invoice lines, and none on less than half of that.
 
     The state is one frequent-items sketch of fixed size, whose counts are off by less than a
     tenth of ``share``.
     """
 
-    schema = "sku STRING, estimated_lines BIGINT, all_lines BIGINT"
+    output_mode = "complete"
 
     def __init__(self, spark: SparkSession, folder: str | None = None, share: float = 0.01):
         super().__init__(spark, folder)
+        schema = "sku STRING, estimated_lines BIGINT, all_lines BIGINT"
+        self.report = VersionedTable(spark, f"{self.folder}/report", schema)
         self._share = share
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -80,7 +77,8 @@ class HotSkus(PublishedReport):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         skus = rows.selectExpr("inline(top) AS (sku, estimated_lines)", "all_lines")
-        super().process(skus.where(f"estimated_lines >= 0.75 * {self._share} * all_lines"), batch)
+        hot = skus.where(f"estimated_lines >= 0.75 * {self._share} * all_lines")
+        self.report.publish(batch, hot)
 
 
 class HourlyCountrySales(UpsertJob):
@@ -90,7 +88,7 @@ class HourlyCountrySales(UpsertJob):
     instead. Unlike a watermark, that rule does not depend on what else is in the stream.
     """
 
-    schema = "hour BIGINT, country STRING, records BIGINT, cents DOUBLE"
+    schema = "hour_start TIMESTAMP, country STRING, records BIGINT, cents DOUBLE"
 
     def __init__(self, spark: SparkSession, folder: str | None = None, grace_seconds: int = HOUR):
         super().__init__(spark, folder)
@@ -109,7 +107,7 @@ class HourlyCountrySales(UpsertJob):
                 "msg_key",
                 "IF(is_late, payload, NULL) AS payload",
                 "arrived_at",
-                f"floor(millis / {HOUR * 1000}) AS hour",
+                f"try_cast(floor(millis / {HOUR * 1000}) * {HOUR}D AS TIMESTAMP) AS hour_start",
                 "country",
                 "1L AS records",
                 "cents",
@@ -117,7 +115,8 @@ class HourlyCountrySales(UpsertJob):
         )
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        return _sums(rows.select("hour", "country", "records", "cents"), "hour", "country")
+        key = ("hour_start", "country")
+        return _sums(rows.select(*key, "records", "cents"), *key)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
@@ -129,12 +128,7 @@ class HourlyCountrySales(UpsertJob):
 
     def totals(self) -> DataFrame:
         """Return the hourly totals so far."""
-        return self.table.read().select(
-            F.try_multiply("hour", F.lit(HOUR)).try_cast("timestamp").alias("hour_start"),
-            "country",
-            "records",
-            from_cents("cents").alias("total_amount"),
-        )
+        return self.table.read().withColumn("total_amount", from_cents("cents")).drop("cents")
 
 
 class LookupRates(UpsertJob):
@@ -178,7 +172,7 @@ def city_leaderboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored result topic into the city report and return its last version."""
     job = CityLeaderboard(spark)
     replay(job, (read_payloads(spark, data_dir, "result_messages"), "offset_no"))
-    return job.report.current()
+    return job.standings()
 
 
 def approx_hot_skus_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,16 +6,15 @@ from pyspark.sql import functions as F
 from salesflow.operators.frames import cached, run_together
 from salesflow.operators.ranking import with_position
 from salesflow.records.results import with_result_fields
-from salesflow.schemas import MESSAGES, STORED_RESULTS
+from salesflow.schemas import MESSAGES, RESULT_TABLE
 from salesflow.sources.tables import read_payloads
 from salesflow.storage.tables import BatchTable
 from salesflow.streaming.job import StreamJob
 from salesflow.streaming.replay import replay
 
-RESULT_TABLE = f"""{STORED_RESULTS},
-    offset_no BIGINT, msg_key STRING, lines_found BIGINT, lines_missed BIGINT"""
-
-_FLAT_FIELDS = ("invoice_id", "salesman", "city", "country", "status", "total_amount", "processed_at")
+_FLAT_FIELDS = (
+    "invoice_id", "salesman", "city", "country", "status", "total_amount", "processed_at"
+)
 
 
 class ResultConsumer(StreamJob):

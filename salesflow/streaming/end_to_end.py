@@ -49,7 +49,9 @@ class SalesFlow(StreamJob):
         self.consumer = ResultConsumer(spark, f"{self.folder}/results")
         self.stage_counts = BatchTable(spark, f"{self.folder}/stage_counts", _STAGE_COUNTS)
         self.lineage_folder = f"{self.folder}/lineage" if lineage else None
-        self._runs = {job: reporting.RunReporter(spark, self.lineage_folder, job) for job in _STAGES}
+        self._runs = {
+            job: reporting.RunReporter(spark, self.lineage_folder, job) for job in _STAGES
+        }
 
     def run(self, *streams: DataFrame, every: str | None = None) -> None:
         """Run all stages until they have caught up or, with ``every``, until interrupted."""
@@ -105,7 +107,9 @@ class SalesFlow(StreamJob):
             self.stage_counts.read()
             .withColumns(totals)
             .selectExpr("counted_at", "stage", f"{counters} AS (metric, reading)")
-            .selectExpr("counted_at AS ts", "metric", "stage AS connector", "'0' AS task", "reading")
+            .selectExpr(
+                "counted_at AS ts", "metric", "stage AS connector", "'0' AS task", "reading"
+            )
         )
 
     def _count_stages(self, batch: int) -> None:

@@ -9,6 +9,7 @@ from salesflow.operators.joins import asof_join
 from salesflow.records.invoices import invoices_in
 from salesflow.records.sellers import read_seller_messages, seller_versions
 from salesflow.sources.tables import read_payloads
+from salesflow.storage.scratch import checkpoint
 from salesflow.storage.tables import BatchTable, VersionedTable
 from salesflow.storage.versions import VersionStore
 from salesflow.streaming.job import StreamJob
@@ -49,12 +50,12 @@ class SellerGraceLookup(StreamJob):
             newest = "unix_micros(max(nvl(invoices.arrived_at, sellers.arrived_at)))"
             now = rows.selectExpr(newest).first()[0]
             invoices = select_input(rows, "invoices").unionByName(self._waiting_before(step))
-            with cached(self._decide(invoices, now)) as decided:
-                run_together(
-                    self.spark,
-                    lambda: self.settled.append(step, decided.where("outcome IS NOT NULL")),
-                    lambda: self.waiting.publish(step, decided.where("outcome IS NULL")),
-                )
+            decided = checkpoint(self._decide(invoices, now))
+        run_together(
+            self.spark,
+            lambda: self.settled.append(step, decided.where("outcome IS NOT NULL")),
+            lambda: self.waiting.publish(step, decided.where("outcome IS NULL")),
+        )
 
     def give_up(self) -> None:
         """Settle all waiting invoices as NOT_FOUND. Call it after the job has caught up."""
@@ -65,9 +66,8 @@ class SellerGraceLookup(StreamJob):
             self.settled.append(last_step + 1, unmatched)
 
     def _waiting_before(self, step: int) -> DataFrame:
-        earlier = [number for number in self.waiting.batches() if number < step][-1:]
-        given_up = bool(earlier) and earlier[0] + 1 in self.settled.batches()
-        return self.waiting.read([] if given_up else earlier)
+        given_up = step - 1 in self.settled.batches()
+        return self.waiting.read([]) if given_up else self.waiting.before(step)
 
     def _decide(self, invoices: DataFrame, now: int | None) -> DataFrame:
         """Give each invoice its outcome as of ``now``; null while it has to wait."""
@@ -78,7 +78,9 @@ class SellerGraceLookup(StreamJob):
         return (
             asof_join(invoices, self._sellers.versions_for(invoices), ["ssn"], "known", "next")
             .withColumn("now", F.lit(now))
-            .selectExpr("*", f"{outcome} AS outcome", "IF(outcome = 'WAITED', next, known) AS seller")
+            .selectExpr(
+                "*", f"{outcome} AS outcome", "IF(outcome = 'WAITED', next, known) AS seller"
+            )
             .selectExpr(
                 *invoices.columns,
                 "outcome",

@@ -16,7 +16,7 @@ _OUTCOMES = "file_name STRING, modified_at TIMESTAMP, outcome STRING, size_bytes
 
 
 class InvoiceFileIngest(StreamJob):
-    """Publishes good files to ``topic``, keeps bad ones in ``quarantine``, and logs ``outcomes``."""
+    """Sends good files to ``topic`` and bad ones to ``quarantine``, and logs all ``outcomes``."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None, pattern: str = FILE_PATTERN):
         super().__init__(spark, folder)

@@ -30,7 +30,7 @@ class StreamJob(ABC):
         """Write the effects of one batch."""
 
     def writer(self, *streams: DataFrame, every: str | None = None) -> DataStreamWriter:
-        """Set the job up to poll at the interval ``every`` or, without one, to stop when caught up."""
+        """Set the job up to poll at the interval ``every``, or else to stop when caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)

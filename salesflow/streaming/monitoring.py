@@ -20,7 +20,7 @@ from salesflow.operators.joins import semi_join
 from salesflow.operators.ranking import keep_last
 from salesflow.schemas import METRIC_SAMPLES
 from salesflow.sources.tables import read_table
-from salesflow.storage.tables import BatchTable
+from salesflow.storage.tables import RangedTable
 from salesflow.streaming.replay import replay
 from salesflow.streaming.upserts import UpsertJob
 
@@ -28,6 +28,8 @@ WINDOW_SECONDS = MINUTE
 SLIDE_SECONDS = 15
 BURST_GAP_SECONDS = MINUTE
 
+_SAMPLES = f"{METRIC_SAMPLES}, second BIGINT"
+
 
 class CounterRates(UpsertJob):
     """Per-second rates of records written and errors logged, over sliding one-minute windows.
@@ -41,7 +43,7 @@ class CounterRates(UpsertJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self._samples = BatchTable(spark, f"{self.folder}/samples", f"{METRIC_SAMPLES}, second BIGINT")
+        self._samples = RangedTable(spark, f"{self.folder}/samples", _SAMPLES, "second")
 
     def prepare(self, samples: DataFrame) -> DataFrame:
         counters = finite_samples(samples, WRITE_COUNTER, ERROR_COUNTER)
@@ -52,15 +54,12 @@ class CounterRates(UpsertJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         self._samples.append(batch, rows)
-        new = self._samples.read([batch])
-        first, last = new.selectExpr("min(second)", "max(second)").first()
-        if first is None:
+        span = self._samples.ranges().get(batch)
+        if span is None:
             return
-        nearby = self._samples.read().where(
-            f"second BETWEEN {first - WINDOW_SECONDS} AND {last + WINDOW_SECONDS}"
-        )
+        nearby = self._samples.between(span[0] - WINDOW_SECONDS, span[1] + WINDOW_SECONDS)
         pieces = _per_window(spans(points(nearby), SLIDE_SECONDS), "span_start")
-        touched = _per_window(new, "ts")
+        touched = _per_window(self._samples.read([batch]), "ts")
         windows = join_spans(semi_join(pieces, touched, ["window_end", *SERIES]), "window_end")
         rates = windows.where("points >= 2").selectExpr(
             f"IF(metric = '{WRITE_COUNTER}', 'written', 'errors') AS counter",
@@ -92,7 +91,9 @@ class ErrorBursts(UpsertJob):
     def merge(self, rows: DataFrame) -> DataFrame:
         # Whatever starts in the same minute is one burst. Joining those first is a partial
         # aggregation, and leaves the window at most one row per container and minute.
-        minutes = _join_bursts(rows.withColumn("burst", time_block("started_at", BURST_GAP_SECONDS)))
+        minutes = _join_bursts(
+            rows.withColumn("burst", time_block("started_at", BURST_GAP_SECONDS))
+        )
         in_order = Window.partitionBy("container").orderBy("started_at")
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         starts_anew = seconds_between("quiet_since", "started_at") > BURST_GAP_SECONDS

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from salesflow.operators.frames import run_together
 from salesflow.operators.ranking import cut_points
 from salesflow.sources.folders import watch_table
-from salesflow.storage.files import exists, move
-from salesflow.storage.scratch import new_folder
+from salesflow.storage.files import exists, move, temporary_subfolder
+from salesflow.storage.scratch import shared_folder
 from salesflow.streaming.job import StreamJob
 
 
@@ -23,24 +23,20 @@ def replay(job: StreamJob, *tables: tuple[DataFrame, Column | str], batches: int
     """
     spark = job.spark
     cuts = cut_points(*tables[0], parts=batches)
-    folders = [new_folder(spark, "replay") for _ in tables]
-    run_together(
-        spark,
-        *(partial(_hold, *table, cuts, folder) for table, folder in zip(tables, folders)),
-    )
-    streams = [
-        watch_table(spark, f"{folder}/released", rows.schema)
-        for (rows, _), folder in zip(tables, folders)
-    ]
-    writer = job.writer(*streams)
-    for part in range(len(cuts) + 1):
-        for folder in folders:
-            if exists(spark, f"{folder}/held/part={part}"):
-                move(spark, f"{folder}/held/part={part}", f"{folder}/released/{part}")
-        writer.start().awaitTermination()
-
-
-def _hold(rows: DataFrame, order: Column | str, cuts: Sequence[int], folder: str) -> None:
+    with temporary_subfolder(spark, shared_folder(spark)) as copies:
+        folders = [f"{copies}/{number}" for number in range(len(tables))]
+        holds = (partial(_hold, *table, cuts, folder) for table, folder in zip(tables, folders))
+        writer = job.writer(*run_together(spark, *holds))
+        for part in range(len(cuts) + 1):
+            for folder in folders:
+                if exists(spark, f"{folder}/held/part={part}"):
+                    move(spark, f"{folder}/held/part={part}", f"{folder}/released/{part}")
+            writer.start().awaitTermination()
+
+
+def _hold(rows: DataFrame, order: Column | str, cuts: Sequence[int], folder: str) -> DataFrame:
+    """Write the table in parts, and return the stream of the parts that get released."""
     place = (F.col(order) if isinstance(order, str) else order).cast("bigint")
     part = sum(((place > cut).cast("int") for cut in cuts), F.lit(0))
     rows.withColumn("part", part).write.partitionBy("part").parquet(f"{folder}/held")
+    return watch_table(rows.sparkSession, f"{folder}/released", rows.schema)

@@ -7,7 +7,7 @@ from salesflow.functions.times import DAY, MICROS_PER_SECOND, time_block
 from salesflow.schemas import MESSAGES
 from salesflow.sources.tables import read_payloads
 from salesflow.sources.topics import Topic
-from salesflow.storage.tables import BatchTable
+from salesflow.storage.tables import RangedTable
 from salesflow.streaming.job import StreamJob
 from salesflow.streaming.replay import replay
 
@@ -29,7 +29,7 @@ class ResendFilter(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | None = None, memory_seconds: int = DAY):
         super().__init__(spark, folder)
         self.topic = Topic(spark, f"{self.folder}/topic", MESSAGES)
-        self._sightings = BatchTable(spark, f"{self.folder}/sightings", _SIGHTINGS)
+        self._sightings = RangedTable(spark, f"{self.folder}/sightings", _SIGHTINGS, "period")
         self._memory_seconds = memory_seconds
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -48,10 +48,10 @@ class ResendFilter(StreamJob):
         self.topic.append(batch, judged.where("passes OR payload IS NULL"))
 
     def _passing(self, batch: int) -> DataFrame:
-        """Return the offsets that pass. Parquet statistics skip sightings too old to matter."""
+        """Return the offsets that pass, reading only the batch's periods and the one before."""
         memory = self._memory_seconds * MICROS_PER_SECOND
-        earliest = self._sightings.read([batch]).agg(F.min("first.micros")).first()[0]
-        recent = self._sightings.read().where(F.col("last_micros") >= F.lit(earliest) - memory)
+        first_period, last_period = self._sightings.ranges().get(batch, (0, 0))
+        recent = self._sightings.between(first_period - 1, last_period)
         seen_before = F.lag("last_micros").over(Window.partitionBy("digest").orderBy("period"))
         return (
             _per_period(recent)

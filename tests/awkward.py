@@ -22,10 +22,14 @@ CITIES = ["Aster", "Aster", "ASTER", "Aster ", "Bél", "Bél", "\U0001f600", "
 NAMES = ["Ann", "Ann", 'Bo "B" \\', "Cy\n", "Δ", None]
 COUNTRIES = ["XA", "XA", "XB", "xa", None]
 AMOUNTS = [0.1, 0.2, 1.005, 2.675, -3.5, 0, 10, 10, 1500.25, 987654321.01]
-ODD_NUMBERS = ["12.5", "-4", "1e3", " 5", "NaN", "3,50", "", True, False, None, [1], {"a": 1}, ABSENT]
+ODD_NUMBERS = [
+    "12.5", "-4", "1e3", " 5", "NaN", "3,50", "", True, False, None, [1], {"a": 1}, ABSENT
+]
 DATES = ["2025-03-04", "2025-01-31", "2024-12-01", "2025-04-09", "2025-02-20", "2025-06-01"]
 ODD_DATES = ["2025-02-30", "2025-3-4", "2025-03-04 ", "2025-03-04\n", 20250304, None, ABSENT]
-BROKEN_JSON = [None, "", " \n", "{", '{"invoiceId":"cut', "{'invoiceId':1}", '{"a":NaN}', '"text"', '""']
+BROKEN_JSON = [
+    None, "", " \n", "{", '{"invoiceId":"cut', "{'invoiceId':1}", '{"a":NaN}', '"text"', '""'
+]
 ODD_JSON = ["null", "17", "true", "[]", '[{"invoiceId":"x"}]', '{"InvoiceID":"x"}', "{}", '"17"']
 BROKEN_XML = [
     None,
@@ -51,7 +55,9 @@ COLUMNS = {
     "invoice_messages": _MESSAGE,
     "product_messages": _MESSAGE,
     "result_messages": _MESSAGE,
-    "seller_messages": {"offset_no": _LONG, "msg_key": _TEXT, "body": pa.binary(), "arrived_at": _TIME},
+    "seller_messages": {
+        "offset_no": _LONG, "msg_key": _TEXT, "body": pa.binary(), "arrived_at": _TIME
+    },
     "invoice_files": {"file_name": _TEXT, "modified_at": _TIME, "content": _TEXT},
     "product_rows": {"id": _LONG}
     | dict.fromkeys(["sku", "name", "category"], _TEXT)
@@ -124,19 +130,25 @@ class _Maker(random.Random):
             seller_lookup_status=self.mostly([ABSENT], ["FOUND"]),
         ) | dict(seller_extra)
         return _present(
-            invoiceId=self.mostly([f"I-{self.randrange(260)}"], ["I-0", "I-1", 7, "7", None, ABSENT]),
+            invoiceId=self.mostly(
+                [f"I-{self.randrange(260)}"], ["I-0", "I-1", 7, "7", None, ABSENT]
+            ),
             issueDate=self.mostly(DATES, ODD_DATES),
             dueDate=self.mostly(DATES, ODD_DATES),
             currency=self.mostly(["USD", "USD", "EUR"], ["usd", None, ABSENT, {}]),
             status=self.mostly(["PAID", "PENDING", "OVERDUE"], ["paid", None, ABSENT]),
             seller=self.mostly([seller], [seller, seller, "S-1", None, ABSENT]),
-            buyer=self.mostly([{"ssn": self.choice([*SSNS, f"B-{self.randrange(40)}"])}], [ABSENT, {}]),
+            buyer=self.mostly(
+                [{"ssn": self.choice([*SSNS, f"B-{self.randrange(40)}"])}], [ABSENT, {}]
+            ),
             items=self.mostly([items], [items, items, ABSENT, None, {"itemId": "HOT"}]),
             subtotal=self.mostly([10, 10.005, 10.006, 25], ODD_NUMBERS),
             discount=self.mostly([0, 0, 15], ODD_NUMBERS),
             total=self.mostly(AMOUNTS, ODD_NUMBERS),
             notes=self.choice([ABSENT, None, "", '{"not": "json"', "né\t\U0001f600"]),
-            extra=self.mostly([ABSENT], [{"a.b": 1, "": {"deep": [[{"x": [None, 1.5]}]]}}, {"a": {}}]),
+            extra=self.mostly(
+                [ABSENT], [{"a.b": 1, "": {"deep": [[{"x": [None, 1.5]}]]}}, {"a": {}}]
+            ),
         )
 
     def invoice_messages(self):
@@ -147,12 +159,16 @@ class _Maker(random.Random):
         ]
         updates = [{"invoiceId": "U", "status": status} for status in ("PENDING", "PAID")]
         resent = payloads[:10] * 2 + payloads[:1] * 40 + [None, ""] * 4
-        return self.topic(payloads + resent + [*map(json.dumps, chain + updates)] + BROKEN_JSON + ODD_JSON)
+        return self.topic(
+            payloads + resent + [*map(json.dumps, chain + updates)] + BROKEN_JSON + ODD_JSON
+        )
 
     def invoice_files(self):
         contents = [self.encoded(self.invoice()) for _ in range(90)] + BROKEN_JSON[1:] + ODD_JSON
         for number, content in enumerate(contents + contents[:5]):
-            ending = self.mostly([".json"], [".json", " copy.json", ".JSON", ".json.tmp", ".json\n"])
+            ending = self.mostly(
+                [".json"], [".json", " copy.json", ".JSON", ".json.tmp", ".json\n"]
+            )
             yield f"_{number}{ending}", self.time(), content
 
     def product_messages(self):
@@ -200,7 +216,9 @@ class _Maker(random.Random):
             return {"product_lookup_status": self.mostly(["FOUND"], ["NOT_FOUND", "found", ABSENT])}
 
         for offset, key, odd, arrived_at in self.topic([ABSENT] * 160 + BROKEN_JSON + ODD_JSON):
-            millis = int(arrived_at.timestamp()) * 1000 - self.choice([-5, 900, 3_600_000, 3_600_001])
+            millis = int(arrived_at.timestamp()) * 1000 - self.choice(
+                [-5, 900, 3_600_000, 3_600_001]
+            )
             seller = _present(
                 seller_lookup_status=self.mostly(["FOUND"], ["NOT_FOUND", None]),
                 seller_name=self.choice(NAMES),
@@ -209,10 +227,14 @@ class _Maker(random.Random):
             )
             record = _present(
                 original_invoice_id=self.mostly(["I-1", "I-2"], [7, None, ABSENT]),
-                processed_at=self.mostly([millis], [str(millis), millis + 0.5, f"{millis}.9", *ODD_NUMBERS]),
+                processed_at=self.mostly(
+                    [millis], [str(millis), millis + 0.5, f"{millis}.9", *ODD_NUMBERS]
+                ),
                 status=self.mostly(["PROCESSED"], ["ERROR", "processed", None, ABSENT]),
                 total_amount=self.mostly(AMOUNTS, ODD_NUMBERS),
-                raw_data=self.mostly([self.invoice(seller, lookup)], ['{"seller":{"seller_city":"T"}}']),
+                raw_data=self.mostly(
+                    [self.invoice(seller, lookup)], ['{"seller":{"seller_city":"T"}}']
+                ),
             )
             yield offset, key, self.encoded(record) if odd is ABSENT else odd, arrived_at
 
@@ -232,12 +254,21 @@ class _Maker(random.Random):
             yield 1000 + number, None, name, name, "XZ", "PROCESSED", amount, 1_741_000_000_000
 
     def dataset(self, name):
-        paths = ["invoiceId", "seller.ssn", "extra.a.b", "extra..deep", "items.itemId", "raw_data.notes"]
+        paths = [
+            "invoiceId", "seller.ssn", "extra.a.b", "extra..deep", "items.itemId", "raw_data.notes"
+        ]
         fields = [
-            self.mostly([{"name": self.choice([*paths, None]), "type": self.choice("AB")}], [None, {"name": "status", "type": None}])
+            self.mostly(
+                [{"name": self.choice([*paths, None]), "type": self.choice("AB")}],
+                [None, {"name": "status", "type": None}],
+            )
             for _ in range(self.choice([0, 2, 6]))
         ]
-        listed = {"namespace": self.mostly(["a"], ["b"]), "name": name, "fields": self.mostly([fields], [None])}
+        listed = {
+            "namespace": self.mostly(["a"], ["b"]),
+            "name": name,
+            "fields": self.mostly([fields], [None]),
+        }
         return self.mostly([listed], [listed] * 4 + [None, listed | {"name": None}])
 
     def lineage_events(self):
@@ -277,6 +308,10 @@ class _Maker(random.Random):
                 level=self.choice(["error", "ERROR", "Error", "errors", "error\n", "info", ABSENT]),
             )
             step = f"t - app - {self.choice(['enriched', 'stored'])} invoice=I-{self.randrange(60)}"
-            line = self.mostly([step], ["", f"{step}\n", f"{step}_", step.upper(), f"{step} {step}x"])
+            line = self.mostly(
+                [step], ["", f"{step}\n", f"{step}_", step.upper(), f"{step} {step}x"]
+            )
             time = at(seconds=30 * self.randrange(90), microseconds=self.choice([0, 0, 1]))
-            yield from [(time, self.mostly([labels], [labels, None]), line)] * self.choice([1, 1, 2])
+            yield from [(time, self.mostly([labels], [labels, None]), line)] * self.choice(
+                [1, 1, 2]
+            )

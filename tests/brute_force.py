@@ -166,7 +166,10 @@ def shred(body):
     if tree.doctype:
         return MISSING
     firsts = {name: tree.getElementsByTagNameNS("*", name)[:1] for name in SELLER_FIELDS}
-    return {name: "".join(map(content, first)).strip(" \t\r\n") or None for name, first in firsts.items()}
+    return {
+        name: "".join(map(content, first)).strip(" \t\r\n") or None
+        for name, first in firsts.items()
+    }
 
 
 def result_record(message, products, sellers, time):
@@ -198,7 +201,9 @@ def result_record(message, products, sellers, time):
 
 
 def seller_of(record):
-    return tuple(text(record, f"raw_data.seller.seller_{name}") for name in ("name", "city", "country"))
+    return tuple(
+        text(record, f"raw_data.seller.seller_{name}") for name in ("name", "city", "country")
+    )
 
 
 def lookups_of(record):
@@ -218,7 +223,9 @@ class Tables:
     def _messages(self, table, read, column="payload"):
         rows = sorted(self.rows(table), key=lambda row: (row["arrived_at"], row["offset_no"]))
         return [
-            Message(row["offset_no"], row["arrived_at"], read(row[column]), row["msg_key"], row[column])
+            Message(
+                row["offset_no"], row["arrived_at"], read(row[column]), row["msg_key"], row[column]
+            )
             for row in rows
         ]
 
@@ -274,8 +281,12 @@ class Tables:
     def file_records(self):
         """The result record of every accepted file, by file name."""
         accepted = [
-            Message(row["file_name"], row["modified_at"], decode(row["content"]), None, row["content"])
+            Message(
+                row["file_name"], row["modified_at"], decode(row["content"]), None, row["content"]
+            )
             for row in self.rows("invoice_files")
             if row["file_name"].endswith(".json") and parse(row["content"]) is not MISSING
         ]
-        return {file.id: result_record(file, self.catalog, self.sellers, file.at) for file in accepted}
+        return {
+            file.id: result_record(file, self.catalog, self.sellers, file.at) for file in accepted
+        }

@@ -83,7 +83,9 @@ def assert_rows(df, expected):
 
 def _order(row):
     floats_last = sorted(row, key=lambda value: isinstance(value, float))
-    return [f"{value + 0.0:.9g}" if isinstance(value, float) else _text(value) for value in floats_last]
+    return [
+        f"{value + 0.0:.9g}" if isinstance(value, float) else _text(value) for value in floats_last
+    ]
 
 
 def _text(value):

@@ -10,7 +10,9 @@ from salesflow.jobs import JOBS
 from salesflow.schemas import TABLES
 from tests.support import assert_rows
 
-SQL_FILES = {name: Path(inspect.getfile(job)).with_name(f"{name}.sql") for name, job in JOBS.items()}
+SQL_FILES = {
+    name: Path(inspect.getfile(job)).with_name(f"{name}.sql") for name, job in JOBS.items()
+}
 
 
 @pytest.mark.parametrize("name", [name for name, file in SQL_FILES.items() if file.exists()])

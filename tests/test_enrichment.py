@@ -36,7 +36,9 @@ INVOICES = {
     ),
     "too early": (0.5, {"invoiceId": "C", "seller": {"ssn": "000-1"}}),
     "same instant": (1, {"invoiceId": "D", "seller": {"ssn": "000-1"}}),
-    "replaced": (900, {"invoiceId": "E", "seller": {"ssn": "000-1"}, "items": [{"itemId": "LAMP"}]}),
+    "replaced": (
+        900, {"invoiceId": "E", "seller": {"ssn": "000-1"}, "items": [{"itemId": "LAMP"}]}
+    ),
     "no json": (1, "not json"),
     "no id": (1, "{}"),
     "null": (1, None),
@@ -120,8 +122,9 @@ def test_entities_of_a_doctype_are_never_read(spark, tmp_path):
     (tmp_path / "private").write_text("000-9")
     # Made-up attacks: an external entity, and one that would expand a billion times.
     nested = "".join(f'<!ENTITY e{n + 1} "{f"&e{n};" * 10}">' for n in range(9))
+    private = (tmp_path / "private").as_uri()
     attacks = [
-        f'<!DOCTYPE r [<!ENTITY e SYSTEM "{(tmp_path / "private").as_uri()}">]><r><ssn>&e;</ssn></r>',
+        f'<!DOCTYPE r [<!ENTITY e SYSTEM "{private}">]><r><ssn>&e;</ssn></r>',
         f'<!DOCTYPE r [<!ENTITY e0 "x">{nested}]><r><ssn>&e9;</ssn></r>',
     ]
     assert seller_versions(messages(spark, *enumerate(attacks))).isEmpty()

@@ -60,7 +60,8 @@ def test_invoice_file_ingest(spark, tables):
     def expected(name, time, content):
         outcome = "ERROR" if bf.parse(content) is bf.MISSING else "PROCESSED"
         outcome = outcome if name.endswith(".json") else "IGNORED"
-        message = ("sales.raw.invoice.files.v1", content) if outcome == "PROCESSED" else (None, None)
+        topic = "sales.raw.invoice.files.v1"
+        message = (topic, content) if outcome == "PROCESSED" else (None, None)
         return name, time, outcome, len(content.encode()), *message
 
     files = [expected(*row.values()) for row in tables.rows("invoice_files")]

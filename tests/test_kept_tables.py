@@ -21,7 +21,14 @@ def details(seller):
 
 def test_latest_products_stream(spark, tables):
     expected = [
-        (sku, last.text("name", "null"), last.text("category", "null"), last.id, last.at, len(rest) + 1)
+        (
+            sku,
+            last.text("name", "null"),
+            last.text("category", "null"),
+            last.id,
+            last.at,
+            len(rest) + 1,
+        )
         for sku, (*rest, last) in tables.products.items()
     ]
     assert_rows(upserts.latest_products_stream(spark, tables.path), expected)
@@ -29,7 +36,8 @@ def test_latest_products_stream(spark, tables):
 
 def test_latest_sellers_stream(spark, tables):
     expected = [
-        (*map(last.text, bf.SELLER_FIELDS), last.id, last.at) for *_, last in tables.sellers.values()
+        (*map(last.text, bf.SELLER_FIELDS), last.id, last.at)
+        for *_, last in tables.sellers.values()
     ]
     assert_rows(upserts.latest_sellers_stream(spark, tables.path), expected)
 
@@ -66,7 +74,9 @@ def test_hourly_country_sales_stream(spark, tables):
     def key(record):
         return time(record).replace(minute=0, second=0, microsecond=0), bf.seller_of(record.doc)[2]
 
-    on_time = [record for record in tables.processed if record.at - time(record) <= timedelta(hours=1)]
+    on_time = [
+        record for record in tables.processed if record.at - time(record) <= timedelta(hours=1)
+    ]
     expected = [
         (*hour, len(records), bf.money(record.number("total_amount") for record in records))
         for hour, records in bf.group(on_time, key).items()
@@ -134,4 +144,6 @@ def test_late_seller_repair(spark, tables, tmp_path):
         return *stored, state, *details(seller), float(invoice.amount), waited
 
     for _ in range(2):
-        assert_rows(late_seller_repair(spark, tables.path, str(tmp_path)), map(expected, tables.invoices))
+        assert_rows(
+            late_seller_repair(spark, tables.path, str(tmp_path)), map(expected, tables.invoices)
+        )

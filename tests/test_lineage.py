@@ -1,11 +1,12 @@
 """Lineage jobs, compared with their brute-force versions."""
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
+from datetime import datetime
 from functools import cache
 from itertools import pairwise
 
-from salesflow.lineage import datasets, graph, reporting
+from salesflow.lineage import datasets, export, graph, reporting
 from salesflow.sources import topics
 from tests import brute_force as bf
 from tests.support import assert_rows, dicts, messages
@@ -81,7 +82,9 @@ def test_lineage_schema_changes(spark, tables):
 
 
 def test_lineage_stale_fields(spark, tables):
-    payloads = {topics.INVOICE_TOPIC: tables.invoice_messages, topics.RESULT_TOPIC: tables.result_messages}
+    payloads = {
+        topics.INVOICE_TOPIC: tables.invoice_messages, topics.RESULT_TOPIC: tables.result_messages
+    }
 
     @cache
     def census(topic, path):
@@ -148,11 +151,28 @@ def test_lineage_run_reporting(spark, tables):
 def test_events_are_exported_as_openlineage(spark, tmp_path):
     run = reporting.RunReporter(spark, str(tmp_path), reporting.PROCESSOR)
     run.start()
-    (row,) = dicts(reporting.to_openlineage(reporting.read_events(spark, str(tmp_path))))
+    (row,) = dicts(export.to_openlineage(reporting.read_events(spark, str(tmp_path))))
     event = json.loads(row["event_json"])
     assert (event["eventType"], event["run"]) == ("START", {"runId": run.run_id})
     assert event["eventTime"].endswith("Z")
-    assert {"name": "seller.ssn", "type": "string"} in event["inputs"][0]["facets"]["schema"]["fields"]
+    declared = event["inputs"][0]["facets"]["schema"]["fields"]
+    assert {"name": "seller.ssn", "type": "string"} in declared
+
+
+def test_lineage_event_export_keeps_every_dataset_and_time(spark, tables):
+    exported = Counter()
+    for row in dicts(export.lineage_event_export(spark, tables.path)):
+        event = json.loads(row["event_json"])
+        assert datetime.fromisoformat(event["eventTime"]) == row["event_time"]
+        for side in ("inputs", "outputs"):
+            for entry in event.get(side, []):
+                fields = entry["facets"]["schema"]["fields"] if "facets" in entry else []
+                dataset = entry["namespace"], entry["name"]
+                exported[event["run"]["runId"], side, dataset, len(fields)] += 1
+    assert exported == Counter(
+        (event["run_id"], side, dataset, len(fields or []))
+        for event, side, dataset, fields in mentions(tables)
+    )
 
 
 def test_reporting_can_be_off_and_never_fails_the_job(spark, tmp_path, caplog):

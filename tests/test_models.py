@@ -45,10 +45,13 @@ def test_overdue_risk_ranks_well_and_survives_saving(spark, sample, tmp_path):
 def test_categories_are_proposed_from_those_seen_in_training(spark, tables):
     latest = [versions[-1].doc for versions in tables.catalog.values()]
     splits = bf.group(
-        latest, lambda p: "unlabelled" if bf.blank(p["category"]) else "train" if p["id"] % 5 else "test"
+        latest,
+        lambda p: "unlabelled" if bf.blank(p["category"]) else "train" if p["id"] % 5 else "test",
     )
     seen = {product["category"] for product in splits.pop("train", [])} or {None}
-    expected = [(p["sku"], split, p["name"], p["category"]) for split in splits for p in splits[split]]
+    expected = [
+        (p["sku"], split, p["name"], p["category"]) for split in splits for p in splits[split]
+    ]
     predictions = product_category_model(spark, tables.path)
     assert_rows(predictions.drop("predicted_category"), expected)
     assert {row["predicted_category"] for row in dicts(predictions)} <= seen
@@ -67,7 +70,9 @@ def test_forecast_has_a_row_per_city_and_held_out_day(spark, tables):
     days = [day for _, day in sales] or [0]
     held_out = range(max(days) - 13, max(days) + 1)
     expected = []
-    for city, keys in bf.group([key for key in sales if key[1] not in held_out], lambda k: k[0]).items():
+    for city, keys in bf.group(
+        [key for key in sales if key[1] not in held_out], lambda k: k[0]
+    ).items():
         mean = bf.money(amount for key in keys for amount in sales[key]) / (held_out[0] - min(days))
         for day in held_out:
             date = bf.EPOCH.date() + timedelta(day)
@@ -79,7 +84,9 @@ def test_forecast_has_a_row_per_city_and_held_out_day(spark, tables):
 
 def test_forecast_beats_the_plain_mean(spark):
     rows = pd.DataFrame(dicts(city_sales_forecast(spark, stored_tables("sf0.1").path)))
-    errors = rows[["forecast_amount", "baseline_amount"]].sub(rows.actual_amount, axis=0).pow(2).sum()
+    errors = rows[["forecast_amount", "baseline_amount"]].sub(rows.actual_amount, axis=0).pow(
+        2
+    ).sum()
     assert errors.forecast_amount <= 0.9 * errors.baseline_amount
 
 

@@ -24,8 +24,14 @@ def test_record_tap_counts(spark, tables, tmp_path):
 
 
 def test_logs_are_selected_by_labels_and_time(spark):
-    rows = [(at(hours=h), {"job": "a", "level": level}, f"{level} {h}") for h in range(4) for level in "xy"]
-    chosen = select_logs(frame(spark, LOG_LINES, rows), {"job": "a", "level": "x"}, at(hours=1), at(hours=3))
+    rows = [
+        (at(hours=h), {"job": "a", "level": level}, f"{level} {h}")
+        for h in range(4)
+        for level in "xy"
+    ]
+    chosen = select_logs(
+        frame(spark, LOG_LINES, rows), {"job": "a", "level": "x"}, at(hours=1), at(hours=3)
+    )
     assert_rows(chosen.select("line"), [("x 1",), ("x 2",)])
 
 
@@ -36,7 +42,9 @@ def test_every_line_falls_under_one_template(spark, tables):
 
 def test_templates_learn_parameters_and_keep_rare_messages_apart(spark):
     names = "ash birch cedar elm fir hazel larch oak".split()
-    texts = [f"2025-03-01 10:00:00 - app.x - timeout on {name} after {len(name)}.5 s" for name in names]
+    texts = [
+        f"2025-03-01 10:00:00 - app.x - timeout on {name} after {len(name)}.5 s" for name in names
+    ]
     texts += [f"{name} logged in from {host}" for name, host in zip(names, reversed(names))]
     texts += ["task started", "task failed", "timeout in cache while 3 threads", 'got {"a": "b c"}']
     templates = message_templates(frame(spark, LOG_LINES, [(at(), None, text) for text in texts]))

@@ -19,25 +19,34 @@ def broken_rules(m):
         "bad_dates": issued and due and issued <= due,
         "bad_total": has_total,
     }
-    line_sum = sum(bf.number(line, "quantity") * bf.number(line, "unitPrice") for _, line in m.lines)
+    line_sum = sum(
+        bf.number(line, "quantity") * bf.number(line, "unitPrice") for _, line in m.lines
+    )
+    discounted = m.number("subtotal") - m.number("discount")
     gaps = {
         "subtotal_mismatch": m.number("subtotal") - line_sum if m.lines else 0,
-        "total_mismatch": m.amount - (m.number("subtotal") - m.number("discount")) if has_total else 0,
+        "total_mismatch": m.amount - discounted if has_total else 0,
     }
     broken = {rule: None for rule, holds in checks.items() if not holds}
-    return broken | {rule: bf.money([gap]) for rule, gap in gaps.items() if abs(gap) > Decimal("0.005")}
+    return broken | {
+        rule: bf.money([gap]) for rule, gap in gaps.items() if abs(gap) > Decimal("0.005")
+    }
 
 
 def test_invoice_validation(spark, tables, tmp_path):
     broken = {message: broken_rules(message) for message in tables.invoice_messages}
     expected = [
-        (m.id, rule, m.invoice_id, gap) for m, rules in broken.items() for rule, gap in rules.items()
+        (m.id, rule, m.invoice_id, gap)
+        for m, rules in broken.items()
+        for rule, gap in rules.items()
     ]
     folder = str(tmp_path / "validated")
     assert_rows(invoices.invoice_validation(spark, tables.path, folder), expected)
 
     stored = spark.read.schema("offset_no BIGINT, payload STRING, verdict STRING").parquet(folder)
-    verdicts = [(m.id, m.payload, "quarantined" if rules else "clean") for m, rules in broken.items()]
+    verdicts = [
+        (m.id, m.payload, "quarantined" if rules else "clean") for m, rules in broken.items()
+    ]
     assert_rows(stored, verdicts)
 
 
@@ -90,7 +99,9 @@ def test_unknown_skus(spark, tables):
                 misses.setdefault(sku, []).append(invoice)
     expected = []
     for sku, missed in misses.items():
-        suggestion = None if sku in tables.products else min(alike.get(spelling(sku), []), default=None)
+        suggestion = None if sku in tables.products else min(
+            alike.get(spelling(sku), []), default=None
+        )
         cause = "LATE" if sku in tables.products else "MISSPELT" if suggestion else "UNKNOWN"
         counts = len(missed), len(set(missed))
         expected.append((sku, cause, suggestion, *counts, missed[0].at, missed[-1].at))
@@ -130,7 +141,9 @@ def test_null_city_breakdown(spark, tables):
 
 
 def test_city_sales_restated(spark, tables):
-    recorded = bf.group(tables.invoices, lambda i: bf.as_of(tables.sellers, i.ssn, i.at).text("city"))
+    recorded = bf.group(
+        tables.invoices, lambda i: bf.as_of(tables.sellers, i.ssn, i.at).text("city")
+    )
     restated = bf.group(tables.invoices, lambda i: bf.as_of(tables.sellers, i.ssn).text("city"))
     expected = []
     for city in recorded | restated:
@@ -175,7 +188,9 @@ def test_spellings_merge_and_different_places_stay_apart(spark):
         ("Aster", "XB"): ("Aster", "XB"),
         ("Aster", None): ("Aster", None),
     }
-    used = {"1": ["São Vale", "São Valle", "Aster"], "2": ["São Vale", "Sao-Vale"], "3": ["São Male"]}
+    used = {
+        "1": ["São Vale", "São Valle", "Aster"], "2": ["São Vale", "Sao-Vale"], "3": ["São Male"]
+    }
     requests = [(ssn, city, "XA") for ssn, names in used.items() for city in names]
     resolved = cities.resolve_cities(
         frame(spark, "ssn STRING, city STRING, country STRING", requests),

@@ -14,7 +14,8 @@ def test_decode_invoices(spark, tables):
     def expected(m):
         unwrapped = isinstance(bf.parse(m.payload), str)
         if not bf.has(m.doc, "invoiceId"):
-            return m.id, "MALFORMED" if m.doc is bf.MISSING else "NOT_INVOICE", unwrapped, *[None] * 13
+            outcome = "MALFORMED" if m.doc is bf.MISSING else "NOT_INVOICE"
+            return m.id, outcome, unwrapped, *[None] * 13
         sums = ("subtotal", "discount", "total")
         return (
             *(m.id, "INVOICE", unwrapped, m.invoice_id),
@@ -74,7 +75,8 @@ def test_enrich_items_as_of(spark, tables):
 def test_enrich_seller_as_of(spark, tables):
     def expected(invoice):
         seller = bf.as_of(tables.sellers, invoice.ssn, invoice.at)
-        status = None if invoice.ssn is None else "NOT_FOUND" if seller is bf.NO_VERSION else "FOUND"
+        found = "NOT_FOUND" if seller is bf.NO_VERSION else "FOUND"
+        status = None if invoice.ssn is None else found
         record = bf.result_record(invoice, {}, tables.sellers, invoice.at)
         return invoice.id, invoice.invoice_id, invoice.ssn, status, seller.id, *bf.seller_of(record)
 

@@ -3,9 +3,10 @@
 import json
 from bisect import bisect_left, bisect_right
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 from itertools import combinations
+from statistics import fmean
 
 from salesflow.reports import accounting, estimates, leaderboards, networks, products
 from tests import brute_force as bf
@@ -60,17 +61,38 @@ def test_receivables_aging(spark, tables):
         bucket = "undated"
         if due(invoice):
             late = (tables.invoice_messages[-1].at.date() - due(invoice)).days
-            bucket = ["not_due", "1_30", "31_60", "61_90", "over_90"][bisect_left([0, 30, 60, 90], late)]
+            names = ["not_due", "1_30", "31_60", "61_90", "over_90"]
+            bucket = names[bisect_left([0, 30, 60, 90], late)]
         return invoice.ssn, invoice.text("currency"), bucket
 
     unpaid = [i for i in tables.current_invoices if i.status in ("PENDING", "OVERDUE")]
     expected = [
-        (*k, len(rows), bf.money(i.amount for i in rows), min(filter(None, map(due, rows)), default=None))
+        (
+            *k,
+            len(rows),
+            bf.money(i.amount for i in rows),
+            min(filter(None, map(due, rows)), default=None),
+        )
         for k, rows in bf.group(unpaid, key).items()
     ]
     assert_rows(accounting.receivables_aging(spark, tables.path), expected)
 
 
+def test_days_to_payment(spark, tables):
+    payments = []
+    for copies in bf.group(tables.invoices, lambda invoice: invoice.invoice_id).values():
+        opened = [copy.at for copy in copies if copy.status in ("PENDING", "OVERDUE")]
+        paid = [copy for copy in copies if copy.status == "PAID"]
+        if opened and paid and opened[0] < paid[0].at and bf.day(paid[0].text("issueDate")):
+            payments.append(paid[0])
+    expected = []
+    for key, paid in bf.group(payments, lambda p: (p.ssn, p.text("currency"))).items():
+        days = [(p.at.date() - bf.day(p.text("issueDate"))).days for p in paid]
+        late = sum(p.at.date() > (bf.day(p.text("dueDate")) or date.max) for p in paid)
+        expected.append((*key, len(paid), bf.money(p.amount for p in paid), fmean(days), late))
+    assert_rows(accounting.days_to_payment(spark, tables.path), expected)
+
+
 def test_seller_reported_vs_invoiced(spark, tables):
     def monthly(messages, ssn, date_field, amount_field):
         dated = [m for m in messages if ssn(m) is not None and bf.day(m.text(date_field))]
@@ -80,7 +102,9 @@ def test_seller_reported_vs_invoiced(spark, tables):
         return {key: [m.number(amount_field) for m in rows] for key, rows in groups.items()}
 
     sales = {
-        (ssn, v.text("saleId") or v.id): v for ssn, versions in tables.sellers.items() for v in versions
+        (ssn, v.text("saleId") or v.id): v
+        for ssn, versions in tables.sellers.items()
+        for v in versions
     }
     reported = monthly(sales.values(), lambda m: m.text("ssn"), "saleDate", "totalAmount")
     invoiced = monthly(tables.current_invoices, lambda m: m.ssn, "issueDate", "total")
@@ -97,7 +121,9 @@ def test_audit_sample(spark, tables):
     strata = bf.group(sorted(processed, key=lambda row: row["id"]), lambda row: row["country"])
     sample = dicts(accounting.audit_sample(spark, tables.path))
 
-    assert Counter(row["country"] for row in sample) == {c: min(len(r), 20) for c, r in strata.items()}
+    assert Counter(row["country"] for row in sample) == {
+        c: min(len(r), 20) for c, r in strata.items()
+    }
     assert len({row["id"] for row in sample}) == len(sample)
     places = []
     for row in sample:
@@ -117,9 +143,16 @@ def test_category_sales_monthly(spark, tables):
         for sku, line in invoice.lines:
             category = bf.as_of(tables.products, sku, invoice.at).text("category", "null")
             key = invoice.month, country, category, invoice.text("currency")
-            sold.setdefault(key, []).append((bf.number(line, "quantity"), bf.number(line, "unitPrice")))
+            sold.setdefault(key, []).append(
+                (bf.number(line, "quantity"), bf.number(line, "unitPrice"))
+            )
     expected = [
-        (*key, len(lines), float(sum(n for n, _ in lines)), bf.money(n * price for n, price in lines))
+        (
+            *key,
+            len(lines),
+            float(sum(n for n, _ in lines)),
+            bf.money(n * price for n, price in lines),
+        )
         for key, lines in sold.items()
     ]
     assert_rows(products.category_sales_monthly(spark, tables.path), expected)
@@ -232,7 +265,9 @@ def test_approx_buyers_per_city(spark, tables):
     report = estimates.approx_buyers_per_city(spark, tables.path)
     assert_rows(report.drop("buyers"), [(city, len(records)) for city, records in cities.items()])
     for city, _, buyers in tuples(report):
-        assert_distinct_count([record.text("raw_data.buyer.ssn") for record in cities[city]], buyers)
+        assert_distinct_count(
+            [record.text("raw_data.buyer.ssn") for record in cities[city]], buyers
+        )
 
 
 def test_approx_amount_quantiles(spark, tables):
@@ -247,7 +282,9 @@ def test_approx_amount_quantiles(spark, tables):
 
 
 def test_approx_delivery_delay(spark, tables):
-    days = bf.group([r for r in tables.results if r.number("processed_at") > 0], lambda r: r.at.date())
+    days = bf.group(
+        [r for r in tables.results if r.number("processed_at") > 0], lambda r: r.at.date()
+    )
     report = tuples(estimates.approx_delivery_delay(spark, tables.path))
     assert len(report) == len(days)
     for day, records, p50, p95, p99, greatest in report:

@@ -1,8 +1,8 @@
 """SQL expressions over schemaless JSON documents held as variants.
 
-Each helper takes the SQL name of a variant and a dotted path, and returns SQL text, so it works
-in ``selectExpr`` and inside the lambda of a higher-order function alike. None of them fails on a
-field of the wrong type, and a path through anything but an object is simply absent.
+Each helper takes the SQL name of a variant and a dotted path, empty for the variant itself. It
+returns SQL text, so it works in ``selectExpr`` and inside the lambda of a higher-order function
+alike. None fails on a field of the wrong type, and a path through a non-object is simply absent.
 """
 
 from salesflow.functions.text import PLAIN_DECIMAL, to_number
@@ -10,7 +10,13 @@ from salesflow.functions.text import PLAIN_DECIMAL, to_number
 
 def field(doc: str, path: str, as_type: str = "variant") -> str:
     """The field cast to ``as_type``; null if it is absent or cannot be cast."""
-    return f"try_variant_get({doc}, '$.{path}', '{as_type}')"
+    location = f"$.{path}" if path else "$"
+    return f"try_variant_get({doc}, '{location}', '{as_type}')"
+
+
+def members(doc: str, path: str, *names: str) -> str:
+    """Fields of an object as a struct of variants; far cheaper than looking for absent ones."""
+    return field(doc, path, _struct_of(names))
 
 
 def has(doc: str, path: str) -> str:
@@ -18,9 +24,9 @@ def has(doc: str, path: str) -> str:
     return f"({field(doc, path)} IS NOT NULL)"
 
 
-def elements(doc: str, path: str) -> str:
-    """The elements of an array field; null if the field is no array."""
-    return field(doc, path, "array<variant>")
+def elements(doc: str, path: str, *names: str) -> str:
+    """The elements of an array field, or just their named ``members``; null if it is no array."""
+    return field(doc, path, f"array<{_struct_of(names) if names else 'variant'}>")
 
 
 def is_string(doc: str, path: str) -> str:
@@ -33,19 +39,21 @@ def is_number(doc: str, path: str) -> str:
     return f"coalesce({_type_name(doc, path)} RLIKE '^(BIGINT|DECIMAL|DOUBLE)', false)"
 
 
-def text(doc: str, path: str) -> str:
+def text(doc: str, path: str = "", json_null: str = "NULL") -> str:
     """A scalar as text, a container as empty text, and null if absent or JSON null."""
-    value = field(doc, path, "string")
-    has_bracket = f"startswith({value}, '[') OR startswith({value}, '{{')"
-    return f"IF(({has_bracket}) AND NOT {is_string(doc, path)}, '', {value})"
+    # Only a string can be cast to binary, which settles the usual case with one lookup.
+    if_string = f"string({field(doc, path, 'binary')})"
+    is_container = f"endswith({_type_name(doc, path)}, '>')"
+    other = f"IF({is_container}, '', coalesce({field(doc, path, 'string')}, {json_null}))"
+    return f"coalesce({if_string}, IF({has(doc, path)}, {other}, NULL))"
 
 
-def literal_text(doc: str, path: str) -> str:
+def literal_text(doc: str, path: str = "") -> str:
     """Like ``text``, but JSON null reads as the word ``null``."""
-    return f"coalesce({text(doc, path)}, IF({has(doc, path)}, 'null', NULL))"
+    return text(doc, path, json_null="'null'")
 
 
-def number(doc: str, path: str) -> str:
+def number(doc: str, path: str = "") -> str:
     """A number or plain decimal text as its value, true as 1, and anything else as 0."""
     from_text = to_number(field(doc, path, "string"))
     return f"IF({is_string(doc, path)}, {from_text}, coalesce({field(doc, path, 'double')}, 0D))"
@@ -88,3 +96,7 @@ def with_fields(doc: str, **values: str) -> str:
 
 def _type_name(doc: str, path: str) -> str:
     return f"schema_of_variant({field(doc, path)})"
+
+
+def _struct_of(names: tuple[str, ...]) -> str:
+    return f"struct<{', '.join(f'{name}: variant' for name in names)}>"

@@ -11,7 +11,7 @@ from salesflow.records.enrichment import (
     lookup_versions,
     result_messages,
 )
-from salesflow.records.invoices import IS_LINE, SKU, read_invoices, with_invoice_fields
+from salesflow.records.invoices import SKU, read_invoices, with_invoice_fields
 from salesflow.records.products import read_product_versions
 from salesflow.records.results import with_result_fields
 from salesflow.records.sellers import read_seller_versions
@@ -25,15 +25,17 @@ def items_with_products(invoices: DataFrame, products: DataFrame) -> DataFrame:
     What the product does not supply is taken from the line itself. An item without an ``itemId``
     is not looked up and keeps only its place.
     """
-    items = invoices.selectExpr(
-        "offset_no", "arrived_at", "posexplode(items) AS (item_pos, item)"
-    ).selectExpr(
-        "offset_no",
-        "arrived_at",
-        "item_pos",
-        f"{SKU} AS sku",
-        f"IF({IS_LINE}, {json.text('item', 'product_name')}, NULL) AS own_name",
-        f"IF({IS_LINE}, {json.text('item', 'product_category')}, NULL) AS own_category",
+    own = json.members("item", "", "product_name", "product_category")
+    place = ("offset_no", "arrived_at", "item_pos")
+    items = (
+        invoices.selectExpr("offset_no", "arrived_at", "posexplode(items) AS (item_pos, item)")
+        .selectExpr(*place, f"{SKU} AS sku", f"IF(sku IS NULL, NULL, {own}) AS own")
+        .selectExpr(
+            *place,
+            "sku",
+            f"{json.text('own.product_name')} AS own_name",
+            f"{json.text('own.product_category')} AS own_category",
+        )
     )
     return asof_join(items, products, ["sku"], "product").selectExpr(
         "offset_no",
@@ -51,14 +53,15 @@ def invoices_with_sellers(invoices: DataFrame, sellers: DataFrame) -> DataFrame:
 
     What the seller's version does not supply is taken from the invoice itself.
     """
-    wanted = invoices.selectExpr(
+    own = json.members("doc", "seller", "seller_name", "seller_city", "seller_country")
+    wanted = invoices.selectExpr("*", f"{own} AS own").selectExpr(
         "offset_no",
         "arrived_at",
         "invoice_id",
         "seller_ssn AS ssn",
-        f"{json.text('doc', 'seller.seller_name')} AS own_name",
-        f"{json.text('doc', 'seller.seller_city')} AS own_city",
-        f"{json.text('doc', 'seller.seller_country')} AS own_country",
+        f"{json.text('own.seller_name')} AS own_name",
+        f"{json.text('own.seller_city')} AS own_city",
+        f"{json.text('own.seller_country')} AS own_country",
     )
     return asof_join(wanted, sellers, ["ssn"], "seller").selectExpr(
         "offset_no",

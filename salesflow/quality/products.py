@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesflow.operators.joins import lookup_join
 from salesflow.operators.ranking import last_row
-from salesflow.records.invoices import SKU, read_invoices
+from salesflow.records.invoices import read_invoices
 from salesflow.records.products import catalog_versions, read_product_versions
 from salesflow.sources.tables import read_table
 from salesflow.storage.scratch import materialize
@@ -27,8 +27,7 @@ def unknown_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     lines = (
         read_invoices(spark, data_dir)
-        .selectExpr("offset_no", "arrived_at", "explode_outer(items) AS item")
-        .selectExpr("offset_no", "arrived_at", f"{SKU} AS sku")
+        .selectExpr("offset_no", "arrived_at", "explode_outer(skus) AS sku")
         .where("sku IS NOT NULL")
     )
     misses = (

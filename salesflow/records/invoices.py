@@ -15,11 +15,14 @@ from salesflow.sources.tables import read_payloads
 IS_LINE = json.has("item", "itemId")
 SKU = json.literal_text("item", "itemId")
 
-_ITEMS = json.elements("doc", "items")
-_LINES = f"coalesce(filter({_ITEMS}, item -> {IS_LINE}), array())"
 _IS_INVOICE = json.has("doc", "invoiceId")
 
 
+def _lines(*fields: str) -> str:
+    items = json.elements("doc", "items", "itemId", *fields)
+    return f"coalesce(filter({items}, item -> item.itemId IS NOT NULL), array())"
+
+
 def _number_if_present(path: str) -> str:
     return f"IF({json.has('doc', path)}, {json.number('doc', path)}, NULL)"
 
@@ -41,7 +44,7 @@ _TABLE_FIELDS = {
     "subtotal": _number_if_present("subtotal"),
     "discount": _number_if_present("discount"),
     "total": _number_if_present("total"),
-    "line_count": f"IF(doc IS NULL, NULL, bigint(size({_LINES})))",
+    "line_count": f"IF(doc IS NULL, NULL, bigint(size({_lines()})))",
 }
 
 _WORKING_FIELDS = {
@@ -49,12 +52,12 @@ _WORKING_FIELDS = {
     "amount": json.number("doc", "total"),
     "names_seller": _is_usable_ssn("seller.ssn"),
     "names_buyer": _is_usable_ssn("buyer.ssn"),
-    "items": _ITEMS,
-    "skus": f"coalesce(array_compact(transform({_ITEMS}, item -> {SKU})), array())",
-    "lines": f"""transform({_LINES}, item -> named_struct(
-        'sku', {SKU},
-        'quantity', {json.number("item", "quantity")},
-        'unit_price', {json.number("item", "unitPrice")}))""",
+    "items": json.elements("doc", "items"),
+    "skus": f"transform({_lines()}, line -> {json.literal_text('line.itemId')})",
+    "lines": f"""transform({_lines("quantity", "unitPrice")}, line -> named_struct(
+        'sku', {json.literal_text("line.itemId")},
+        'quantity', {json.number("line.quantity")},
+        'unit_price', {json.number("line.unitPrice")}))""",
 }
 
 

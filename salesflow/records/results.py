@@ -5,20 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from salesflow.functions import documents as json
 from salesflow.operators.decoding import parse
 from salesflow.operators.frames import derive
-from salesflow.records.invoices import IS_LINE
 from salesflow.sources.tables import read_payloads
 
-_ITEMS = json.elements("doc", "raw_data.items")
+_ITEMS = json.elements("doc", "raw_data.items", "itemId", "product_lookup_status")
+_LOOKUPS = f"""coalesce(transform({_ITEMS}, item -> named_struct(
+    'is_line', item.itemId IS NOT NULL,
+    'status', string(item.product_lookup_status))), array())"""
 
 
-def has_lookup_status(status: str) -> str:
-    """SQL: true if the product lookup of ``item`` ended in ``status``."""
-    return f"{json.field('item', 'product_lookup_status', 'string')} = '{status}'"
-
-
-def count_items(condition: str) -> str:
-    """SQL: the number of the record's items that meet a condition on ``item``."""
-    return f"bigint(coalesce(array_size(filter({_ITEMS}, item -> {condition})), 0))"
+def count_lookups(condition: str) -> str:
+    """SQL: how many items meet a condition on ``item.is_line`` and ``item.status``."""
+    return f"bigint(size(filter(lookups, item -> {condition})))"
 
 
 _FIELDS = {
@@ -32,9 +29,9 @@ _FIELDS = {
     "city": json.text("doc", "raw_data.seller.seller_city"),
     "country": json.text("doc", "raw_data.seller.seller_country"),
     "buyer_ssn": json.text("doc", "raw_data.buyer.ssn"),
-    "items": _ITEMS,
-    "lines_found": count_items(f"{has_lookup_status('FOUND')} AND {IS_LINE}"),
-    "lines_missed": count_items(f"{has_lookup_status('NOT_FOUND')} AND {IS_LINE}"),
+    "items": json.elements("doc", "raw_data.items"),
+    "lines_found": count_lookups("item.is_line AND item.status = 'FOUND'"),
+    "lines_missed": count_lookups("item.is_line AND item.status = 'NOT_FOUND'"),
 }
 
 
@@ -43,7 +40,7 @@ def with_result_fields(messages: DataFrame) -> DataFrame:
 
     Missing text is null and missing numbers are 0. ``status`` is the record's, not the invoice's.
     """
-    return derive(parse(messages), _FIELDS)
+    return derive(derive(parse(messages), {"lookups": _LOOKUPS}), _FIELDS)
 
 
 def results_in(messages: DataFrame) -> DataFrame:

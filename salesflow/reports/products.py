@@ -12,7 +12,7 @@ from salesflow.operators.ranking import top_per_group
 from salesflow.operators.sequences import with_previous_row
 from salesflow.records.invoices import IS_LINE, SKU, current_invoices, read_invoices
 from salesflow.records.products import catalog_versions, read_product_versions
-from salesflow.records.results import has_lookup_status, read_results
+from salesflow.records.results import read_results
 from salesflow.records.sellers import read_seller_versions
 from salesflow.sources.tables import read_table
 from salesflow.storage.scratch import materialize_and_count
@@ -45,7 +45,7 @@ def top_products_per_city(spark: SparkSession, data_dir: str, limit: int = 5) ->
         read_results(spark, data_dir)
         .where("status = 'PROCESSED'")
         .selectExpr("city", "explode(items) AS item")
-        .where(f"{has_lookup_status('FOUND')} AND {IS_LINE}")
+        .where(f"{json.text('item', 'product_lookup_status')} = 'FOUND' AND {IS_LINE}")
         .selectExpr(
             "city",
             f"{SKU} AS sku",

@@ -13,8 +13,8 @@ from salesflow.functions import documents as json
 from salesflow.functions.money import cents, from_cents
 from salesflow.functions.times import HOUR, utc_day
 from salesflow.operators.frames import cached, run_together
-from salesflow.records.invoices import SKU, invoices_in
-from salesflow.records.results import count_items, has_lookup_status, results_in, with_result_fields
+from salesflow.records.invoices import invoices_in
+from salesflow.records.results import count_lookups, results_in, with_result_fields
 from salesflow.reports.leaderboards import rank_totals
 from salesflow.schemas import MESSAGES
 from salesflow.sources.tables import read_payloads
@@ -69,8 +69,7 @@ class HotSkus(StreamJob):
         most, tracked = math.ceil(2 / self._share), math.ceil(30 / self._share)
         return (
             invoices_in(messages)
-            .selectExpr("explode_outer(items) AS item")
-            .selectExpr(f"{SKU} AS sku")
+            .selectExpr("explode_outer(skus) AS sku")
             .where("sku IS NOT NULL")
             .selectExpr(f"approx_top_k(sku, {most}, {tracked}) AS top", "count(*) AS all_lines")
         )
@@ -142,8 +141,8 @@ class LookupRates(UpsertJob):
             "processed": "1L",
             "sellers_found": "bigint(seller_lookup_status <=> 'FOUND')",
             "sellers_missed": "bigint(seller_lookup_status <=> 'NOT_FOUND')",
-            "items_found": count_items(has_lookup_status("FOUND")),
-            "items_missed": count_items(has_lookup_status("NOT_FOUND")),
+            "items_found": count_lookups("item.status = 'FOUND'"),
+            "items_missed": count_lookups("item.status = 'NOT_FOUND'"),
         }
         counts = (f"IF(status = 'PROCESSED', {n}, 0) AS {name}" for name, n in if_processed.items())
         dated = with_result_fields(messages).withColumn("day", utc_day("arrived_at"))

@@ -82,7 +82,7 @@ def write(folder, tables):
     return str(folder)
 
 
-def build(seed=1):
+def build(seed):
     maker = _Maker(seed)
     return {name: list(getattr(maker, name)()) for name in COLUMNS}
 

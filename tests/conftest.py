@@ -12,8 +12,8 @@ def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         action="append",
-        help="tables to check the jobs on: awkward (the default), empty, or a folder in "
-        "TEST_DATA_DIR such as sf0.01; may be repeated",
+        help="tables to check the jobs on: awkward (the default), awkward-SEED, empty, or a folder "
+        "in TEST_DATA_DIR such as sf0.01; may be repeated",
     )
 
 
@@ -42,10 +42,11 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def tables(request, tmp_path_factory):
     """The input tables on which jobs are compared with their brute-force versions."""
-    if request.param not in ("awkward", "empty"):
+    kind, _, seed = request.param.partition("-")
+    if kind not in ("awkward", "empty"):
         return stored_tables(request.param)
-    rows = awkward.build() if request.param == "awkward" else {}
-    return Tables(awkward.write(tmp_path_factory.mktemp(request.param), rows))
+    rows = awkward.build(int(seed or 1)) if kind == "awkward" else {}
+    return Tables(awkward.write(tmp_path_factory.mktemp(kind), rows))
 
 
 @pytest.fixture(scope="session")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.lineage.datasets import DATASET, JOB, dataset_mentions
-from salesflow.operators.components import contract, strong_components
+from salesflow.operators.components import condense, strong_components
 from salesflow.operators.joins import lookup_join
 from salesflow.operators.paths import heaviest_paths, shortest_hops
 from salesflow.sources.tables import read_table
@@ -50,7 +50,7 @@ def rebuild_order(edges: DataFrame) -> DataFrame:
         F.expr("count(*) > 1 AS in_cycle"),
     )
     weights = groups.selectExpr("component AS source", "int(group_size > 0) AS weight")
-    steps = lookup_join(contract(edges, labelled), weights, ["source"])
+    steps = lookup_join(condense(edges, labelled), weights, ["source"])
     stages = heaviest_paths(steps).withColumnRenamed("node", "component")
     staged = groups.join(stages, "component", "left")
     return lookup_join(labelled.where("NOT entity.is_job"), staged, ["component"]).selectExpr(

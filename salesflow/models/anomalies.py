@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from salesflow.functions.times import HOUR, time_block, utc_day
 from salesflow.operators.joins import lookup_join
+from salesflow.operators.ranking import with_position
 from salesflow.records.invoices import read_invoices
 from salesflow.storage.scratch import materialize
 
@@ -50,8 +51,9 @@ def anomaly_scores(invoices: DataFrame) -> DataFrame:
 
 
 def invoice_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each invoice by how unusual its amount, items, buyer and timing are for its seller."""
-    return anomaly_scores(read_invoices(spark, data_dir))
+    """Queue the invoices for review, those most unusual for their seller first."""
+    scores = materialize(anomaly_scores(read_invoices(spark, data_dir)))
+    return with_position(scores, [F.desc("score"), "offset_no"])
 
 
 def _size_surprises(invoices: DataFrame) -> DataFrame:

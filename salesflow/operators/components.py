@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(merged.drop("disputed"))
         if not disputed:
             break
-        edges = materialize(contract(edges, merged))
+        edges = materialize(condense(edges, merged))
     return reduce(lambda later, earlier: relabel(earlier, "component", later), reversed(merges))
 
 
@@ -89,7 +89,7 @@ def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def contract(edges: DataFrame, components: DataFrame) -> DataFrame:
+def condense(edges: DataFrame, components: DataFrame) -> DataFrame:
     """Return the distinct edges between different components."""
     relabelled = relabel(relabel(edges, "source", components), "target", components)
     return relabelled.where("source != target").distinct()

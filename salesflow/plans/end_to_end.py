@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.operators.frames import run_together
-from salesflow.records.enrichment import lookup_versions, result_messages
+from salesflow.records.enrichment import (
+    lookup_versions,
+    lookups_in,
+    match_on_arrival,
+    result_messages,
+)
 from salesflow.records.files import accepted_messages, with_file_outcome
 from salesflow.records.products import catalog_versions
 from salesflow.records.sellers import requests_to_messages, seller_versions
@@ -20,6 +25,8 @@ from salesflow.streaming.consumer import ResultConsumer
 
 REPORT_KEYS = {"city": ["city"], "salesman": ["salesman", "country"]}
 
+_INTAKE = f"{INVOICE_FILES}, outcome STRING, offset_no BIGINT"
+
 
 class SalesLoad:
     """Loads invoice files into the tables under ``folder``.
@@ -29,7 +36,7 @@ class SalesLoad:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._intake = BatchTable(spark, f"{folder}/intake", f"{INVOICE_FILES}, outcome STRING")
+        self._intake = Topic(spark, f"{folder}/intake", _INTAKE)
         self._consumer = ResultConsumer(spark, f"{folder}/results")
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", INVOICE_FILES)
         self.records = Topic(spark, f"{folder}/records")
@@ -40,7 +47,8 @@ class SalesLoad:
     def run(self, files: DataFrame, product_rows: DataFrame, requests: DataFrame) -> DataFrame:
         """Load the new files, publish both reports as JSON, and return them one below the other."""
         new = with_file_outcome(files.join(self._intake.read(), "file_name", "anti"))
-        self._intake.append(self._intake.next_batch(), new.where("outcome != 'IGNORED'"))
+        wanted = new.where("outcome != 'IGNORED'")
+        self._intake.append_with_new_offsets(self._intake.next_batch(), wanted)
         versions = lookup_versions(
             catalog_versions(product_rows), seller_versions(requests_to_messages(requests))
         )
@@ -53,11 +61,12 @@ class SalesLoad:
 
     def _process(self, batch: int, versions: DataFrame) -> None:
         files = self._intake.read([batch])
-        records = result_messages(accepted_messages(files), versions, message_id="msg_key")
+        messages = accepted_messages(files, "offset_no")
+        records = result_messages(messages, match_on_arrival(lookups_in(messages), versions))
         run_together(
             self._spark,
             lambda: self.quarantine.append(batch, files.where("outcome = 'ERROR'")),
-            lambda: self.records.append_with_new_offsets(batch, records),
+            lambda: self.records.append(batch, records),
         )
         self._consumer.process(self._consumer.prepare(self.records.read([batch])), batch)
 

@@ -9,6 +9,8 @@ from salesflow.records.enrichment import (
     WALL_CLOCK,
     lookup_status,
     lookup_versions,
+    lookups_in,
+    match_latest,
     result_messages,
 )
 from salesflow.records.invoices import SKU, read_invoices, with_invoice_fields
@@ -16,7 +18,7 @@ from salesflow.records.products import read_product_versions
 from salesflow.records.results import with_result_fields
 from salesflow.records.sellers import read_seller_versions
 from salesflow.sources.tables import read_payloads
-from salesflow.storage.scratch import new_folder
+from salesflow.storage.scratch import materialize
 
 
 def items_with_products(invoices: DataFrame, products: DataFrame) -> DataFrame:
@@ -116,15 +118,13 @@ def replay_enriched_documents(
     The records go to ``output_dir`` under their input keys and leave the live result topic alone.
     Returns the processed ones with their lookup results.
     """
-    output_dir = output_dir or new_folder(spark, "replayed-results")
     versions = lookup_versions(
         read_product_versions(spark, data_dir), read_seller_versions(spark, data_dir)
     )
     messages = read_payloads(spark, data_dir, "invoice_messages")
-    records = result_messages(messages, versions, as_of_arrival=False).drop("topic")
-    records.write.parquet(output_dir)
+    records = result_messages(messages, match_latest(lookups_in(messages), versions))
     return (
-        with_result_fields(spark.read.schema(records.schema).parquet(output_dir))
+        with_result_fields(materialize(records.drop("topic"), output_dir))
         .where("status = 'PROCESSED'")
         .selectExpr(
             "offset_no",

@@ -1,5 +1,7 @@
 """Upkeep of the ever-growing result table: running totals, and an archive by day."""
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,9 +69,10 @@ class ResultArchive:
         missing = in_range(results, "id", above, up_to).join(archived, "id", "anti")
         dated = missing.withColumn("day", millis_day("processed_at"))
         writers = self._spark.sparkContext.defaultParallelism
-        dated.repartitionByRange(writers, "day", "id").write.parquet(
-            self._folder, mode="append", partitionBy="day"
-        )
+        writer = dated.repartitionByRange(writers, "day", "id").write.partitionBy("day")
+        # With an attempt number of its own, the commit cannot pick up a crashed load's files.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.parquet(self._folder, mode="append")
 
     def read(self) -> DataFrame:
         """Return the archive. A filter on ``day`` reads only that day's folder."""

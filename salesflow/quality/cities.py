@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.functions.money import cents, from_cents
-from salesflow.operators.components import connected_components
+from salesflow.operators.components import connected_components, relabel
 from salesflow.operators.joins import lookup_join
 from salesflow.records.sellers import read_seller_versions
 from salesflow.sources.tables import read_table
@@ -30,13 +30,9 @@ def resolve_cities(sellers: DataFrame, results: DataFrame) -> DataFrame:
     )
     spellings = materialize(_with_keys(_usage(sellers, results)))
     links, any_links = materialize_and_count(_respellings(sellers))
+    spellings = spellings.withColumn("place", F.col("key"))
     if any_links:
-        merged = connected_components(links).withColumnRenamed("node", "key")
-        spellings = lookup_join(spellings, merged, ["key"]).withColumn(
-            "place", F.coalesce("component", "key")
-        )
-    else:
-        spellings = spellings.withColumn("place", F.col("key"))
+        spellings = relabel(spellings, "place", connected_components(links))
 
     located = materialize(_adopt_countries(spellings))
     places = located.groupBy("place").agg(

@@ -41,47 +41,44 @@ def lookup_versions(products: DataFrame, sellers: DataFrame) -> DataFrame:
     return of_products.unionByName(of_sellers, allowMissingColumns=True)
 
 
-def result_messages(
-    messages: DataFrame,
-    versions: DataFrame,
-    *,
-    as_of_arrival: bool = True,
-    message_id: str = "offset_no",
-    clock: str = WALL_CLOCK,
-) -> DataFrame:
-    """Replace the ``payload`` of each invoice message by its result record, as JSON.
-
-    ``versions`` comes from ``lookup_versions``. An invoice sees those that arrived no later than
-    it did or, without ``as_of_arrival``, the last ones overall. ``message_id`` names a column that
-    is unique per message, and ``clock`` is SQL for the time of processing in epoch milliseconds.
-    """
-    matches = _matches_per_message(messages, versions, as_of_arrival, message_id)
-    kept = [name for name in messages.columns if name not in ("topic", "payload")]
-    return with_invoice_fields(messages.join(matches, message_id, "left")).selectExpr(
-        f"'{RESULT_TOPIC}' AS topic",
-        *kept,
-        f"IF(is_invoice, {_processed_record(clock)}, {_error_record(clock)}) AS payload",
-    )
-
-
-def _matches_per_message(
-    messages: DataFrame, versions: DataFrame, as_of_arrival: bool, message_id: str
-) -> DataFrame:
-    """Return ``matches`` for each invoice: the seller's first, then one per item, in order."""
+def lookups_in(messages: DataFrame) -> DataFrame:
+    """List what each invoice has to look up: its seller at ``place`` 0, then its items in order."""
     keys = f"concat(array(seller_ssn), coalesce(transform(items, item -> {SKU}), array()))"
-    lookups = (
+    return (
         invoices_in(messages)
-        .selectExpr(message_id, "arrived_at", f"posexplode({keys}) AS (place, key)")
+        .selectExpr("offset_no", "arrived_at", f"posexplode({keys}) AS (place, key)")
         .selectExpr("*", "place = 0 AS is_seller")
     )
-    if as_of_arrival:
-        matched = asof_join(lookups, versions, LOOKUP_KEYS, "version")
-    else:
-        latest = versions.groupBy(*LOOKUP_KEYS).agg(last_row(_DETAILS).alias("version"))
-        matched = lookup_join(lookups, latest, LOOKUP_KEYS)
+
+
+def match_on_arrival(lookups: DataFrame, versions: DataFrame) -> DataFrame:
+    """Give each lookup the last ``version`` that arrived no later than its invoice."""
+    return asof_join(lookups, versions, LOOKUP_KEYS, "version")
+
+
+def match_latest(lookups: DataFrame, versions: DataFrame) -> DataFrame:
+    """Give each lookup the last ``version`` overall, whenever it arrived."""
+    latest = versions.groupBy(*LOOKUP_KEYS).agg(last_row(_DETAILS).alias("version"))
+    return lookup_join(lookups, latest, LOOKUP_KEYS)
+
+
+def result_messages(messages: DataFrame, matched: DataFrame, clock: str = WALL_CLOCK) -> DataFrame:
+    """Turn each invoice message into a message whose payload is its result record, as JSON.
+
+    ``matched`` holds the messages' lookups with their versions. ``clock`` is SQL for the time of
+    processing in epoch milliseconds.
+    """
     details = ", ".join(f"version.{name}" for name in _DETAILS)
     match = f"struct(place, {lookup_status('version')} AS status, {details})"
-    return matched.groupBy(message_id).agg(F.expr(f"sort_array(collect_list({match})) AS matches"))
+    in_order = F.expr(f"sort_array(collect_list({match})) AS matches")
+    joined = messages.join(matched.groupBy("offset_no").agg(in_order), "offset_no", "left")
+    return with_invoice_fields(joined).selectExpr(
+        f"'{RESULT_TOPIC}' AS topic",
+        "offset_no",
+        "msg_key",
+        f"IF(is_invoice, {_processed_record(clock)}, {_error_record(clock)}) AS payload",
+        "arrived_at",
+    )
 
 
 def _enriched_document() -> str:

@@ -26,11 +26,12 @@ def with_file_outcome(files: DataFrame, pattern: str = FILE_PATTERN) -> DataFram
     )
 
 
-def accepted_messages(files: DataFrame) -> DataFrame:
-    """Turn the PROCESSED files into invoice messages keyed by file name, as yet without offsets."""
+def accepted_messages(files: DataFrame, *more_columns: str) -> DataFrame:
+    """Turn the PROCESSED files into invoice messages keyed by file name."""
     return files.where("outcome = 'PROCESSED'").selectExpr(
         f"'{INVOICE_TOPIC}' AS topic",
         "file_name AS msg_key",
         "content AS payload",
         "modified_at AS arrived_at",
+        *more_columns,
     )

@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 from salesflow.storage.files import make_folder
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+# By default a stream silently skips files dated over a week before the newest one it has seen.
+_ANY_AGE = {"maxFileAge": "36500d"}
 _FILE_NAME = "substring_index(path, '/', -1)"
 
 
@@ -36,12 +38,14 @@ def watch_request_files(spark: SparkSession, folder: str) -> DataFrame:
 def watch_table(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Stream the rows of the Parquet files that appear anywhere below a folder."""
     make_folder(spark, folder)
-    return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+    return spark.readStream.load(folder, "parquet", schema, recursiveFileLookup=True, **_ANY_AGE)
 
 
 def _watch_files(spark: SparkSession, folder: str) -> DataFrame:
     make_folder(spark, folder)
-    return spark.readStream.load(folder, "binaryFile", _BINARY_FILE, ignoreMissingFiles=True)
+    return spark.readStream.load(
+        folder, "binaryFile", _BINARY_FILE, ignoreMissingFiles=True, **_ANY_AGE
+    )
 
 
 def _as_documents(files: DataFrame) -> DataFrame:

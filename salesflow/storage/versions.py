@@ -3,17 +3,22 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesflow.operators.ranking import keep_last
+from salesflow.storage.scratch import checkpoint
 from salesflow.storage.tables import BatchTable, VersionedTable
 
+# Keys are broadcast as 8-byte hashes, so this bounds the size whatever the keys are.
+_MOST_KEYS_TO_BROADCAST = 1_000_000
+
 
 class VersionStore:
     """Keeps every version, and now and then a snapshot of each key's last one.
 
     Facts that are no older than anything in the snapshot need only it and the versions stored
-    since, so the usual batch costs as much as there are keys. A batch with an older fact reads the
-    whole history instead, and gets the right answer however late it is.
+    since. A batch with an older fact reads the whole history instead, and gets the right answer
+    however late it is. Either way a small batch passes on only the versions of its own keys.
     """
 
     def __init__(
@@ -44,8 +49,17 @@ class VersionStore:
         snapshot_batch = self._snapshots.last_batch()
         if snapshot_batch is None:
             return self._history.read()
+        key_hash = F.xxhash64(*self._keys)
+        first_use = F.expr("unix_micros(min(arrived_at)) AS first_use")
+        wanted = checkpoint(facts.groupBy(key_hash.alias("wanted")).agg(first_use))
+        key_count, oldest_fact = wanted.selectExpr("count(*)", "min(first_use)").first()
+
         snapshot = self._snapshots.read([snapshot_batch])
-        newest = snapshot.selectExpr("unix_micros(max(arrived_at))").first()[0]
-        if newest is not None and not facts.where(f"unix_micros(arrived_at) < {newest}").isEmpty():
-            return self._history.read()
-        return snapshot.unionByName(self._history.read(self._history.batches(after=snapshot_batch)))
+        if snapshot.where(F.unix_micros("arrived_at") > F.lit(oldest_fact)).isEmpty():
+            recent = self._history.read(self._history.batches(after=snapshot_batch))
+            versions = snapshot.unionByName(recent)
+        else:
+            versions = self._history.read()
+        if key_count > _MOST_KEYS_TO_BROADCAST:
+            return versions
+        return versions.join(F.broadcast(wanted), key_hash == F.col("wanted"), "semi")

@@ -35,9 +35,9 @@ _STAGE_COUNTS = "counted_at TIMESTAMP, stage STRING, records BIGINT, errors BIGI
 class SalesFlow(StreamJob):
     """Takes each batch of files, catalog rows and SOAP requests through all five stages.
 
-    The stages share one query and one checkpoint, so an invoice can never overtake a product or
-    seller that arrived before it. Each stage still writes its own topic or table, and
-    ``consumer.results`` can be read at any time.
+    The stages share one query and one checkpoint. A batch takes all that the three sources hold,
+    which keeps them in step, so do not limit their rates. Each stage still writes its own topic or
+    table, and ``consumer.results`` can be read at any time.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, lineage: bool = True):

@@ -27,7 +27,7 @@ class SellerGraceLookup(StreamJob):
 
     The outcome is FOUND if the seller was known on arrival, WAITED if they registered within
     ``grace_seconds``, NOT_FOUND if not, and NO_SSN for an invoice that names none. Time is that
-    of the messages, not of the clock.
+    of the messages, so each batch must take all that both topics hold.
 
     Stream batch n is stored as step 2n, which leaves the odd steps to ``give_up``.
     """

@@ -8,6 +8,8 @@ from salesflow.records.enrichment import (
     LOOKUP_KEYS,
     VERSIONS_SCHEMA,
     lookup_versions,
+    lookups_in,
+    match_on_arrival,
     result_messages,
 )
 from salesflow.records.products import product_versions
@@ -67,8 +69,9 @@ class InvoiceProcessor(StreamJob):
 
     def publish(self, invoices: DataFrame, batch: int) -> None:
         """Publish the records of a batch of invoice messages, by the versions stored so far."""
-        versions = self.versions.store.versions_for(invoices)
-        self.topic.append(batch, result_messages(invoices, versions))
+        lookups = lookups_in(invoices)
+        matched = match_on_arrival(lookups, self.versions.store.versions_for(lookups))
+        self.topic.append(batch, result_messages(invoices, matched))
 
 
 def invoice_processor_stream(spark: SparkSession, data_dir: str) -> DataFrame:

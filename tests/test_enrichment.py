@@ -4,7 +4,12 @@ import json
 
 import pytest
 
-from salesflow.records.enrichment import lookup_versions, result_messages
+from salesflow.records.enrichment import (
+    lookup_versions,
+    lookups_in,
+    match_on_arrival,
+    result_messages,
+)
 from salesflow.records.products import product_versions
 from salesflow.records.sellers import seller_versions
 from tests.support import dicts, messages, soap, tuples
@@ -50,7 +55,9 @@ def records(spark):
     versions = lookup_versions(
         product_versions(messages(spark, *PRODUCTS)), seller_versions(messages(spark, *SELLERS))
     )
-    results = result_messages(messages(spark, *INVOICES.values()), versions, clock="42")
+    invoices = messages(spark, *INVOICES.values())
+    matched = match_on_arrival(lookups_in(invoices), versions)
+    results = result_messages(invoices, matched, clock="42")
     payloads = [json.loads(row["payload"]) for row in dicts(results.orderBy("offset_no"))]
     return dict(zip(INVOICES, payloads, strict=True))
 

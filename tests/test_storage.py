@@ -62,10 +62,11 @@ def test_a_late_fact_sees_versions_that_the_snapshot_has_dropped(spark, tmp_path
     schema = "key STRING, arrived_at TIMESTAMP, offset_no BIGINT"
     store = VersionStore(spark, str(tmp_path), schema, ["key"], snapshot_every=2)
     for batch in range(3):
-        store.add(batch, frame(spark, schema, [("k", at(hours=batch), batch)]))
+        versions = [("k", at(hours=batch), batch), ("unused", at(), 10 + batch)]
+        store.add(batch, frame(spark, schema, versions))
 
     def offsets_for(hour):
-        fact = frame(spark, "arrived_at TIMESTAMP", [(at(hours=hour),)])
+        fact = frame(spark, schema, [("k", at(hours=hour), 0)])
         return store.versions_for(fact).select("offset_no")
 
     assert_rows(offsets_for(1), [(1,), (2,)])

@@ -5,8 +5,10 @@ import inspect
 import json
 import logging
 import os
+import signal
 from collections.abc import Sequence
 from contextlib import suppress
+from threading import Event
 
 from salesflow.jobs import JOBS
 from salesflow.lineage.export import to_openlineage
@@ -102,8 +104,11 @@ def _stream(args: argparse.Namespace) -> None:
         raise SystemExit(f"{args.job} takes the inputs {' '.join(sources).upper()}")
     spark = build_session()
     streams = [watch(spark, location) for watch, location in zip(sources.values(), args.inputs)]
-    with suppress(KeyboardInterrupt):
-        job(spark, args.folder, **dict(args.set)).run(*streams, every=args.every)
+    stop = Event()
+    if args.every:
+        signal.signal(signal.SIGINT, lambda *_: stop.set())
+        signal.signal(signal.SIGTERM, lambda *_: stop.set())
+    job(spark, args.folder, **dict(args.set)).run(*streams, every=args.every, stop=stop)
 
 
 def _poll_products(args: argparse.Namespace) -> None:

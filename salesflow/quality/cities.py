@@ -1,5 +1,6 @@
 """Resolution of city names to the places they mean."""
 
+import re
 import unicodedata
 
 import pyarrow as pa
@@ -15,21 +16,22 @@ from salesflow.storage.scratch import materialize, materialize_and_count
 
 # Typos are looked for in names of these lengths. Shorter ones are too often different places.
 _TYPO_LENGTHS = (6, 64)
+_DOMINANT_SHARE = 0.9
 
 
 def resolve_cities(sellers: DataFrame, results: DataFrame) -> DataFrame:
     """Map every ``city`` and ``country`` in use to a ``resolved_city`` and ``resolved_country``.
 
-    Within a country, names are one place if they differ only in case, spacing, punctuation or
-    Unicode form. Names that differ in accents or by one typo are one place if some seller has used
-    both. Equal names in different countries stay apart, and a name without a country joins a place
-    only if just one has that name. A place goes by its most used spelling.
+    Within a country, names are one place if they differ only in case, spacing, punctuation,
+    accents or Unicode form, or if they differ by one typo and some seller has used both. Equal
+    names in different countries stay apart. A name without a country joins the place that has
+    nearly all uses of that name, if there is one. A place goes by its most used spelling.
     """
     sellers = materialize(
         _with_keys(sellers.where("city IS NOT NULL").groupBy("ssn", "city", "country").count())
     )
     spellings = materialize(_with_keys(_usage(sellers, results)))
-    links, any_links = materialize_and_count(_respellings(sellers))
+    links, any_links = materialize_and_count(_typos(sellers))
     spellings = spellings.withColumn("place", F.col("key"))
     if any_links:
         spellings = relabel(spellings, "place", connected_components(links))
@@ -74,43 +76,49 @@ def _usage(sellers: DataFrame, results: DataFrame) -> DataFrame:
 def _with_keys(spellings: DataFrame) -> DataFrame:
     """Reduce country and city to letters and digits, as ``region``, ``name`` and joint ``key``."""
     folded = {
-        name: F.regexp_replace(_fold(column), r"[^\p{L}\p{M}\p{N}]", "")
+        name: F.regexp_replace(_fold(column), r"[^\p{L}\p{M}\p{N}]|[\u0300-\u036f]", "")
         for name, column in (("region", "country"), ("name", "city"))
     }
     return spellings.withColumns(folded).withColumn("key", F.concat_ws("/", "region", "name"))
 
 
 def _fold(column: str) -> Column:
-    """Fold case and decompose characters, for which Spark has no function. Null becomes empty."""
+    """Fold case, split off accents and drop strokes, as Spark cannot. Null becomes empty."""
+
+    def plain(text: str) -> str:
+        letters = unicodedata.normalize("NFKD", text).casefold()
+        return "".join(without_stroke(letter) for letter in letters)
+
+    def without_stroke(letter: str) -> str:
+        stroked = re.fullmatch(r"LATIN SMALL LETTER (\w) WITH STROKE", unicodedata.name(letter, ""))
+        return stroked[1].lower() if stroked else letter
 
     @F.arrow_udf("string")
     def fold(texts: pa.Array) -> pa.Array:
-        folded = (
-            unicodedata.normalize("NFKD", text or "").casefold() for text in texts.to_pylist()
-        )
-        return pa.array(folded, pa.string())
+        return pa.array([plain(text or "") for text in texts.to_pylist()], pa.string())
 
     return fold(column)
 
 
-def _respellings(sellers: DataFrame) -> DataFrame:
-    """Link a seller's names that are equal without accents, or once each loses at most a letter."""
-    may_have_typo = "length(plain) BETWEEN {} AND {}".format(*_TYPO_LENGTHS)
-    without_letter = "transform(sequence(1, length(plain)), i -> overlay(plain, '', i, 1))"
-    variants = f"array_union(array(plain), IF({may_have_typo}, {without_letter}, array()))"
-    plain = sellers.selectExpr(
-        "ssn", "region", "key", r"regexp_replace(name, r'\p{M}', '') AS plain"
+def _typos(sellers: DataFrame) -> DataFrame:
+    """Link those of a seller's names that are equal once each loses at most one letter."""
+    without_letter = "transform(sequence(1, length(name)), i -> overlay(name, '', i, 1))"
+    variants = sellers.where(F.length("name").between(*_TYPO_LENGTHS)).selectExpr(
+        "ssn", "region", "key", f"explode(array_union(array(name), {without_letter})) AS variant"
     )
-    blocked = plain.withColumn("variant", F.explode(F.expr(variants)))
     block = ["ssn", "region", "variant"]
-    firsts = blocked.groupBy(*block).agg(F.min("key").alias("target"))
-    links = lookup_join(blocked, firsts, block).selectExpr("key AS source", "target")
+    firsts = variants.groupBy(*block).agg(F.min("key").alias("target"))
+    links = lookup_join(variants, firsts, block).selectExpr("key AS source", "target")
     return links.where("source != target").distinct()
 
 
 def _adopt_countries(spellings: DataFrame) -> DataFrame:
-    """Move a name without a country to the only place that has that name, if there is just one."""
-    only = F.expr("IF(min(place) = max(place), min(place), NULL) AS only_place")
-    homes = spellings.where("region != ''").groupBy("name").agg(only)
-    adopted = F.expr("IF(region = '', nvl(only_place, place), place)")
-    return lookup_join(spellings, homes, ["name"]).withColumn("place", adopted)
+    """Move a name without a country to the place that dominates the uses of that name."""
+    uses = (
+        spellings.where("region != ''")
+        .groupBy("name", "place")
+        .agg(F.expr("sum(records + requests) AS uses"))
+    )
+    home = f"IF(max(uses) >= {_DOMINANT_SHARE} * sum(uses), max_by(place, uses), NULL) AS home"
+    housed = lookup_join(spellings, uses.groupBy("name").agg(F.expr(home)), ["name"])
+    return housed.withColumn("place", F.expr("IF(region = '', nvl(home, place), place)"))

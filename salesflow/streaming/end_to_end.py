@@ -1,8 +1,9 @@
 """The whole flow as one stream: ingestion, enrichment and the result table."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 from functools import partial, reduce
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -53,20 +54,16 @@ class SalesFlow(StreamJob):
             job: reporting.RunReporter(spark, self.lineage_folder, job) for job in _STAGES
         }
 
-    def run(self, *streams: DataFrame, every: str | None = None) -> None:
-        """Run all stages until they have caught up or, with ``every``, until interrupted."""
+    def run(self, *streams: DataFrame, every: str | None = None, stop: Event | None = None) -> None:
+        """Start all stages, and stop them once caught up or, with ``every``, when told to."""
         with self.reported_run():
-            super().run(*streams, every=every)
+            super().run(*streams, every=every, stop=stop)
 
     @contextmanager
     def reported_run(self) -> Iterator[None]:
-        """Report the start of every stage and, unless the body fails, its completion.
-
-        An interrupt is the regular way to stop the flow, not a failure.
-        """
+        """Report the start of every stage and, unless the body fails, its completion."""
         run_together(self.spark, *(run.start for run in self._runs.values()))
-        with suppress(KeyboardInterrupt):
-            yield
+        yield
         run_together(self.spark, *(run.complete for run in self._runs.values()))
 
     def prepare(self, files: DataFrame, product_rows: DataFrame, requests: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The frame shared by all streaming jobs."""
 
 from abc import ABC, abstractmethod
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -40,10 +41,12 @@ class StreamJob(ABC):
             .trigger(**trigger)
         )
 
-    def run(self, *streams: DataFrame, every: str | None = None) -> None:
-        """Process all that the streams hold and, with ``every``, go on until interrupted."""
+    def run(self, *streams: DataFrame, every: str | None = None, stop: Event | None = None) -> None:
+        """Process all that the streams hold and, with ``every``, go on until ``stop`` is set."""
         query = self.writer(*streams, every=every).start()
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(timeout=1):
+                if stop is not None and stop.is_set():
+                    break
         finally:
             query.stop()

@@ -184,6 +184,8 @@ def test_spellings_merge_and_different_places_stay_apart(spark):
         ("São Valle", "XA"): ("São Vale", "XA"),
         ("são vale", None): ("São Vale", "XA"),
         ("São Male", "XA"): ("São Male", "XA"),
+        ("Førde Møll", "XB"): ("Forde Moll", "XB"),
+        ("Forde Moll", "XB"): ("Forde Moll", "XB"),
         ("Aster", "XA"): ("Aster", "XA"),
         ("Aster", "XB"): ("Aster", "XB"),
         ("Aster", None): ("Aster", None),

@@ -6,7 +6,7 @@ WITH positions AS (
 ), delivered AS (
     SELECT
         topic,
-        arrived_at::DATE AS day,
+        timezone('UTC', arrived_at)::DATE AS day,
         (epoch_us(max(arrived_at) OVER so_far) - epoch_us(arrived_at)) / 1e6 AS behind,
         offset_no - lag(offset_no) OVER so_far - 1 AS skipped
     FROM positions

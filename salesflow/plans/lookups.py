@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesflow.functions import documents as json
+from salesflow.functions import variants
 from salesflow.operators.joins import asof_join
 from salesflow.records.enrichment import (
     ERROR_MESSAGE,
@@ -27,7 +27,7 @@ def items_with_products(invoices: DataFrame, products: DataFrame) -> DataFrame:
     What the product does not supply is taken from the line itself. An item without an ``itemId``
     is not looked up and keeps only its place.
     """
-    own = json.members("item", "", "product_name", "product_category")
+    own = variants.members("item", "", "product_name", "product_category")
     place = ("offset_no", "arrived_at", "item_pos")
     items = (
         invoices.selectExpr("offset_no", "arrived_at", "posexplode(items) AS (item_pos, item)")
@@ -35,8 +35,8 @@ def items_with_products(invoices: DataFrame, products: DataFrame) -> DataFrame:
         .selectExpr(
             *place,
             "sku",
-            f"{json.text('own.product_name')} AS own_name",
-            f"{json.text('own.product_category')} AS own_category",
+            f"{variants.text('own.product_name')} AS own_name",
+            f"{variants.text('own.product_category')} AS own_category",
         )
     )
     return asof_join(items, products, ["sku"], "product").selectExpr(
@@ -55,15 +55,15 @@ def invoices_with_sellers(invoices: DataFrame, sellers: DataFrame) -> DataFrame:
 
     What the seller's version does not supply is taken from the invoice itself.
     """
-    own = json.members("doc", "seller", "seller_name", "seller_city", "seller_country")
+    own = variants.members("doc", "seller", "seller_name", "seller_city", "seller_country")
     wanted = invoices.selectExpr("*", f"{own} AS own").selectExpr(
         "offset_no",
         "arrived_at",
         "invoice_id",
         "seller_ssn AS ssn",
-        f"{json.text('own.seller_name')} AS own_name",
-        f"{json.text('own.seller_city')} AS own_city",
-        f"{json.text('own.seller_country')} AS own_country",
+        f"{variants.text('own.seller_name')} AS own_name",
+        f"{variants.text('own.seller_city')} AS own_city",
+        f"{variants.text('own.seller_country')} AS own_country",
     )
     return asof_join(wanted, sellers, ["ssn"], "seller").selectExpr(
         "offset_no",

@@ -8,7 +8,7 @@ shuffled at most once, and by their own id, which no hot seller or product can s
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.functions import documents as json
+from salesflow.functions import variants
 from salesflow.operators.joins import asof_join, lookup_join
 from salesflow.operators.ranking import LOG_ORDER, last_row
 from salesflow.records.invoices import IS_LINE, SKU, invoices_in, with_invoice_fields
@@ -82,30 +82,30 @@ def result_messages(messages: DataFrame, matched: DataFrame, clock: str = WALL_C
 
 
 def _enriched_document() -> str:
-    seller = json.with_fields(
-        json.field("doc", "seller"),
+    seller = variants.with_fields(
+        variants.field("doc", "seller"),
         seller_lookup_status="matches[0].status",
         seller_name="matches[0].name",
         seller_city="matches[0].city",
         seller_country="matches[0].country",
     )
-    line = json.with_fields(
+    line = variants.with_fields(
         "item",
         product_lookup_status="matches[i + 1].status",
         product_name="matches[i + 1].name",
         product_category="matches[i + 1].category",
     )
-    has_seller = json.has("doc", "seller.ssn")
+    has_seller = variants.has("doc", "seller.ssn")
     items = f"array_join(transform(items, (item, i) -> IF({IS_LINE}, {line}, to_json(item))), ',')"
     return f"""concat(
         '{{',
         IF({has_seller}, concat('"seller":', {seller}, ','), ''),
         IF(items IS NOT NULL, concat('"items":[', {items}, '],'), ''),
-        {json.object_tail("doc", seller=has_seller, items="items IS NOT NULL")})"""
+        {variants.object_tail("doc", seller=has_seller, items="items IS NOT NULL")})"""
 
 
 def _processed_record(clock: str) -> str:
-    head = json.object_head(
+    head = variants.object_head(
         original_invoice_id="invoice_id",
         processed_at=clock,
         status="'PROCESSED'",

@@ -5,42 +5,43 @@ The views here offer every known field. Spark evaluates only those that a job go
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesflow.functions import documents as json
+from salesflow.functions import variants
 from salesflow.functions.text import is_filled
 from salesflow.operators.decoding import decode
 from salesflow.operators.frames import derive
 from salesflow.operators.ranking import LOG_ORDER, keep_last
 from salesflow.sources.tables import read_payloads
 
-IS_LINE = json.has("item", "itemId")
-SKU = json.literal_text("item", "itemId")
+IS_LINE = variants.has("item", "itemId")
+SKU = variants.literal_text("item", "itemId")
 
-_IS_INVOICE = json.has("doc", "invoiceId")
+_IS_INVOICE = variants.has("doc", "invoiceId")
 
 
 def _lines(*fields: str) -> str:
-    items = json.elements("doc", "items", "itemId", *fields)
+    items = variants.elements("doc", "items", "itemId", *fields)
     return f"coalesce(filter({items}, item -> item.itemId IS NOT NULL), array())"
 
 
 def _number_if_present(path: str) -> str:
-    return f"IF({json.has('doc', path)}, {json.number('doc', path)}, NULL)"
+    return f"IF({variants.has('doc', path)}, {variants.number('doc', path)}, NULL)"
 
 
 def _is_usable_ssn(path: str) -> str:
-    return f"{json.is_string('doc', path)} AND {is_filled(json.field('doc', path, 'string'))}"
+    ssn = variants.field("doc", path, "string")
+    return f"{variants.is_string('doc', path)} AND {is_filled(ssn)}"
 
 
 _TABLE_FIELDS = {
-    "invoice_id": json.literal_text("doc", "invoiceId"),
-    "issue_date": json.text("doc", "issueDate"),
-    "due_date": json.text("doc", "dueDate"),
-    "currency": json.text("doc", "currency"),
-    "status": json.literal_text("doc", "status"),
-    "seller_ssn": json.literal_text("doc", "seller.ssn"),
-    "buyer_ssn": json.text("doc", "buyer.ssn"),
-    "payment_method": json.text("doc", "paymentMethod"),
-    "notes": json.text("doc", "notes"),
+    "invoice_id": variants.literal_text("doc", "invoiceId"),
+    "issue_date": variants.text("doc", "issueDate"),
+    "due_date": variants.text("doc", "dueDate"),
+    "currency": variants.text("doc", "currency"),
+    "status": variants.literal_text("doc", "status"),
+    "seller_ssn": variants.literal_text("doc", "seller.ssn"),
+    "buyer_ssn": variants.text("doc", "buyer.ssn"),
+    "payment_method": variants.text("doc", "paymentMethod"),
+    "notes": variants.text("doc", "notes"),
     "subtotal": _number_if_present("subtotal"),
     "discount": _number_if_present("discount"),
     "total": _number_if_present("total"),
@@ -49,15 +50,15 @@ _TABLE_FIELDS = {
 
 _WORKING_FIELDS = {
     "is_invoice": _IS_INVOICE,
-    "amount": json.number("doc", "total"),
+    "amount": variants.number("doc", "total"),
     "names_seller": _is_usable_ssn("seller.ssn"),
     "names_buyer": _is_usable_ssn("buyer.ssn"),
-    "items": json.elements("doc", "items"),
-    "skus": f"transform({_lines()}, line -> {json.literal_text('line.itemId')})",
+    "items": variants.elements("doc", "items"),
+    "skus": f"transform({_lines()}, line -> {variants.literal_text('line.itemId')})",
     "lines": f"""transform({_lines("quantity", "unitPrice")}, line -> named_struct(
-        'sku', {json.literal_text("line.itemId")},
-        'quantity', {json.number("line.quantity")},
-        'unit_price', {json.number("line.unitPrice")}))""",
+        'sku', {variants.literal_text("line.itemId")},
+        'quantity', {variants.number("line.quantity")},
+        'unit_price', {variants.number("line.unitPrice")}))""",
 }
 
 

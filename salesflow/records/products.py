@@ -6,7 +6,7 @@ Each row or message with a usable sku is a version of that product and replaces
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.functions import documents as json
+from salesflow.functions import variants
 from salesflow.functions.text import is_filled
 from salesflow.functions.times import as_utc
 from salesflow.operators.decoding import decode
@@ -22,9 +22,9 @@ _ROW_AS_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNul
 def with_product_fields(messages: DataFrame) -> DataFrame:
     """Decode each ``payload`` and add ``sku``, ``name`` and ``category``."""
     fields = {
-        "sku": json.text("doc", "sku"),
-        "name": json.literal_text("doc", "name"),
-        "category": json.literal_text("doc", "category"),
+        "sku": variants.text("doc", "sku"),
+        "name": variants.literal_text("doc", "name"),
+        "category": variants.literal_text("doc", "category"),
     }
     return derive(decode(messages), fields)
 

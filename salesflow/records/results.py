@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesflow.functions import documents as json
+from salesflow.functions import variants
 from salesflow.operators.decoding import parse
 from salesflow.operators.frames import derive
 from salesflow.sources.tables import read_payloads
 
-_ITEMS = json.elements("doc", "raw_data.items", "itemId", "product_lookup_status")
+_ITEMS = variants.elements("doc", "raw_data.items", "itemId", "product_lookup_status")
 _LOOKUPS = f"""coalesce(transform({_ITEMS}, item -> named_struct(
     'is_line', item.itemId IS NOT NULL,
     'status', string(item.product_lookup_status))), array())"""
@@ -19,17 +19,17 @@ def count_lookups(condition: str) -> str:
 
 
 _FIELDS = {
-    "invoice_id": json.text("doc", "original_invoice_id"),
-    "status": json.text("doc", "status"),
-    "total_amount": json.number("doc", "total_amount"),
-    "processed_at": json.whole_number("doc", "processed_at"),
-    "seller_ssn": json.text("doc", "raw_data.seller.ssn"),
-    "seller_lookup_status": json.text("doc", "raw_data.seller.seller_lookup_status"),
-    "salesman": json.text("doc", "raw_data.seller.seller_name"),
-    "city": json.text("doc", "raw_data.seller.seller_city"),
-    "country": json.text("doc", "raw_data.seller.seller_country"),
-    "buyer_ssn": json.text("doc", "raw_data.buyer.ssn"),
-    "items": json.elements("doc", "raw_data.items"),
+    "invoice_id": variants.text("doc", "original_invoice_id"),
+    "status": variants.text("doc", "status"),
+    "total_amount": variants.number("doc", "total_amount"),
+    "processed_at": variants.whole_number("doc", "processed_at"),
+    "seller_ssn": variants.text("doc", "raw_data.seller.ssn"),
+    "seller_lookup_status": variants.text("doc", "raw_data.seller.seller_lookup_status"),
+    "salesman": variants.text("doc", "raw_data.seller.seller_name"),
+    "city": variants.text("doc", "raw_data.seller.seller_city"),
+    "country": variants.text("doc", "raw_data.seller.seller_country"),
+    "buyer_ssn": variants.text("doc", "raw_data.buyer.ssn"),
+    "items": variants.elements("doc", "raw_data.items"),
     "lines_found": count_lookups("item.is_line AND item.status = 'FOUND'"),
     "lines_missed": count_lookups("item.is_line AND item.status = 'NOT_FOUND'"),
 }

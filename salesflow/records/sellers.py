@@ -6,7 +6,7 @@ Each sound request with a usable ssn is a version of that seller and replaces th
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.functions import documents as json
+from salesflow.functions import variants
 from salesflow.functions.soap import element_texts
 from salesflow.functions.text import is_filled
 from salesflow.operators.decoding import decode
@@ -54,7 +54,7 @@ def with_seller_fields(messages: DataFrame, accept_json: bool = False) -> DataFr
     if not accept_json:
         return sellers
     either = {
-        name: f"coalesce({name}, {json.text('doc', element)})"
+        name: f"coalesce({name}, {variants.text('doc', element)})"
         for name, element in SELLER_ELEMENTS.items()
     }
     return derive(decode(sellers), either).select(*sellers.columns)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.functions import documents as json
+from salesflow.functions import variants
 from salesflow.functions.times import utc_day
 from salesflow.records.invoices import read_invoices
 from salesflow.records.results import read_results
@@ -58,7 +58,7 @@ def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate daily percentiles of the time from processing to arrival on the result topic."""
     return (
         read_results(spark, data_dir)
-        .where(f"{json.number('doc', 'processed_at')} > 0")
+        .where(f"{variants.number('doc', 'processed_at')} > 0")
         .selectExpr("arrived_at", "unix_millis(arrived_at) - processed_at AS delay")
         .groupBy(utc_day("arrived_at").alias("day"))
         .agg(

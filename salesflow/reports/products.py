@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.functions import documents as json
+from salesflow.functions import variants
 from salesflow.functions.money import cents, money_sum
 from salesflow.functions.times import HOUR, seconds_between, time_block, utc_month
 from salesflow.operators.joins import asof_join
@@ -45,12 +45,12 @@ def top_products_per_city(spark: SparkSession, data_dir: str, limit: int = 5) ->
         read_results(spark, data_dir)
         .where("status = 'PROCESSED'")
         .selectExpr("city", "explode(items) AS item")
-        .where(f"{json.text('item', 'product_lookup_status')} = 'FOUND' AND {IS_LINE}")
+        .where(f"{variants.text('item', 'product_lookup_status')} = 'FOUND' AND {IS_LINE}")
         .selectExpr(
             "city",
             f"{SKU} AS sku",
-            f"{json.text('item', 'product_name')} AS product_name",
-            f"{json.number('item', 'quantity')} AS quantity",
+            f"{variants.text('item', 'product_name')} AS product_name",
+            f"{variants.number('item', 'quantity')} AS quantity",
         )
         .groupBy("city", "sku")
         .agg(

@@ -9,7 +9,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.functions import documents as json
+from salesflow.functions import variants
 from salesflow.functions.money import cents, from_cents
 from salesflow.functions.times import HOUR, utc_day
 from salesflow.operators.frames import cached, run_together
@@ -98,7 +98,7 @@ class HourlyCountrySales(UpsertJob):
         return (
             results_in(messages)
             .where("status = 'PROCESSED'")
-            .withColumn("millis", F.expr(json.number("doc", "processed_at")))
+            .withColumn("millis", F.expr(variants.number("doc", "processed_at")))
             .withColumn("cents", cents("total_amount"))
             .selectExpr(
                 f"unix_micros(arrived_at) > millis * 1e3 + {self._grace_seconds} * 1e6 AS is_late",

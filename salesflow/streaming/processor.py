@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from salesflow.functions import documents as json
+from salesflow.functions import variants
 from salesflow.records.enrichment import (
     LOOKUP_KEYS,
     VERSIONS_SCHEMA,
@@ -83,15 +83,15 @@ def invoice_processor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         (read_payloads(spark, data_dir, "product_messages"), "arrived_at"),
         (read_seller_messages(spark, data_dir), "arrived_at"),
     )
-    looked_up = json.has("doc", "raw_data.seller.ssn")
+    looked_up = variants.has("doc", "raw_data.seller.ssn")
     return with_result_fields(job.topic.read()).selectExpr(
         "offset_no",
         "msg_key",
         "processed_at",
         "status",
         "invoice_id AS original_invoice_id",
-        f"{json.text('doc', 'original_status')} AS original_status",
-        f"{json.field('doc', 'total_amount', 'double')} AS total_amount",
+        f"{variants.text('doc', 'original_status')} AS original_status",
+        f"{variants.field('doc', 'total_amount', 'double')} AS total_amount",
         "IF(status = 'PROCESSED', lines_found, NULL) AS lines_found",
         "IF(status = 'PROCESSED', lines_missed, NULL) AS lines_missed",
         f"IF({looked_up}, seller_lookup_status, NULL) AS seller_lookup_status",

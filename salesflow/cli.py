@@ -11,7 +11,7 @@ from contextlib import suppress
 from threading import Event
 
 from salesflow.jobs import JOBS
-from salesflow.lineage.export import to_openlineage
+from salesflow.lineage.export import write_openlineage
 from salesflow.lineage.reporting import read_events
 from salesflow.plans.product_poll import poll_products
 from salesflow.session import build_session
@@ -127,8 +127,7 @@ def _export_results(args: argparse.Namespace) -> None:
 
 def _export_lineage(args: argparse.Namespace) -> None:
     """Write the lineage events that a stream reported as OpenLineage JSON lines."""
-    events = to_openlineage(read_events(build_session(), args.events))
-    events.select("event_json").write.text(args.output)
+    write_openlineage(read_events(build_session(), args.events), args.output)
 
 
 def _setting(text: str) -> tuple[str, object]:

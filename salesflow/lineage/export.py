@@ -37,10 +37,15 @@ def to_openlineage(events: DataFrame) -> DataFrame:
     return events.withColumn("event_json", F.to_json(F.expr(event), options))
 
 
+def write_openlineage(events: DataFrame, folder: str) -> None:
+    """Write the events to a new folder, one JSON document per line."""
+    to_openlineage(events).select("event_json").write.text(folder)
+
+
 def lineage_event_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the stored lineage events as JSON lines, and return each beside its run and job."""
-    events = to_openlineage(read_table(spark, data_dir, "lineage_events"))
-    events.select("event_json").write.text(output_dir or new_folder(spark, "openlineage"))
-    return events.drop("inputs", "outputs")
+    events = read_table(spark, data_dir, "lineage_events")
+    write_openlineage(events, output_dir or new_folder(spark, "openlineage"))
+    return to_openlineage(events).drop("inputs", "outputs")

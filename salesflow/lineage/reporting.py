@@ -5,6 +5,7 @@ import logging
 import time
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesflow import schemas
+from salesflow.lineage.export import write_openlineage
 from salesflow.operators.frames import empty_frame, run_together
 from salesflow.records.results import results_in
 from salesflow.records.sellers import SELLER_ELEMENTS
@@ -61,7 +63,7 @@ CONSUMER = Job("result-consumer", (_RESULTS,), (_RESULT_TABLE,))
 
 
 class RunReporter:
-    """Writes the events of one run of a job to the event table in ``folder``.
+    """Writes the events of a job's runs to the event table in ``folder``.
 
     Without a folder, reporting is off. A failure to report is logged and never reaches the job.
     """
@@ -69,7 +71,7 @@ class RunReporter:
     def __init__(
         self, spark: SparkSession, folder: str | None, job: Job, namespace: str = "salesflow"
     ):
-        self.run_id = str(uuid.uuid4())
+        self.run_id: str | None = None
         self._spark = spark
         self._job = job
         self._namespace = namespace
@@ -77,7 +79,8 @@ class RunReporter:
         self._last_micros = 0
 
     def start(self) -> None:
-        """Report the start of the run, with the fields of its datasets."""
+        """Report the start of a new run, with the fields of its datasets."""
+        self.run_id = str(uuid.uuid4())
         self._report_boundary("START")
 
     def handled(self, records: DataFrame, batch: int | None = None) -> None:
@@ -100,7 +103,7 @@ class RunReporter:
         if self._writer is None:
             return
         try:
-            self._writer.write_once(name, self._events(event_type, records))
+            self._writer.write_once(f"report={name}", self._events(event_type, records))
         except Exception:
             logger.warning("could not report %s of %s", event_type, self._job.name, exc_info=True)
 
@@ -127,6 +130,14 @@ class RunReporter:
         return {"namespace": self._namespace, "name": dataset.name, "fields": fields}
 
 
+@contextmanager
+def reported(spark: SparkSession, *reporters: RunReporter) -> Iterator[None]:
+    """Report the start of a run of each job and, unless the body fails, its completion."""
+    run_together(spark, *(reporter.start for reporter in reporters))
+    yield
+    run_together(spark, *(reporter.complete for reporter in reporters))
+
+
 def read_events(spark: SparkSession, folder: str) -> DataFrame:
     """Read an event table. ``offset_no`` is that of the record a RUNNING event stands for."""
     if not exists(spark, folder):
@@ -135,23 +146,25 @@ def read_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lineage_run_reporting(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, json_dir: str | None = None
 ) -> DataFrame:
     """Report a processor run over the invoice topic and a consumer run over the result topic."""
     folder = output_dir or new_folder(spark, "lineage")
 
     def report(job: Job, records: DataFrame) -> None:
-        run = RunReporter(spark, folder, job)
-        run.start()
-        run.handled(records)
-        run.complete()
+        reporter = RunReporter(spark, folder, job)
+        with reported(spark, reporter):
+            reporter.handled(records)
 
     run_together(
         spark,
         partial(report, PROCESSOR, read_table(spark, data_dir, "invoice_messages")),
         partial(report, CONSUMER, results_in(read_payloads(spark, data_dir, "result_messages"))),
     )
-    return read_events(spark, folder).selectExpr(
+    events = read_events(spark, folder)
+    if json_dir:
+        write_openlineage(events, json_dir)
+    return events.selectExpr(
         "job_name",
         "event_type",
         "offset_no",

@@ -37,7 +37,7 @@ class SalesLoad:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._intake = Topic(spark, f"{folder}/intake", _INTAKE)
-        self._consumer = ResultConsumer(spark, f"{folder}/results")
+        self._consumer = ResultConsumer(spark, folder)
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", INVOICE_FILES)
         self.records = Topic(spark, f"{folder}/records")
         self.results = self._consumer.results

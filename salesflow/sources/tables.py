@@ -1,6 +1,7 @@
 """The stored input tables: one Parquet file or folder per table, named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from salesflow.schemas import TABLES
 from salesflow.storage.files import size_in_bytes
@@ -11,9 +12,15 @@ _LEAST_BYTES_PER_TASK = 192 * 1024
 _WELL_SPLIT_BYTES_PER_CORE = 32 * 1024 * 1024
 
 
+def table_location(data_dir: str, name: str) -> str:
+    """Return the path at which jobs look for a table."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(_location(data_dir, name))
+    """Read the declared columns of an input table, without any that its subfolders would add."""
+    schema = StructType.fromDDL(TABLES[name])
+    return spark.read.schema(schema).parquet(table_location(data_dir, name)).select(*schema.names)
 
 
 def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,12 +31,8 @@ def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     rows = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    size = size_in_bytes(spark, _location(data_dir, name))
+    size = size_in_bytes(spark, table_location(data_dir, name))
     tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
     if tasks < 2 or size > cores * _WELL_SPLIT_BYTES_PER_CORE:
         return rows
     return rows.repartition(tasks, rows.columns[0])
-
-
-def _location(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"

@@ -2,8 +2,7 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,20 +47,8 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-@contextmanager
-def temporary_subfolder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a folder with a new name in ``parent``, and delete just that folder afterwards."""
-    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    try:
-        yield folder
-    finally:
-        file_system.delete(location, True)
-
-
 class FolderWriter:
-    """Writes DataFrames to subfolders that appear whole or not at all.
+    """Makes subfolders that appear whole or not at all.
 
     Nothing is ever overwritten, and only subfolders that this very writer made can be dropped.
     """
@@ -74,13 +61,22 @@ class FolderWriter:
 
     def write_once(self, name: str, rows: DataFrame) -> None:
         """Write the rows to the subfolder ``name``, unless an earlier attempt already did."""
+        writer = rows.write.format(self._file_format).option("ignoreNullFields", False)
+        self.fill_once(name, writer.save)
+
+    def fill_once(self, name: str, fill: Callable[[str], object]) -> None:
+        """Let ``fill`` write to a hidden path that then becomes ``name``, unless that exists."""
         target = f"{self._path}/{name}"
         if exists(self._spark, target):
             return
-        hidden = f"{self._path}/_writing-{uuid.uuid4().hex}"
-        rows.write.save(hidden, format=self._file_format, ignoreNullFields=False)
-        move(self._spark, hidden, target)
-        self._made[name] = target
+        draft = f"_writing-{uuid.uuid4().hex}"
+        self._made[draft] = f"{self._path}/{draft}"
+        try:
+            fill(self._made[draft])
+            move(self._spark, self._made[draft], target)
+            self._made[name] = target
+        finally:
+            self.drop_if_own(draft)
 
     def drop_if_own(self, name: str) -> None:
         """Delete the subfolder ``name`` if this writer made it."""

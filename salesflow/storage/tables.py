@@ -56,6 +56,10 @@ class BatchTable:
             return self._empty
         return self.spark.read.load(folders, format=self._file_format, schema=self._empty.schema)
 
+    def before(self, batch: int) -> DataFrame:
+        """Return the rows of the last batch before ``batch``, even if that is stored already."""
+        return self.read([number for number in self.batches() if number < batch][-1:])
+
     def highest(self, rising_column: str, default: int) -> int:
         """Return the greatest value of a column that rises from batch to batch."""
         for batch in reversed(self.batches()):
@@ -82,10 +86,6 @@ class VersionedTable(BatchTable):
         """Return the newest version."""
         return self.read(self.batches()[-1:])
 
-    def before(self, version: int) -> DataFrame:
-        """Return the version on which ``version`` builds, even if that is published already."""
-        return self.read([number for number in self.batches() if number < version][-1:])
-
 
 class RangedTable(BatchTable):
     """A table that knows each batch's range of a numeric column, and opens only those needed."""

@@ -20,7 +20,7 @@ from salesflow.schemas import MESSAGES
 from salesflow.sources.tables import read_payloads
 from salesflow.storage.tables import BatchTable, VersionedTable
 from salesflow.streaming.job import StreamJob
-from salesflow.streaming.replay import replay
+from salesflow.streaming.replay import BATCHES, replay
 from salesflow.streaming.upserts import UpsertJob
 
 
@@ -167,31 +167,43 @@ class LookupRates(UpsertJob):
         )
 
 
-def city_leaderboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_leaderboard_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Stream the stored result topic into the city report and return its last version."""
-    job = CityLeaderboard(spark)
-    replay(job, (read_payloads(spark, data_dir, "result_messages"), "offset_no"))
+    job = CityLeaderboard(spark, output_dir)
+    messages = read_payloads(spark, data_dir, "result_messages")
+    replay(job, (messages, "offset_no"), batches=batches)
     return job.standings()
 
 
-def approx_hot_skus_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_hot_skus_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Stream the stored invoice topic and return the most invoiced skus."""
-    job = HotSkus(spark)
-    replay(job, (read_payloads(spark, data_dir, "invoice_messages"), "offset_no"))
+    job = HotSkus(spark, output_dir)
+    messages = read_payloads(spark, data_dir, "invoice_messages")
+    replay(job, (messages, "offset_no"), batches=batches)
     return job.report.current()
 
 
-def hourly_country_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_country_sales_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Stream the stored result topic into hourly sales per country and return them."""
-    job = HourlyCountrySales(spark)
-    replay(job, (read_payloads(spark, data_dir, "result_messages"), "arrived_at"))
+    job = HourlyCountrySales(spark, output_dir)
+    messages = read_payloads(spark, data_dir, "result_messages")
+    replay(job, (messages, "arrived_at"), batches=batches)
     return job.totals()
 
 
-def lookup_rates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_rates_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Stream the stored result topic into daily failure and miss rates and return them."""
-    job = LookupRates(spark)
-    replay(job, (read_payloads(spark, data_dir, "result_messages"), "offset_no"))
+    job = LookupRates(spark, output_dir)
+    messages = read_payloads(spark, data_dir, "result_messages")
+    replay(job, (messages, "offset_no"), batches=batches)
     return job.rates()
 
 

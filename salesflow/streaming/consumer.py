@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesflow.lineage.reporting import CONSUMER, RunReporter
 from salesflow.operators.frames import cached, run_together
 from salesflow.operators.ranking import with_position
 from salesflow.records.results import with_result_fields
 from salesflow.schemas import MESSAGES, RESULT_TABLE
-from salesflow.sources.tables import read_payloads
+from salesflow.sources.tables import read_payloads, table_location
 from salesflow.storage.tables import BatchTable
 from salesflow.streaming.job import StreamJob
-from salesflow.streaming.replay import replay
+from salesflow.streaming.replay import BATCHES, replay
 
 _FLAT_FIELDS = (
     "invoice_id", "salesman", "city", "country", "status", "total_amount", "processed_at"
@@ -22,12 +23,18 @@ class ResultConsumer(StreamJob):
 
     Ids count the rows from 1 without gaps, in the order of batches and offsets. Messages that do
     not parse are kept in ``skipped``, and counted in the observed metrics of the query's progress.
+    With a ``lineage_folder``, every run and every stored row is reported there.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, lineage_folder: str | None = None
+    ):
         super().__init__(spark, folder)
-        self.results = BatchTable(spark, f"{self.folder}/stored_results.parquet", RESULT_TABLE)
+        location = table_location(self.folder, "stored_results")
+        self.results = BatchTable(spark, location, RESULT_TABLE)
         self.skipped = BatchTable(spark, f"{self.folder}/skipped", MESSAGES)
+        self._lineage = RunReporter(spark, lineage_folder, CONSUMER)
+        self.reporters.append(self._lineage)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         flat = with_result_fields(messages).selectExpr(
@@ -54,10 +61,14 @@ class ResultConsumer(StreamJob):
         last_id = self.results.highest("id", default=0)
         numbered = with_position(records, ["offset_no"])
         self.results.append(batch, numbered.withColumn("id", F.col("position") + last_id))
+        self._lineage.handled(records, batch)
 
 
-def result_consumer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def result_consumer_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Stream the stored result topic into a new result table and return that table."""
-    job = ResultConsumer(spark)
-    replay(job, (read_payloads(spark, data_dir, "result_messages"), "offset_no"))
+    job = ResultConsumer(spark, output_dir)
+    messages = read_payloads(spark, data_dir, "result_messages")
+    replay(job, (messages, "offset_no"), batches=batches)
     return job.results.read().select("id", "offset_no", *_FLAT_FIELDS)

@@ -1,19 +1,15 @@
 """The whole flow as one stream: ingestion, enrichment and the result table."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from functools import partial, reduce
-from threading import Event
+import time
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from salesflow.functions.times import as_utc
 from salesflow.lineage import reporting
-from salesflow.monitoring.series import ERROR_COUNTER, WRITE_COUNTER
+from salesflow.monitoring.stages import StageMetrics
 from salesflow.operators.frames import cached, run_together
 from salesflow.records.products import rows_to_messages
-from salesflow.sources.tables import read_payloads, read_table
+from salesflow.sources.tables import read_payloads, read_table, table_location
 from salesflow.sources.topics import Topic
 from salesflow.storage.tables import BatchTable
 from salesflow.streaming.consumer import ResultConsumer
@@ -21,50 +17,32 @@ from salesflow.streaming.ingest import InvoiceFileIngest, SellerSoapIngest
 from salesflow.streaming.job import StreamJob
 from salesflow.streaming.multiplex import multiplex, select_input
 from salesflow.streaming.processor import InvoiceProcessor
-from salesflow.streaming.replay import replay
+from salesflow.streaming.replay import BATCHES, replay
 
-_STAGES = (
-    reporting.FILE_INGEST,
-    reporting.PRODUCT_INGEST,
-    reporting.SELLER_INGEST,
-    reporting.PROCESSOR,
-    reporting.CONSUMER,
-)
-_STAGE_COUNTS = "counted_at TIMESTAMP, stage STRING, records BIGINT, errors BIGINT"
+_SOURCE_LOADS = (reporting.FILE_INGEST, reporting.PRODUCT_INGEST, reporting.SELLER_INGEST)
 
 
 class SalesFlow(StreamJob):
     """Takes each batch of files, catalog rows and SOAP requests through all five stages.
 
     The stages share one query and one checkpoint. A batch takes all that the three sources hold,
-    which keeps them in step, so do not limit their rates. Each stage still writes its own topic or
-    table, and ``consumer.results`` can be read at any time.
+    which keeps them in step, so do not limit their rates. Each stage still writes its own topic.
+
+    The flow's folder is a data folder for other jobs, which can run while the flow does: it holds
+    ``stored_results``, the stages' ``metric_samples`` and, with ``lineage``, ``lineage_events``.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, lineage: bool = True):
         super().__init__(spark, folder)
+        events = table_location(self.folder, "lineage_events") if lineage else None
         self.files = InvoiceFileIngest(spark, f"{self.folder}/invoices")
         self.product_topic = Topic(spark, f"{self.folder}/products/topic")
         self.sellers = SellerSoapIngest(spark, f"{self.folder}/sellers")
-        self.processor = InvoiceProcessor(spark, f"{self.folder}/processor")
-        self.consumer = ResultConsumer(spark, f"{self.folder}/results")
-        self.stage_counts = BatchTable(spark, f"{self.folder}/stage_counts", _STAGE_COUNTS)
-        self.lineage_folder = f"{self.folder}/lineage" if lineage else None
-        self._runs = {
-            job: reporting.RunReporter(spark, self.lineage_folder, job) for job in _STAGES
-        }
-
-    def run(self, *streams: DataFrame, every: str | None = None, stop: Event | None = None) -> None:
-        """Start all stages, and stop them once caught up or, with ``every``, when told to."""
-        with self.reported_run():
-            super().run(*streams, every=every, stop=stop)
-
-    @contextmanager
-    def reported_run(self) -> Iterator[None]:
-        """Report the start of every stage and, unless the body fails, its completion."""
-        run_together(self.spark, *(run.start for run in self._runs.values()))
-        yield
-        run_together(self.spark, *(run.complete for run in self._runs.values()))
+        self.processor = InvoiceProcessor(spark, f"{self.folder}/processor", lineage_folder=events)
+        self.consumer = ResultConsumer(spark, self.folder, lineage_folder=events)
+        self.metrics = StageMetrics(spark, self.folder)
+        self.reporters += [reporting.RunReporter(spark, events, load) for load in _SOURCE_LOADS]
+        self.reporters += self.processor.reporters + self.consumer.reporters
 
     def prepare(self, files: DataFrame, product_rows: DataFrame, requests: DataFrame) -> DataFrame:
         return multiplex(
@@ -74,6 +52,7 @@ class SalesFlow(StreamJob):
         )
 
     def process(self, rows: DataFrame, batch: int) -> None:
+        started = time.monotonic()
         versions = self.processor.versions
         with cached(rows):
             products, sellers = select_input(rows, "products"), select_input(rows, "sellers")
@@ -85,62 +64,33 @@ class SalesFlow(StreamJob):
                 lambda: versions.process(versions.prepare(products, sellers), batch),
             )
         self.processor.publish(self.files.topic.read([batch]), batch)
-        records = self.processor.topic.read([batch])
-        self.consumer.process(self.consumer.prepare(records), batch)
-        stored = self.consumer.results.read([batch])
-        run_together(
-            self.spark,
-            partial(self._runs[reporting.PROCESSOR].handled, records, batch),
-            partial(self._runs[reporting.CONSUMER].handled, stored, batch),
-            partial(self._count_stages, batch),
-        )
-
-    def metric_samples(self) -> DataFrame:
-        """Return the stage counts as running counters, which the monitoring jobs can read."""
-        so_far = Window.partitionBy("stage").orderBy("counted_at")
-        totals = {name: F.sum(name).over(so_far).cast("double") for name in ("records", "errors")}
-        counters = f"stack(2, '{WRITE_COUNTER}', records, '{ERROR_COUNTER}', errors)"
-        return (
-            self.stage_counts.read()
-            .withColumns(totals)
-            .selectExpr("counted_at", "stage", f"{counters} AS (metric, reading)")
-            .selectExpr(
-                "counted_at AS ts", "metric", "stage AS connector", "'0' AS task", "reading"
-            )
-        )
-
-    def _count_stages(self, batch: int) -> None:
-        """Count from the stored batch what each stage handled, and how much of it went wrong."""
-        outputs = [
-            (reporting.FILE_INGEST, self.files.outcomes, "outcome = 'ERROR'"),
-            (reporting.PRODUCT_INGEST, self.product_topic, "false"),
-            (reporting.SELLER_INGEST, self.sellers.topic, "repaired"),
-            (reporting.PROCESSOR, self.consumer.results, "status = 'ERROR'"),
-            (reporting.CONSUMER, self.consumer.results, "false"),
-            (reporting.CONSUMER, self.consumer.skipped, "true"),
+        self.consumer.process(self.consumer.prepare(self.processor.topic.read([batch])), batch)
+        self.metrics.record(batch, self._outputs(), started)
+
+    def _outputs(self) -> list[tuple[str, BatchTable, str]]:
+        """List the tables that show what each stage handled, and which of their rows are errors."""
+        return [
+            (reporting.FILE_INGEST.name, self.files.outcomes, "outcome = 'ERROR'"),
+            (reporting.PRODUCT_INGEST.name, self.product_topic, "false"),
+            (reporting.SELLER_INGEST.name, self.sellers.topic, "repaired"),
+            (reporting.PROCESSOR.name, self.consumer.results, "status = 'ERROR'"),
+            (reporting.CONSUMER.name, self.consumer.results, "false"),
+            (reporting.CONSUMER.name, self.consumer.skipped, "true"),
         ]
-        handled = (
-            table.read([batch]).selectExpr(f"'{stage.name}' AS stage", f"{failed} AS failed")
-            for stage, table, failed in outputs
-        )
-        counts = (
-            reduce(DataFrame.unionByName, handled)
-            .groupBy("stage")
-            .agg(F.count("*").alias("records"), F.count_if("failed").alias("errors"))
-        )
-        self.stage_counts.append(batch, counts.withColumn("counted_at", F.current_timestamp()))
 
 
-def sales_end_to_end_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_end_to_end_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Stream the stored files, catalog and SOAP requests through the flow into a result table."""
-    flow = SalesFlow(spark)
-    with flow.reported_run():
-        replay(
-            flow,
-            (read_payloads(spark, data_dir, "invoice_files"), "modified_at"),
-            (read_table(spark, data_dir, "product_rows"), as_utc("created_at")),
-            (read_payloads(spark, data_dir, "seller_messages"), "arrived_at"),
-        )
+    flow = SalesFlow(spark, output_dir)
+    replay(
+        flow,
+        (read_payloads(spark, data_dir, "invoice_files"), "modified_at"),
+        (read_table(spark, data_dir, "product_rows"), as_utc("created_at")),
+        (read_payloads(spark, data_dir, "seller_messages"), "arrived_at"),
+        batches=batches,
+    )
     return flow.consumer.results.read().selectExpr(
         "msg_key AS file_name",
         "id",

@@ -14,7 +14,7 @@ from salesflow.storage.tables import BatchTable, VersionedTable
 from salesflow.storage.versions import VersionStore
 from salesflow.streaming.job import StreamJob
 from salesflow.streaming.multiplex import multiplex, select_input
-from salesflow.streaming.replay import replay
+from salesflow.streaming.replay import BATCHES, replay
 
 _WAITING = "offset_no BIGINT, ssn STRING, arrived_at TIMESTAMP"
 _SELLERS = f"{_WAITING}, seller_name STRING, city STRING, country STRING"
@@ -92,13 +92,16 @@ class SellerGraceLookup(StreamJob):
         )
 
 
-def seller_grace_lookup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_grace_lookup_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Stream the stored invoices and sellers through the patient lookup and return its outcomes."""
-    job = SellerGraceLookup(spark)
+    job = SellerGraceLookup(spark, output_dir)
     replay(
         job,
         (read_payloads(spark, data_dir, "invoice_messages"), "arrived_at"),
         (read_seller_messages(spark, data_dir), "arrived_at"),
+        batches=batches,
     )
     job.give_up()
     return job.settled.read()

@@ -10,7 +10,7 @@ from salesflow.sources.tables import read_payloads, read_table
 from salesflow.sources.topics import TOPIC_SCHEMA, Topic
 from salesflow.storage.tables import BatchTable
 from salesflow.streaming.job import StreamJob
-from salesflow.streaming.replay import replay
+from salesflow.streaming.replay import BATCHES, replay
 
 _OUTCOMES = "file_name STRING, modified_at TIMESTAMP, outcome STRING, size_bytes BIGINT"
 
@@ -56,18 +56,24 @@ class SellerSoapIngest(StreamJob):
         self.topic.append(batch, rows)
 
 
-def invoice_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_file_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Stream the stored files through ingestion; return each one's outcome and message."""
-    job = InvoiceFileIngest(spark)
-    replay(job, (read_payloads(spark, data_dir, "invoice_files"), "modified_at"))
+    job = InvoiceFileIngest(spark, output_dir)
+    files = read_payloads(spark, data_dir, "invoice_files")
+    replay(job, (files, "modified_at"), batches=batches)
     published = job.topic.read().selectExpr("msg_key AS file_name", "topic", "payload")
     return job.outcomes.read().join(published, "file_name", "left")
 
 
-def seller_soap_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_soap_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Stream the stored SOAP requests through ingestion and return the seller topic."""
-    job = SellerSoapIngest(spark)
-    replay(job, (read_table(spark, data_dir, "seller_messages"), "offset_no"))
+    job = SellerSoapIngest(spark, output_dir)
+    requests = read_table(spark, data_dir, "seller_messages")
+    replay(job, (requests, "offset_no"), batches=batches)
     return job.topic.read().select(
         "offset_no", "topic", "msg_key", "payload", "arrived_at", "repaired"
     )

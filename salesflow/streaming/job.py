@@ -6,6 +6,7 @@ from threading import Event
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from salesflow.lineage.reporting import RunReporter, reported
 from salesflow.storage.scratch import new_folder
 
 
@@ -14,6 +15,7 @@ class StreamJob(ABC):
 
     A new instance on the same folder resumes where the last one stopped. Spark may hand a batch
     to ``process`` twice after a failure, so every write in it is keyed by the batch number.
+    Each run is announced to the job's lineage ``reporters``, if it has any.
     """
 
     output_mode = "append"
@@ -21,6 +23,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder or new_folder(spark, type(self).__name__)
+        self.reporters: list[RunReporter] = []
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -43,10 +46,11 @@ class StreamJob(ABC):
 
     def run(self, *streams: DataFrame, every: str | None = None, stop: Event | None = None) -> None:
         """Process all that the streams hold and, with ``every``, go on until ``stop`` is set."""
-        query = self.writer(*streams, every=every).start()
-        try:
-            while not query.awaitTermination(timeout=1):
-                if stop is not None and stop.is_set():
-                    break
-        finally:
-            query.stop()
+        with reported(self.spark, *self.reporters):
+            query = self.writer(*streams, every=every).start()
+            try:
+                while not query.awaitTermination(timeout=1):
+                    if stop is not None and stop.is_set():
+                        break
+            finally:
+                query.stop()

@@ -21,7 +21,7 @@ from salesflow.operators.ranking import keep_last
 from salesflow.schemas import METRIC_SAMPLES
 from salesflow.sources.tables import read_table
 from salesflow.storage.tables import RangedTable
-from salesflow.streaming.replay import replay
+from salesflow.streaming.replay import BATCHES, replay
 from salesflow.streaming.upserts import UpsertJob
 
 WINDOW_SECONDS = MINUTE
@@ -101,17 +101,23 @@ class ErrorBursts(UpsertJob):
         return _join_bursts(gaps.withColumn("burst", F.count_if(starts_anew).over(in_order)))
 
 
-def counter_rates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def counter_rates_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Stream the stored samples into the table of counter rates and return it."""
-    job = CounterRates(spark)
-    replay(job, (read_table(spark, data_dir, "metric_samples"), "ts"))
+    job = CounterRates(spark, output_dir)
+    samples = read_table(spark, data_dir, "metric_samples")
+    replay(job, (samples, "ts"), batches=batches)
     return job.table.read().drop("revision")
 
 
-def log_error_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_error_bursts_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Stream the stored log lines into the table of error bursts and return it."""
-    job = ErrorBursts(spark)
-    replay(job, (read_table(spark, data_dir, "log_lines"), "ts"))
+    job = ErrorBursts(spark, output_dir)
+    lines = read_table(spark, data_dir, "log_lines")
+    replay(job, (lines, "ts"), batches=batches)
     return job.table.read()
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from salesflow.functions import variants
+from salesflow.lineage.reporting import PROCESSOR, RunReporter
 from salesflow.records.enrichment import (
     LOOKUP_KEYS,
     VERSIONS_SCHEMA,
@@ -19,7 +20,7 @@ from salesflow.sources.tables import read_payloads
 from salesflow.sources.topics import RESULT_TOPIC, Topic
 from salesflow.storage.versions import VersionStore
 from salesflow.streaming.job import StreamJob
-from salesflow.streaming.replay import replay
+from salesflow.streaming.replay import BATCHES, replay
 
 
 class VersionLoader(StreamJob):
@@ -44,7 +45,8 @@ class InvoiceProcessor(StreamJob):
 
     Once a batch of invoices is fixed, the product and seller topics are read to their ends. So an
     invoice never overtakes a version published before it, however the batches fall. A miss is
-    final, and later versions never revise a record.
+    final, and later versions never revise a record. With a ``lineage_folder``, every run and
+    every message handled is reported there.
     """
 
     def __init__(
@@ -53,11 +55,14 @@ class InvoiceProcessor(StreamJob):
         folder: str | None = None,
         result_topic: str | None = None,
         accept_json_sellers: bool = False,
+        lineage_folder: str | None = None,
     ):
         super().__init__(spark, folder)
         self.topic = Topic(spark, result_topic or f"{self.folder}/{RESULT_TOPIC}")
         self.versions = VersionLoader(spark, f"{self.folder}/versions", accept_json_sellers)
         self._version_loading: DataStreamWriter | None = None
+        self._lineage = RunReporter(spark, lineage_folder, PROCESSOR)
+        self.reporters.append(self._lineage)
 
     def prepare(self, invoices: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
         self._version_loading = self.versions.writer(products, sellers)
@@ -72,16 +77,20 @@ class InvoiceProcessor(StreamJob):
         lookups = lookups_in(invoices)
         matched = match_on_arrival(lookups, self.versions.store.versions_for(lookups))
         self.topic.append(batch, result_messages(invoices, matched))
+        self._lineage.handled(self.topic.read([batch]), batch)
 
 
-def invoice_processor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_processor_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Stream the three stored topics through the processor and summarise each record it wrote."""
-    job = InvoiceProcessor(spark)
+    job = InvoiceProcessor(spark, output_dir)
     replay(
         job,
         (read_payloads(spark, data_dir, "invoice_messages"), "arrived_at"),
         (read_payloads(spark, data_dir, "product_messages"), "arrived_at"),
         (read_seller_messages(spark, data_dir), "arrived_at"),
+        batches=batches,
     )
     looked_up = variants.has("doc", "raw_data.seller.ssn")
     return with_result_fields(job.topic.read()).selectExpr(

@@ -1,42 +1,84 @@
-"""Backfills: feeding stored tables to a streaming job in the order in which they arrived."""
+"""Backfills: feeding stored tables to a streaming job in the order in which they arrived.
 
+The tables are first copied, in parts, to a backlog in the job's folder. Part by part then moves
+into the folders that the job watches.
+"""
+
+import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesflow.lineage.reporting import reported
 from salesflow.operators.frames import run_together
 from salesflow.operators.ranking import cut_points
 from salesflow.sources.folders import watch_table
-from salesflow.storage.files import exists, move, temporary_subfolder
-from salesflow.storage.scratch import shared_folder
+from salesflow.storage.files import FolderWriter, child_names, exists, make_folder, move
 from salesflow.streaming.job import StreamJob
 
+# A table, and the whole number or time that orders it.
+OrderedTable = tuple[DataFrame, Column | str]
+
+BATCHES = 3
+
+logger = logging.getLogger(__name__)
 
-def replay(job: StreamJob, *tables: tuple[DataFrame, Column | str], batches: int = 3) -> None:
-    """Run a new job over tables, each given with the column that orders it.
 
-    The tables are cut at the same values, chosen to split the first one evenly, so they advance
-    in step and ties stay together. The job is started for every batch and stops when it has caught
-    up, as it would on a schedule.
+def replay(job: StreamJob, *tables: OrderedTable, batches: int = BATCHES) -> None:
+    """Run a job over stored tables, in about as many batches as asked for.
+
+    The job is started for every batch and stops when it has caught up, as it would on a schedule.
+    A job's folder takes one backfill: run again, it finishes one that failed and else does nothing.
     """
-    spark = job.spark
-    cuts = cut_points(*tables[0], parts=batches)
-    with temporary_subfolder(spark, shared_folder(spark)) as copies:
-        folders = [f"{copies}/{number}" for number in range(len(tables))]
-        holds = (partial(_hold, *table, cuts, folder) for table, folder in zip(tables, folders))
-        writer = job.writer(*run_together(spark, *holds))
-        for part in range(len(cuts) + 1):
-            for folder in folders:
-                if exists(spark, f"{folder}/held/part={part}"):
-                    move(spark, f"{folder}/held/part={part}", f"{folder}/released/{part}")
+    spark, backlog, finished = job.spark, f"{job.folder}/backlog", f"{job.folder}/_backfilled"
+    if exists(spark, finished):
+        logger.warning("%s is backfilled already; nothing is read", job.folder)
+        return
+    copies = FolderWriter(spark, job.folder)
+    copies.fill_once("backlog", partial(_hold, spark, tables, batches))
+
+    folders = [f"{backlog}/{number}" for number in range(len(tables))]
+    streams = [
+        watch_table(spark, f"{folder}/released", rows.schema)
+        for folder, (rows, _) in zip(folders, tables, strict=True)
+    ]
+    writer = job.writer(*streams)
+    with reported(spark, *job.reporters):
+        more = True
+        while more:
+            more = _release_next_part(spark, folders)
             writer.start().awaitTermination()
+    make_folder(spark, finished)
+    copies.drop_if_own("backlog")
+
+
+def _hold(spark: SparkSession, tables: Sequence[OrderedTable], parts: int, backlog: str) -> None:
+    """Copy the tables in parts that split the first one evenly.
+
+    All are cut at the same values, so they advance in step and ties stay together.
+    """
+    cuts = cut_points(*tables[0], parts=parts)
+
+    def copy(number: int, rows: DataFrame, order: Column | str) -> None:
+        place = (F.col(order) if isinstance(order, str) else order).cast("bigint")
+        part = F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: place > cut))
+        rows.withColumn("part", part).write.partitionBy("part").parquet(f"{backlog}/{number}/held")
+
+    run_together(spark, *(partial(copy, number, *table) for number, table in enumerate(tables)))
 
 
-def _hold(rows: DataFrame, order: Column | str, cuts: Sequence[int], folder: str) -> DataFrame:
-    """Write the table in parts, and return the stream of the parts that get released."""
-    place = (F.col(order) if isinstance(order, str) else order).cast("bigint")
-    part = sum(((place > cut).cast("int") for cut in cuts), F.lit(0))
-    rows.withColumn("part", part).write.partitionBy("part").parquet(f"{folder}/held")
-    return watch_table(rows.sparkSession, f"{folder}/released", rows.schema)
+def _release_next_part(spark: SparkSession, folders: Sequence[str]) -> bool:
+    """Move the earliest part still held into the watched folders, and tell whether any is left."""
+    held = {
+        (int(name.removeprefix("part=")), folder)
+        for folder in folders
+        for name in child_names(spark, f"{folder}/held")
+        if name.startswith("part=")
+    }
+    parts = {part for part, _ in held}
+    for part, folder in held:
+        if part == min(parts):
+            move(spark, f"{folder}/held/part={part}", f"{folder}/released/{part}")
+    return len(parts) > 1

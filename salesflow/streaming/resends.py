@@ -9,7 +9,7 @@ from salesflow.sources.tables import read_payloads
 from salesflow.sources.topics import Topic
 from salesflow.storage.tables import RangedTable
 from salesflow.streaming.job import StreamJob
-from salesflow.streaming.replay import replay
+from salesflow.streaming.replay import BATCHES, replay
 
 _SIGHTINGS = """digest BINARY, period BIGINT, first STRUCT<micros: BIGINT, offset_no: BIGINT>,
     last_micros BIGINT"""
@@ -61,10 +61,13 @@ class ResendFilter(StreamJob):
         )
 
 
-def invoice_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_dedup_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Stream the stored invoice topic through the resend filter and return what passes."""
-    job = ResendFilter(spark)
-    replay(job, (read_payloads(spark, data_dir, "invoice_messages"), "arrived_at"))
+    job = ResendFilter(spark, output_dir)
+    messages = read_payloads(spark, data_dir, "invoice_messages")
+    replay(job, (messages, "arrived_at"), batches=batches)
     return job.topic.read()
 
 

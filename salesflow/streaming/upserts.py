@@ -17,7 +17,7 @@ from salesflow.records.sellers import SELLER_ELEMENTS, read_seller_messages, sel
 from salesflow.sources.tables import read_payloads, read_table
 from salesflow.storage.tables import MergedTable
 from salesflow.streaming.job import StreamJob
-from salesflow.streaming.replay import replay
+from salesflow.streaming.replay import BATCHES, replay
 
 
 class UpsertJob(StreamJob):
@@ -115,29 +115,41 @@ class LineageCatalog(UpsertJob):
         )
 
 
-def latest_products_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_products_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Stream the stored product topic into the product lookup table and return it."""
-    job = LatestProducts(spark)
-    replay(job, (read_payloads(spark, data_dir, "product_messages"), "offset_no"))
+    job = LatestProducts(spark, output_dir)
+    messages = read_payloads(spark, data_dir, "product_messages")
+    replay(job, (messages, "offset_no"), batches=batches)
     return job.table.read().drop("record")
 
 
-def latest_sellers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_sellers_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Stream the stored SOAP requests into the seller lookup table and return it."""
-    job = LatestSellers(spark)
-    replay(job, (read_seller_messages(spark, data_dir), "offset_no"))
+    job = LatestSellers(spark, output_dir)
+    messages = read_seller_messages(spark, data_dir)
+    replay(job, (messages, "offset_no"), batches=batches)
     return job.table.read()
 
 
-def invoice_state_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_state_upsert_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Stream the stored invoice topic into a table of one current row per invoice."""
-    job = InvoiceStates(spark)
-    replay(job, (read_payloads(spark, data_dir, "invoice_messages"), "offset_no"))
+    job = InvoiceStates(spark, output_dir)
+    messages = read_payloads(spark, data_dir, "invoice_messages")
+    replay(job, (messages, "offset_no"), batches=batches)
     return job.table.read()
 
 
-def lineage_catalog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def lineage_catalog_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Stream the stored lineage events into the catalog of jobs and datasets and return it."""
-    job = LineageCatalog(spark)
-    replay(job, (read_table(spark, data_dir, "lineage_events"), "event_time"))
+    job = LineageCatalog(spark, output_dir)
+    events = read_table(spark, data_dir, "lineage_events")
+    replay(job, (events, "event_time"), batches=batches)
     return job.table.read()

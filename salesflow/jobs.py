@@ -1,4 +1,4 @@
-"""The jobs that run over a folder of input tables, by name.
+"""The jobs that run over a folder of input tables, by subject and by name.
 
 Each is a function of a Spark session and that folder, and returns its result as a DataFrame.
 """
@@ -11,7 +11,7 @@ from salesflow.lineage.datasets import (
 from salesflow.lineage.export import lineage_event_export
 from salesflow.lineage.graph import lineage_downstream_impact, lineage_rebuild_order
 from salesflow.lineage.reporting import lineage_run_reporting
-from salesflow.lineage.runs import lineage_run_summary
+from salesflow.lineage.runs import lineage_output_freshness, lineage_run_summary
 from salesflow.models.anomalies import invoice_anomaly_scores
 from salesflow.models.categories import product_category_model
 from salesflow.models.forecast import city_sales_forecast
@@ -32,9 +32,10 @@ from salesflow.plans.lookups import (
     replay_enriched_documents,
 )
 from salesflow.plans.product_poll import product_table_poll
+from salesflow.plans.repairs import late_product_repair, late_seller_repair
 from salesflow.plans.result_upkeep import result_archive_by_day, salesman_totals_incremental
+from salesflow.plans.salvage import rejected_invoice_salvage
 from salesflow.plans.seller_history import seller_history
-from salesflow.plans.seller_repair import late_seller_repair
 from salesflow.quality.cities import city_name_resolution
 from salesflow.quality.invoices import duplicate_invoices, invoice_field_profile, invoice_validation
 from salesflow.quality.products import catalog_drift, unknown_skus
@@ -55,6 +56,7 @@ from salesflow.reports.breakdowns import (
     sales_rollup,
     salesman_monthly_rank,
 )
+from salesflow.reports.currencies import city_sales_in_usd, implied_exchange_rates
 from salesflow.reports.estimates import (
     approx_amount_quantiles,
     approx_buyers_per_city,
@@ -67,6 +69,7 @@ from salesflow.reports.products import (
     category_sales_monthly,
     invoiced_vs_list_price,
     product_price_changes,
+    product_stock_cover,
     products_bought_together,
     top_products_per_city,
 )
@@ -80,6 +83,7 @@ from salesflow.streaming.consumer import result_consumer_stream
 from salesflow.streaming.end_to_end import sales_end_to_end_stream
 from salesflow.streaming.grace import seller_grace_lookup_stream
 from salesflow.streaming.ingest import invoice_file_ingest, seller_soap_ingest
+from salesflow.streaming.losses import lost_invoices_stream
 from salesflow.streaming.monitoring import counter_rates_stream, log_error_bursts_stream
 from salesflow.streaming.processor import invoice_processor_stream
 from salesflow.streaming.resends import invoice_dedup_stream
@@ -90,94 +94,126 @@ from salesflow.streaming.upserts import (
     lineage_catalog_stream,
 )
 
-JOBS = {
-    job.__name__: job
-    for job in (
-        lineage_dataset_fields,
-        lineage_schema_changes,
-        lineage_stale_fields,
-        lineage_event_export,
-        lineage_downstream_impact,
-        lineage_rebuild_order,
-        lineage_run_reporting,
-        lineage_run_summary,
-        invoice_anomaly_scores,
-        product_category_model,
-        city_sales_forecast,
-        overdue_risk_model,
-        buyer_recommendations,
-        seller_segments,
-        connector_incidents,
-        poll_time_spikes,
-        connector_dashboard,
-        connector_status,
-        metric_downsample,
-        invoice_trace_from_logs,
-        select_container_logs,
-        record_tap_counts,
-        log_message_templates,
-        topic_delivery_health,
+SUBJECTS = {
+    "The whole flow": (
         sales_end_to_end,
+        sales_end_to_end_stream,
+    ),
+    "Stages of the flow": (
+        invoice_file_ingest,
+        product_table_poll,
+        seller_soap_ingest,
+        invoice_processor_stream,
+        result_consumer_stream,
+        invoice_dedup_stream,
+    ),
+    "Decoding and lookups": (
+        decode_invoices,
+        key_product_messages,
+        shred_seller_soap,
+        latest_products_stream,
+        latest_sellers_stream,
         enrich_items_as_of,
         enrich_seller_as_of,
+        seller_grace_lookup_stream,
         invoice_error_records,
+    ),
+    "Repair and upkeep": (
         replay_enriched_documents,
-        product_table_poll,
-        result_archive_by_day,
-        salesman_totals_incremental,
-        seller_history,
         late_seller_repair,
-        city_name_resolution,
-        duplicate_invoices,
-        invoice_field_profile,
-        invoice_validation,
-        catalog_drift,
-        unknown_skus,
-        city_sales_restated,
-        namesake_sellers,
-        null_city_breakdown,
-        decode_invoices,
-        key_product_messages,
-        shred_seller_soap,
-        audit_sample,
-        days_to_payment,
-        net_city_sales_by_currency,
-        receivables_aging,
-        seller_reported_vs_invoiced,
+        late_product_repair,
+        rejected_invoice_salvage,
+        seller_history,
+        invoice_state_upsert_stream,
+        salesman_totals_incremental,
+        result_archive_by_day,
+    ),
+    "Sales reports": (
+        top_sales_per_city,
+        top_salesman_country,
+        results_listing,
+        city_leaderboard_stream,
+        hourly_country_sales_stream,
         best_salesman_per_country,
-        city_sales_daily_trend,
         sales_rollup,
+        city_sales_daily_trend,
         salesman_monthly_rank,
-        approx_amount_quantiles,
-        approx_buyers_per_city,
-        approx_delivery_delay,
-        approx_rolling_active_parties,
-        results_listing,
-        top_sales_per_city,
-        top_salesman_country,
-        circular_invoicing,
+    ),
+    "Accounting": (
+        net_city_sales_by_currency,
+        implied_exchange_rates,
+        city_sales_in_usd,
+        receivables_aging,
+        days_to_payment,
+        seller_reported_vs_invoiced,
+        audit_sample,
         trading_groups,
+        circular_invoicing,
+    ),
+    "Products": (
         category_sales_monthly,
+        top_products_per_city,
         invoiced_vs_list_price,
         product_price_changes,
+        product_stock_cover,
         products_bought_together,
-        top_products_per_city,
+    ),
+    "Estimates": (
+        approx_buyers_per_city,
+        approx_amount_quantiles,
+        approx_delivery_delay,
         approx_hot_skus_stream,
-        city_leaderboard_stream,
-        hourly_country_sales_stream,
-        lookup_rates_stream,
-        result_consumer_stream,
-        sales_end_to_end_stream,
-        seller_grace_lookup_stream,
-        invoice_file_ingest,
-        seller_soap_ingest,
+        approx_rolling_active_parties,
+    ),
+    "Data quality": (
+        invoice_validation,
+        duplicate_invoices,
+        invoice_field_profile,
+        unknown_skus,
+        catalog_drift,
+        null_city_breakdown,
+        city_sales_restated,
+        namesake_sellers,
+        city_name_resolution,
+    ),
+    "Models": (
+        overdue_risk_model,
+        invoice_anomaly_scores,
+        city_sales_forecast,
+        seller_segments,
+        buyer_recommendations,
+        product_category_model,
+    ),
+    "Lineage": (
+        lineage_run_reporting,
+        lineage_event_export,
+        lineage_catalog_stream,
+        lineage_run_summary,
+        lineage_output_freshness,
+        lineage_dataset_fields,
+        lineage_schema_changes,
+        lineage_stale_fields,
+        lineage_downstream_impact,
+        lineage_rebuild_order,
+    ),
+    "Metrics": (
+        connector_dashboard,
+        connector_status,
         counter_rates_stream,
+        metric_downsample,
+        connector_incidents,
+        poll_time_spikes,
+        record_tap_counts,
+        lookup_rates_stream,
+        topic_delivery_health,
+    ),
+    "Logs": (
+        select_container_logs,
         log_error_bursts_stream,
-        invoice_processor_stream,
-        invoice_dedup_stream,
-        invoice_state_upsert_stream,
-        latest_products_stream,
-        latest_sellers_stream,
-        lineage_catalog_stream,
-    )
+        invoice_trace_from_logs,
+        lost_invoices_stream,
+        log_message_templates,
+    ),
 }
+
+JOBS = {job.__name__: job for jobs in SUBJECTS.values() for job in jobs}

@@ -50,7 +50,7 @@ def rebuild_order(edges: DataFrame) -> DataFrame:
         F.expr("count(*) > 1 AS in_cycle"),
     )
     weights = groups.selectExpr("component AS source", "int(group_size > 0) AS weight")
-    steps = lookup_join(condense(edges, labelled), weights, ["source"])
+    steps = materialize(lookup_join(condense(edges, labelled), weights, ["source"]))
     stages = heaviest_paths(steps).withColumnRenamed("node", "component")
     staged = groups.join(stages, "component", "left")
     return lookup_join(labelled.where("NOT entity.is_job"), staged, ["component"]).selectExpr(

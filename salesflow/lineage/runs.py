@@ -1,12 +1,13 @@
-"""What became of each run of a job."""
+"""What became of each run of a job, and how fresh that leaves its outputs."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.functions.times import seconds_between
-from salesflow.lineage.datasets import JOB
+from salesflow.lineage.datasets import DATASET, JOB, dataset_mentions
 from salesflow.operators.joins import lookup_join
 from salesflow.sources.tables import read_table
+from salesflow.storage.scratch import materialize
 
 
 def run_summaries(events: DataFrame) -> DataFrame:
@@ -37,3 +38,38 @@ def run_summaries(events: DataFrame) -> DataFrame:
 def lineage_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every run when it ran, how many records it handled and whether it finished."""
     return run_summaries(read_table(spark, data_dir, "lineage_events"))
+
+
+def lineage_output_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how far each job's outputs lag behind its inputs, to find the jobs that are due.
+
+    One row per job and output. A dataset is written whenever a RUNNING or COMPLETE event lists it
+    as an output. ``behind_seconds`` runs from the job's last write of the output to the newest
+    write of any of its inputs, which is named; it is 0 if the output is up to date.
+    """
+    working = read_table(spark, data_dir, "lineage_events").where(
+        "event_type IN ('RUNNING', 'COMPLETE')"
+    )
+    uses = materialize(
+        dataset_mentions(working)
+        .groupBy(*JOB, "direction", *DATASET)
+        .agg(F.max("event_time").alias("written_at"))
+    )
+    outputs = uses.where("direction = 'output'")
+    writes = outputs.groupBy(*DATASET).agg(F.max("written_at").alias("written_at"))
+    newest_inputs = (
+        lookup_join(uses.where("direction = 'input'").drop("written_at"), writes, DATASET)
+        .where("written_at IS NOT NULL")
+        .groupBy(*JOB)
+        .agg(F.max(F.struct("written_at", *DATASET)).alias("input"))
+    )
+    behind = F.greatest(seconds_between("written_at", "input.written_at"), F.lit(0))
+    return lookup_join(outputs, newest_inputs, JOB).select(
+        *JOB,
+        *DATASET,
+        "written_at",
+        F.col("input.dataset_namespace").alias("input_namespace"),
+        F.col("input.dataset_name").alias("input_name"),
+        F.col("input.written_at").alias("input_written_at"),
+        behind.alias("behind_seconds"),
+    )

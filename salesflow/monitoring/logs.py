@@ -41,20 +41,23 @@ def select_container_logs(
     return select_logs(read_table(spark, data_dir, "log_lines"), labels, since, until)
 
 
+def invoice_steps(lines: DataFrame) -> DataFrame:
+    """Return the lines that report a ``step``, enriched or stored, for an ``invoice_id``."""
+    return lines.where(f"contains(line, ' invoice=') AND line RLIKE {_INVOICE_STEP}").selectExpr(
+        "ts",
+        "line",
+        f"regexp_extract(line, {_INVOICE_STEP}, 1) AS step",
+        "substring_index(line, '=', -1) AS invoice_id",
+    )
+
+
 def invoice_trace_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each invoice through the logs, to find lost rows, double inserts and delays."""
     outcome = """CASE WHEN stored = 0 THEN 'LOST' WHEN enriched = 0 THEN 'UNTRACED'
         WHEN stored > 1 THEN 'REPEATED' ELSE 'DELIVERED' END"""
     return (
-        read_table(spark, data_dir, "log_lines")
-        .where(f"contains(line, ' invoice=') AND line RLIKE {_INVOICE_STEP}")
-        .select("ts", "line")
+        invoice_steps(read_table(spark, data_dir, "log_lines"))
         .distinct()
-        .selectExpr(
-            "ts",
-            f"regexp_extract(line, {_INVOICE_STEP}, 1) AS step",
-            "substring_index(line, '=', -1) AS invoice_id",
-        )
         .groupBy("invoice_id")
         .agg(
             F.expr("count_if(step = 'enriched') AS enriched"),

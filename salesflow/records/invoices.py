@@ -3,14 +3,15 @@
 The views here offer every known field. Spark evaluates only those that a job goes on to select.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from salesflow.functions import variants
 from salesflow.functions.text import is_filled
+from salesflow.functions.times import utc_day
 from salesflow.operators.decoding import decode
 from salesflow.operators.frames import derive
 from salesflow.operators.ranking import LOG_ORDER, keep_last
-from salesflow.sources.tables import read_payloads
+from salesflow.sources.tables import read_payloads, read_table
 
 IS_LINE = variants.has("item", "itemId")
 SKU = variants.literal_text("item", "itemId")
@@ -82,6 +83,11 @@ def read_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoices_in(read_payloads(spark, data_dir, "invoice_messages"))
 
 
+def newest_day(spark: SparkSession, data_dir: str) -> Column:
+    """The day of the invoice topic's newest message, which reports take for today."""
+    return read_table(spark, data_dir, "invoice_messages").agg(utc_day("max(arrived_at)")).scalar()
+
+
 def current_invoices(invoices: DataFrame, *columns: str) -> DataFrame:
     """Keep the last message of each invoice id, with its log position and ``columns`` (SQL)."""
     return keep_last(invoices.selectExpr("invoice_id", *LOG_ORDER, *columns), ["invoice_id"])

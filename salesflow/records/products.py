@@ -11,7 +11,7 @@ from salesflow.functions.text import is_filled
 from salesflow.functions.times import as_utc
 from salesflow.operators.decoding import decode
 from salesflow.operators.frames import derive
-from salesflow.sources.tables import read_payloads
+from salesflow.sources.tables import read_payloads, read_table
 from salesflow.sources.topics import PRODUCT_TOPIC
 
 VERSION_COLUMNS = ("sku", "arrived_at", "offset_no", "name", "category")
@@ -46,6 +46,13 @@ def catalog_versions(product_rows: DataFrame) -> DataFrame:
     return product_rows.where(is_filled("sku")).withColumns(position)
 
 
+def read_list_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the versions of the stored catalog with just their ``price``, in US dollars."""
+    return catalog_versions(read_table(spark, data_dir, "product_rows")).selectExpr(
+        "sku", "arrived_at", "offset_no", "double(price_usd) AS price"
+    )
+
+
 def rows_to_messages(
     product_rows: DataFrame,
     source_topic: str = f"{PRODUCT_TOPIC}.products",

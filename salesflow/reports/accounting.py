@@ -8,7 +8,7 @@ from salesflow.functions.text import to_date, to_number
 from salesflow.functions.times import utc_day
 from salesflow.operators.joins import asof_join, lookup_join
 from salesflow.operators.ranking import LOG_ORDER, keep_last, top_per_group
-from salesflow.records.invoices import current_invoices, read_invoices
+from salesflow.records.invoices import current_invoices, newest_day, read_invoices
 from salesflow.records.sellers import read_seller_versions
 from salesflow.sources.tables import read_table
 
@@ -37,14 +37,13 @@ def net_city_sales_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age each seller's pending and overdue invoices, as of the day of the newest message."""
-    today = read_table(spark, data_dir, "invoice_messages").agg(utc_day("max(arrived_at)")).scalar()
     due = f"{to_date('due_date')} AS due"
     return (
         current_invoices(
             read_invoices(spark, data_dir), "seller_ssn", "currency", "status", "amount", due
         )
         .where(F.col("status").isin(*_OPEN_STATUSES))
-        .withColumn("days_late", F.datediff(today, "due"))
+        .withColumn("days_late", F.datediff(newest_day(spark, data_dir), "due"))
         .groupBy("seller_ssn", "currency", F.expr(_AGE_BUCKET).alias("bucket"))
         .agg(
             F.count("*").alias("invoices"),

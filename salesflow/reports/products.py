@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from salesflow.functions import variants
 from salesflow.functions.money import cents, money_sum
+from salesflow.functions.text import to_date
 from salesflow.functions.times import HOUR, seconds_between, time_block, utc_month
 from salesflow.operators.joins import asof_join
 from salesflow.operators.pairs import frequent_pairs
-from salesflow.operators.ranking import top_per_group
+from salesflow.operators.ranking import LOG_ORDER, keep_last, top_per_group
 from salesflow.operators.sequences import with_previous_row
-from salesflow.records.invoices import IS_LINE, SKU, current_invoices, read_invoices
-from salesflow.records.products import catalog_versions, read_product_versions
+from salesflow.records.invoices import IS_LINE, SKU, current_invoices, newest_day, read_invoices
+from salesflow.records.products import catalog_versions, read_list_prices, read_product_versions
 from salesflow.records.results import read_results
 from salesflow.records.sellers import read_seller_versions
 from salesflow.sources.tables import read_table
@@ -71,11 +72,8 @@ def invoiced_vs_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("arrived_at", "inline_outer(lines)")
         .where("quantity > 0 AND unit_price > 0")
     )
-    prices = catalog_versions(read_table(spark, data_dir, "product_rows")).selectExpr(
-        "sku", "arrived_at", "offset_no", "double(price_usd) AS price"
-    )
     return (
-        asof_join(lines, prices, ["sku"], "listed")
+        asof_join(lines, read_list_prices(spark, data_dir), ["sku"], "listed")
         .where("listed IS NOT NULL")
         .groupBy("sku")
         .agg(
@@ -116,6 +114,33 @@ def product_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def product_stock_cover(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
+    """Tell for how many days each product's stock will last, to show what has to be reordered.
+
+    One row per sku of the catalog, with the stock of its last row. ``units_sold`` is net of credit
+    notes and covers the invoices, each counted once, that were issued in the ``days`` days up to
+    that of the newest message. ``days_of_cover`` is null for a product that is not selling.
+    """
+    issued = f"{to_date('issue_date')} AS issued"
+    sold = (
+        current_invoices(read_invoices(spark, data_dir), issued, "lines")
+        .where(F.datediff(newest_day(spark, data_dir), "issued").between(0, days - 1))
+        .selectExpr("inline(lines)")
+        .groupBy("sku")
+        .agg(F.sum("quantity").alias("units"))
+    )
+    versions = catalog_versions(read_table(spark, data_dir, "product_rows"))
+    catalog = keep_last(versions.select("sku", *LOG_ORDER, "name", "category", "stock"), ["sku"])
+    return catalog.join(sold, "sku", "left").selectExpr(
+        "sku",
+        "name",
+        "category",
+        "stock",
+        "zeroifnull(units) AS units_sold",
+        f"IF(units > 0, greatest(stock, 0) / units * {days}, NULL) AS days_of_cover",
+    )
+
+
 def products_bought_together(spark: SparkSession, data_dir: str, min_baskets: int = 5) -> DataFrame:
     """Find the pairs of products that share at least ``min_baskets`` invoices, with their lift."""
     invoices = current_invoices(read_invoices(spark, data_dir), "array_distinct(skus) AS items")

@@ -138,6 +138,10 @@ class MergedTable:
         """Return the number of the last batch upserted, or None if there was none."""
         return self._changes.last_batch()
 
+    def next_batch(self) -> int:
+        """Return the number after that of the last batch upserted."""
+        return self._changes.next_batch()
+
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Merge the rows into the table, unless this batch was merged before."""
         self.put(batch, self._merge(rows))

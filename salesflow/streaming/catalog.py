@@ -11,6 +11,7 @@ from salesflow.streaming.end_to_end import SalesFlow
 from salesflow.streaming.grace import SellerGraceLookup
 from salesflow.streaming.ingest import InvoiceFileIngest, SellerSoapIngest
 from salesflow.streaming.kafka import KafkaForwarder
+from salesflow.streaming.losses import LostInvoices
 from salesflow.streaming.monitoring import CounterRates, ErrorBursts
 from salesflow.streaming.processor import InvoiceProcessor
 from salesflow.streaming.resends import ResendFilter
@@ -48,4 +49,5 @@ STREAMS = {
     "lineage-catalog": (LineageCatalog, _EVENTS),
     "counter-rates": (CounterRates, _SAMPLES),
     "error-bursts": (ErrorBursts, _LINES),
+    "lost-invoices": (LostInvoices, _LINES),
 }

@@ -4,8 +4,8 @@ from collections import Counter
 from datetime import timedelta
 from itertools import groupby, zip_longest
 
+from salesflow.plans.repairs import late_product_repair, late_seller_repair
 from salesflow.plans.seller_history import seller_history
-from salesflow.plans.seller_repair import late_seller_repair
 from salesflow.streaming import aggregates, upserts
 from salesflow.streaming.grace import seller_grace_lookup_stream
 from salesflow.streaming.resends import invoice_dedup_stream
@@ -147,3 +147,22 @@ def test_late_seller_repair(spark, tables, tmp_path):
         assert_rows(
             late_seller_repair(spark, tables.path, str(tmp_path)), map(expected, tables.invoices)
         )
+
+
+def test_late_product_repair(spark, tables):
+    def looked_up(invoice, sku):
+        state, waited, product = "ON_TIME", None, bf.as_of(tables.products, sku, invoice.at)
+        if sku not in tables.products:
+            state = "UNMATCHED"
+        elif product is bf.NO_VERSION:
+            state, product = "REPAIRED", tables.products[sku][0]
+            waited = (product.at - invoice.at).total_seconds()
+        return sku, state, product.text("name", "null"), product.text("category", "null"), waited
+
+    expected = [
+        (invoice.id, place, invoice.invoice_id, *looked_up(invoice, sku))
+        for invoice in tables.invoices
+        for place, item in enumerate(bf.items_of(invoice.doc))
+        if (sku := bf.text(item, "itemId", "null")) is not None
+    ]
+    assert_rows(late_product_repair(spark, tables.path), expected)

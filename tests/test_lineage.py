@@ -7,6 +7,7 @@ from functools import cache
 from itertools import pairwise
 
 from salesflow.lineage import datasets, export, graph, reporting
+from salesflow.lineage.runs import lineage_output_freshness
 from salesflow.sources import topics
 from tests import brute_force as bf
 from tests.support import assert_rows, dicts, messages
@@ -127,6 +128,27 @@ def test_lineage_rebuild_order(spark, tables):
     assert_rows(graph.lineage_rebuild_order(spark, tables.path), expected)
 
 
+def test_lineage_output_freshness(spark, tables):
+    inputs, by_job, by_any = defaultdict(set), defaultdict(list), defaultdict(list)
+    for event, side, dataset, _ in mentions(tables):
+        job = event["job_namespace"], event["job_name"]
+        if event["event_type"] not in ("RUNNING", "COMPLETE"):
+            continue
+        if side == "inputs":
+            inputs[job].add(dataset)
+        else:
+            by_job[job, dataset].append(event["event_time"])
+            by_any[dataset].append(event["event_time"])
+
+    expected = []
+    for (job, dataset), times in by_job.items():
+        written = [(max(by_any[source]), *source) for source in inputs[job] & by_any.keys()]
+        newest, *source = max(written, default=[None] * 3)
+        behind = max((newest - max(times)).total_seconds(), 0.0) if newest else 0.0
+        expected.append((*job, *dataset, max(times), *source, newest, behind))
+    assert_rows(lineage_output_freshness(spark, tables.path), expected)
+
+
 def test_lineage_run_reporting(spark, tables):
     sources = "sales.raw.invoice.files.v1,sales.raw.sellers.webservice.v1,products.raw.postgres.v1"
     runs = [

@@ -1,9 +1,16 @@
-"""Taps, log selection and log templates. The log lines are made up."""
+"""Taps, log selection, loss alerts and log templates. The log lines are made up."""
+
+import re
+from datetime import timedelta
 
 from salesflow.monitoring.logs import select_logs
 from salesflow.monitoring.taps import record_tap_counts
 from salesflow.monitoring.templates import log_message_templates, message_templates
 from salesflow.schemas import LOG_LINES
+from salesflow.sources.tables import read_table
+from salesflow.streaming.losses import LostInvoices
+from salesflow.streaming.replay import replay
+from tests import brute_force as bf
 from tests.support import assert_rows, at, dicts, frame
 
 
@@ -35,6 +42,32 @@ def test_logs_are_selected_by_labels_and_time(spark):
     assert_rows(chosen.select("line"), [("x 1",), ("x 2",)])
 
 
+def test_lost_invoices_are_those_never_stored_in_time(spark, tables):
+    patience = timedelta(minutes=5)
+    steps = sorted(
+        (found[2], row["ts"], found[1])
+        for row in tables.rows("log_lines")
+        if (found := re.search(r"(enriched|stored) invoice=([A-Za-z0-9-]+)\Z", row["line"]))
+    )
+    sessions = []
+    for name, time, step in steps:
+        if not sessions or name != sessions[-1][0] or time - sessions[-1][1][-1] > patience:
+            sessions.append((name, [], set()))
+        sessions[-1][1].append(time)
+        sessions[-1][2].add(step)
+    newest = max((time for _, time, _ in steps), default=bf.EPOCH)
+    judged_until = bf.EPOCH + timedelta(milliseconds=bf.millis(newest), minutes=-1)
+    expected = [
+        (name, times[0], times[-1], len(times))
+        for name, times, seen in sessions
+        if "stored" not in seen and times[-1] + patience <= judged_until
+    ]
+
+    job = LostInvoices(spark, patience_seconds=patience.seconds, lateness_seconds=60)
+    replay(job, (read_table(spark, tables.path, "log_lines"), "ts"))
+    assert_rows(job.alerts.read(), expected)
+
+
 def test_every_line_falls_under_one_template(spark, tables):
     templates = dicts(log_message_templates(spark, tables.path))
     assert sum(row["lines"] for row in templates) == len(tables.rows("log_lines"))

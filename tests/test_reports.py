@@ -6,9 +6,9 @@ from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
 from itertools import combinations
-from statistics import fmean
+from statistics import fmean, median_low
 
-from salesflow.reports import accounting, estimates, leaderboards, networks, products
+from salesflow.reports import accounting, currencies, estimates, leaderboards, networks, products
 from tests import brute_force as bf
 from tests.support import assert_rows, dicts, tuples
 
@@ -116,6 +116,50 @@ def test_seller_reported_vs_invoiced(spark, tables):
     assert_rows(accounting.seller_reported_vs_invoiced(spark, tables.path), expected)
 
 
+def currency_code(invoice):
+    return (invoice.text("currency") or "").strip(" ").upper() or None
+
+
+def price_ratios(tables):
+    ratios = {}
+    for invoice in filter(currency_code, tables.invoices):
+        for sku, line in invoice.lines:
+            paid = bf.number(line, "unitPrice")
+            listed = bf.as_of(tables.catalog, sku, invoice.at).number("price_usd")
+            if paid > 0 and listed > 0:
+                key = invoice.month, currency_code(invoice)
+                ratios.setdefault(key, []).append(float(paid) / float(listed))
+    return ratios
+
+
+def test_implied_exchange_rates(spark, tables):
+    expected = [(*key, median_low(each), len(each)) for key, each in price_ratios(tables).items()]
+    assert_rows(currencies.implied_exchange_rates(spark, tables.path), expected)
+
+
+def test_city_sales_in_usd(spark, tables):
+    rates = {key: median_low(ratios) for key, ratios in price_ratios(tables).items()}
+
+    def rate(invoice):
+        code = currency_code(invoice)
+        return 1 if code == "USD" else rates.get((invoice.month, code))
+
+    def place(invoice):
+        seller = bf.as_of(tables.sellers, invoice.ssn, invoice.at)
+        return seller.text("country"), seller.text("city")
+
+    cities = bf.group(tables.current_invoices, place)
+    dollars = {
+        city: [invoice.amount / Decimal(rate(invoice)) for invoice in filter(rate, invoices)]
+        for city, invoices in cities.items()
+    }
+    expected = [
+        (position, *city, len(cities[city]), len(cities[city]) - len(dollars[city]), total)
+        for position, city, total in bf.leaderboard(dollars)
+    ]
+    assert_rows(currencies.city_sales_in_usd(spark, tables.path), expected)
+
+
 def test_audit_sample(spark, tables):
     processed = [row for row in tables.rows("stored_results") if row["status"] == "PROCESSED"]
     strata = bf.group(sorted(processed, key=lambda row: row["id"]), lambda row: row["country"])
@@ -199,6 +243,22 @@ def test_invoiced_vs_list_price(spark, tables):
     assert_rows(products.invoiced_vs_list_price(spark, tables.path), expected)
 
 
+def test_product_stock_cover(spark, tables):
+    sold = Counter()
+    for invoice in tables.current_invoices:
+        issued = bf.day(invoice.text("issueDate"))
+        if issued and 0 <= (tables.invoice_messages[-1].at.date() - issued).days < 28:
+            for sku, line in invoice.lines:
+                sold[sku] += float(bf.number(line, "quantity"))
+
+    def expected(sku, row):
+        cover = max(row["stock"], 0) * 28 / sold[sku] if sold[sku] > 0 else None
+        return sku, row["name"], row["category"], row["stock"], float(sold[sku]), cover
+
+    rows = [expected(sku, versions[-1].doc) for sku, versions in tables.catalog.items()]
+    assert_rows(products.product_stock_cover(spark, tables.path), rows)
+
+
 def test_products_bought_together(spark, tables):
     baskets = [sorted(dict(i.lines)) for i in tables.current_invoices if i.lines]
     singles = Counter(sku for basket in baskets for sku in basket)

@@ -1,0 +1,59 @@
+"""Cutting a timeline into blocks that stay small when many rows arrive at once.
+
+An hour is usually a small share of a table. But a bulk load or a flood of resends can put a large
+share into one hour, or into one instant, and such a burst has to be cut more finely.
+"""
+
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from salesflow.functions.times import HOUR, MICROS_PER_SECOND, time_block
+
+# An hour or a second is a burst if it holds more than one part in this many of all rows, and
+# enough rows to be worth cutting. So there are never more bursts of either length than this.
+PARTS = 256
+_LEAST_ROWS = 1000
+_TRACKED_SPANS = 16 * PARTS
+
+
+@dataclass(frozen=True)
+class Bursts:
+    """The ``hours`` and ``seconds``, counted from the epoch, in which a burst of rows arrived."""
+
+    hours: frozenset[int]
+    seconds: frozenset[int]
+
+    def block(self, lane: Column) -> list[Column]:
+        """Return the block of each row's ``arrived_at``, for ``scan``.
+
+        It is the hour; in a crowded hour the second; and in a crowded second the instant together
+        with ``lane``, a number that must not fall in the order of rows that arrived together.
+        """
+        hour, second = time_block("arrived_at", HOUR), time_block("arrived_at", 1)
+        if not self.hours:
+            return [hour]
+        crowded = second.isin(*sorted(self.seconds))
+        start = (
+            F.when(crowded, F.unix_micros("arrived_at"))
+            .when(hour.isin(*sorted(self.hours)), second * MICROS_PER_SECOND)
+            .otherwise(hour * HOUR * MICROS_PER_SECOND)
+        )
+        return [start, F.when(crowded, lane)] if self.seconds else [start]
+
+
+def find_bursts(*tables: DataFrame) -> Bursts:
+    """Find the bursts in tables' ``arrived_at``, in one pass and with sketches of fixed size."""
+
+    def crowded(span: str) -> str:
+        counts = f"approx_top_k({span}, {PARTS}, {_TRACKED_SPANS})"
+        return f"filter({counts}, s -> s.count > greatest(count(*) / {PARTS}, {_LEAST_ROWS})).item"
+
+    arrivals = reduce(DataFrame.union, (table.select("arrived_at") for table in tables))
+    spans = arrivals.dropna().select(
+        time_block("arrived_at", HOUR).alias("hour"), time_block("arrived_at", 1).alias("second")
+    )
+    hours, seconds = spans.selectExpr(crowded("hour"), crowded("second")).first()
+    return Bursts(frozenset(hours) | {second // HOUR for second in seconds}, frozenset(seconds))

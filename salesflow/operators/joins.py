@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.functions.times import HOUR, time_block
+from salesflow.operators.bursts import PARTS, Bursts, find_bursts
 from salesflow.operators.sequences import following, preceding, scan
 
 _AFTER_EVERY_VERSION = 2**63 - 1
@@ -37,23 +37,30 @@ def asof_join(
     versions: DataFrame,
     keys: Sequence[str],
     match: str,
+    bursts: Bursts | None = None,
     next_match: str | None = None,
-    block_seconds: int = HOUR,
 ) -> DataFrame:
     """Add ``match``: the last version of the fact's key that arrived no later than the fact.
 
-    Both sides have ``arrived_at``; versions that arrived together are ordered by ``offset_no``.
+    Both sides have ``arrived_at`` and ``offset_no``, which orders versions that arrived together.
     The match is a struct of the version's other columns, so an older version never fills the gaps
     of a newer one. ``next_match``, if named, is the first version that arrived after the fact.
 
-    Facts and versions are sorted into one timeline per key rather than compared in pairs, and
-    timelines are cut every ``block_seconds`` so that a hot key spreads over many tasks. Every
-    column of ``facts`` goes through the shuffle: select the needed ones first.
+    Facts and versions are sorted into one timeline per key rather than compared in pairs.
+    Timelines are cut into hours, and more finely in ``bursts``, so that a hot key spreads over many
+    tasks even if all its rows arrive at once. Finding the bursts takes a pass over both sides:
+    where those are parsed from messages, pass in the bursts of the raw messages instead. Every
+    column of ``facts`` goes through the shuffle, so select the needed ones first.
     """
+    bursts = bursts or find_bursts(facts, versions)
     version = ", ".join(name for name in versions.columns if name not in keys)
-    timeline = facts.selectExpr("*", f"{_AFTER_EVERY_VERSION}L AS _turn").unionByName(
-        versions.selectExpr(*keys, "arrived_at", "offset_no AS _turn", f"({version}) AS _version"),
-        allowMissingColumns=True,
+    packed = versions.selectExpr(*keys, "arrived_at", f"({version}) AS _version")
+    if bursts.seconds:
+        packed = _first_and_last(packed, [*keys, "arrived_at"])
+    # Facts that arrived together come after the versions of that instant, in any order.
+    turn = f"{_AFTER_EVERY_VERSION}L - pmod(hash(offset_no), {PARTS})"
+    timeline = facts.selectExpr("*", f"{turn} AS _turn").unionByName(
+        packed.selectExpr("*", "_version.offset_no AS _turn"), allowMissingColumns=True
     )
     # Carrying whole timeline rows lets the scan parse and shuffle its input only once.
     row = ", ".join(name for name in timeline.columns if name not in keys)
@@ -62,9 +69,14 @@ def asof_join(
     if next_match:
         measures[next_match] = following(version_row)
 
-    block = time_block("arrived_at", block_seconds)
     return (
-        scan(timeline, keys, block, ["arrived_at", "_turn"], **measures)
+        scan(timeline, keys, bursts.block(F.col("_turn")), ["arrived_at", "_turn"], **measures)
         .where("_version IS NULL")
         .selectExpr(*facts.columns, *(f"{name}._version AS {name}" for name in measures))
     )
+
+
+def _first_and_last(packed: DataFrame, instant: Sequence[str]) -> DataFrame:
+    """Of the versions that arrived together, keep the two that a fact can be matched with."""
+    ends = "array(min_by(_version, _version.offset_no), max_by(_version, _version.offset_no))"
+    return packed.groupBy(*instant).agg(F.expr(f"explode(array_distinct({ends})) AS _version"))

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-_CELL = ["_block", "_keys"]
+# A whole number, or several that are compared in turn.
+Block = Column | list[Column]
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,7 @@ def greatest_before(value: str) -> Measure:
 
 
 def scan(
-    rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str], **measures: Measure
+    rows: DataFrame, keys: Sequence[str], block: Block, order: Sequence[str], **measures: Measure
 ) -> DataFrame:
     """Add one column per measure, computed over each key's rows in ascending ``order``.
 
@@ -79,13 +80,17 @@ def scan(
     the input is computed only once.
     """
     others = [name for name in rows.columns if name not in keys]
+    parts = block if isinstance(block, list) else [block]
+    blocks = {f"_block_{number}": F.zeroifnull(part) for number, part in enumerate(parts)}
+    cell = [*blocks, "_keys"]
     cells = (
-        rows.select(F.zeroifnull(block).alias("_block"), F.struct(*keys).alias("_keys"), *others)
-        .repartition(*_CELL)
+        rows.withColumns(blocks)
+        .select(*blocks, F.struct(*keys).alias("_keys"), *others)
+        .repartition(*cell)
         .selectExpr("*", *(f"{measure.value} AS {name}" for name, measure in measures.items()))
     )
-    within_block = Window.partitionBy(*_CELL).orderBy(*order)
-    across_blocks = Window.partitionBy("_keys").orderBy("_block")
+    within_block = Window.partitionBy(*cell).orderBy(*order)
+    across_blocks = Window.partitionBy("_keys").orderBy(*blocks)
 
     inside, summaries, outside, combined = {}, [], [], []
     for name, measure in measures.items():
@@ -94,13 +99,13 @@ def scan(
         outside.append(measure.over(name, across_blocks).alias(f"_outside_{name}"))
         combined.append(measure.combine(name, f"_outside_{name}").alias(name))
 
-    carried = cells.groupBy(*_CELL).agg(*summaries).select(*_CELL, *outside)
-    joined = cells.withColumns(inside).join(carried.hint("merge"), _CELL, "left")
+    carried = cells.groupBy(*cell).agg(*summaries).select(*cell, *outside)
+    joined = cells.withColumns(inside).join(carried.hint("merge"), cell, "left")
     return joined.select("_keys.*", *others, *combined)
 
 
 def with_previous_row(
-    rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], block: Block, order: Sequence[str]
 ) -> DataFrame:
     """Add ``previous``, a struct of the key's row before this one; null for its first row."""
     others = ", ".join(name for name in rows.columns if name not in keys)

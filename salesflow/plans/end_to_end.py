@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesflow.operators.bursts import find_bursts
 from salesflow.operators.frames import run_together
 from salesflow.records.enrichment import (
     lookup_versions,
@@ -49,24 +50,23 @@ class SalesLoad:
         new = with_file_outcome(files.join(self._intake.read(), "file_name", "anti"))
         wanted = new.where("outcome != 'IGNORED'")
         self._intake.append_with_new_offsets(self._intake.next_batch(), wanted)
-        versions = lookup_versions(
-            catalog_versions(product_rows), seller_versions(requests_to_messages(requests))
-        )
         for batch in self._intake.batches(after=self.results.last_batch()):
-            self._process(batch, versions)
+            self._process(batch, catalog_versions(product_rows), requests)
 
         reports = run_together(self._spark, *(partial(self._publish, name) for name in REPORT_KEYS))
         both = reports[0].unionByName(reports[1], allowMissingColumns=True)
         return both.select("report", "position", "city", "salesman", "country", "total_amount")
 
-    def _process(self, batch: int, versions: DataFrame) -> None:
+    def _process(self, batch: int, products: DataFrame, requests: DataFrame) -> None:
         files = self._intake.read([batch])
         messages = accepted_messages(files, "offset_no")
-        records = result_messages(messages, match_on_arrival(lookups_in(messages), versions))
+        versions = lookup_versions(products, seller_versions(requests_to_messages(requests)))
+        bursts = find_bursts(messages, products, requests)
+        matched = match_on_arrival(lookups_in(messages), versions, bursts)
         run_together(
             self._spark,
             lambda: self.quarantine.append(batch, files.where("outcome = 'ERROR'")),
-            lambda: self.records.append(batch, records),
+            lambda: self.records.append(batch, result_messages(messages, matched)),
         )
         self._consumer.process(self._consumer.prepare(self.records.read([batch])), batch)
 

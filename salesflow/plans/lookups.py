@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from salesflow.functions import variants
+from salesflow.operators.bursts import Bursts
 from salesflow.operators.joins import asof_join
 from salesflow.records.enrichment import (
     ERROR_MESSAGE,
@@ -17,11 +18,13 @@ from salesflow.records.invoices import SKU, read_invoices, with_invoice_fields
 from salesflow.records.products import read_product_versions
 from salesflow.records.results import with_result_fields
 from salesflow.records.sellers import read_seller_versions
-from salesflow.sources.tables import read_payloads
+from salesflow.sources.tables import read_bursts, read_payloads
 from salesflow.storage.scratch import materialize
 
 
-def items_with_products(invoices: DataFrame, products: DataFrame) -> DataFrame:
+def items_with_products(
+    invoices: DataFrame, products: DataFrame, bursts: Bursts | None = None
+) -> DataFrame:
     """Return one row per item with the product as it stood when the invoice arrived.
 
     What the product does not supply is taken from the line itself. An item without an ``itemId``
@@ -39,7 +42,7 @@ def items_with_products(invoices: DataFrame, products: DataFrame) -> DataFrame:
             f"{variants.text('own.product_category')} AS own_category",
         )
     )
-    return asof_join(items, products, ["sku"], "product").selectExpr(
+    return asof_join(items, products, ["sku"], "product", bursts).selectExpr(
         "offset_no",
         "item_pos",
         "sku",
@@ -50,7 +53,9 @@ def items_with_products(invoices: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def invoices_with_sellers(invoices: DataFrame, sellers: DataFrame) -> DataFrame:
+def invoices_with_sellers(
+    invoices: DataFrame, sellers: DataFrame, bursts: Bursts | None = None
+) -> DataFrame:
     """Return one row per invoice with the seller as they stood when it arrived.
 
     What the seller's version does not supply is taken from the invoice itself.
@@ -65,7 +70,7 @@ def invoices_with_sellers(invoices: DataFrame, sellers: DataFrame) -> DataFrame:
         f"{variants.text('own.seller_city')} AS own_city",
         f"{variants.text('own.seller_country')} AS own_country",
     )
-    return asof_join(wanted, sellers, ["ssn"], "seller").selectExpr(
+    return asof_join(wanted, sellers, ["ssn"], "seller", bursts).selectExpr(
         "offset_no",
         "invoice_id",
         "ssn",
@@ -96,13 +101,15 @@ def error_records(messages: DataFrame) -> DataFrame:
 def enrich_items_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up every invoice item in the product catalog of the invoice's time."""
     products = read_product_versions(spark, data_dir)
-    return items_with_products(read_invoices(spark, data_dir), products)
+    bursts = read_bursts(spark, data_dir, "invoice_messages", "product_messages")
+    return items_with_products(read_invoices(spark, data_dir), products, bursts)
 
 
 def enrich_seller_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up every invoice's seller as they were known at the invoice's time."""
     sellers = read_seller_versions(spark, data_dir)
-    return invoices_with_sellers(read_invoices(spark, data_dir), sellers)
+    bursts = read_bursts(spark, data_dir, "invoice_messages", "seller_messages")
+    return invoices_with_sellers(read_invoices(spark, data_dir), sellers, bursts)
 
 
 def invoice_error_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesflow.functions.times import seconds_between
+from salesflow.operators.bursts import Bursts
 from salesflow.operators.joins import asof_join, lookup_join
 from salesflow.operators.ranking import LOG_ORDER
 from salesflow.plans.loads import in_range
 from salesflow.records.invoices import IS_LINE, SKU, read_invoices
 from salesflow.records.products import read_product_versions
 from salesflow.records.sellers import read_seller_versions
+from salesflow.sources.tables import read_bursts
 from salesflow.storage.scratch import materialize, materialize_and_count, new_folder
 from salesflow.storage.tables import MergedTable
 
@@ -55,12 +57,12 @@ class RepairableLookups:
         self._facts = [*StructType.fromDDL(lookup.fact_schema).names, "arrived_at"]
         self._details = StructType.fromDDL(lookup.detail_schema).names
 
-    def store(self, facts: DataFrame, versions: DataFrame) -> None:
+    def store(self, facts: DataFrame, versions: DataFrame, bursts: Bursts | None = None) -> None:
         """Add the facts above the highest stored offset, each with the version known on arrival."""
         mark = self._table.read().agg(F.max("offset_no")).first()[0]
         new = in_range(facts, "offset_no", mark, None).select(*self._facts)
         if mark is None or not new.isEmpty():
-            matched = asof_join(new, versions, [self._lookup.key], "version")
+            matched = asof_join(new, versions, [self._lookup.key], "version", bursts)
             self._add(matched, "IF(version IS NULL, 'UNMATCHED', 'ON_TIME')")
 
     def repair(self, versions: DataFrame) -> None:
@@ -110,7 +112,8 @@ def late_seller_repair(
         {"seller_ssn": "ssn", "amount": "total_amount"}
     )
     results = RepairableLookups(spark, output_dir or new_folder(spark, "results"), SELLER_LOOKUP)
-    results.store(invoices, sellers)
+    bursts = read_bursts(spark, data_dir, "invoice_messages", "seller_messages")
+    results.store(invoices, sellers, bursts)
     results.repair(sellers)
     return results.read().selectExpr(
         "* EXCEPT (total_amount, waited_seconds)", "total_amount", "waited_seconds"
@@ -135,6 +138,7 @@ def late_product_repair(
         .where(IS_LINE)
     )
     results = RepairableLookups(spark, output_dir or new_folder(spark, "lines"), PRODUCT_LOOKUP)
-    results.store(lines, products)
+    bursts = read_bursts(spark, data_dir, "invoice_messages", "product_messages")
+    results.store(lines, products, bursts)
     results.repair(products)
     return results.read()

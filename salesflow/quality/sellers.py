@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from salesflow.functions.money import cents, from_cents, money_sum
 from salesflow.functions.times import utc_month
 from salesflow.operators.joins import asof_join, lookup_join
-from salesflow.operators.ranking import last_row
+from salesflow.operators.ranking import LOG_ORDER, last_row
 from salesflow.records.invoices import read_invoices
 from salesflow.records.results import read_results
 from salesflow.records.sellers import read_seller_versions
+from salesflow.sources.tables import read_bursts
 from salesflow.storage.scratch import materialize
 
 
@@ -29,11 +30,10 @@ def null_city_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_sales_restated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each city's sales as recorded on arrival with a replay against today's sellers."""
     sellers = materialize(read_seller_versions(spark, data_dir, ("city",)))
-    invoices = read_invoices(spark, data_dir).selectExpr(
-        "seller_ssn AS ssn", "arrived_at", "amount"
-    )
+    invoices = read_invoices(spark, data_dir).selectExpr("seller_ssn AS ssn", *LOG_ORDER, "amount")
+    bursts = read_bursts(spark, data_dir, "invoice_messages", "seller_messages")
     recorded = (
-        asof_join(invoices, sellers, ["ssn"], "seller")
+        asof_join(invoices, sellers, ["ssn"], "seller", bursts)
         .groupBy("ssn", "seller.city")
         .agg(F.sum(cents("amount")).alias("cents"))
     )

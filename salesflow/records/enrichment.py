@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.functions import variants
+from salesflow.operators.bursts import Bursts
 from salesflow.operators.joins import asof_join, lookup_join
 from salesflow.operators.ranking import LOG_ORDER, last_row
 from salesflow.records.invoices import IS_LINE, SKU, invoices_in, with_invoice_fields
@@ -51,9 +52,11 @@ def lookups_in(messages: DataFrame) -> DataFrame:
     )
 
 
-def match_on_arrival(lookups: DataFrame, versions: DataFrame) -> DataFrame:
+def match_on_arrival(
+    lookups: DataFrame, versions: DataFrame, bursts: Bursts | None = None
+) -> DataFrame:
     """Give each lookup the last ``version`` that arrived no later than its invoice."""
-    return asof_join(lookups, versions, LOOKUP_KEYS, "version")
+    return asof_join(lookups, versions, LOOKUP_KEYS, "version", bursts)
 
 
 def match_latest(lookups: DataFrame, versions: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from salesflow.operators.joins import asof_join, lookup_join
 from salesflow.operators.ranking import LOG_ORDER, keep_last, top_per_group
 from salesflow.records.invoices import current_invoices, newest_day, read_invoices
 from salesflow.records.sellers import read_seller_versions
-from salesflow.sources.tables import read_table
+from salesflow.sources.tables import read_bursts, read_table
 
 _OPEN_STATUSES = ("PENDING", "OVERDUE")
 _AGE_BUCKET = """CASE WHEN days_late IS NULL THEN 'undated' WHEN days_late <= 0 THEN 'not_due'
@@ -22,10 +22,11 @@ def net_city_sales_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the last state of each invoice by city and currency, and show how much is paid."""
     invoices = current_invoices(
         read_invoices(spark, data_dir), "seller_ssn AS ssn", "currency", "status", "amount"
-    ).drop("invoice_id", "offset_no")
+    ).drop("invoice_id")
     sellers = read_seller_versions(spark, data_dir, ("country", "city"))
+    bursts = read_bursts(spark, data_dir, "invoice_messages", "seller_messages")
     return (
-        asof_join(invoices, sellers, ["ssn"], "seller")
+        asof_join(invoices, sellers, ["ssn"], "seller", bursts)
         .groupBy("seller.country", "seller.city", "currency")
         .agg(
             F.count("*").alias("invoices"),

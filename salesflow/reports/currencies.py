@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from salesflow.functions.money import cents, from_cents
 from salesflow.functions.times import utc_month
+from salesflow.operators.bursts import Bursts
 from salesflow.operators.joins import asof_join, lookup_join
 from salesflow.operators.medians import medians
 from salesflow.operators.ranking import LOG_ORDER
@@ -16,6 +17,7 @@ from salesflow.records.invoices import current_invoices, read_invoices
 from salesflow.records.products import read_list_prices
 from salesflow.records.sellers import read_seller_versions
 from salesflow.reports.leaderboards import rank_totals
+from salesflow.sources.tables import read_bursts
 from salesflow.storage.scratch import materialize
 
 CATALOG_CURRENCY = "USD"
@@ -25,12 +27,14 @@ _CURRENCY_CODE = "nullif(upper(trim(currency)), '') AS currency"
 _RATE_BAND = "floor(ln(per_usd) * 1e4)"
 
 
-def exchange_rates(invoices: DataFrame, prices: DataFrame) -> DataFrame:
+def exchange_rates(
+    invoices: DataFrame, prices: DataFrame, bursts: Bursts | None = None
+) -> DataFrame:
     """Return ``per_usd`` for each month and currency: the median of unit price over list price."""
-    lines = invoices.selectExpr("arrived_at", _CURRENCY_CODE, "inline_outer(lines)")
+    lines = invoices.selectExpr(*LOG_ORDER, _CURRENCY_CODE, "inline_outer(lines)")
     priced = lines.where("currency IS NOT NULL AND unit_price > 0").drop("quantity")
     ratios = (
-        asof_join(priced, prices, ["sku"], "listed")
+        asof_join(priced, prices, ["sku"], "listed", bursts)
         .where("listed.price > 0")
         .withColumn("month", utc_month("arrived_at"))
         .selectExpr("month", "currency", "unit_price / listed.price AS per_usd")
@@ -45,7 +49,8 @@ def implied_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     ``per_usd`` is the exact median over the month's ``lines``, so that discounts and wrong prices
     do not move it. Currency codes are read without regard to case and padding.
     """
-    return exchange_rates(read_invoices(spark, data_dir), read_list_prices(spark, data_dir))
+    bursts = read_bursts(spark, data_dir, "invoice_messages", "product_rows")
+    return exchange_rates(read_invoices(spark, data_dir), read_list_prices(spark, data_dir), bursts)
 
 
 def city_sales_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,11 +65,12 @@ def city_sales_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
             "invoice_id", *LOG_ORDER, "seller_ssn", "currency", "amount", "lines"
         )
     )
-    rates = exchange_rates(invoices, read_list_prices(spark, data_dir))
+    bursts = read_bursts(spark, data_dir, "invoice_messages", "seller_messages", "product_rows")
+    rates = exchange_rates(invoices, read_list_prices(spark, data_dir), bursts)
     current = current_invoices(invoices, "seller_ssn AS ssn", _CURRENCY_CODE, "amount")
     sellers = read_seller_versions(spark, data_dir, ("country", "city"))
     local = (
-        asof_join(current.drop("invoice_id", "offset_no"), sellers, ["ssn"], "seller")
+        asof_join(current.drop("invoice_id"), sellers, ["ssn"], "seller", bursts)
         .withColumn("month", utc_month("arrived_at"))
         .groupBy("seller.country", "seller.city", "month", "currency")
         .agg(F.count("*").alias("invoices"), F.sum(cents("amount")).alias("cents"))

@@ -75,8 +75,9 @@ class SellerGraceLookup(StreamJob):
         outcome = f"""CASE WHEN ssn IS NULL THEN 'NO_SSN' WHEN known IS NOT NULL THEN 'FOUND'
             WHEN unix_micros(next.arrived_at) <= {deadline} THEN 'WAITED'
             WHEN now > {deadline} THEN 'NOT_FOUND' END"""
+        sellers = self._sellers.versions_for(invoices)
         return (
-            asof_join(invoices, self._sellers.versions_for(invoices), ["ssn"], "known", "next")
+            asof_join(invoices, sellers, ["ssn"], "known", next_match="next")
             .withColumn("now", F.lit(now))
             .selectExpr(
                 "*", f"{outcome} AS outcome", "IF(outcome = 'WAITED', next, known) AS seller"

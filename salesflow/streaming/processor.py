@@ -5,6 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from salesflow.functions import variants
 from salesflow.lineage.reporting import PROCESSOR, RunReporter
+from salesflow.operators.bursts import find_bursts
 from salesflow.records.enrichment import (
     LOOKUP_KEYS,
     VERSIONS_SCHEMA,
@@ -75,7 +76,8 @@ class InvoiceProcessor(StreamJob):
     def publish(self, invoices: DataFrame, batch: int) -> None:
         """Publish the records of a batch of invoice messages, by the versions stored so far."""
         lookups = lookups_in(invoices)
-        matched = match_on_arrival(lookups, self.versions.store.versions_for(lookups))
+        versions = self.versions.store.versions_for(lookups)
+        matched = match_on_arrival(lookups, versions, find_bursts(invoices, versions))
         self.topic.append(batch, result_messages(invoices, matched))
         self._lineage.handled(self.topic.read([batch]), batch)
 

@@ -1,6 +1,7 @@
 """The general operators, on inputs that force them to cross blocks, chunks and partitions."""
 
 import random
+from bisect import bisect_right
 from collections import Counter
 from itertools import combinations
 
@@ -8,13 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesflow.functions.money import money_sum
+from salesflow.operators.bursts import find_bursts
 from salesflow.operators.components import connected_components, strong_components
+from salesflow.operators.joins import asof_join
 from salesflow.operators.pairs import frequent_pairs
 from salesflow.operators.paths import heaviest_paths, shortest_hops
 from salesflow.operators.ranking import with_position
 from salesflow.operators.sequences import following, preceding, scan, total_before
 from tests import brute_force as bf
-from tests.support import assert_rows, frame, settings, tuples
+from tests.support import assert_rows, at, frame, settings, tuples
 
 
 def test_scan_equals_a_walk_over_each_key(spark):
@@ -42,6 +45,29 @@ def test_scan_equals_a_walk_over_each_key(spark):
     assert_rows(scanned, expected)
 
 
+def test_asof_join_is_exact_in_and_around_bursts(spark):
+    rng = random.Random(4)
+
+    def arrivals(count):
+        for offset in rng.sample(range(-count, count), count):
+            millis = rng.choice([1000, 1000, 1500, *(rng.randrange(-n, n) for n in (10**4, 10**7))])
+            yield rng.choice(["hot", "hot", "a", None]), at(milliseconds=millis), offset
+
+    facts, versions = list(arrivals(3000)), list(arrivals(1500))
+    timelines = bf.group(sorted(versions, key=lambda row: row[1:]), lambda row: row[0])
+    expected = []
+    for key, time, offset in facts:
+        known = bisect_right(timelines[key], time, key=lambda row: row[1])
+        offsets = [None, *(row[2] for row in timelines[key]), None]
+        expected.append((offset, *offsets[known : known + 2]))
+
+    schema = "key STRING, arrived_at TIMESTAMP, offset_no BIGINT"
+    sides = frame(spark, schema, facts), frame(spark, schema, versions)
+    assert find_bursts(*sides).seconds == {at(seconds=1).timestamp()}
+    joined = asof_join(*sides, ["key"], "last", next_match="next")
+    assert_rows(joined.selectExpr("offset_no", "last.offset_no a", "next.offset_no b"), expected)
+
+
 def test_positions_run_on_across_partitions(spark):
     rows = spark.range(5000).selectExpr("id", "IF(id % 3 = 0, 0, id % 97) AS amount")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

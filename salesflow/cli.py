@@ -1,7 +1,6 @@
 """Run batch jobs, streams and loads from the command line."""
 
 import argparse
-import inspect
 import json
 import logging
 import os
@@ -13,6 +12,7 @@ from threading import Event
 from salesflow.jobs import JOBS
 from salesflow.lineage.export import write_openlineage
 from salesflow.lineage.reporting import read_events
+from salesflow.manual import manual, section, summary
 from salesflow.plans.product_poll import poll_products
 from salesflow.session import build_session
 from salesflow.sources.database import append_missing_rows, read_rows_above
@@ -52,6 +52,9 @@ def _parser() -> argparse.ArgumentParser:
 
     add_command("list", _list)
 
+    describe = add_command("describe", _describe)
+    describe.add_argument("job", nargs="?", choices=[*JOBS, *STREAMS], metavar="JOB")
+
     run = add_command("run", _run, configurable=True)
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("data", help="folder of the input tables")
@@ -83,9 +86,14 @@ def _parser() -> argparse.ArgumentParser:
 def _list(_args: argparse.Namespace) -> None:
     """List the jobs and streams."""
     for name, job in sorted(JOBS.items()):
-        print(f"run {name}\n    {_summary(job)}")
+        print(f"run {name}\n    {summary(job)}")
     for name, (job, sources) in STREAMS.items():
-        print(f"stream {name} {' '.join(sources).upper()}\n    {_summary(job)}")
+        print(f"stream {name} {' '.join(sources).upper()}\n    {summary(job)}")
+
+
+def _describe(args: argparse.Namespace) -> None:
+    """Explain a job or stream and its settings, or all of them."""
+    print(section(args.job) if args.job else manual())
 
 
 def _run(args: argparse.Namespace) -> None:
@@ -139,7 +147,3 @@ def _setting(text: str) -> tuple[str, object]:
 
 def _login() -> dict[str, str]:
     return {name: os.environ[key] for name, key in DATABASE_LOGIN.items() if key in os.environ}
-
-
-def _summary(job: object) -> str:
-    return inspect.getdoc(job).splitlines()[0].replace("``", "")

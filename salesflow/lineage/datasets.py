@@ -47,7 +47,11 @@ def latest_declarations(events: DataFrame) -> DataFrame:
 
 
 def lineage_dataset_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fields of every dataset by its latest declared schema."""
+    """List the fields of every dataset by its latest declared schema.
+
+    One row per field, in the order ``field_pos``, whichever job made the declaration. An event
+    without fields leaves the schema as it was.
+    """
     return (
         latest_declarations(read_table(spark, data_dir, "lineage_events"))
         .selectExpr(*DATASET, "event_time", "posexplode(fields) AS (field_pos, field)")
@@ -62,7 +66,11 @@ def lineage_dataset_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lineage_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find when each dataset's declared schema gained, lost or retyped a field."""
+    """Find when each dataset's declared schema gained, lost or retyped a field.
+
+    Each declaration is compared with the one before it. One row per field that was ADDED, REMOVED
+    or RETYPED, with its types before and after; reordered fields give none.
+    """
     events = read_table(spark, data_dir, "lineage_events")
     first_type = "element_at(fields.type, int(array_position(fields.name, name)))"
     schemas = keep_last(declarations(events), [*DATASET, "event_time"], _PRECEDENCE).selectExpr(
@@ -88,7 +96,11 @@ def lineage_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lineage_stale_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how often each field declared for the invoice and result topics really occurs."""
+    """Count how often each field declared for the invoice and result topics really occurs.
+
+    Declarations are written by hand and outlive the code they describe. A field's name is taken as
+    a dotted path; it is ``stale`` if it is ``present`` in none of the topic's ``documents``.
+    """
     payloads = {
         INVOICE_TOPIC: (decode(read_payloads(spark, data_dir, "invoice_messages")), "json_text"),
         RESULT_TOPIC: (parse(read_payloads(spark, data_dir, "result_messages")), "payload"),

@@ -45,7 +45,11 @@ def write_openlineage(events: DataFrame, folder: str) -> None:
 def lineage_event_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the stored lineage events as JSON lines, and return each beside its run and job."""
+    """Export the stored lineage events as JSON lines, and return each beside its run and job.
+
+    ``event_json`` is an OpenLineage run event, ready to be posted to a lineage service. Entries
+    that name no dataset are left out of it.
+    """
     events = read_table(spark, data_dir, "lineage_events")
     write_openlineage(events, output_dir or new_folder(spark, "openlineage"))
     return to_openlineage(events).drop("inputs", "outputs")

@@ -65,7 +65,12 @@ def rebuild_order(edges: DataFrame) -> DataFrame:
 
 
 def lineage_downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List for every dataset all datasets downstream of it, and how many jobs away they are."""
+    """List for every dataset all datasets downstream of it, and how many jobs away they are.
+
+    Read by source, the rows tell what bad data or a schema change can reach; read by target, where
+    a dataset comes from. ``hops`` is the length of the shortest chain, at any depth and through
+    cycles.
+    """
     edges = flow_graph(read_table(spark, data_dir, "lineage_events")).drop("chunk")
     reads = edges.where("target.is_job").withColumnRenamed("target", "job")
     writes = edges.where("source.is_job").withColumnRenamed("source", "job")
@@ -79,7 +84,12 @@ def lineage_downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lineage_rebuild_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order the datasets into stages for a full rebuild, grouping those that feed each other."""
+    """Order the datasets into stages for a full rebuild, grouping those that feed each other.
+
+    One row per dataset. All of one ``stage`` can be built at once when the stages before it are
+    done. Datasets ``in_cycle`` have to be built together, as a group that is named after its least
+    member.
+    """
     return rebuild_order(flow_graph(read_table(spark, data_dir, "lineage_events")))
 
 

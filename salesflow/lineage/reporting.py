@@ -148,7 +148,12 @@ def read_events(spark: SparkSession, folder: str) -> DataFrame:
 def lineage_run_reporting(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, json_dir: str | None = None
 ) -> DataFrame:
-    """Report a processor run over the invoice topic and a consumer run over the result topic."""
+    """Report a processor run over the invoice topic and a consumer run over the result topic.
+
+    Each run has a START and a COMPLETE event, which declare the fields of its datasets, and a
+    RUNNING event for every record it handles. The events go to a table in ``output_dir`` and, with
+    ``json_dir``, to OpenLineage JSON. Returns one row per event.
+    """
     folder = output_dir or new_folder(spark, "lineage")
 
     def report(job: Job, records: DataFrame) -> None:

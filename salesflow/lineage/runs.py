@@ -36,7 +36,11 @@ def run_summaries(events: DataFrame) -> DataFrame:
 
 
 def lineage_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every run when it ran, how many records it handled and whether it finished."""
+    """Tell for every run when it ran, how many records it handled and whether it finished.
+
+    ``state`` is COMPLETE, or ABANDONED if the job has started again since the run's last event, or
+    else RUNNING. ``records`` counts its RUNNING events.
+    """
     return run_summaries(read_table(spark, data_dir, "lineage_events"))
 
 

@@ -51,7 +51,12 @@ def anomaly_scores(invoices: DataFrame) -> DataFrame:
 
 
 def invoice_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Queue the invoices for review, those most unusual for their seller first."""
+    """Queue the invoices for review, those most unusual for their seller first.
+
+    One row per invoice, numbered by ``position``. ``score`` adds up how surprising its amount, line
+    count, items, buyer and timing are among the seller's invoices, and ``reason`` names the largest
+    part.
+    """
     scores = materialize(anomaly_scores(read_invoices(spark, data_dir)))
     return with_position(scores, [F.desc("score"), "offset_no"])
 

@@ -39,7 +39,8 @@ def predict_categories(training: DataFrame, products: DataFrame) -> DataFrame:
 def product_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a category for each product that has none.
 
-    A fifth of the others is held out and predicted too, to show how good the model is.
+    ``predicted_category`` depends on the name alone. A fifth of the labelled products is held out
+    and predicted too, as ``split`` test, to show how good the model is.
     """
     versions = catalog_versions(read_table(spark, data_dir, "product_rows"))
     split = f"""CASE WHEN NOT {is_filled("category")} THEN 'unlabelled'

@@ -50,7 +50,12 @@ def forecast_sales(sales: DataFrame, first_day: int, last_day: int, horizon: int
 
 
 def city_sales_forecast(spark: SparkSession, data_dir: str, horizon: int = 14) -> DataFrame:
-    """Forecast the last ``horizon`` days from those before, beside the truth and a plain mean."""
+    """Forecast the last ``horizon`` days from those before, beside the truth and a plain mean.
+
+    One row per city and held-out day. ``forecast_amount`` follows the weekly rhythm and the trend
+    that all cities share; it is of use as far as it comes closer to ``actual_amount`` than the
+    city's daily mean, ``baseline_amount``, does.
+    """
     sales = (
         read_table(spark, data_dir, "stored_results")
         .where("city IS NOT NULL AND processed_at > 0")

@@ -87,7 +87,9 @@ def overdue_risk_model(
 ) -> DataFrame:
     """Learn from settled invoices which ones go overdue, and score the pending ones.
 
-    A fifth of the settled invoices is held out and scored too, to show how good the model is.
+    ``risk`` is the probability of going overdue, from the invoice's terms and the record of its
+    seller and buyer. A fifth of the settled invoices is held out and scored too, as ``split`` test,
+    to show how good the model is. ``OverdueModel.load`` reads the model back from ``output_dir``.
     """
     invoices = materialize(invoice_features(read_invoices(spark, data_dir))).selectExpr(
         "*",

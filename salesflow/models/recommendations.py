@@ -68,7 +68,9 @@ def buyer_communities(purchases: DataFrame, refinements: int) -> DataFrame:
 def buyer_recommendations(spark: SparkSession, data_dir: str, held_out_days: int = 28) -> DataFrame:
     """Recommend five new products to each buyer, and mark those they went on to buy as ``hit``.
 
-    The last ``held_out_days`` days are kept from the model, to show how good it is.
+    Buyers are grouped into communities by what they buy, and ``score`` is about the share of the
+    buyer's community who bought the sku. The last ``held_out_days`` days are kept from the model,
+    to show how good it is.
     """
     invoices = materialize(read_invoices(spark, data_dir).select("buyer_ssn", "skus", "arrived_at"))
     newest = invoices.selectExpr("unix_micros(max(arrived_at))").first()[0]

@@ -35,7 +35,9 @@ def seller_segments(
 ) -> DataFrame:
     """Cluster the sellers with enough invoices by their standardised profiles.
 
-    k-means can settle in a poor local optimum, so the best of several seeded starts is kept.
+    One row per seller, with their mean number of lines, mean absolute amount, share of discounted
+    invoices and ``segment``. k-means can settle in a poor local optimum, so the best of several
+    seeded starts is kept.
     """
     profiles = seller_profiles(read_invoices(spark, data_dir)).where(f"invoices >= {min_invoices}")
     profiles, sellers = materialize_and_count(profiles)

@@ -21,8 +21,11 @@ _BASELINES = """connector STRING, task STRING, micros BIGINT, reading DOUBLE, bl
 def connector_incidents(spark: SparkSession, data_dir: str, silent_seconds: int = 60) -> DataFrame:
     """List the unbroken periods in which a task logged errors or was not scraped at all.
 
-    Steps from one point to the next are first chained within blocks of time. Only the first and
-    last chain of a block can go on in another, so only those are gathered per task.
+    ``kind`` is ``silent`` where the error counter's points are more than ``silent_seconds`` apart,
+    and ``errors`` where it grew. One row per run of such steps, with the ``errors`` logged in it.
+
+    Steps are first chained within blocks of time. Only the first and last chain of a block can go
+    on in another, so only those are gathered per task.
     """
     readings = points(read_table(spark, data_dir, "metric_samples"), ERROR_COUNTER).drop("metric")
     block = time_block("ts", _INCIDENT_BLOCK_SECONDS)

@@ -31,7 +31,12 @@ PANELS = {
 def connector_dashboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write each task's write rate, error rate, poll time and running ratio, minute by minute."""
+    """Write each task's write rate, error rate, poll time and running ratio, minute by minute.
+
+    Rates are per second between a counter's first and last point in the minute, allowing for
+    resets, and null with fewer than two points. Gauges are the minute's last reading. The table
+    goes to ``output_dir`` and is returned.
+    """
     samples = read_table(spark, data_dir, "metric_samples")
     minutes = spans(points(samples, *(metric for metric, _ in PANELS.values())), MINUTE)
     panels = [_of_metric(metric, value).alias(name) for name, (metric, value) in PANELS.items()]
@@ -40,7 +45,11 @@ def connector_dashboard(
 
 
 def connector_status(spark: SparkSession, data_dir: str, stale_seconds: int = 300) -> DataFrame:
-    """Show each task's current gauges, and how long before the newest sample it fell silent."""
+    """Show each task's current gauges, and how long before the newest sample it fell silent.
+
+    One row per connector and task. One that has been silent for more than ``stale_seconds`` is
+    ``stale``, and keeps its last readings.
+    """
     samples = read_table(spark, data_dir, "metric_samples")
     return (
         finite_samples(samples, RUNNING_RATIO, POLL_TIME)
@@ -59,7 +68,11 @@ def connector_status(spark: SparkSession, data_dir: str, stale_seconds: int = 30
 def metric_downsample(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seconds: int = 5 * MINUTE
 ) -> DataFrame:
-    """Write five-minute summaries of every series, for long-term storage and long ranges."""
+    """Write five-minute summaries of every series, for long-term storage and long ranges.
+
+    One row per series and bucket, with the number of finite points and their least, greatest, mean
+    and last reading. Resets of counters are not corrected.
+    """
     summaries = (
         points(read_table(spark, data_dir, "metric_samples"))
         .groupBy(*SERIES, block_start("ts", seconds).alias("bucket_start"))

@@ -37,7 +37,11 @@ def select_container_logs(
     since: datetime | None = None,
     until: datetime | None = None,
 ) -> DataFrame:
-    """Select log lines by label and time, by default all that the containers wrote."""
+    """Select log lines by label and time, by default all that the containers wrote.
+
+    A line must have every one of ``labels`` with exactly that value. ``since`` is included and
+    ``until`` is not. Lines come back unchanged, with their container and level.
+    """
     return select_logs(read_table(spark, data_dir, "log_lines"), labels, since, until)
 
 
@@ -52,7 +56,12 @@ def invoice_steps(lines: DataFrame) -> DataFrame:
 
 
 def invoice_trace_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each invoice through the logs, to find lost rows, double inserts and delays."""
+    """Follow each invoice through the logs, to find lost rows, double inserts and delays.
+
+    One row per invoice id that is logged as enriched or stored. ``outcome`` is LOST if it was never
+    stored, UNTRACED if never enriched, REPEATED if stored twice, and else DELIVERED.
+    ``delay_seconds`` can be negative, as clocks differ.
+    """
     outcome = """CASE WHEN stored = 0 THEN 'LOST' WHEN enriched = 0 THEN 'UNTRACED'
         WHEN stored > 1 THEN 'REPEATED' ELSE 'DELIVERED' END"""
     return (

@@ -49,7 +49,9 @@ def record_tap_counts(
 ) -> DataFrame:
     """Count the messages that enter the processor, and those that leave it by status.
 
-    The messages go on to ``records`` in ``output_dir``, and the counts to ``metrics``.
+    Three rows: ALL that came in, and the PROCESSED and ERROR ones that went out, which add up to it
+    if nothing was lost. The messages go on to ``records`` in ``output_dir``, and the counts, which
+    hold no payloads or ssns, to ``metrics``.
     """
     output_dir = output_dir or new_folder(spark, "tapped")
     entering = Tap("in", {"ALL": "true"})

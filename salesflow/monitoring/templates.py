@@ -53,7 +53,11 @@ def message_templates(
 
 
 def log_message_templates(spark: SparkSession, data_dir: str, new_seconds: int = DAY) -> DataFrame:
-    """Learn the message patterns of the logs; ``is_new`` marks those first seen in the last day."""
+    """Learn the message patterns of the logs; ``is_new`` marks those first seen in the last day.
+
+    One row per ``template``, in which ``<*>`` stands for the parts that vary, with its numbers of
+    lines and error lines and an example. Every line falls under exactly one.
+    """
     present = read_table(spark, data_dir, "log_lines").agg(F.max("ts")).scalar()
     return (
         message_templates(read_payloads(spark, data_dir, "log_lines"))

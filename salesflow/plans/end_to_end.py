@@ -83,7 +83,16 @@ class SalesLoad:
 def sales_end_to_end(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Take the stored files, catalog and SOAP requests to the result table and both reports."""
+    """Take the stored files, catalog and SOAP requests to the result table and both reports.
+
+    Every ``.json`` file that parses becomes one record and one result row, enriched with the
+    products and the seller known when the file arrived; those that do not parse are quarantined.
+    All tables and both reports go to ``output_dir``, and a later run there takes only files with
+    new names.
+
+    Returns the reports one below the other, told apart by ``report``: sales per city, and sales per
+    salesman and country, each numbered by ``position`` from the highest total down.
+    """
     return SalesLoad(spark, output_dir or new_folder(spark, "sales")).run(
         read_payloads(spark, data_dir, "invoice_files"),
         read_table(spark, data_dir, "product_rows"),

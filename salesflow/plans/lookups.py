@@ -99,21 +99,36 @@ def error_records(messages: DataFrame) -> DataFrame:
 
 
 def enrich_items_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look up every invoice item in the product catalog of the invoice's time."""
+    """Look up every invoice item in the product catalog of the invoice's time.
+
+    One row per element of ``items``, by ``offset_no`` and ``item_pos``. A line is FOUND if its sku
+    had been published when the invoice arrived, and ``product_offset_no`` names the version used.
+    Later changes to a product therefore never rewrite past sales.
+    """
     products = read_product_versions(spark, data_dir)
     bursts = read_bursts(spark, data_dir, "invoice_messages", "product_messages")
     return items_with_products(read_invoices(spark, data_dir), products, bursts)
 
 
 def enrich_seller_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look up every invoice's seller as they were known at the invoice's time."""
+    """Look up every invoice's seller as they were known at the invoice's time.
+
+    One row per invoice, repeats included. The status is FOUND or NOT_FOUND, or null if the invoice
+    has no ssn, and ``seller_offset_no`` names the version used. A seller who moves therefore does
+    not take past sales along.
+    """
     sellers = read_seller_versions(spark, data_dir)
     bursts = read_bursts(spark, data_dir, "invoice_messages", "seller_messages")
     return invoices_with_sellers(read_invoices(spark, data_dir), sellers, bursts)
 
 
 def invoice_error_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the invoice messages that cannot be processed, as error records."""
+    """List the invoice messages that cannot be processed, as error records.
+
+    ``error_message`` is ``malformed_json`` or ``missing_invoice_id``, and ``raw_data`` is the
+    payload unchanged, so that it can be inspected and sent again. Unknown skus or sellers and wrong
+    totals are no errors.
+    """
     return error_records(read_payloads(spark, data_dir, "invoice_messages"))
 
 
@@ -122,8 +137,9 @@ def replay_enriched_documents(
 ) -> DataFrame:
     """Process the whole invoice topic again, against today's products and sellers.
 
-    The records go to ``output_dir`` under their input keys and leave the live result topic alone.
-    Returns the processed ones with their lookup results.
+    Use it after the catalog or the sellers have been corrected. The records go to ``output_dir``
+    under their input keys and leave the live result topic alone. Returns the processed ones with
+    their lookup results; ``record`` is the JSON, in which unknown fields and item order are kept.
     """
     versions = lookup_versions(
         read_product_versions(spark, data_dir), read_seller_versions(spark, data_dir)

@@ -27,7 +27,12 @@ def poll_products(
 def product_table_poll(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, polls: int = 3
 ) -> DataFrame:
-    """Publish the stored catalog in several polls; return the topic with each row read back."""
+    """Publish the stored catalog in several polls; return the topic with each row read back.
+
+    Each poll takes the rows above the highest id in the topic, so every row becomes exactly one
+    JSON message however the polls fall. The row's columns in the result are parsed from
+    ``payload``, which shows that the encoding loses nothing.
+    """
     source = read_table(spark, data_dir, "product_rows")
     topic = Topic(spark, output_dir or new_folder(spark, "product-topic"))
     for _, up_to in id_ranges(source, "id", polls):

@@ -93,7 +93,12 @@ class ResultArchive:
 def salesman_totals_incremental(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 3
 ) -> DataFrame:
-    """Bring the totals per salesman and country up to date, and return them."""
+    """Bring the totals per salesman and country up to date, and return them.
+
+    Each load reads only the rows above the highest id merged so far, so the report stays cheap as
+    the result table grows. The totals equal those of one pass over the whole table, wherever the
+    loads are cut.
+    """
     results = read_table(spark, data_dir, "stored_results")
     totals = SalesmanTotals(spark, output_dir or new_folder(spark, "salesman-totals"))
     for _, up_to in id_ranges(results, "id", loads):
@@ -104,7 +109,12 @@ def salesman_totals_incremental(
 def result_archive_by_day(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 3
 ) -> DataFrame:
-    """Archive the result table by day of processing, and return the archive's manifest."""
+    """Archive the result table by day of processing, and return the archive's manifest.
+
+    Each day gets a folder that can be read alone, and late rows are added to their own day. The
+    manifest is read back from the archive: one row per day, null for rows without a time, with its
+    counts, sum and range of ids.
+    """
     results = read_table(spark, data_dir, "stored_results")
     archive = ResultArchive(spark, output_dir or new_folder(spark, "result-archive"))
     for above, up_to in id_ranges(results, "id", loads):

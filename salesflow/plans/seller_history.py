@@ -75,7 +75,12 @@ class SellerHistory:
 def seller_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2
 ) -> DataFrame:
-    """Merge the stored SOAP requests into the seller history, load by load, and return it."""
+    """Merge the stored SOAP requests into the seller history, load by load, and return it.
+
+    One row per period in which a seller's name, city and country stayed the same, from
+    ``valid_from`` up to but not including ``valid_to``, which is null for the current one. A late
+    request splits the period it falls into, and a repeated load changes nothing.
+    """
     messages = read_seller_messages(spark, data_dir)
     history = SellerHistory(spark, output_dir or new_folder(spark, "seller-history"))
     for _, up_to in id_ranges(messages, "offset_no", loads):

@@ -55,7 +55,12 @@ def resolve_cities(sellers: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def city_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the spellings of each city, and show its stored sales before and after merging."""
+    """Merge the spellings of each city, and show its stored sales before and after merging.
+
+    One row per ``city`` and ``country`` that sellers or stored rows use, with the place that
+    ``resolve_cities`` takes it to mean. Join it to the result table to keep the city report from
+    splitting one place or merging two.
+    """
     sellers = read_seller_versions(spark, data_dir, ("city", "country"))
     return resolve_cities(sellers, read_table(spark, data_dir, "stored_results"))
 

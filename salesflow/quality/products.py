@@ -18,7 +18,8 @@ _SPELLING = f"translate(trim(sku), '{string.ascii_lowercase}', '{string.ascii_up
 def unknown_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the skus whose lookup missed, with the likely cause.
 
-    The product came LATE, or the sku is MISSPELT by padding or ASCII case, or it is UNKNOWN.
+    The product came LATE, or the sku is MISSPELT by padding or ASCII case and ``suggested_sku`` is
+    what was probably meant, or it is UNKNOWN. One row per sku, with how often and when it missed.
     """
     published = materialize(
         read_product_versions(spark, data_dir)
@@ -60,7 +61,9 @@ def unknown_skus(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the skus on which the catalog table and the product topic disagree.
 
-    Polling by id never sees updates or deletes, so the two drift apart over time.
+    Polling by id never sees updates or deletes, so the two drift apart over time. Each side's last
+    version is compared: ``drift`` is ONLY_IN_TABLE, ONLY_IN_TOPIC, or DIFFERENT in name or
+    category, the fields that lookups read.
     """
     last = last_row(["name", "category"])
     rows = catalog_versions(read_table(spark, data_dir, "product_rows"))

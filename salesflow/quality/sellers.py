@@ -15,7 +15,11 @@ from salesflow.storage.scratch import materialize
 
 
 def null_city_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain month by month how many records, and how much money, lack a city, and why."""
+    """Explain month by month how many records, and how much money, lack a city, and why.
+
+    ``reason`` is ``not_processed``, ``seller_not_found``, ``seller_without_city`` or ``no_lookup``.
+    Together the rows make up the null group of a city report over the result topic.
+    """
     reason = """CASE WHEN NOT status <=> 'PROCESSED' THEN 'not_processed'
         WHEN seller_lookup_status = 'NOT_FOUND' THEN 'seller_not_found'
         WHEN seller_lookup_status = 'FOUND' THEN 'seller_without_city' ELSE 'no_lookup' END"""
@@ -28,7 +32,11 @@ def null_city_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_sales_restated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each city's sales as recorded on arrival with a replay against today's sellers."""
+    """Compare each city's sales as recorded on arrival with a replay against today's sellers.
+
+    Sellers move and register late, so a replay shifts money between cities. ``difference`` shows
+    beforehand what each would gain or lose; the differences add up to 0.
+    """
     sellers = materialize(read_seller_versions(spark, data_dir, ("city",)))
     invoices = read_invoices(spark, data_dir).selectExpr("seller_ssn AS ssn", *LOG_ORDER, "amount")
     bursts = read_bursts(spark, data_dir, "invoice_messages", "seller_messages")
@@ -53,7 +61,11 @@ def city_sales_restated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def namesake_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the rows of the salesman report that merge several sellers of one name and country."""
+    """Split the rows of the salesman report that merge several sellers of one name and country.
+
+    One row per ssn of such a pair, with the seller's own ``total_amount`` beside the
+    ``merged_amount`` that the report shows and the number of ``namesakes``.
+    """
     sellers = materialize(
         read_results(spark, data_dir)
         .where("salesman IS NOT NULL AND seller_ssn IS NOT NULL")

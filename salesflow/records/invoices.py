@@ -106,5 +106,10 @@ def invoice_table(messages: DataFrame) -> DataFrame:
 
 
 def decode_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the invoice topic into a typed table with one row per message."""
+    """Decode the invoice topic into a typed table with one row per message.
+
+    ``outcome`` is MALFORMED if the payload is no JSON, NOT_INVOICE if it lacks an ``invoiceId``,
+    and else INVOICE; only then are the fields filled. ``unwrapped`` marks JSON that came inside a
+    JSON string. Text is kept as it was sent, and a field of the wrong type spoils no other.
+    """
     return invoice_table(read_payloads(spark, data_dir, "invoice_messages"))

@@ -86,5 +86,9 @@ def product_outcomes(messages: DataFrame) -> DataFrame:
 
 
 def key_product_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Key the product topic by sku, naming the reason for every message that is dropped."""
+    """Key the product topic by sku, naming the reason for every message that is dropped.
+
+    One row per message, whose ``outcome`` is MALFORMED, NO_SKU, BLANK_SKU or KEYED. Skus keep their
+    case and padding, since that is how invoices are matched with them.
+    """
     return product_outcomes(read_payloads(spark, data_dir, "product_messages"))

@@ -81,7 +81,12 @@ def read_seller_versions(
 
 
 def shred_seller_soap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the seller fields of every SOAP request, flagging broken or unsafe XML."""
+    """Extract the seller fields of every SOAP request, flagging broken or unsafe XML.
+
+    One row per request. ``outcome`` is MALFORMED for XML that is not well-formed or has a DOCTYPE,
+    NO_SSN if nobody is named, and else KEYED. Elements are found by local name, since senders use
+    varying prefixes and nesting, and their values stay text.
+    """
     return with_seller_fields(read_seller_messages(spark, data_dir)).selectExpr(
         "offset_no",
         f"""CASE WHEN NOT well_formed THEN 'MALFORMED' WHEN {is_filled("ssn")} THEN 'KEYED'

@@ -19,7 +19,12 @@ _AGE_BUCKET = """CASE WHEN days_late IS NULL THEN 'undated' WHEN days_late <= 0
 
 
 def net_city_sales_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the last state of each invoice by city and currency, and show how much is paid."""
+    """Total the last state of each invoice by city and currency, and show how much is paid.
+
+    Unlike the leaderboard, this counts an invoice id once and never adds one currency to another.
+    The place is the seller's when that last message arrived, and credit notes count against the
+    totals.
+    """
     invoices = current_invoices(
         read_invoices(spark, data_dir), "seller_ssn AS ssn", "currency", "status", "amount"
     ).drop("invoice_id")
@@ -37,7 +42,12 @@ def net_city_sales_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Age each seller's pending and overdue invoices, as of the day of the newest message."""
+    """Age each seller's pending and overdue invoices, as of the day of the newest message.
+
+    An invoice's last message decides whether it is open. One row per seller, currency and
+    ``bucket`` of days past due: ``not_due``, ``1_30``, ``31_60``, ``61_90``, ``over_90``, or
+    ``undated`` without a sound due date.
+    """
     due = f"{to_date('due_date')} AS due"
     return (
         current_invoices(
@@ -90,7 +100,9 @@ def days_to_payment(spark: SparkSession, data_dir: str) -> DataFrame:
 def seller_reported_vs_invoiced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the sales that sellers reported with those they invoiced, by month and currency.
 
-    Of a sale or invoice sent more than once the last counts; sales without an id all count.
+    One row per ssn, month and currency on either side, by sale date and issue date. ``difference``
+    is what was reported but not invoiced. Of a sale or invoice sent more than once the last counts;
+    sales without an id all count.
     """
     requests = read_seller_versions(
         spark, data_dir, ("sale_id", "sale_date", "currency", "total_amount")

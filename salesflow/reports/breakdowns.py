@@ -16,7 +16,11 @@ _RANK_BAND = 1000
 
 
 def best_salesman_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name each country's top salesman, or all who tie, with their share of its sales."""
+    """Name each country's top salesman, or all who tie, with their share of its sales.
+
+    Only rows that name both a salesman and a country count, also towards ``country_amount``.
+    ``share`` is null where that is 0.
+    """
     totals = (
         read_table(spark, data_dir, "stored_results")
         .where(_ATTRIBUTED)
@@ -39,7 +43,11 @@ def best_salesman_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the sales overall, per country, per city within it and per salesman within that."""
+    """Total the sales overall, per country, per city within it and per salesman within that.
+
+    One table serves a whole drill-down. ``level`` tells a subtotal from a group whose country, city
+    or salesman is unknown. ``records`` counts rows and ``invoices`` distinct invoice ids.
+    """
     results = read_table(spark, data_dir, "stored_results").withColumn("stored", F.lit(True))
     # A rollup of no rows has no grand total. This row counts for nothing but makes sure of one.
     placeholder = spark.sql("SELECT false AS stored")
@@ -71,7 +79,8 @@ def daily_city_sales(results: DataFrame) -> DataFrame:
 def city_sales_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each city's sales for every day of its span, with seven-day and running totals.
 
-    The windows run over daily sums, so a city's partition is bounded by the calendar.
+    Days are those of ``processed_at``, and days without sales get a row of zeros, so that charts
+    have no gaps. The windows run over daily sums, so a city's partition is bounded by the calendar.
     """
     by_day = Window.partitionBy("city").orderBy("day")
     every_day = (

@@ -18,7 +18,11 @@ SKETCH_REGISTER_BITS = 14
 
 
 def approx_buyers_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different buyers the sellers of each city serve."""
+    """Estimate how many different buyers the sellers of each city serve.
+
+    One row per city of the PROCESSED records in the result topic. ``records`` is exact, and
+    ``buyers`` is usually within 2 percent.
+    """
     return (
         read_results(spark, data_dir)
         .where("status = 'PROCESSED'")
@@ -31,7 +35,11 @@ def approx_buyers_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper quantiles of the processed amounts in each country."""
+    """Estimate the median and upper quantiles of the processed amounts in each country.
+
+    ``p50``, ``p90`` and ``p99`` are amounts that occur, and whose rank is off by at most 0.05
+    percent of the country's rows. The count and the extremes are exact.
+    """
     return (
         read_table(spark, data_dir, "stored_results")
         .where("status = 'PROCESSED' AND abs(total_amount) < double('inf')")
@@ -55,7 +63,11 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate daily percentiles of the time from processing to arrival on the result topic."""
+    """Estimate daily percentiles of the time from processing to arrival on the result topic.
+
+    One row per day of arrival, in milliseconds, over the records that have a time. Rising figures
+    show that the reports are falling behind. Ranks are off by at most 0.05 percent.
+    """
     return (
         read_results(spark, data_dir)
         .where(f"{variants.number('doc', 'processed_at')} > 0")
@@ -75,7 +87,9 @@ def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rolling_active_parties(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
     """Estimate for each day how many sellers and buyers were active in the last ``days`` days.
 
-    Invoices are read once into daily sketches; only those are repeated for the days they cover.
+    Every day from the first invoice to the last has a row, with an exact count of ``invoices`` and
+    distinct counts that are usually within 1 percent. Invoices are read once into daily sketches;
+    only those are repeated for the days they cover.
     """
     daily = checkpoint(
         read_invoices(spark, data_dir)

@@ -41,19 +41,30 @@ def for_export(report: DataFrame) -> DataFrame:
 def top_sales_per_city(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rank the sellers' cities by total sales, and export the report as JSON lines."""
+    """Rank the sellers' cities by total sales, and export the report as JSON lines.
+
+    Every city has a row, numbered by ``position`` from the highest ``total_amount`` down. Errors
+    and unknown sellers form the null city, so the totals add up to that of the table.
+    """
     return _export_leaderboard(spark, data_dir, ["city"], output_dir)
 
 
 def top_salesman_country(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rank pairs of salesman and country by total sales, and export the report as JSON lines."""
+    """Rank pairs of salesman and country by total sales, and export the report as JSON lines.
+
+    Every pair has a row, numbered by ``position`` from the highest ``total_amount`` down. Salesmen
+    go by name, so namesakes in one country share a row; ``namesake_sellers`` splits those.
+    """
     return _export_leaderboard(spark, data_dir, ["salesman", "country"], output_dir)
 
 
 def results_listing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export every stored row as a JSON object, and return it beside the row as ``response``."""
+    """Export every stored row as a JSON object, and return it beside the row as ``response``.
+
+    Nothing is filtered, sorted or paged. Fields have camel-case names, and nulls are written out.
+    """
     results = read_table(spark, data_dir, "stored_results")
     fields = ", ".join(f"{name} AS {JSON_NAMES.get(name, name)}" for name in results.columns)
     response = F.to_json(F.expr(f"struct({fields})"), {"ignoreNullFields": "false"})

@@ -14,7 +14,11 @@ _NAMES_BOTH = "names_seller AND names_buyer"
 
 
 def trading_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group sellers and buyers into the networks that chains of invoices connect."""
+    """Group sellers and buyers into the networks that chains of invoices connect.
+
+    One row per party, with their ``role`` and the size of their network, which is named after its
+    least ssn. A small network that trades only with itself is worth an auditor's look.
+    """
     links = materialize(
         read_invoices(spark, data_dir)
         .where(_NAMES_BOTH)
@@ -37,7 +41,13 @@ def trading_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def circular_invoicing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find two or three parties who invoice each other in a circle, and the amount that circles."""
+    """Find two or three parties who invoice each other in a circle, and the amount that circles.
+
+    Such circles lift their members in the leaderboards without any real sale. ``party_a``, the
+    least ssn, invoices ``party_b``, who invoices ``party_c`` or, where that is null, ``party_a``.
+    Each invoice counts once, credit notes do not, and ``circled_amount`` is the smallest of the
+    circle's flows.
+    """
     invoices = current_invoices(
         read_invoices(spark, data_dir),
         "seller_ssn AS source",

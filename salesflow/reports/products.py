@@ -24,7 +24,12 @@ _IDS_PER_LANE = 2**12
 
 
 def category_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total units and revenue by month, country, category and currency, as known on arrival."""
+    """Total units and revenue by month, country, category and currency, as known on arrival.
+
+    Every line of every invoice message counts in its month of arrival; one whose product or seller
+    was unknown then has a null category or country. ``revenue`` is quantity times unit price,
+    before the invoice's discount.
+    """
     invoices = read_invoices(spark, data_dir).selectExpr(
         "seller_ssn AS ssn", *LOG_ORDER, "currency", "lines"
     )
@@ -46,7 +51,11 @@ def category_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products_per_city(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
-    """Find each city's best-selling known products by units, from the result topic."""
+    """Find each city's best-selling known products by units, from the result topic.
+
+    Only lines of PROCESSED records whose lookup hit count, and returns count against them. Each
+    city has up to ``limit`` rows, numbered by ``position``; ties go to the lesser sku.
+    """
     sold = (
         read_results(spark, data_dir)
         .where("status = 'PROCESSED'")
@@ -70,7 +79,12 @@ def top_products_per_city(spark: SparkSession, data_dir: str, limit: int = 5) ->
 
 
 def invoiced_vs_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each product's prices on USD invoices with its catalog price at the time."""
+    """Compare each product's prices on USD invoices with its catalog price at the time.
+
+    One row per sku, over the lines with a positive quantity and price. ``lines_below_list`` counts
+    those sold more than half a cent too cheaply, and ``shortfall`` is the revenue given away, net
+    of any sold above list.
+    """
     lines = (
         read_invoices(spark, data_dir)
         .where("currency = 'USD'")
@@ -93,7 +107,11 @@ def invoiced_vs_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every change of a catalog price, with its size and how long the old price had held."""
+    """List every change of a catalog price, with its size and how long the old price had held.
+
+    One row per catalog row that sets a new price for its sku. ``change_ratio`` is relative to the
+    old price, and null if that was 0.
+    """
     versions = catalog_versions(read_table(spark, data_dir, "product_rows")).select(
         "sku", "id", "arrived_at", "created_at", "price_usd"
     )
@@ -147,7 +165,12 @@ def product_stock_cover(spark: SparkSession, data_dir: str, days: int = 28) -> D
 
 
 def products_bought_together(spark: SparkSession, data_dir: str, min_baskets: int = 5) -> DataFrame:
-    """Find the pairs of products that share at least ``min_baskets`` invoices, with their lift."""
+    """Find the pairs of products that share at least ``min_baskets`` invoices, with their lift.
+
+    These are candidates for bundles. A basket is the set of skus in an invoice's last message.
+    ``lift`` is how many times more often a pair is bought ``together`` than chance would have it.
+    The counts are exact, however large a basket is.
+    """
     invoices = current_invoices(read_invoices(spark, data_dir), "array_distinct(skus) AS items")
     baskets, all_baskets = materialize_and_count(
         invoices.where("size(items) > 0").selectExpr("offset_no AS basket", "items")

@@ -170,7 +170,11 @@ class LookupRates(UpsertJob):
 def city_leaderboard_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Stream the stored result topic into the city report and return its last version."""
+    """Stream the stored result topic into the city report and return its last version.
+
+    The whole sorted report is published after each batch, so that no reader has to sum the result
+    table. Every record counts, as in ``top_sales_per_city``.
+    """
     job = CityLeaderboard(spark, output_dir)
     messages = read_payloads(spark, data_dir, "result_messages")
     replay(job, (messages, "offset_no"), batches=batches)
@@ -180,7 +184,12 @@ def city_leaderboard_stream(
 def approx_hot_skus_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Stream the stored invoice topic and return the most invoiced skus."""
+    """Stream the stored invoice topic and return the most invoiced skus.
+
+    Every sku on at least 1 percent of ``all_lines`` is listed and none on less than half of that.
+    The state has a fixed size, and ``estimated_lines`` is off by less than 0.1 percent of all
+    lines.
+    """
     job = HotSkus(spark, output_dir)
     messages = read_payloads(spark, data_dir, "invoice_messages")
     replay(job, (messages, "offset_no"), batches=batches)
@@ -190,7 +199,12 @@ def approx_hot_skus_stream(
 def hourly_country_sales_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Stream the stored result topic into hourly sales per country and return them."""
+    """Stream the stored result topic into hourly sales per country and return them.
+
+    PROCESSED records count in the hour of their ``processed_at``. One that reaches the topic over
+    an hour after that time is set aside in the table ``late``, so that a finished hour stays as it
+    is.
+    """
     job = HourlyCountrySales(spark, output_dir)
     messages = read_payloads(spark, data_dir, "result_messages")
     replay(job, (messages, "arrived_at"), batches=batches)
@@ -200,7 +214,11 @@ def hourly_country_sales_stream(
 def lookup_rates_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Stream the stored result topic into daily failure and miss rates and return them."""
+    """Stream the stored result topic into daily failure and miss rates and return them.
+
+    One row per day of arrival, with the share of messages that are no PROCESSED record and the
+    shares of seller and item lookups that missed. A jump in misses points to a stalled source.
+    """
     job = LookupRates(spark, output_dir)
     messages = read_payloads(spark, data_dir, "result_messages")
     replay(job, (messages, "offset_no"), batches=batches)

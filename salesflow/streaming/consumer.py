@@ -67,7 +67,12 @@ class ResultConsumer(StreamJob):
 def result_consumer_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Stream the stored result topic into a new result table and return that table."""
+    """Stream the stored result topic into a new result table and return that table.
+
+    Every message that parses is stored, errors and repeats included, with an ``id`` that counts
+    from 1 in offset order. The seller is taken from the enriched invoice. Missing text is null and
+    missing numbers are 0.
+    """
     job = ResultConsumer(spark, output_dir)
     messages = read_payloads(spark, data_dir, "result_messages")
     replay(job, (messages, "offset_no"), batches=batches)

@@ -82,7 +82,12 @@ class SalesFlow(StreamJob):
 def sales_end_to_end_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Stream the stored files, catalog and SOAP requests through the flow into a result table."""
+    """Stream the stored files, catalog and SOAP requests through the flow into a result table.
+
+    This is the backfill of ``SalesFlow``, whose three inputs advance together in time. Returns one
+    row per accepted file, with the seller and the numbers of lines found and missed as they stood
+    when it arrived.
+    """
     flow = SalesFlow(spark, output_dir)
     replay(
         flow,

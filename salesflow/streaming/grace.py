@@ -96,7 +96,12 @@ class SellerGraceLookup(StreamJob):
 def seller_grace_lookup_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Stream the stored invoices and sellers through the patient lookup and return its outcomes."""
+    """Stream the stored invoices and sellers through the patient lookup and return its outcomes.
+
+    A plain lookup misses for good if the seller registers a moment too late; here an invoice waits
+    up to a day. One row per invoice, whose ``outcome`` is FOUND, WAITED, NOT_FOUND or NO_SSN. Those
+    still waiting when the tables end are NOT_FOUND.
+    """
     job = SellerGraceLookup(spark, output_dir)
     replay(
         job,

@@ -59,7 +59,12 @@ class SellerSoapIngest(StreamJob):
 def invoice_file_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Stream the stored files through ingestion; return each one's outcome and message."""
+    """Stream the stored files through ingestion; return each one's outcome and message.
+
+    A file is IGNORED unless its name ends in ``.json``. It is PROCESSED, and published unchanged,
+    if it parses as JSON; otherwise it is an ERROR and is quarantined, so that one bad file holds up
+    no other. ``topic`` and ``payload`` are null unless it was published.
+    """
     job = InvoiceFileIngest(spark, output_dir)
     files = read_payloads(spark, data_dir, "invoice_files")
     replay(job, (files, "modified_at"), batches=batches)
@@ -70,7 +75,11 @@ def invoice_file_ingest(
 def seller_soap_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Stream the stored SOAP requests through ingestion and return the seller topic."""
+    """Stream the stored SOAP requests through ingestion and return the seller topic.
+
+    No request is dropped or checked as XML, so the topic is a faithful log of what was received.
+    ``repaired`` marks the bodies in which bytes that are not UTF-8 had to be replaced.
+    """
     job = SellerSoapIngest(spark, output_dir)
     requests = read_table(spark, data_dir, "seller_messages")
     replay(job, (requests, "offset_no"), batches=batches)

@@ -104,7 +104,12 @@ class ErrorBursts(UpsertJob):
 def counter_rates_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Stream the stored samples into the table of counter rates and return it."""
+    """Stream the stored samples into the table of counter rates and return it.
+
+    One row per counter, task and one-minute window, for windows that end every 15 seconds and hold
+    at least two points. A falling counter is taken to have been reset. Samples count however late
+    they are.
+    """
     job = CounterRates(spark, output_dir)
     samples = read_table(spark, data_dir, "metric_samples")
     replay(job, (samples, "ts"), batches=batches)
@@ -114,7 +119,11 @@ def counter_rates_stream(
 def log_error_bursts_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Stream the stored log lines into the table of error bursts and return it."""
+    """Stream the stored log lines into the table of error bursts and return it.
+
+    One row per container and run of error lines that are at most a minute apart, with its span, its
+    size and its first line, so that one outage shows as one row.
+    """
     job = ErrorBursts(spark, output_dir)
     lines = read_table(spark, data_dir, "log_lines")
     replay(job, (lines, "ts"), batches=batches)

@@ -85,7 +85,12 @@ class InvoiceProcessor(StreamJob):
 def invoice_processor_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Stream the three stored topics through the processor and summarise each record it wrote."""
+    """Stream the three stored topics through the processor and summarise each record it wrote.
+
+    Each invoice message gives exactly one JSON record under its own key: PROCESSED, with the whole
+    enriched invoice, or ERROR, with the original text. Returns one row per record with the outcome
+    of its lookups; of an ERROR it shows only the key, time and status.
+    """
     job = InvoiceProcessor(spark, output_dir)
     replay(
         job,

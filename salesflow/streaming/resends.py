@@ -64,7 +64,12 @@ class ResendFilter(StreamJob):
 def invoice_dedup_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Stream the stored invoice topic through the resend filter and return what passes."""
+    """Stream the stored invoice topic through the resend filter and return what passes.
+
+    The reports count every message, so a resend would count a sale twice. A message is dropped if
+    exactly the same text arrived in the 24 hours before it; a new status or another encoding
+    passes.
+    """
     job = ResendFilter(spark, output_dir)
     messages = read_payloads(spark, data_dir, "invoice_messages")
     replay(job, (messages, "arrived_at"), batches=batches)

@@ -118,7 +118,11 @@ class LineageCatalog(UpsertJob):
 def latest_products_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Stream the stored product topic into the product lookup table and return it."""
+    """Stream the stored product topic into the product lookup table and return it.
+
+    One row per sku: its last version by time of arrival, and how many ``versions`` it has had. A
+    version replaces the one before it whole, and no sku is ever deleted.
+    """
     job = LatestProducts(spark, output_dir)
     messages = read_payloads(spark, data_dir, "product_messages")
     replay(job, (messages, "offset_no"), batches=batches)
@@ -128,7 +132,11 @@ def latest_products_stream(
 def latest_sellers_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Stream the stored SOAP requests into the seller lookup table and return it."""
+    """Stream the stored SOAP requests into the seller lookup table and return it.
+
+    One row per ssn: its last sound request by time of arrival. Older requests do not fill in the
+    fields that this one lacks, and no seller is ever deleted.
+    """
     job = LatestSellers(spark, output_dir)
     messages = read_seller_messages(spark, data_dir)
     replay(job, (messages, "offset_no"), batches=batches)
@@ -138,7 +146,12 @@ def latest_sellers_stream(
 def invoice_state_upsert_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Stream the stored invoice topic into a table of one current row per invoice."""
+    """Stream the stored invoice topic into a table of one current row per invoice.
+
+    Resends and status updates replace the row of their ``invoice_id``, by time of arrival. Beside
+    the last state, the row tells how many ``messages`` there were, when the first came and when the
+    first said PAID.
+    """
     job = InvoiceStates(spark, output_dir)
     messages = read_payloads(spark, data_dir, "invoice_messages")
     replay(job, (messages, "offset_no"), batches=batches)
@@ -148,7 +161,11 @@ def invoice_state_upsert_stream(
 def lineage_catalog_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Stream the stored lineage events into the catalog of jobs and datasets and return it."""
+    """Stream the stored lineage events into the catalog of jobs and datasets and return it.
+
+    One row per job, ``direction`` and dataset, with the first and last time that an event listed
+    it. An old ``last_seen`` marks a dependency that the job has dropped.
+    """
     job = LineageCatalog(spark, output_dir)
     events = read_table(spark, data_dir, "lineage_events")
     replay(job, (events, "event_time"), batches=batches)

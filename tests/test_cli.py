@@ -1,6 +1,7 @@
 """The command line, and the connectors behind it as far as they run without their systems."""
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
@@ -38,6 +39,14 @@ def test_list_describes_every_job(capsys):
     assert len(capsys.readouterr().out.splitlines()) == 2 * (len(JOBS) + len(STREAMS))
 
 
+def test_the_manual_is_up_to_date(capsys):
+    manual = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    main(["describe"])
+    assert capsys.readouterr().out == manual
+    main(["describe", "audit_sample"])
+    assert "`size=20`, `seed=0`" in capsys.readouterr().out
+
+
 def test_run_takes_settings_and_saves_the_result(spark, sample, tmp_path):
     main(["run", "audit_sample", sample.path, "--set", "size=1", "--save", str(tmp_path / "out")])
     drawn = spark.read.parquet(str(tmp_path / "out"))

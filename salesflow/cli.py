@@ -70,6 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     poll.add_argument("url", help="JDBC URL of the product database")
     poll.add_argument("topic", help="folder of the product topic")
     poll.add_argument("--table", default="products")
+    poll.add_argument("--pause", type=float, help="keep polling, this many seconds apart")
 
     results = add_command("export-results", _export_results)
     results.add_argument("data", help="folder that holds the result table")
@@ -112,10 +113,7 @@ def _stream(args: argparse.Namespace) -> None:
         raise SystemExit(f"{args.job} takes the inputs {' '.join(sources).upper()}")
     spark = build_session()
     streams = [watch(spark, location) for watch, location in zip(sources.values(), args.inputs)]
-    stop = Event()
-    if args.every:
-        signal.signal(signal.SIGINT, lambda *_: stop.set())
-        signal.signal(signal.SIGTERM, lambda *_: stop.set())
+    stop = _stop_signal() if args.every else None
     job(spark, args.folder, **dict(args.set)).run(*streams, every=args.every, stop=stop)
 
 
@@ -123,8 +121,12 @@ def _poll_products(args: argparse.Namespace) -> None:
     """Publish the new rows of the product database to the product topic."""
     spark = build_session()
     topic = Topic(spark, args.topic)
-    rows = read_rows_above(spark, args.url, args.table, topic.last_batch(), _login())
-    poll_products(rows, topic, **dict(args.set))
+    stop = _stop_signal() if args.pause else None
+    while True:
+        rows = read_rows_above(spark, args.url, args.table, topic.last_batch(), _login())
+        poll_products(rows, topic, **dict(args.set))
+        if stop is None or stop.wait(args.pause):
+            return
 
 
 def _export_results(args: argparse.Namespace) -> None:
@@ -138,6 +140,14 @@ def _export_lineage(args: argparse.Namespace) -> None:
     write_openlineage(read_events(build_session(), args.events), args.output)
 
 
+def _stop_signal() -> Event:
+    """Return an event that is set when the process is interrupted or told to terminate."""
+    stop = Event()
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: stop.set())
+    return stop
+
+
 def _setting(text: str) -> tuple[str, object]:
     name, value = text.split("=", 1)
     with suppress(ValueError):

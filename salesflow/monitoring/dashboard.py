@@ -7,27 +7,37 @@ from salesflow.functions.times import MINUTE, block_start, seconds_between
 from salesflow.monitoring.series import (
     ERROR_COUNTER,
     POLL_TIME,
-    RATE,
     RUNNING_RATIO,
     SERIES,
     TASK,
     WRITE_COUNTER,
     finite_samples,
+    per_period,
     points,
-    spans,
 )
 from salesflow.sources.tables import read_table
 from salesflow.storage.scratch import materialize
 
 # Each panel's metric, and what it shows of a minute of it.
 PANELS = {
-    "write_rate": (WRITE_COUNTER, RATE),
-    "error_rate": (ERROR_COUNTER, RATE),
+    "write_rate": (WRITE_COUNTER, "rate"),
+    "error_rate": (ERROR_COUNTER, "rate"),
     "poll_time_ms": (POLL_TIME, "last_reading"),
     "running_ratio": (RUNNING_RATIO, "last_reading"),
 }
 
 
+def dashboard_panels(samples: DataFrame) -> DataFrame:
+    """Return one row per task and minute with the value of every panel."""
+    minutes = (
+        points(samples, *(metric for metric, _ in PANELS.values()))
+        .withColumn("minute_start", block_start("ts", MINUTE))
+        .repartition("minute_start", *TASK)
+    )
+    panels = [_of_metric(metric, value).alias(name) for name, (metric, value) in PANELS.items()]
+    return per_period(minutes, "minute_start").groupBy(*TASK, "minute_start").agg(*panels)
+
+
 def connector_dashboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -37,11 +47,7 @@ def connector_dashboard(
     resets, and null with fewer than two points. Gauges are the minute's last reading. The table
     goes to ``output_dir`` and is returned.
     """
-    samples = read_table(spark, data_dir, "metric_samples")
-    minutes = spans(points(samples, *(metric for metric, _ in PANELS.values())), MINUTE)
-    panels = [_of_metric(metric, value).alias(name) for name, (metric, value) in PANELS.items()]
-    table = minutes.groupBy(*TASK, F.col("span_start").alias("minute_start")).agg(*panels)
-    return materialize(table, output_dir)
+    return materialize(dashboard_panels(read_table(spark, data_dir, "metric_samples")), output_dir)
 
 
 def connector_status(spark: SparkSession, data_dir: str, stale_seconds: int = 300) -> DataFrame:

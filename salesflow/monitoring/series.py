@@ -1,9 +1,9 @@
-"""Metric series: their points, and counter increases that can be summed up piece by piece."""
+"""Metric series: their points, and what a counter gains over a period."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesflow.functions.times import block_start
+from salesflow.functions.times import seconds_between
 
 # The four metrics that the source connectors expose per task.
 WRITE_COUNTER = "kafka_connect_source_task_metrics_source_record_write_total"
@@ -14,8 +14,6 @@ RUNNING_RATIO = "kafka_connect_connector_task_metrics_running_ratio"
 TASK = ["connector", "task"]
 SERIES = ["metric", *TASK]
 
-RATE = "try_divide(increase, (unix_micros(last_ts) - unix_micros(first_ts)) / 1e6)"
-
 
 def finite_samples(samples: DataFrame, *metrics: str) -> DataFrame:
     """Keep the finite readings of the given metrics, or of all if none is given."""
@@ -24,9 +22,10 @@ def finite_samples(samples: DataFrame, *metrics: str) -> DataFrame:
 
 
 def points(samples: DataFrame, *metrics: str) -> DataFrame:
-    """Reduce samples to one point per series and instant: the greatest finite reading."""
+    """Reduce the samples that differ only in their reading to the greatest finite one."""
+    instant = [name for name in samples.columns if name != "reading"]
     readings = finite_samples(samples, *metrics)
-    return readings.groupBy(*SERIES, "ts").agg(F.max("reading").alias("reading"))
+    return readings.groupBy(*instant).agg(F.max("reading").alias("reading"))
 
 
 def increase(before: str, after: str) -> str:
@@ -34,34 +33,21 @@ def increase(before: str, after: str) -> str:
     return f"IF({after} < {before}, {after}, {after} - {before})"
 
 
-def spans(series_points: DataFrame, seconds: int) -> DataFrame:
-    """Summarise each series over consecutive spans of time, named by their ``span_start``."""
-    single = series_points.withColumn("span_start", block_start("ts", seconds)).selectExpr(
-        *SERIES,
-        "span_start",
-        "1L AS points",
-        "0D AS increase",
-        "ts AS first_ts",
-        "ts AS last_ts",
-        "reading AS first_reading",
-        "reading AS last_reading",
-    )
-    return join_spans(single, "span_start")
-
+def per_period(series_points: DataFrame, period: str) -> DataFrame:
+    """Summarise the points of a series that share the column ``period``, a short span of time.
 
-def join_spans(pieces: DataFrame, period: str) -> DataFrame:
-    """Join the spans of a series that share the column ``period`` into one."""
-    in_order = Window.partitionBy(period, *SERIES).orderBy("first_ts")
-    bridge = f"zeroifnull({increase('reading_before', 'first_reading')})"
+    Gives their number, the ``last_reading`` and, for counters, the ``increase`` and its ``rate``
+    per second from the first point to the last. Those two are null for a single point.
+    """
+    in_order = Window.partitionBy(period, *SERIES).orderBy("ts")
+    gained = F.expr(f"sum({increase('reading_before', 'reading')})")
     return (
-        pieces.withColumn("reading_before", F.lag("last_reading").over(in_order))
+        series_points.withColumn("reading_before", F.lag("reading").over(in_order))
         .groupBy(period, *SERIES)
         .agg(
-            F.sum("points").alias("points"),
-            F.expr(f"sum({bridge} + increase)").alias("increase"),
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.min_by("first_reading", "first_ts").alias("first_reading"),
-            F.max_by("last_reading", "last_ts").alias("last_reading"),
+            F.count("*").alias("points"),
+            F.max_by("reading", "ts").alias("last_reading"),
+            gained.alias("increase"),
+            F.try_divide(gained, seconds_between("min(ts)", "max(ts)")).alias("rate"),
         )
     )

@@ -16,7 +16,6 @@ from salesflow.functions.times import HOUR, MICROS_PER_SECOND, time_block
 # enough rows to be worth cutting. So there are never more bursts of either length than this.
 PARTS = 256
 _LEAST_ROWS = 1000
-_TRACKED_SPANS = 16 * PARTS
 
 
 @dataclass(frozen=True)
@@ -45,15 +44,16 @@ class Bursts:
 
 
 def find_bursts(*tables: DataFrame) -> Bursts:
-    """Find the bursts in tables' ``arrived_at``, in one pass and with sketches of fixed size."""
-
-    def crowded(span: str) -> str:
-        counts = f"approx_top_k({span}, {PARTS}, {_TRACKED_SPANS})"
-        return f"filter({counts}, s -> s.count > greatest(count(*) / {PARTS}, {_LEAST_ROWS})).item"
-
+    """Find the bursts in the tables' ``arrived_at``, in one pass over that column."""
     arrivals = reduce(DataFrame.union, (table.select("arrived_at") for table in tables))
     spans = arrivals.dropna().select(
         time_block("arrived_at", HOUR).alias("hour"), time_block("arrived_at", 1).alias("second")
     )
-    hours, seconds = spans.selectExpr(crowded("hour"), crowded("second")).first()
-    return Bursts(frozenset(hours) | {second // HOUR for second in seconds}, frozenset(seconds))
+    sizes = spans.rollup("hour", "second").agg(F.count("*").alias("rows"))
+    # The grand total and the bursts of both lengths are larger than all other groups.
+    largest = sizes.where(f"rows > {_LEAST_ROWS}").orderBy(F.desc("rows")).take(1 + 2 * PARTS)
+    bursts = [span for span in largest if span.rows > largest[0].rows / PARTS]
+    return Bursts(
+        hours=frozenset(span.hour for span in bursts) - {None},
+        seconds=frozenset(span.second for span in bursts) - {None},
+    )

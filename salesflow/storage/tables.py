@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.operators.frames import empty_frame
-from salesflow.storage.files import FolderWriter, child_names
+from salesflow.storage.files import FolderWriter, child_names, size_in_bytes
 
 _BATCH = "batch="
 
+# Changes are compacted once they reach this share of the snapshot's bytes, or this many batches.
+_COMPACTION_SHARE = 0.2
+_MOST_PENDING_BATCHES = 1024
+
 logger = logging.getLogger(__name__)
 
 
@@ -51,7 +55,7 @@ class BatchTable:
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """Return the rows of the given batches, by default of all."""
         numbers = self.batches() if batches is None else batches
-        folders = [f"{self.path}/{_BATCH}{number}" for number in numbers]
+        folders = [self._folder(number) for number in numbers]
         if not folders:
             return self._empty
         return self.spark.read.load(folders, format=self._file_format, schema=self._empty.schema)
@@ -60,6 +64,10 @@ class BatchTable:
         """Return the rows of the last batch before ``batch``, even if that is stored already."""
         return self.read([number for number in self.batches() if number < batch][-1:])
 
+    def size(self, batches: Iterable[int]) -> int:
+        """Return the bytes that the given batches take up."""
+        return sum(size_in_bytes(self.spark, self._folder(number)) for number in batches)
+
     def highest(self, rising_column: str, default: int) -> int:
         """Return the greatest value of a column that rises from batch to batch."""
         for batch in reversed(self.batches()):
@@ -73,6 +81,9 @@ class BatchTable:
         for batch in batches:
             self._writer.drop_if_own(f"{_BATCH}{batch}")
 
+    def _folder(self, batch: int) -> str:
+        return f"{self.path}/{_BATCH}{batch}"
+
 
 class VersionedTable(BatchTable):
     """A table that is published whole; each batch is a version that replaces the one before."""
@@ -118,7 +129,8 @@ class MergedTable:
 
     ``merge`` reduces rows to the current state of each key; it has to accept its own output.
     An upsert stores just the merged batch, and reading merges those changes into the last
-    snapshot. Every ``compact_every`` batches the result becomes the next snapshot.
+    snapshot. Every ``compact_every`` batches the result becomes the next snapshot, unless that
+    would rewrite a large table for a few small changes.
     """
 
     def __init__(
@@ -150,7 +162,7 @@ class MergedTable:
         """Like ``upsert``, for rows that are already merged among themselves."""
         self._changes.append(batch, states)
         pending = self._changes.batches(after=self._snapshots.last_batch())
-        if len(pending) >= self._compact_every:
+        if pending and len(pending) % self._compact_every == 0 and self._worth_compacting(pending):
             self._snapshots.publish(pending[-1], self.read())
             self._changes.retire(set(self._changes.batches()) - set(pending))
 
@@ -163,3 +175,7 @@ class MergedTable:
             rows = rows.unionByName(self._snapshots.read([snapshot]))
         parts = len(pending) + (snapshot is not None)
         return self._merge(rows).selectExpr(*rows.columns) if parts > 1 else rows
+
+    def _worth_compacting(self, pending: list[int]) -> bool:
+        enough = _COMPACTION_SHARE * self._snapshots.size(self._snapshots.batches()[-1:])
+        return len(pending) >= _MOST_PENDING_BATCHES or self._changes.size(pending) >= enough

@@ -7,14 +7,12 @@ from salesflow.functions.times import MINUTE, seconds_between, time_block
 from salesflow.monitoring.logs import CONTAINER_LABELS, select_logs
 from salesflow.monitoring.series import (
     ERROR_COUNTER,
-    RATE,
     SERIES,
     TASK,
     WRITE_COUNTER,
     finite_samples,
-    join_spans,
+    per_period,
     points,
-    spans,
 )
 from salesflow.operators.joins import semi_join
 from salesflow.operators.ranking import keep_last
@@ -53,21 +51,21 @@ class CounterRates(UpsertJob):
         return keep_last(rows, ["window_end", "counter", *TASK], ["revision"])
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self._samples.append(batch, rows)
+        self._samples.append(batch, points(rows))
         span = self._samples.ranges().get(batch)
         if span is None:
             return
         nearby = self._samples.between(span[0] - WINDOW_SECONDS, span[1] + WINDOW_SECONDS)
-        pieces = _per_window(spans(points(nearby), SLIDE_SECONDS), "span_start")
-        touched = _per_window(self._samples.read([batch]), "ts")
-        windows = join_spans(semi_join(pieces, touched, ["window_end", *SERIES]), "window_end")
+        touched = _per_window(self._samples.read([batch]))
+        in_windows = semi_join(_per_window(nearby), touched, ["window_end", *SERIES])
+        windows = per_period(points(in_windows.repartition("window_end", *TASK)), "window_end")
         rates = windows.where("points >= 2").selectExpr(
             f"IF(metric = '{WRITE_COUNTER}', 'written', 'errors') AS counter",
             *TASK,
             "window_end",
             "points",
             "increase",
-            f"{RATE} AS rate",
+            "rate",
             f"{batch}L AS revision",
         )
         self.table.put(batch, rates)
@@ -130,10 +128,10 @@ def log_error_bursts_stream(
     return job.table.read()
 
 
-def _per_window(rows: DataFrame, time: str) -> DataFrame:
+def _per_window(rows: DataFrame) -> DataFrame:
     """Repeat each row for the ``window_end`` of every window that holds its time."""
     slides = F.explode(F.expr(f"sequence(1, {WINDOW_SECONDS // SLIDE_SECONDS})"))
-    end = (time_block(time, SLIDE_SECONDS) + F.col("slides")) * SLIDE_SECONDS
+    end = (time_block("ts", SLIDE_SECONDS) + F.col("slides")) * SLIDE_SECONDS
     repeated = rows.withColumn("slides", slides)
     return repeated.withColumn("window_end", F.timestamp_seconds(end)).drop("slides")
 

@@ -48,10 +48,14 @@ class ResendFilter(StreamJob):
         self.topic.append(batch, judged.where("passes OR payload IS NULL"))
 
     def _passing(self, batch: int) -> DataFrame:
-        """Return the offsets that pass, reading only the batch's periods and the one before."""
+        """Return the offsets that pass, shuffling only recent sightings of the batch's payloads."""
         memory = self._memory_seconds * MICROS_PER_SECOND
         first_period, last_period = self._sightings.ranges().get(batch, (0, 0))
-        recent = self._sightings.between(first_period - 1, last_period)
+        recent = (
+            self._sightings.between(first_period - 1, last_period)
+            .join(self._sightings.read([batch]), "digest", "semi")
+            .repartition("digest")
+        )
         seen_before = F.lag("last_micros").over(Window.partitionBy("digest").orderBy("period"))
         return (
             _per_period(recent)

@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
@@ -75,6 +76,21 @@ def test_polls_ask_the_database_only_for_new_ids(spark, sample, tmp_path, databa
     assert_rows(topic.read().groupBy("topic").count(), [("all-products", 25)])
 
 
+def test_polling_goes_on_until_it_is_stopped(spark, sample, tmp_path, database, monkeypatch):
+    catalog, growth = read_table(spark, sample.path, "product_rows"), [5, 8]
+
+    def grow_or_stop(_seconds):
+        if not growth:
+            return True
+        catalog.where(f"id <= {growth.pop(0)}").createOrReplaceTempView("products")
+        return False
+
+    monkeypatch.setattr("salesflow.cli._stop_signal", lambda: SimpleNamespace(wait=grow_or_stop))
+    catalog.limit(0).createOrReplaceTempView("products")
+    main(["poll-products", "jdbc:unused", str(tmp_path), "--pause", "5"])
+    assert Topic(spark, str(tmp_path)).batches() == [5, 8]
+
+
 def test_result_export_fills_the_gaps_of_a_failed_one(spark, sample, database):
     results = read_table(spark, sample.path, "stored_results")
     results.where("id % 3 = 0").createOrReplaceTempView("result_entity")

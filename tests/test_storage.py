@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.storage.scratch import materialize, shared_folder
@@ -58,6 +59,14 @@ def test_compaction_and_repeats_leave_a_merged_table_right(spark, tmp_path):
     assert not (tmp_path / "changes" / "batch=0").exists()
 
 
+def test_a_large_table_is_not_rewritten_for_small_changes(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), "id BIGINT", DataFrame.distinct, compact_every=1)
+    for batch, ids in enumerate([(0, 50_000), (-1, 1), (0, 60_000)]):
+        table.upsert(batch, spark.range(*ids))
+    assert {path.name for path in (tmp_path / "snapshots").iterdir()} == {"batch=0", "batch=2"}
+    assert table.read().count() == 60_001
+
+
 def test_a_late_fact_sees_versions_that_the_snapshot_has_dropped(spark, tmp_path):
     schema = "key STRING, arrived_at TIMESTAMP, offset_no BIGINT"
     store = VersionStore(spark, str(tmp_path), schema, ["key"], snapshot_every=2)

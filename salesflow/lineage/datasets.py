@@ -9,9 +9,9 @@ from salesflow.operators.joins import lookup_join
 from salesflow.operators.profiling import field_census
 from salesflow.operators.ranking import keep_last
 from salesflow.operators.sequences import with_previous_row
+from salesflow.scratch import materialize
 from salesflow.sources.tables import read_payloads, read_table
 from salesflow.sources.topics import INVOICE_TOPIC, RESULT_TOPIC
-from salesflow.storage.scratch import materialize
 
 JOB = ["job_namespace", "job_name"]
 DATASET = ["dataset_namespace", "dataset_name"]

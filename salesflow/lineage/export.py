@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesflow.scratch import new_folder
 from salesflow.sources.tables import read_table
-from salesflow.storage.scratch import new_folder
 
 PRODUCER = "urn:salesflow"
 RUN_EVENT_SPEC = "https://openlineage.io/spec/2-0-2/OpenLineage.json#/$defs/RunEvent"

@@ -7,8 +7,8 @@ from salesflow.lineage.datasets import DATASET, JOB, dataset_mentions
 from salesflow.operators.components import condense, strong_components
 from salesflow.operators.joins import lookup_join
 from salesflow.operators.paths import heaviest_paths, shortest_hops
+from salesflow.scratch import materialize
 from salesflow.sources.tables import read_table
-from salesflow.storage.scratch import materialize
 
 EDGES_PER_CHUNK = 2**14
 

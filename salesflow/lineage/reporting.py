@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesflow import schemas
+from salesflow.frames import empty_frame, run_together
 from salesflow.lineage.export import write_openlineage
-from salesflow.operators.frames import empty_frame, run_together
 from salesflow.records.results import results_in
 from salesflow.records.sellers import SELLER_ELEMENTS
+from salesflow.scratch import new_folder
 from salesflow.sources import topics
 from salesflow.sources.tables import read_payloads, read_table
 from salesflow.storage.files import FolderWriter, exists
-from salesflow.storage.scratch import new_folder
 
 EVENTS_SCHEMA = f"{schemas.LINEAGE_EVENTS}, offset_no BIGINT"
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from salesflow.functions.times import seconds_between
 from salesflow.lineage.datasets import DATASET, JOB, dataset_mentions
 from salesflow.operators.joins import lookup_join
+from salesflow.scratch import materialize
 from salesflow.sources.tables import read_table
-from salesflow.storage.scratch import materialize
 
 
 def run_summaries(events: DataFrame) -> DataFrame:

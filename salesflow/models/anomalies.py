@@ -11,7 +11,7 @@ from salesflow.functions.times import HOUR, time_block, utc_day
 from salesflow.operators.joins import lookup_join
 from salesflow.operators.ranking import with_position
 from salesflow.records.invoices import read_invoices
-from salesflow.storage.scratch import materialize
+from salesflow.scratch import materialize
 
 ASPECTS = ("amount", "line_count", "items", "buyer", "timing")
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from salesflow.functions.text import is_filled
 from salesflow.operators.ranking import keep_last
 from salesflow.records.products import VERSION_COLUMNS, catalog_versions
+from salesflow.scratch import materialize_and_count
 from salesflow.sources.tables import read_table
-from salesflow.storage.scratch import materialize_and_count
 
 # Runs of letters, so that "512GB" yields its unit. The empty word keeps the vocabulary non-empty.
 _WORDS = r"array_append(regexp_extract_all(lower(name), r'[\p{L}\p{M}]+', 0), '')"

@@ -4,9 +4,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesflow.frames import empty_frame
 from salesflow.functions.money import money_sum
 from salesflow.functions.times import DAY
-from salesflow.operators.frames import empty_frame
 from salesflow.sources.tables import read_table
 
 HALF_LIFE_DAYS = 42

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from salesflow.functions.text import to_date
 from salesflow.operators.joins import lookup_join
 from salesflow.records.invoices import current_invoices, read_invoices
-from salesflow.storage.scratch import materialize, new_folder
+from salesflow.scratch import materialize, new_folder
 
 # What is known of an invoice when it is issued. Text features are categories.
 _DAYS_TO_PAY = f"datediff({to_date('due_date')}, {to_date('issue_date')})"

@@ -11,7 +11,7 @@ from salesflow.functions.times import DAY, MICROS_PER_SECOND
 from salesflow.operators.joins import lookup_join
 from salesflow.operators.ranking import top_per_group, with_position
 from salesflow.records.invoices import read_invoices
-from salesflow.storage.scratch import materialize
+from salesflow.scratch import materialize
 
 # A community is treated as if it had this many more buyers who bought nothing, so that a handful
 # of buyers cannot outvote what is popular overall.

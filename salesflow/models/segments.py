@@ -8,9 +8,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.operators.frames import run_together
+from salesflow.frames import run_together
 from salesflow.records.invoices import current_invoices, read_invoices
-from salesflow.storage.scratch import materialize_and_count
+from salesflow.scratch import materialize_and_count
 
 _POINT = "array(ln(1 + mean_lines), ln(1 + least(mean_amount, 1e300)), discount_share)"
 

@@ -15,8 +15,8 @@ from salesflow.monitoring.series import (
     per_period,
     points,
 )
+from salesflow.scratch import materialize
 from salesflow.sources.tables import read_table
-from salesflow.storage.scratch import materialize
 
 # Each panel's metric, and what it shows of a minute of it.
 PANELS = {

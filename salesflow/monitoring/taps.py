@@ -5,10 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.operators.frames import literal_frame
+from salesflow.frames import literal_frame
 from salesflow.records.invoices import with_invoice_fields
+from salesflow.scratch import materialize, new_folder
 from salesflow.sources.tables import read_payloads
-from salesflow.storage.scratch import materialize, new_folder
 
 COUNTS_SCHEMA = "tap STRING, status STRING, records BIGINT, keyless BIGINT, payload_bytes BIGINT"
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from salesflow.functions.times import DAY, seconds_between
 from salesflow.operators.joins import lookup_join
+from salesflow.scratch import materialize
 from salesflow.sources.tables import read_payloads, read_table
-from salesflow.storage.scratch import materialize
 
 WILDCARD = "<*>"
 

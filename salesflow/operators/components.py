@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from salesflow.operators.joins import lookup_join
 from salesflow.operators.paths import heaviest_paths
-from salesflow.storage.scratch import materialize, materialize_and_count
+from salesflow.scratch import materialize, materialize_and_count
 
 # A task contracts at most this many Arrow batches of edges at a time, which bounds its memory.
 _BATCHES_PER_CHUNK = 32

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.operators.joins import lookup_join
-from salesflow.storage.scratch import materialize
+from salesflow.scratch import materialize
 
 
 def short_cycles(edges: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesflow.operators.frames import derive
+from salesflow.frames import derive
 
 _LEADING_SPACE = r"^[ \t\r\n]*"
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesflow.operators.joins import lookup_join
 from salesflow.operators.sequences import scan, total_before
-from salesflow.storage.scratch import materialize
+from salesflow.scratch import materialize
 
 
 def medians(rows: DataFrame, keys: Sequence[str], column: str, band: Column) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salesflow.operators.joins import lookup_join
 from salesflow.operators.ranking import top_per_group
-from salesflow.storage.scratch import materialize
+from salesflow.scratch import materialize
 
 
 def frequent_pairs(baskets: DataFrame, min_baskets: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.operators.joins import lookup_join
-from salesflow.storage.scratch import materialize_and_count
+from salesflow.scratch import materialize_and_count
 
 _ENDS = ("source", "target")
 

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesflow.storage.scratch import checkpoint
+from salesflow.scratch import checkpoint
 
 LOG_ORDER = ("arrived_at", "offset_no")
 

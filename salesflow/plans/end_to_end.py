@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesflow.frames import run_together
 from salesflow.operators.bursts import find_bursts
-from salesflow.operators.frames import run_together
 from salesflow.records.enrichment import (
     lookup_versions,
     lookups_in,
@@ -18,9 +18,9 @@ from salesflow.records.products import catalog_versions
 from salesflow.records.sellers import requests_to_messages, seller_versions
 from salesflow.reports.leaderboards import for_export, leaderboard
 from salesflow.schemas import INVOICE_FILES
+from salesflow.scratch import new_folder
 from salesflow.sources.tables import read_payloads, read_table
 from salesflow.sources.topics import Topic
-from salesflow.storage.scratch import new_folder
 from salesflow.storage.tables import BatchTable, VersionedTable
 from salesflow.streaming.consumer import ResultConsumer
 

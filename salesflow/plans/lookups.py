@@ -18,8 +18,8 @@ from salesflow.records.invoices import SKU, read_invoices, with_invoice_fields
 from salesflow.records.products import read_product_versions
 from salesflow.records.results import with_result_fields
 from salesflow.records.sellers import read_seller_versions
+from salesflow.scratch import materialize
 from salesflow.sources.tables import read_bursts, read_payloads
-from salesflow.storage.scratch import materialize
 
 
 def items_with_products(

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from salesflow.plans.loads import id_ranges, new_rows
 from salesflow.records.products import rows_to_messages
 from salesflow.schemas import PRODUCT_ROWS
+from salesflow.scratch import new_folder
 from salesflow.sources.tables import read_table
 from salesflow.sources.topics import Topic
-from salesflow.storage.scratch import new_folder
 
 
 def poll_products(

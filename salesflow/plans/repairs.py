@@ -14,8 +14,8 @@ from salesflow.plans.loads import in_range
 from salesflow.records.invoices import IS_LINE, SKU, read_invoices
 from salesflow.records.products import read_product_versions
 from salesflow.records.sellers import read_seller_versions
+from salesflow.scratch import materialize, materialize_and_count, new_folder
 from salesflow.sources.tables import read_bursts
-from salesflow.storage.scratch import materialize, materialize_and_count, new_folder
 from salesflow.storage.tables import MergedTable
 
 

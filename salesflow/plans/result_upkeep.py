@@ -9,9 +9,9 @@ from salesflow.functions.money import cents, from_cents, money_sum
 from salesflow.functions.times import millis_day
 from salesflow.plans.loads import id_ranges, in_range, new_rows
 from salesflow.schemas import STORED_RESULTS
+from salesflow.scratch import new_folder
 from salesflow.sources.tables import read_table
 from salesflow.storage.files import make_folder
-from salesflow.storage.scratch import new_folder
 from salesflow.storage.tables import MergedTable
 
 _TOTALS = """salesman STRING, country STRING, records BIGINT, cents DOUBLE, last_id BIGINT,

@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesflow.frames import derive
 from salesflow.functions import variants
 from salesflow.functions.text import is_filled
 from salesflow.operators.decoding import decode
-from salesflow.operators.frames import derive
 from salesflow.operators.joins import lookup_join
 from salesflow.records.invoices import with_invoice_fields
+from salesflow.scratch import materialize, new_folder
 from salesflow.sources.tables import read_payloads
 from salesflow.sources.topics import INVOICE_TOPIC, TOPIC_SCHEMA, Topic
-from salesflow.storage.scratch import materialize, new_folder
 
 _MESSAGE = ("offset_no", "msg_key", "arrived_at")
 

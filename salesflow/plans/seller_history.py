@@ -9,7 +9,7 @@ from salesflow.operators.ranking import keep_last
 from salesflow.operators.sequences import following, scan, total_before, with_previous_row
 from salesflow.plans.loads import id_ranges, new_rows
 from salesflow.records.sellers import SELLER_DETAILS, read_seller_messages, seller_versions
-from salesflow.storage.scratch import new_folder
+from salesflow.scratch import new_folder
 from salesflow.storage.tables import BatchTable, MergedTable
 
 _DETAILS = "seller_name STRING, city STRING, country STRING"

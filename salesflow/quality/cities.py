@@ -11,8 +11,8 @@ from salesflow.functions.money import cents, from_cents
 from salesflow.operators.components import connected_components, relabel
 from salesflow.operators.joins import lookup_join
 from salesflow.records.sellers import read_seller_versions
+from salesflow.scratch import materialize, materialize_and_count
 from salesflow.sources.tables import read_table
-from salesflow.storage.scratch import materialize, materialize_and_count
 
 # Typos are looked for in names of these lengths. Shorter ones are too often different places.
 _TYPO_LENGTHS = (6, 64)

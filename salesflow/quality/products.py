@@ -9,8 +9,8 @@ from salesflow.operators.joins import lookup_join
 from salesflow.operators.ranking import last_row
 from salesflow.records.invoices import read_invoices
 from salesflow.records.products import catalog_versions, read_product_versions
+from salesflow.scratch import materialize
 from salesflow.sources.tables import read_table
-from salesflow.storage.scratch import materialize
 
 _SPELLING = f"translate(trim(sku), '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
 

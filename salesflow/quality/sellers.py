@@ -10,8 +10,8 @@ from salesflow.operators.ranking import LOG_ORDER, last_row
 from salesflow.records.invoices import read_invoices
 from salesflow.records.results import read_results
 from salesflow.records.sellers import read_seller_versions
+from salesflow.scratch import materialize
 from salesflow.sources.tables import read_bursts
-from salesflow.storage.scratch import materialize
 
 
 def null_city_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,11 @@ The views here offer every known field. Spark evaluates only those that a job go
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from salesflow.frames import derive
 from salesflow.functions import variants
 from salesflow.functions.text import is_filled
 from salesflow.functions.times import utc_day
 from salesflow.operators.decoding import decode
-from salesflow.operators.frames import derive
 from salesflow.operators.ranking import LOG_ORDER, keep_last
 from salesflow.sources.tables import read_payloads, read_table
 

@@ -6,11 +6,11 @@ Each row or message with a usable sku is a version of that product and replaces
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesflow.frames import derive
 from salesflow.functions import variants
 from salesflow.functions.text import is_filled
 from salesflow.functions.times import as_utc
 from salesflow.operators.decoding import decode
-from salesflow.operators.frames import derive
 from salesflow.sources.tables import read_payloads, read_table
 from salesflow.sources.topics import PRODUCT_TOPIC
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesflow.frames import derive
 from salesflow.functions import variants
 from salesflow.operators.decoding import parse
-from salesflow.operators.frames import derive
 from salesflow.sources.tables import read_payloads
 
 _ITEMS = variants.elements("doc", "raw_data.items", "itemId", "product_lookup_status")

@@ -6,11 +6,11 @@ Each sound request with a usable ssn is a version of that seller and replaces th
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesflow.frames import derive
 from salesflow.functions import variants
 from salesflow.functions.soap import element_texts
 from salesflow.functions.text import is_filled
 from salesflow.operators.decoding import decode
-from salesflow.operators.frames import derive
 from salesflow.sources.tables import read_payloads
 from salesflow.sources.topics import SELLER_TOPIC
 

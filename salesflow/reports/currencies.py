@@ -17,8 +17,8 @@ from salesflow.records.invoices import current_invoices, read_invoices
 from salesflow.records.products import read_list_prices
 from salesflow.records.sellers import read_seller_versions
 from salesflow.reports.leaderboards import rank_totals
+from salesflow.scratch import materialize
 from salesflow.sources.tables import read_bursts
-from salesflow.storage.scratch import materialize
 
 CATALOG_CURRENCY = "USD"
 

@@ -7,8 +7,8 @@ from salesflow.functions import variants
 from salesflow.functions.times import utc_day
 from salesflow.records.invoices import read_invoices
 from salesflow.records.results import read_results
+from salesflow.scratch import checkpoint
 from salesflow.sources.tables import read_table
-from salesflow.storage.scratch import checkpoint
 
 # A quantile's rank is off by at most 1 / accuracy of the rows. Distinct counts have a standard
 # error of about 1.6 percent per city, and of about 0.8 percent with 2^14 registers.

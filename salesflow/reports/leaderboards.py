@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from salesflow.functions.money import money_sum
 from salesflow.operators.ranking import with_position
+from salesflow.scratch import new_folder
 from salesflow.sources.tables import read_table
-from salesflow.storage.scratch import new_folder
 
 # Columns that go by another name in exported JSON.
 JSON_NAMES = {

@@ -8,7 +8,7 @@ from salesflow.operators.components import connected_components
 from salesflow.operators.cycles import short_cycles
 from salesflow.operators.joins import lookup_join
 from salesflow.records.invoices import current_invoices, read_invoices
-from salesflow.storage.scratch import materialize
+from salesflow.scratch import materialize
 
 _NAMES_BOTH = "names_seller AND names_buyer"
 

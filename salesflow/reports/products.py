@@ -16,8 +16,8 @@ from salesflow.records.invoices import IS_LINE, SKU, current_invoices, newest_da
 from salesflow.records.products import catalog_versions, read_list_prices, read_product_versions
 from salesflow.records.results import read_results
 from salesflow.records.sellers import read_seller_versions
+from salesflow.scratch import materialize_and_count
 from salesflow.sources.tables import read_bursts, read_table
-from salesflow.storage.scratch import materialize_and_count
 
 # Catalog rows that were created in one crowded instant are ordered in runs of this many ids.
 _IDS_PER_LANE = 2**12

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.operators.frames import empty_frame
+from salesflow.frames import empty_frame
 from salesflow.storage.files import FolderWriter, child_names, size_in_bytes
 
 _BATCH = "batch="

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.operators.ranking import keep_last
-from salesflow.storage.scratch import checkpoint
+from salesflow.scratch import checkpoint
 from salesflow.storage.tables import BatchTable, VersionedTable
 
 # Keys are broadcast as 8-byte hashes, so this bounds the size whatever the keys are.

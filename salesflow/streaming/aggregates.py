@@ -9,10 +9,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesflow.frames import cached, run_together
 from salesflow.functions import variants
 from salesflow.functions.money import cents, from_cents
 from salesflow.functions.times import HOUR, utc_day
-from salesflow.operators.frames import cached, run_together
 from salesflow.records.invoices import invoices_in
 from salesflow.records.results import count_lookups, results_in, with_result_fields
 from salesflow.reports.leaderboards import rank_totals

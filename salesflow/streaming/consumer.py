@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesflow.frames import cached, run_together
 from salesflow.lineage.reporting import CONSUMER, RunReporter
-from salesflow.operators.frames import cached, run_together
 from salesflow.operators.ranking import with_position
 from salesflow.records.results import with_result_fields
 from salesflow.schemas import MESSAGES, RESULT_TABLE

@@ -4,10 +4,10 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesflow.frames import cached, run_together
 from salesflow.functions.times import as_utc
 from salesflow.lineage import reporting
 from salesflow.monitoring.stages import StageMetrics
-from salesflow.operators.frames import cached, run_together
 from salesflow.records.products import rows_to_messages
 from salesflow.sources.tables import read_payloads, read_table, table_location
 from salesflow.sources.topics import Topic

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesflow.frames import cached, run_together
 from salesflow.functions.times import DAY, MICROS_PER_SECOND
-from salesflow.operators.frames import cached, run_together
 from salesflow.operators.joins import asof_join
 from salesflow.records.invoices import invoices_in
 from salesflow.records.sellers import read_seller_messages, seller_versions
+from salesflow.scratch import checkpoint
 from salesflow.sources.tables import read_payloads
-from salesflow.storage.scratch import checkpoint
 from salesflow.storage.tables import BatchTable, VersionedTable
 from salesflow.storage.versions import VersionStore
 from salesflow.streaming.job import StreamJob

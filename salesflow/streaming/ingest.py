@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesflow.operators.frames import cached, run_together
+from salesflow.frames import cached, run_together
 from salesflow.records.files import FILE_PATTERN, accepted_messages, with_file_outcome
 from salesflow.records.sellers import requests_to_messages
 from salesflow.schemas import INVOICE_FILES

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from salesflow.lineage.reporting import RunReporter, reported
-from salesflow.storage.scratch import new_folder
+from salesflow.scratch import new_folder
 
 
 class StreamJob(ABC):

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from salesflow.functions.times import HOUR, MINUTE
 from salesflow.monitoring.logs import invoice_steps
+from salesflow.scratch import checkpoint
 from salesflow.sources.tables import read_table
-from salesflow.storage.scratch import checkpoint
 from salesflow.storage.tables import BatchTable
 from salesflow.streaming.job import StreamJob
 from salesflow.streaming.replay import BATCHES, replay

@@ -11,8 +11,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesflow.frames import run_together
 from salesflow.lineage.reporting import reported
-from salesflow.operators.frames import run_together
 from salesflow.operators.ranking import cut_points
 from salesflow.sources.folders import watch_table
 from salesflow.storage.files import FolderWriter, child_names, exists, make_folder, move

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.storage.scratch import materialize, shared_folder
+from salesflow.scratch import materialize, shared_folder
 from salesflow.storage.tables import BatchTable, MergedTable, VersionedTable
 from salesflow.storage.versions import VersionStore
 from tests.support import assert_rows, at, frame

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.operators.bursts import PARTS, Bursts, find_bursts
 from salesflow.operators.sequences import following, preceding, scan
+from salesflow.operators.timelines import along_timelines, fair_shares
 
 _AFTER_EVERY_VERSION = 2**63 - 1
+_LANES_PER_SHARE = 16
 
 
 def lookup_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,46 +38,46 @@ def asof_join(
     versions: DataFrame,
     keys: Sequence[str],
     match: str,
-    bursts: Bursts | None = None,
     next_match: str | None = None,
 ) -> DataFrame:
     """Add ``match``: the last version of the fact's key that arrived no later than the fact.
 
-    Both sides have ``arrived_at`` and ``offset_no``, which orders versions that arrived together.
+    Both sides have ``arrived_at``; versions that arrived together are ordered by ``offset_no``.
     The match is a struct of the version's other columns, so an older version never fills the gaps
     of a newer one. ``next_match``, if named, is the first version that arrived after the fact.
 
-    Facts and versions are sorted into one timeline per key rather than compared in pairs.
-    Timelines are cut into hours, and more finely in ``bursts``, so that a hot key spreads over many
-    tasks even if all its rows arrive at once. Finding the bursts takes a pass over both sides:
-    where those are parsed from messages, pass in the bursts of the raw messages instead. Every
-    column of ``facts`` goes through the shuffle, so select the needed ones first.
+    Facts and versions are sorted into one timeline per key rather than compared in pairs, and a
+    hot key's timeline is spread over many tasks even if all its rows arrive at once. Both sides are
+    computed right away. Every column of ``facts`` is stored and shuffled: select the needed ones.
     """
-    bursts = bursts or find_bursts(facts, versions)
     version = ", ".join(name for name in versions.columns if name not in keys)
-    packed = versions.selectExpr(*keys, "arrived_at", f"({version}) AS _version")
-    if bursts.seconds:
-        packed = _first_and_last(packed, [*keys, "arrived_at"])
-    # Facts that arrived together come after the versions of that instant, in any order.
-    turn = f"{_AFTER_EVERY_VERSION}L - pmod(hash(offset_no), {PARTS})"
-    timeline = facts.selectExpr("*", f"{turn} AS _turn").unionByName(
-        packed.selectExpr("*", "_version.offset_no AS _turn"), allowMissingColumns=True
+    # Facts come after the versions of their instant, in any order, so they can take any lane.
+    lanes = _LANES_PER_SHARE * fair_shares(facts.sparkSession)
+    turn = f"{_AFTER_EVERY_VERSION}L - monotonically_increasing_id() % {lanes}"
+    timelines = facts.selectExpr("*", f"{turn} AS _turn").unionByName(
+        versions.selectExpr(*keys, "arrived_at", "offset_no AS _turn", f"({version}) AS _version"),
+        allowMissingColumns=True,
     )
-    # Carrying whole timeline rows lets the scan parse and shuffle its input only once.
-    row = ", ".join(name for name in timeline.columns if name not in keys)
-    version_row = f"IF(_version IS NULL, NULL, struct({row}))"
-    measures = {match: preceding(version_row)}
+    measures = {match: preceding("_version")}
     if next_match:
-        measures[next_match] = following(version_row)
+        measures[next_match] = following("_version")
 
-    return (
-        scan(timeline, keys, bursts.block(F.col("_turn")), ["arrived_at", "_turn"], **measures)
-        .where("_version IS NULL")
-        .selectExpr(*facts.columns, *(f"{name}._version AS {name}" for name in measures))
-    )
+    def match_versions(rows: DataFrame, block: list[Column]) -> DataFrame:
+        if len(block) > 1:
+            rows = _without_inner_versions(rows, keys)
+        matched = scan(rows, keys, block, ["arrived_at", "_turn"], **measures)
+        return matched.where("_version IS NULL").select(*facts.columns, *measures)
 
+    return along_timelines(timelines, keys, match_versions, lane="_turn")
 
-def _first_and_last(packed: DataFrame, instant: Sequence[str]) -> DataFrame:
-    """Of the versions that arrived together, keep the two that a fact can be matched with."""
-    ends = "array(min_by(_version, _version.offset_no), max_by(_version, _version.offset_no))"
-    return packed.groupBy(*instant).agg(F.expr(f"explode(array_distinct({ends})) AS _version"))
+
+def _without_inner_versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep only the first and last version of an instant, as each takes a lane of its own."""
+    ends = "array_distinct(array(min_by(_version, _turn), max_by(_version, _turn)))"
+    versions = (
+        rows.where("_version IS NOT NULL")
+        .groupBy(*keys, "arrived_at")
+        .agg(F.expr(f"explode({ends}) AS _version"))
+        .withColumn("_turn", F.col("_version.offset_no"))
+    )
+    return rows.where("_version IS NULL").unionByName(versions, allowMissingColumns=True)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# A whole number, or several that are compared in turn.
+# A whole number, or several that are compared in turn, or none for keys that need no cutting.
 Block = Column | list[Column]
 
 
@@ -27,7 +27,7 @@ class Measure:
     value: str
     over: Callable[[str, WindowSpec], Column]
     summarize: Callable[[str, Column], Column]
-    combine: Callable[[str, str], Column]
+    combine: Callable[[Column, Column], Column]
 
 
 def preceding(value: str) -> Measure:
@@ -80,14 +80,23 @@ def scan(
     the input is computed only once.
     """
     others = [name for name in rows.columns if name not in keys]
+    values = [f"{measure.value} AS {name}" for name, measure in measures.items()]
     parts = block if isinstance(block, list) else [block]
+    if not parts:
+        whole = Window.partitionBy(*keys).orderBy(*order)
+        results = (
+            measure.combine(measure.over(name, whole), F.lit(None)).alias(name)
+            for name, measure in measures.items()
+        )
+        return rows.selectExpr("*", *values).select(*keys, *others, *results)
+
     blocks = {f"_block_{number}": F.zeroifnull(part) for number, part in enumerate(parts)}
     cell = [*blocks, "_keys"]
     cells = (
         rows.withColumns(blocks)
         .select(*blocks, F.struct(*keys).alias("_keys"), *others)
         .repartition(*cell)
-        .selectExpr("*", *(f"{measure.value} AS {name}" for name, measure in measures.items()))
+        .selectExpr("*", *values)
     )
     within_block = Window.partitionBy(*cell).orderBy(*order)
     across_blocks = Window.partitionBy("_keys").orderBy(*blocks)
@@ -97,7 +106,7 @@ def scan(
         inside[name] = measure.over(name, within_block)
         summaries.append(measure.summarize(name, F.struct(*order)).alias(name))
         outside.append(measure.over(name, across_blocks).alias(f"_outside_{name}"))
-        combined.append(measure.combine(name, f"_outside_{name}").alias(name))
+        combined.append(measure.combine(F.col(name), F.col(f"_outside_{name}")).alias(name))
 
     carried = cells.groupBy(*cell).agg(*summaries).select(*cell, *outside)
     joined = cells.withColumns(inside).join(carried.hint("merge"), cell, "left")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.frames import run_together
-from salesflow.operators.bursts import find_bursts
 from salesflow.records.enrichment import (
     lookup_versions,
     lookups_in,
@@ -18,7 +17,7 @@ from salesflow.records.products import catalog_versions
 from salesflow.records.sellers import requests_to_messages, seller_versions
 from salesflow.reports.leaderboards import for_export, leaderboard
 from salesflow.schemas import INVOICE_FILES
-from salesflow.scratch import new_folder
+from salesflow.scratch import new_folder, short_lived_scratch
 from salesflow.sources.tables import read_payloads, read_table
 from salesflow.sources.topics import Topic
 from salesflow.storage.tables import BatchTable, VersionedTable
@@ -50,19 +49,21 @@ class SalesLoad:
         new = with_file_outcome(files.join(self._intake.read(), "file_name", "anti"))
         wanted = new.where("outcome != 'IGNORED'")
         self._intake.append_with_new_offsets(self._intake.next_batch(), wanted)
+        versions = lookup_versions(
+            catalog_versions(product_rows), seller_versions(requests_to_messages(requests))
+        )
         for batch in self._intake.batches(after=self.results.last_batch()):
-            self._process(batch, catalog_versions(product_rows), requests)
+            with short_lived_scratch(self._spark):
+                self._process(batch, versions)
 
         reports = run_together(self._spark, *(partial(self._publish, name) for name in REPORT_KEYS))
         both = reports[0].unionByName(reports[1], allowMissingColumns=True)
         return both.select("report", "position", "city", "salesman", "country", "total_amount")
 
-    def _process(self, batch: int, products: DataFrame, requests: DataFrame) -> None:
+    def _process(self, batch: int, versions: DataFrame) -> None:
         files = self._intake.read([batch])
         messages = accepted_messages(files, "offset_no")
-        versions = lookup_versions(products, seller_versions(requests_to_messages(requests)))
-        bursts = find_bursts(messages, products, requests)
-        matched = match_on_arrival(lookups_in(messages), versions, bursts)
+        matched = match_on_arrival(lookups_in(messages), versions)
         run_together(
             self._spark,
             lambda: self.quarantine.append(batch, files.where("outcome = 'ERROR'")),

@@ -1,12 +1,12 @@
 """The history of every seller's name, city and country."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.functions.times import HOUR, time_block
 from salesflow.operators.joins import lookup_join, semi_join
 from salesflow.operators.ranking import keep_last
 from salesflow.operators.sequences import following, scan, total_before, with_previous_row
+from salesflow.operators.timelines import along_timelines
 from salesflow.plans.loads import id_ranges, new_rows
 from salesflow.records.sellers import SELLER_DETAILS, read_seller_messages, seller_versions
 from salesflow.scratch import new_folder
@@ -23,25 +23,27 @@ def seller_periods(versions: DataFrame) -> DataFrame:
 
     Of versions that arrived together only the last counts, so no period is empty.
     """
+
+    def period_starts(moments: DataFrame, block: list[Column]) -> DataFrame:
+        compared = with_previous_row(moments, ["ssn"], block, ["arrived_at"])
+        return scan(
+            compared.where("NOT details <=> previous.details").drop("previous"),
+            ["ssn"],
+            block,
+            ["arrived_at"],
+            earlier=total_before("1"),
+            next=following("(arrived_at, details)"),
+        )
+
     moments = keep_last(versions, ["ssn", "arrived_at"], ["offset_no"]).selectExpr(
-        "ssn", "arrived_at AS valid_from", f"({', '.join(SELLER_DETAILS)}) AS details"
-    )
-    block = time_block("valid_from", HOUR)
-    changes = with_previous_row(moments, ["ssn"], block, ["valid_from"])
-    periods = scan(
-        changes.where("NOT details <=> previous.details").drop("previous"),
-        ["ssn"],
-        block,
-        ["valid_from"],
-        earlier=total_before("1"),
-        next=following("(valid_from, details)"),
+        "ssn", "arrived_at", f"({', '.join(SELLER_DETAILS)}) AS details"
     )
-    return periods.selectExpr(
+    return along_timelines(moments, ["ssn"], period_starts).selectExpr(
         "ssn",
         "int(earlier + 1) AS period_no",
         "details.*",
-        "valid_from",
-        "next.valid_from AS valid_to",
+        "arrived_at AS valid_from",
+        "next.arrived_at AS valid_to",
     )
 
 

@@ -1,23 +1,25 @@
 """Reports on what is sold: categories, best sellers, prices and products that sell together."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.functions import variants
 from salesflow.functions.money import cents, money_sum
 from salesflow.functions.text import to_date
 from salesflow.functions.times import seconds_between, utc_month
-from salesflow.operators.bursts import find_bursts
 from salesflow.operators.joins import asof_join
 from salesflow.operators.pairs import frequent_pairs
 from salesflow.operators.ranking import LOG_ORDER, keep_last, top_per_group
 from salesflow.operators.sequences import with_previous_row
+from salesflow.operators.timelines import along_timelines
 from salesflow.records.invoices import IS_LINE, SKU, current_invoices, newest_day, read_invoices
 from salesflow.records.products import catalog_versions, read_list_prices, read_product_versions
 from salesflow.records.results import read_results
 from salesflow.records.sellers import read_seller_versions
 from salesflow.scratch import materialize_and_count
-from salesflow.sources.tables import read_bursts, read_table
+from salesflow.sources.tables import read_table
 
 # Catalog rows that were created in one crowded instant are ordered in runs of this many ids.
 _IDS_PER_LANE = 2**12
@@ -31,16 +33,15 @@ def category_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     before the invoice's discount.
     """
     invoices = read_invoices(spark, data_dir).selectExpr(
-        "seller_ssn AS ssn", *LOG_ORDER, "currency", "lines"
+        "seller_ssn AS ssn", "arrived_at", "currency", "lines"
     )
     sellers = read_seller_versions(spark, data_dir, ("country",))
-    bursts = read_bursts(spark, data_dir, "invoice_messages", "seller_messages", "product_messages")
-    lines = asof_join(invoices, sellers, ["ssn"], "seller", bursts).selectExpr(
-        *LOG_ORDER, "seller.country", "currency", "inline(lines)"
+    lines = asof_join(invoices, sellers, ["ssn"], "seller").selectExpr(
+        "arrived_at", "seller.country", "currency", "inline(lines)"
     )
     products = read_product_versions(spark, data_dir).drop("name")
     return (
-        asof_join(lines, products, ["sku"], "product", bursts)
+        asof_join(lines, products, ["sku"], "product")
         .groupBy(utc_month("arrived_at").alias("month"), "country", "product.category", "currency")
         .agg(
             F.count("*").alias("lines"),
@@ -88,12 +89,11 @@ def invoiced_vs_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = (
         read_invoices(spark, data_dir)
         .where("currency = 'USD'")
-        .selectExpr(*LOG_ORDER, "inline_outer(lines)")
+        .selectExpr("arrived_at", "inline_outer(lines)")
         .where("quantity > 0 AND unit_price > 0")
     )
-    bursts = read_bursts(spark, data_dir, "invoice_messages", "product_rows")
     return (
-        asof_join(lines, read_list_prices(spark, data_dir), ["sku"], "listed", bursts)
+        asof_join(lines, read_list_prices(spark, data_dir), ["sku"], "listed")
         .where("listed IS NOT NULL")
         .groupBy("sku")
         .agg(
@@ -115,14 +115,17 @@ def product_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = catalog_versions(read_table(spark, data_dir, "product_rows")).select(
         "sku", "id", "arrived_at", "created_at", "price_usd"
     )
-    block = find_bursts(versions).block(F.expr(f"id DIV {_IDS_PER_LANE}"))
 
-    def with_previous(rows: DataFrame) -> DataFrame:
-        return with_previous_row(rows, ["sku"], block, ["arrived_at", "id"])
+    def new_prices(rows: DataFrame, block: list[Column]) -> DataFrame:
+        """Keep the rows that set a price, each with the ``previous`` one that did."""
+        with_previous = partial(
+            with_previous_row, keys=["sku"], block=block, order=["arrived_at", "id"]
+        )
+        changes = with_previous(rows).where("NOT price_usd <=> previous.price_usd")
+        return with_previous(changes.drop("previous"))
 
-    new_prices = with_previous(versions).where("NOT price_usd <=> previous.price_usd")
     return (
-        with_previous(new_prices.drop("previous"))
+        along_timelines(versions, ["sku"], new_prices, lane=f"id DIV {_IDS_PER_LANE}")
         .where("previous IS NOT NULL")
         .withColumn("held_seconds", seconds_between("previous.arrived_at", "arrived_at"))
         .selectExpr(

@@ -49,6 +49,11 @@ INVOICE_DOCUMENT = """
     items ARRAY<STRUCT<itemId: STRING, quantity: DOUBLE, unitPrice: DOUBLE>>,
     subtotal DOUBLE, discount DOUBLE, total DOUBLE, paymentMethod STRING, notes STRING"""
 
+# raw_data is the invoice with the fields that its lookups added, or the text of a rejected message.
 RESULT_DOCUMENT = """
     original_invoice_id STRING, processed_at BIGINT, status STRING, total_amount DOUBLE,
-    original_status STRING, error_message STRING, raw_data VARIANT"""
+    original_status STRING, error_message STRING, raw_data VARIANT,
+    `raw_data.seller` STRUCT<seller_lookup_status: STRING,
+        seller_name: STRING, seller_city: STRING, seller_country: STRING>,
+    `raw_data.items` ARRAY<STRUCT<product_lookup_status: STRING,
+        product_name: STRING, product_category: STRING>>"""

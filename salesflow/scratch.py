@@ -5,12 +5,19 @@ import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from salesflow.storage.files import temporary_subfolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that ``spark.checkpoint.dir`` names, and make checkpoints go there.
@@ -32,7 +39,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Return an unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    parent = _short_lived_folder.get() or shared_folder(spark)
+    return f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep this thread's intermediate tables in a new folder that lasts as long as the body."""
+    with temporary_subfolder(spark, shared_folder(spark)) as folder:
+        outer = _short_lived_folder.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(outer)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

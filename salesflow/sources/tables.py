@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from salesflow.functions.times import as_utc
-from salesflow.operators.bursts import Bursts, find_bursts
 from salesflow.schemas import TABLES
 from salesflow.storage.files import size_in_bytes
 
@@ -38,12 +36,3 @@ def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if tasks < 2 or size > cores * _WELL_SPLIT_BYTES_PER_CORE:
         return rows
     return rows.repartition(tasks, rows.columns[0])
-
-
-def read_bursts(spark: SparkSession, data_dir: str, *names: str) -> Bursts:
-    """Find when many rows of the named tables arrived at once, reading only their times."""
-    tables = {name: read_table(spark, data_dir, name) for name in names}
-    if "product_rows" in tables:
-        created = as_utc("created_at").alias("arrived_at")
-        tables["product_rows"] = tables["product_rows"].select(created)
-    return find_bursts(*tables.values())

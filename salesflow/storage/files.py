@@ -2,7 +2,8 @@
 
 import posixpath
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +48,18 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+@contextmanager
+def temporary_subfolder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name in ``parent``, and delete just that folder afterwards."""
+    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 class FolderWriter:
     """Makes subfolders that appear whole or not at all.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from salesflow.lineage.reporting import RunReporter, reported
-from salesflow.scratch import new_folder
+from salesflow.scratch import new_folder, short_lived_scratch
 
 
 class StreamJob(ABC):
@@ -39,7 +39,7 @@ class StreamJob(ABC):
         return (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.process)
+            .foreachBatch(self._process_and_tidy_up)
             .option("checkpointLocation", f"{self.folder}/_checkpoint")
             .trigger(**trigger)
         )
@@ -54,3 +54,7 @@ class StreamJob(ABC):
                         break
             finally:
                 query.stop()
+
+    def _process_and_tidy_up(self, rows: DataFrame, batch: int) -> None:
+        with short_lived_scratch(self.spark):
+            self.process(rows, batch)

@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from salesflow.lineage.reporting import PROCESSOR, RunReporter, read_events
 from salesflow.records.enrichment import (
     lookup_versions,
     lookups_in,
@@ -12,6 +13,7 @@ from salesflow.records.enrichment import (
 )
 from salesflow.records.products import product_versions
 from salesflow.records.sellers import seller_versions
+from tests import brute_force as bf
 from tests.support import dicts, messages, soap, tuples
 
 PRODUCTS = [
@@ -116,6 +118,14 @@ def test_anything_else_becomes_an_error_record(records, case, reason):
     }
 
 
+def test_lineage_declares_the_fields_that_the_records_have(spark, records, tmp_path):
+    RunReporter(spark, str(tmp_path), PROCESSOR).start()
+    (event,) = dicts(read_events(spark, str(tmp_path)))
+    declared = {field["name"] for field in event["outputs"][0]["fields"]}
+    assert all(any(bf.has(record, name) for record in records.values()) for name in declared)
+    assert all(record.keys() <= declared for record in records.values())
+
+
 def test_json_sellers_are_read_only_on_request(spark):
     def cities(**options):
         versions = seller_versions(messages(spark, *SELLERS), **options)

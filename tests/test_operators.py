@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesflow.functions.money import money_sum
-from salesflow.operators.bursts import find_bursts
 from salesflow.operators.components import connected_components, strong_components
 from salesflow.operators.joins import asof_join
 from salesflow.operators.pairs import frequent_pairs
@@ -51,7 +50,8 @@ def test_asof_join_is_exact_in_and_around_bursts(spark):
     def arrivals(count):
         for offset in rng.sample(range(-count, count), count):
             millis = rng.choice([1000, 1000, 1500, *(rng.randrange(-n, n) for n in (10**4, 10**7))])
-            yield rng.choice(["hot", "hot", "a", None]), at(milliseconds=millis), offset
+            key = rng.choice(["hot", "hot", None, f"ordinary {rng.randrange(20)}"])
+            yield key, at(milliseconds=millis), offset
 
     facts, versions = list(arrivals(3000)), list(arrivals(1500))
     timelines = bf.group(sorted(versions, key=lambda row: row[1:]), lambda row: row[0])
@@ -63,7 +63,6 @@ def test_asof_join_is_exact_in_and_around_bursts(spark):
 
     schema = "key STRING, arrived_at TIMESTAMP, offset_no BIGINT"
     sides = frame(spark, schema, facts), frame(spark, schema, versions)
-    assert find_bursts(*sides).seconds == {at(seconds=1).timestamp()}
     joined = asof_join(*sides, ["key"], "last", next_match="next")
     assert_rows(joined.selectExpr("offset_no", "last.offset_no a", "next.offset_no b"), expected)
 

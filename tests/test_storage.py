@@ -7,7 +7,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.scratch import materialize, shared_folder
+from salesflow.scratch import materialize, shared_folder, short_lived_scratch
+from salesflow.storage.files import exists
 from salesflow.storage.tables import BatchTable, MergedTable, VersionedTable
 from salesflow.storage.versions import VersionStore
 from tests.support import assert_rows, at, frame
@@ -18,6 +19,14 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_only_short_lived_tables_are_dropped(spark):
+    before = materialize(spark.range(1)).inputFiles()[0]
+    with short_lived_scratch(spark):
+        during = materialize(spark.range(1)).inputFiles()[0]
+    after = materialize(spark.range(1)).inputFiles()[0]
+    assert [exists(spark, file) for file in (before, during, after)] == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

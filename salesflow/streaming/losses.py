@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salesflow.functions.times import HOUR, MINUTE
 from salesflow.monitoring.logs import invoice_steps
-from salesflow.scratch import checkpoint
+from salesflow.scratch import checkpoint, new_folder
 from salesflow.sources.tables import read_table
 from salesflow.storage.tables import BatchTable
 from salesflow.streaming.job import StreamJob
@@ -23,6 +23,9 @@ class LostInvoices(StreamJob):
     order, as the containers' clocks differ. A session is judged and forgotten once the log is
     ``lateness_seconds`` past its end, so the state holds only the invoices under way. An alert is
     not taken back if a line comes later still; ``invoice_trace_from_logs`` has the last word.
+
+    Spark saves one state store per shuffle partition in every batch, and keeps the number that the
+    first start had. Give it about as many as there are cores.
     """
 
     def __init__(
@@ -66,7 +69,9 @@ def lost_invoices_stream(
     lines through ``LostInvoices`` and returns the alerts; invoices whose time is not yet up at the
     end of the log have none.
     """
-    job = LostInvoices(spark, output_dir)
-    lines = read_table(spark, data_dir, "log_lines")
-    replay(job, (lines, "ts"), batches=batches)
-    return job.alerts.read()
+    folder = output_dir or new_folder(spark, "lost-invoices")
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    lines = read_table(session, data_dir, "log_lines")
+    replay(LostInvoices(session, folder), (lines, "ts"), batches=batches)
+    return LostInvoices(spark, folder).alerts.read()

@@ -3,12 +3,12 @@
 import re
 from datetime import timedelta
 
-from salesflow.monitoring.logs import select_logs
+from salesflow.monitoring.logs import invoice_trace_from_logs, select_logs
 from salesflow.monitoring.taps import record_tap_counts
 from salesflow.monitoring.templates import log_message_templates, message_templates
 from salesflow.schemas import LOG_LINES
 from salesflow.sources.tables import read_table
-from salesflow.streaming.losses import LostInvoices
+from salesflow.streaming.losses import LostInvoices, lost_invoices_stream
 from salesflow.streaming.replay import replay
 from tests import brute_force as bf
 from tests.support import assert_rows, at, dicts, frame
@@ -68,6 +68,15 @@ def test_lost_invoices_are_those_never_stored_in_time(spark, tables):
     assert_rows(job.alerts.read(), expected)
 
 
+def test_alerts_agree_with_the_trace_of_the_whole_log(spark, sample):
+    traced = dicts(invoice_trace_from_logs(spark, sample.path).where("enriched > 0"))
+    due = max(row["enriched_at"] for row in traced) - timedelta(hours=2)
+    lost = {row["invoice_id"]: row["enriched_at"] for row in traced if row["outcome"] == "LOST"}
+    alerted = {row["invoice_id"] for row in dicts(lost_invoices_stream(spark, sample.path))}
+    assert {name for name, time in lost.items() if time < due} <= alerted <= lost.keys()
+    assert alerted
+
+
 def test_every_line_falls_under_one_template(spark, tables):
     templates = dicts(log_message_templates(spark, tables.path))
     assert sum(row["lines"] for row in templates) == len(tables.rows("log_lines"))

@@ -5,6 +5,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
+from fractions import Fraction
 from itertools import combinations
 from statistics import fmean, median_low
 
@@ -128,12 +129,14 @@ def price_ratios(tables):
             listed = bf.as_of(tables.catalog, sku, invoice.at).number("price_usd")
             if paid > 0 and listed > 0:
                 key = invoice.month, currency_code(invoice)
-                ratios.setdefault(key, []).append(float(paid) / float(listed))
+                ratios.setdefault(key, []).append(Fraction(paid) / Fraction(listed))
     return ratios
 
 
 def test_implied_exchange_rates(spark, tables):
-    expected = [(*key, median_low(each), len(each)) for key, each in price_ratios(tables).items()]
+    expected = [
+        (*key, float(median_low(each)), len(each)) for key, each in price_ratios(tables).items()
+    ]
     assert_rows(currencies.implied_exchange_rates(spark, tables.path), expected)
 
 
@@ -148,14 +151,15 @@ def test_city_sales_in_usd(spark, tables):
         seller = bf.as_of(tables.sellers, invoice.ssn, invoice.at)
         return seller.text("country"), seller.text("city")
 
+    def dollars(invoices):
+        exact = sum(Fraction(invoice.amount) / rate(invoice) for invoice in filter(rate, invoices))
+        return Decimal(exact.numerator) / exact.denominator
+
     cities = bf.group(tables.current_invoices, place)
-    dollars = {
-        city: [invoice.amount / Decimal(rate(invoice)) for invoice in filter(rate, invoices)]
-        for city, invoices in cities.items()
-    }
+    ranking = bf.leaderboard({city: [dollars(invoices)] for city, invoices in cities.items()})
     expected = [
-        (position, *city, len(cities[city]), len(cities[city]) - len(dollars[city]), total)
-        for position, city, total in bf.leaderboard(dollars)
+        (position, *city, len(cities[city]), sum(not rate(each) for each in cities[city]), total)
+        for position, city, total in ranking
     ]
     assert_rows(currencies.city_sales_in_usd(spark, tables.path), expected)
 

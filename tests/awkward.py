@@ -87,6 +87,20 @@ def build(seed):
     return {name: list(getattr(maker, name)()) for name in COLUMNS}
 
 
+def crowded(tables):
+    """Add copies of one row to each table, under new ids, until they are a third of it."""
+
+    def copy(columns, row, number):
+        if "file_name" in columns:
+            return f"copy-{number}.json", *row[1:]
+        return (10**7 + number * 1000, *row[1:]) if {"offset_no", "id"} & columns.keys() else row
+
+    return {
+        name: rows + [copy(COLUMNS[name], rows[1], number) for number in range(len(rows) // 2)]
+        for name, rows in tables.items()
+    }
+
+
 def _present(**fields):
     return {name: value for name, value in fields.items() if value is not ABSENT}
 

@@ -12,8 +12,8 @@ def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         action="append",
-        help="tables to check the jobs on: awkward (the default), awkward-SEED, empty, or a folder "
-        "in TEST_DATA_DIR such as sf0.01; may be repeated",
+        help="tables to check the jobs on: awkward (the default), awkward-SEED, crowded, empty, "
+        "or a folder in TEST_DATA_DIR such as sf0.01; may be repeated",
     )
 
 
@@ -43,9 +43,10 @@ def spark(tmp_path_factory):
 def tables(request, tmp_path_factory):
     """The input tables on which jobs are compared with their brute-force versions."""
     kind, _, seed = request.param.partition("-")
-    if kind not in ("awkward", "empty"):
+    if kind not in ("awkward", "crowded", "empty"):
         return stored_tables(request.param)
-    rows = awkward.build(int(seed or 1)) if kind == "awkward" else {}
+    rows = {} if kind == "empty" else awkward.build(int(seed or 1))
+    rows = awkward.crowded(rows) if kind == "crowded" else rows
     return Tables(awkward.write(tmp_path_factory.mktemp(kind), rows))
 
 

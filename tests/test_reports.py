@@ -10,8 +10,9 @@ from itertools import combinations
 from statistics import fmean, median_low
 
 from salesflow.reports import accounting, currencies, estimates, leaderboards, networks, products
+from tests import awkward
 from tests import brute_force as bf
-from tests.support import assert_rows, dicts, tuples
+from tests.support import assert_rows, at, dicts, tuples
 
 
 def json_lines(folder):
@@ -247,6 +248,16 @@ def test_invoiced_vs_list_price(spark, tables):
     assert_rows(products.invoiced_vs_list_price(spark, tables.path), expected)
 
 
+def test_prices_loaded_in_one_instant_change_in_id_order(spark, tmp_path):
+    created = at().replace(tzinfo=None)
+    rows = [(n * 1000, "HOT", "Bolt", "metal", Decimal(n // 7), 1, created) for n in range(300)]
+    changes = products.product_price_changes(spark, awkward.write(tmp_path, {"product_rows": rows}))
+    assert_rows(
+        changes.selectExpr("id", "int(old_price)", "int(new_price)"),
+        [(n * 1000, n // 7 - 1, n // 7) for n in range(7, 300, 7)],
+    )
+
+
 def test_product_stock_cover(spark, tables):
     sold = Counter()
     for invoice in tables.current_invoices:

@@ -23,7 +23,7 @@ _BATCHES_PER_CHUNK = 32
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each text ``node`` a ``component`` label, ignoring the direction of the edges.
+    """Give each ``node``, a text or number, a ``component`` label, whichever way edges point.
 
     This is randomized contraction: every node merges into the lowest-hashed node that some task
     sees it linked to, and the same is done to the resulting graph until the tasks agree. The graph
@@ -97,13 +97,14 @@ def condense(edges: DataFrame, components: DataFrame) -> DataFrame:
 
 def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
     """Within each chunk of edges, give every node the lowest-hashed ``root`` it is connected to."""
-    hash_key = f"{seed:016}"
+    kind = edges.schema["source"].dataType.simpleString()
 
     def find_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk in batched(batches, _BATCHES_PER_CHUNK):
             ends = pa.array(pd.concat(chunk).to_numpy().ravel()).dictionary_encode()
             nodes = ends.dictionary.to_numpy(zero_copy_only=False)
-            hashes = pd.util.hash_array(nodes, hash_key=hash_key, categorize=False).view("int64")
+            unseeded = pd.util.hash_array(nodes, categorize=False)
+            hashes = pd.util.hash_array(unseeded + seed).view("int64")
             by_hash = np.argsort(hashes)
             links = np.argsort(by_hash)[ends.indices].reshape(-1, 2)
             root = np.arange(len(nodes))
@@ -117,4 +118,4 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
             )
 
     pairs = edges.select("source", "target")
-    return pairs.mapInPandas(find_roots, "node STRING, root STRING, root_hash BIGINT")
+    return pairs.mapInPandas(find_roots, f"node {kind}, root {kind}, root_hash BIGINT")

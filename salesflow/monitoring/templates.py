@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesflow.functions.masking import mask_json_objects
 from salesflow.functions.times import DAY, seconds_between
 from salesflow.operators.joins import lookup_join
 from salesflow.scratch import materialize
@@ -13,7 +14,6 @@ WILDCARD = "<*>"
 # What is a parameter on sight: the "time - logger - " header goes, and an embedded JSON document
 # or a word with a digit in it becomes a wildcard.
 _HEADER = r"^\d{4}-\d\d-\d\d[ T][\d:.,]+Z? - \S+ - "
-_DOCUMENT = r'(?s)\{\s*+\\*+".*'
 _NUMBERED_WORD = r"(?U)(?<![\w-])(?=[\w-]*?\d)[\w-]++(?:[.:,]\d[\w-]*+)*+"
 
 _TOKEN = r"r'(?U)<\*>|[\w-]+|[^\w-]'"
@@ -68,9 +68,8 @@ def log_message_templates(spark: SparkSession, data_dir: str, new_seconds: int =
 
 
 def _masked_messages(lines: DataFrame) -> DataFrame:
-    message = F.regexp_replace("line", _HEADER, "")
-    for parameter in (_DOCUMENT, _NUMBERED_WORD):
-        message = F.regexp_replace(message, parameter, WILDCARD)
+    message = F.regexp_replace(mask_json_objects("line", WILDCARD), _HEADER, "")
+    message = F.regexp_replace(message, _NUMBERED_WORD, WILDCARD)
     return (
         lines.groupBy(F.trim(F.regexp_replace(message, r"\s+", " ")).alias("message"))
         .agg(

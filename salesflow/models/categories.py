@@ -1,39 +1,48 @@
 """Product categories learned from product names."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesflow.functions.text import is_filled
+from salesflow.operators.joins import lookup_join
 from salesflow.operators.ranking import keep_last
 from salesflow.records.products import VERSION_COLUMNS, catalog_versions
-from salesflow.scratch import materialize_and_count
+from salesflow.scratch import materialize
 from salesflow.sources.tables import read_table
 
-# Runs of letters, so that "512GB" yields its unit. The empty word keeps the vocabulary non-empty.
-_WORDS = r"array_append(regexp_extract_all(lower(name), r'[\p{L}\p{M}]+', 0), '')"
+# Runs of letters, so that "512GB" yields its unit.
+_WORD = r"explode(array_distinct(regexp_extract_all(lower(name), r'[\p{L}\p{M}]+', 0))) AS word"
 
 
 def predict_categories(training: DataFrame, products: DataFrame) -> DataFrame:
-    """Add ``predicted_category`` to the products, by naive Bayes over the words of their names.
+    """Add ``predicted_category`` to each ``sku``, by naive Bayes over the words of its name.
 
-    ``training`` needs at least one row. Words it does not have are ignored.
+    The model is two tables of counts, so it has room for any number of words. Only categories that
+    share a word with the name compete, and a name without a known word gets the commonest one.
     """
-    stages = [
-        StringIndexer(inputCol="category", outputCol="label"),
-        CountVectorizer(inputCol="words", outputCol="features", binary=True),
-        NaiveBayes(smoothing=1.0),
-    ]
-    model = Pipeline(stages=stages).fit(training.withColumn("words", F.expr(_WORDS)))
-    categories, vocabulary, classifier = model.stages
-    naming = IndexToString(
-        inputCol="prediction", outputCol="predicted_category", labels=categories.labelsArray[0]
+    uses = materialize(training.selectExpr("category", _WORD).groupBy("word", "category").count())
+    sizes = training.groupBy("category").agg(F.count("*").alias("size"))
+    totals = uses.groupBy("category").agg(F.sum("count").alias("total")).join(sizes, "category")
+    vocabulary = uses.agg(F.count_distinct("word")).scalar()
+    commonest = sizes.agg(F.expr("min((-size, category)).category")).scalar()
+
+    known_words = F.size(F.collect_set("word").over(Window.partitionBy("sku")))
+    evidence = (
+        products.selectExpr("sku", _WORD)
+        .join(uses, "word")
+        .withColumn("words", known_words)
+        .groupBy("sku", "words", "category")
+        .agg(F.sum(F.log1p("count")).alias("evidence"))
     )
-    vectors = vocabulary.transform(products.withColumn("words", F.expr(_WORDS)))
-    predicted = naming.transform(classifier.transform(vectors))
-    return predicted.select(*products.columns, "predicted_category")
+    cost = F.col("words") * F.ln(F.col("total") + vocabulary) - F.col("evidence") - F.ln("size")
+    best = (
+        lookup_join(evidence, totals, ["category"])
+        .withColumn("cost", F.round(cost, 9))
+        .groupBy("sku")
+        .agg(F.expr("min((cost, category)).category AS best"))
+    )
+    predicted = F.coalesce("best", commonest).alias("predicted_category")
+    return products.join(best, "sku", "left").select(*products.columns, predicted)
 
 
 def product_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +55,5 @@ def product_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     split = f"""CASE WHEN NOT {is_filled("category")} THEN 'unlabelled'
         WHEN offset_no % 5 = 0 THEN 'test' ELSE 'train' END AS split"""
     latest = keep_last(versions.select(*VERSION_COLUMNS), ["sku"])
-    products, training_rows = materialize_and_count(
-        latest.selectExpr("sku", split, "name", "category"), "split = 'train'"
-    )
-    wanted = products.where("split != 'train'")
-    if not training_rows:
-        return wanted.selectExpr("*", "string(NULL) AS predicted_category")
-    return predict_categories(products.where("split = 'train'"), wanted)
+    products = materialize(latest.selectExpr("sku", split, "name", "category"))
+    return predict_categories(products.where("split = 'train'"), products.where("split != 'train'"))

@@ -10,7 +10,11 @@ from salesflow.functions.times import DAY
 from salesflow.sources.tables import read_table
 
 HALF_LIFE_DAYS = 42
-_CURVE_DAYS = 728
+
+# The curve is drawn to a flat line: each weekday as if it had one more average day, and the slope
+# as if two more weeks had shown none. That steadies a short history and hardly moves a long one.
+_RHYTHM_RIDGE = 1.0
+_SLOPE_RIDGE = 14**3 / 12
 
 # A sale counts for at most this many standard deviations above the mean, on a log scale.
 _OUTLIER_DEVIATIONS = 3
@@ -25,18 +29,22 @@ def forecast_sales(sales: DataFrame, first_day: int, last_day: int, horizon: int
     sell too little to show a pattern, so all share one weekly rhythm and one trend. A city's own
     part is its share of that curve, in which recent days weigh more and freak sales are capped.
     """
-    size = "ln(1 + abs(total_amount))"
+    logs = "ln(1 + abs(total_amount))"
     finite = sales.where("abs(total_amount) < double('inf')")
-    cap = finite.selectExpr(f"exp(avg({size}) + {_OUTLIER_DEVIATIONS} * stddev_pop({size}))")
+    cap = finite.selectExpr(f"exp(avg({logs}) + {_OUTLIER_DEVIATIONS} * stddev_pop({logs}))")
     limit = cap.first()[0] or 0.0
     amount = F.least(F.greatest(F.nanvl("total_amount", F.lit(0.0)), F.lit(-limit)), F.lit(limit))
 
-    days = np.arange(max(first_day, last_day + 1 - _CURVE_DAYS), last_day + 1)
-    daily = sales.where(f"day_no >= {days[0]}").groupBy("day_no").agg(F.sum(F.abs(amount)))
-    known = dict(daily.collect())
-    totals = np.array([known.get(day, 0.0) for day in days])
-    past, future = np.split(_shared_curve(totals, horizon), [len(days)])
-    weighted_past = (0.5 ** ((last_day - days) / HALF_LIFE_DAYS) * past).sum()
+    size = F.abs(amount)
+    by_weekday = (
+        sales.withColumn("age", last_day - F.col("day_no"))
+        .groupBy(F.col("age") % 7)
+        .agg(F.sum(size), F.sum(size * F.col("age")))
+    )
+    sums = np.zeros((7, 2))
+    for weekday, *moments in by_weekday.collect():
+        sums[weekday] = moments
+    weighted_past, future = _shared_curve(sums, last_day - first_day + 1, horizon)
 
     weight = F.expr(f"pow(0.5, ({last_day} - day_no) / {HALF_LIFE_DAYS})")
     return (
@@ -85,14 +93,25 @@ def city_sales_forecast(spark: SparkSession, data_dir: str, horizon: int = 14) -
     )
 
 
-def _shared_curve(totals: np.ndarray, horizon: int) -> np.ndarray:
-    """Fit weekday factors times a straight line to daily totals, and extend it; always above 0."""
-    steps = np.arange(len(totals) + horizon)
-    seen = steps[: len(totals)]
-    if len(totals) < 28 or not totals.any():
-        return np.ones(len(steps))
-    relative = totals / totals.mean()
-    rhythm = np.array([relative[weekday::7].mean() for weekday in range(7)])[steps % 7]
-    design = np.column_stack([rhythm, rhythm * steps])
-    line, *_ = np.linalg.lstsq(design[seen], relative, rcond=None)
-    return np.maximum(design @ line, 1e-3)
+def _shared_curve(sums: np.ndarray, days: int, horizon: int) -> tuple[float, np.ndarray]:
+    """Fit weekday factors times a straight line to the totals of all ``days``, quiet ones included.
+
+    A day's age counts back from the last one. Row ``age % 7`` of ``sums`` has that weekday's sales,
+    and its sales times their age. Returns the curve's past, weighted by recency, and its future.
+    """
+    youngest = np.arange(7)
+    counts = np.ceil((days - youngest) / 7)
+    mean_age = youngest + 3.5 * (counts - 1)
+    mean_square = mean_age**2 + 49 * (counts**2 - 1) / 12
+    relative = sums * days / (sums[:, 0].sum() or 1.0)
+    rhythm = (relative[:, 0] + _RHYTHM_RIDGE) / (counts + _RHYTHM_RIDGE)
+    weight = counts * rhythm**2
+    normal = [[weight.sum(), weight @ mean_age], [weight @ mean_age, weight @ mean_square]]
+    level, slope = np.linalg.solve(normal + np.diag([0, _SLOPE_RIDGE]), rhythm @ relative)
+
+    def curve(ages: np.ndarray) -> np.ndarray:
+        return np.maximum(rhythm[ages % 7] * (level + slope * ages), 1e-3)
+
+    # After 64 half-lives a weight is too small to change a sum of doubles.
+    ages = np.arange(min(days, 64 * HALF_LIFE_DAYS))
+    return curve(ages) @ 0.5 ** (ages / HALF_LIFE_DAYS), curve(-1 - np.arange(horizon))

@@ -14,24 +14,28 @@ from salesflow.records.sellers import read_seller_versions
 from salesflow.scratch import materialize, materialize_and_count
 from salesflow.sources.tables import read_table
 
-# Typos are looked for in names of these lengths. Shorter ones are too often different places.
-_TYPO_LENGTHS = (6, 64)
+MIN_TYPO_LETTERS = 6
 _DOMINANT_SHARE = 0.9
 
 
-def resolve_cities(sellers: DataFrame, results: DataFrame) -> DataFrame:
+def resolve_cities(
+    sellers: DataFrame, results: DataFrame, min_typo_letters: int = MIN_TYPO_LETTERS
+) -> DataFrame:
     """Map every ``city`` and ``country`` in use to a ``resolved_city`` and ``resolved_country``.
 
     Within a country, names are one place if they differ only in case, spacing, punctuation,
     accents or Unicode form, or if they differ by one typo and some seller has used both. Equal
     names in different countries stay apart. A name without a country joins the place that has
     nearly all uses of that name, if there is one. A place goes by its most used spelling.
+
+    Names of under ``min_typo_letters`` are not taken for typos, as such names that differ by one
+    letter are too often different places.
     """
     sellers = materialize(
         _with_keys(sellers.where("city IS NOT NULL").groupBy("ssn", "city", "country").count())
     )
     spellings = materialize(_with_keys(_usage(sellers, results)))
-    links, any_links = materialize_and_count(_typos(sellers))
+    links, any_links = materialize_and_count(_typos(sellers, min_typo_letters))
     spellings = spellings.withColumn("place", F.col("key"))
     if any_links:
         spellings = relabel(spellings, "place", connected_components(links))
@@ -54,7 +58,9 @@ def resolve_cities(sellers: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
-def city_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_name_resolution(
+    spark: SparkSession, data_dir: str, min_typo_letters: int = MIN_TYPO_LETTERS
+) -> DataFrame:
     """Merge the spellings of each city, and show its stored sales before and after merging.
 
     One row per ``city`` and ``country`` that sellers or stored rows use, with the place that
@@ -62,7 +68,7 @@ def city_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     splitting one place or merging two.
     """
     sellers = read_seller_versions(spark, data_dir, ("city", "country"))
-    return resolve_cities(sellers, read_table(spark, data_dir, "stored_results"))
+    return resolve_cities(sellers, read_table(spark, data_dir, "stored_results"), min_typo_letters)
 
 
 def _usage(sellers: DataFrame, results: DataFrame) -> DataFrame:
@@ -105,11 +111,11 @@ def _fold(column: str) -> Column:
     return fold(column)
 
 
-def _typos(sellers: DataFrame) -> DataFrame:
+def _typos(sellers: DataFrame, min_letters: int) -> DataFrame:
     """Link those of a seller's names that are equal once each loses at most one letter."""
-    without_letter = "transform(sequence(1, length(name)), i -> overlay(name, '', i, 1))"
-    variants = sellers.where(F.length("name").between(*_TYPO_LENGTHS)).selectExpr(
-        "ssn", "region", "key", f"explode(array_union(array(name), {without_letter})) AS variant"
+    hashes = "transform(sequence(1, length(name) + 1), i -> xxhash64(overlay(name, '', i, 1)))"
+    variants = sellers.where(F.length("name") >= min_letters).selectExpr(
+        "ssn", "region", "key", f"explode(array_distinct({hashes})) AS variant"
     )
     block = ["ssn", "region", "variant"]
     firsts = variants.groupBy(*block).agg(F.min("key").alias("target"))

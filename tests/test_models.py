@@ -8,8 +8,8 @@ import numpy as np
 import pandas as pd
 
 from salesflow.models.anomalies import anomaly_scores, invoice_anomaly_scores
-from salesflow.models.categories import product_category_model
-from salesflow.models.forecast import city_sales_forecast
+from salesflow.models.categories import predict_categories, product_category_model
+from salesflow.models.forecast import city_sales_forecast, forecast_sales
 from salesflow.models.overdue import OverdueModel, invoice_features, overdue_risk_model
 from salesflow.models.recommendations import buyer_recommendations
 from salesflow.models.segments import seller_segments
@@ -102,6 +102,25 @@ def test_forecast_does_not_see_the_held_out_days(spark, tmp_path_factory):
     assert_rows(forecast(1.0), tuples(forecast(1e6)))
 
 
+def test_forecast_learns_from_any_number_of_days(spark):
+    def forecast(days, amount):
+        sales = spark.range(days).selectExpr("'A' city", "id day_no", f"{amount} total_amount")
+        ahead = forecast_sales(sales, 0, days - 1, 7).orderBy("day_no")
+        return [row["forecast_amount"] for row in dicts(ahead)]
+
+    assert np.allclose(forecast(800, "10D"), 10) and np.allclose(forecast(1, "10D"), 10)
+    falling_since_the_first_weeks = forecast(800, "IF(id < 70, 20D, 10D)")
+    assert falling_since_the_first_weeks[-1] < 9.9
+    first_weekday, *others = forecast(21, "IF(id % 7 = 0, 30D, 10D)")
+    assert first_weekday > 2 * max(others)
+
+
+def test_categories_are_learned_from_any_number_of_words(spark):
+    word = "translate(string(id), '0123456789', 'abcdefghij')"
+    products = spark.range(270_000).selectExpr("id sku", f"{word} name", "string(id % 3) category")
+    assert predict_categories(products, products).where("predicted_category != category").isEmpty()
+
+
 def test_segments_describe_each_seller(spark, tables):
     expected = [
         (

@@ -189,9 +189,13 @@ def test_spellings_merge_and_different_places_stay_apart(spark):
         ("Aster", "XA"): ("Aster", "XA"),
         ("Aster", "XB"): ("Aster", "XB"),
         ("Aster", None): ("Aster", None),
+        ("Longwater" * 8, "XA"): ("Longwater" * 8, "XA"),
+        ("Longwater" * 8 + "s", "XA"): ("Longwater" * 8, "XA"),
     }
     used = {
-        "1": ["São Vale", "São Valle", "Aster"], "2": ["São Vale", "Sao-Vale"], "3": ["São Male"]
+        "1": ["São Vale", "São Valle", "Aster"],
+        "2": ["São Vale", "Sao-Vale"],
+        "3": ["São Male", "Longwater" * 8, "Longwater" * 8 + "s"],
     }
     requests = [(ssn, city, "XA") for ssn, names in used.items() for city in names]
     resolved = cities.resolve_cities(

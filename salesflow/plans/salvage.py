@@ -1,6 +1,7 @@
 """Salvage of the messages that the processor turns into error records."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesflow.frames import derive
 from salesflow.functions import variants
@@ -30,8 +31,9 @@ _MENDED = f"""CASE fault WHEN 'OVER_ENCODED' THEN array(string(doc))
     WHEN 'MISNAMED_ID' THEN array(to_json(
         transform_keys({_FIELDS}, (key, _) -> IF(key = id_field, 'invoiceId', key)))) END"""
 
-_ACTION = """CASE WHEN delivered THEN 'NONE' WHEN payload IS NOT NULL THEN 'REPUBLISH'
-    ELSE 'ASK_SENDER' END"""
+_ACTION = """CASE WHEN delivered THEN 'NONE' WHEN payload IS NULL THEN 'ASK_SENDER'
+    WHEN (offset_no, part) = first_copy THEN 'REPUBLISH' ELSE 'DUPLICATE' END"""
+_DIGEST = "sha2(payload, 256) AS digest"
 
 
 def salvage(rejected: DataFrame) -> DataFrame:
@@ -65,9 +67,10 @@ def rejected_invoice_salvage(
     """Win back the sales that were lost to error records, and tell what to do about the rest.
 
     One row per rejected message, or per element if it is an array. ``action`` is NONE if an
-    invoice of that id also came intact, REPUBLISH if the message could be mended, and else
-    ASK_SENDER. The mended invoices are added to the topic in ``output_dir``, each only once, with
-    their original key and time, so that the processor looks them up as it would have then.
+    invoice of that id also came intact, and ASK_SENDER if the message cannot be mended. Otherwise
+    it is REPUBLISH for the first message that mends to a given text, and DUPLICATE for the others.
+    The mended invoices are added to the topic in ``output_dir``, each only once, with their
+    original key and time, so that the processor looks them up as it would have then.
     """
     messages = materialize(
         with_invoice_fields(read_payloads(spark, data_dir, "invoice_messages")).selectExpr(
@@ -75,17 +78,21 @@ def rejected_invoice_salvage(
         )
     )
     delivered = messages.where("is_invoice").selectExpr("invoice_id", "true AS delivered")
-    salvaged = salvage(messages.where("NOT is_invoice"))
+    salvaged = materialize(salvage(messages.where("NOT is_invoice")))
+    copies = salvaged.selectExpr("*", _DIGEST)
+    firsts = copies.groupBy("digest").agg(F.expr("min((offset_no, part)) AS first_copy"))
+    copies = lookup_join(copies, firsts, ["digest"])
     judged = materialize(
-        lookup_join(salvaged, delivered.distinct(), ["invoice_id"]).selectExpr(
+        lookup_join(copies, delivered.distinct(), ["invoice_id"]).selectExpr(
             *salvaged.columns, f"{_ACTION} AS action"
         )
     )
     schema = f"{TOPIC_SCHEMA}, rejected_offset BIGINT, part INT"
     topic = Topic(spark, output_dir or new_folder(spark, "salvaged-invoices"), schema)
     mended = judged.where("action = 'REPUBLISH'").selectExpr(
-        "*", f"'{INVOICE_TOPIC}' AS topic", "offset_no AS rejected_offset"
+        "*", f"'{INVOICE_TOPIC}' AS topic", "offset_no AS rejected_offset", _DIGEST
     )
-    unpublished = mended.join(topic.read(), ["rejected_offset", "part"], "anti")
+    published = topic.read().selectExpr(_DIGEST)
+    unpublished = mended.dropDuplicates(["digest"]).join(published, "digest", "anti")
     topic.append_with_new_offsets(topic.next_batch(), unpublished)
     return judged

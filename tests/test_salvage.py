@@ -57,3 +57,14 @@ def test_every_rejected_message_is_judged(spark, tables):
         assert (row["action"] == "NONE") == (row["invoice_id"] in delivered)
         if row["action"] == "REPUBLISH":
             assert bf.text(bf.parse(row["payload"]), "invoiceId", "null") == row["invoice_id"]
+
+
+def test_equal_rejected_copies_are_published_once(spark, tmp_path):
+    payload, folder = json.dumps(json.dumps(json.dumps(invoice("A")))), str(tmp_path / "topic")
+    for run, offsets in enumerate([[0, 1, 2], [7]]):
+        rows = [(offset, None, payload, at()) for offset in offsets]
+        (tmp_path / str(run)).mkdir()
+        data = awkward.write(tmp_path / str(run), {"invoice_messages": rows})
+        actions = rejected_invoice_salvage(spark, data, folder).select("offset_no", "action")
+        assert_rows(actions, zip(offsets, ["REPUBLISH", "DUPLICATE", "DUPLICATE"]))
+    assert Topic(spark, folder).read().count() == 1

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.functions.times import HOUR, time_block
 from salesflow.operators.decoding import decode, only_objects, parse
 from salesflow.operators.joins import lookup_join
-from salesflow.operators.profiling import field_census
+from salesflow.operators.profiling import path_presence
 from salesflow.operators.ranking import keep_last
 from salesflow.operators.sequences import with_previous_row
+from salesflow.operators.timelines import along_timelines
 from salesflow.scratch import materialize
 from salesflow.sources.tables import read_payloads, read_table
 from salesflow.sources.topics import INVOICE_TOPIC, RESULT_TOPIC
@@ -75,13 +75,16 @@ def lineage_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     first_type = "element_at(fields.type, int(array_position(fields.name, name)))"
     schemas = keep_last(declarations(events), [*DATASET, "event_time"], _PRECEDENCE).selectExpr(
         *DATASET,
-        "event_time AS changed_at",
+        "event_time AS arrived_at",
         f"""map_from_entries(transform(array_distinct(array_compact(fields.name)),
             name -> (name, nvl({first_type}, '')))) AS types""",
     )
     compared = "map_zip_with(previous.types, types, (_, a, b) -> (a AS old_type, b AS new_type))"
+    successive = along_timelines(
+        schemas, DATASET, lambda rows, cut: with_previous_row(rows, DATASET, cut, ["arrived_at"])
+    )
     return (
-        with_previous_row(schemas, DATASET, time_block("changed_at", HOUR), ["changed_at"])
+        successive.withColumnRenamed("arrived_at", "changed_at")
         .selectExpr(*DATASET, "changed_at", f"explode({compared}) AS (field_name, field)")
         .where("NOT field.old_type <=> field.new_type")
         .selectExpr(
@@ -105,23 +108,20 @@ def lineage_stale_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         INVOICE_TOPIC: (decode(read_payloads(spark, data_dir, "invoice_messages")), "json_text"),
         RESULT_TOPIC: (parse(read_payloads(spark, data_dir, "result_messages")), "payload"),
     }
-    of_invoices, of_results = (
-        field_census(only_objects(parsed, column), column, addressable_only=True).selectExpr(
-            f"'{topic}' AS dataset_name", "path AS field_name", "documents"
-        )
-        for topic, (parsed, column) in payloads.items()
-    )
-    observed = materialize(
-        of_invoices.unionByName(of_results)
-        .groupBy("dataset_name", "field_name")
-        .agg(F.sum("documents").alias("present"))
-    )
-    roots = observed.where("field_name IS NULL").selectExpr("dataset_name", "present AS documents")
-    declared = (
+    declared = materialize(
         latest_declarations(read_table(spark, data_dir, "lineage_events"))
         .where(F.col("dataset_name").isin(*payloads))
         .selectExpr(*DATASET, "explode(array_distinct(array_compact(fields.name))) AS field_name")
     )
+
+    def presence_in(topic: str) -> DataFrame:
+        paths = declared.where(F.col("dataset_name") == topic).selectExpr("field_name AS path")
+        return path_presence(only_objects(*payloads[topic]), paths).selectExpr(
+            f"'{topic}' AS dataset_name", "path AS field_name", "present"
+        )
+
+    observed = materialize(presence_in(INVOICE_TOPIC).unionByName(presence_in(RESULT_TOPIC)))
+    roots = observed.where("field_name IS NULL").selectExpr("dataset_name", "present AS documents")
     counted = lookup_join(declared, observed, ["dataset_name", "field_name"])
     return (
         lookup_join(counted, roots, ["dataset_name"])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salesflow.lineage.datasets import DATASET, JOB, dataset_mentions
 from salesflow.operators.components import condense, strong_components
-from salesflow.operators.joins import lookup_join
+from salesflow.operators.joins import fan_out_join, lookup_join
 from salesflow.operators.paths import heaviest_paths, shortest_hops
 from salesflow.scratch import materialize
 from salesflow.sources.tables import read_table
@@ -74,7 +74,7 @@ def lineage_downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = flow_graph(read_table(spark, data_dir, "lineage_events")).drop("chunk")
     reads = edges.where("target.is_job").withColumnRenamed("target", "job")
     writes = edges.where("source.is_job").withColumnRenamed("source", "job")
-    return shortest_hops(reads.join(writes, "job")).selectExpr(
+    return shortest_hops(fan_out_join(reads, writes, "job")).selectExpr(
         "source.namespace AS source_namespace",
         "source.name AS source_name",
         "target.namespace AS target_namespace",

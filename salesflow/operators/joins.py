@@ -1,15 +1,17 @@
-"""Lookups of facts in dimensions. None of these joins multiplies a fact."""
+"""Joins that hot keys cannot hold up; above all, lookups of facts in dimensions."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesflow.frames import spread
 from salesflow.operators.sequences import following, preceding, scan
 from salesflow.operators.timelines import along_timelines, fair_shares
 
 _AFTER_EVERY_VERSION = 2**63 - 1
 _LANES_PER_SHARE = 16
+_ROWS_PER_LANE = 64
 
 
 def lookup_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -33,6 +35,22 @@ def semi_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return lookup_join(rows, marked, keys).where("_wanted").drop("_wanted")
 
 
+def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Join many to many, with the output of a hub divided among tasks. ``left`` is read thrice.
+
+    A hub's inputs are small and only their product is large, which adaptive execution cannot see.
+    So its left rows are cut into lanes, and its right rows repeated for each.
+    """
+    lanes = left.groupBy(key).agg(F.ceil(F.count("*") / _ROWS_PER_LANE).alias("_lanes"))
+    own_lane = F.pmod(F.xxhash64(*left.columns), "_lanes")
+    every_lane = F.expr("explode(sequence(0L, _lanes - 1))")
+    left, right = (
+        spread(lookup_join(side, lanes, [key]).withColumn("_lane", lane), key, "_lane")
+        for side, lane in ((left, own_lane), (right, every_lane))
+    )
+    return left.join(right, [key, "_lane"]).drop("_lanes", "_lane")
+
+
 def asof_join(
     facts: DataFrame,
     versions: DataFrame,

@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesflow.frames import spread
 from salesflow.operators.joins import lookup_join
 from salesflow.operators.ranking import top_per_group
 from salesflow.scratch import materialize
 
+# A task pairs this many items of a basket with those after them.
+_STRIP = 64
+
 
 def frequent_pairs(baskets: DataFrame, min_baskets: int) -> DataFrame:
     """Return the pairs ``item_a`` < ``item_b`` that at least ``min_baskets`` baskets hold.
@@ -29,16 +33,21 @@ def frequent_pairs(baskets: DataFrame, min_baskets: int) -> DataFrame:
         .groupBy("basket.basket")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
-    candidates = (
-        pairable.selectExpr("items", "posexplode(items) AS (place, item_a)")
-        .selectExpr("item_a", "explode(slice(items, place + 2, size(items))) AS item_b")
-        .groupBy("item_a", "item_b")
-        .count()
-    )
+    candidates = pairs_within(pairable).groupBy("item_a", "item_b").count()
     for side in "ab":
         of_side = items.toDF(*(f"{name}_{side}" for name in items.columns))
         candidates = lookup_join(candidates, of_side, [f"item_{side}"])
-    return _add_baskets_set_aside(candidates, members).where(f"together >= {min_baskets}")
+    return _add_baskets_set_aside(candidates, members, min_baskets)
+
+
+def pairs_within(baskets: DataFrame) -> DataFrame:
+    """List the pairs in each basket's sorted ``items``; a large basket is shared among tasks."""
+    strips = baskets.selectExpr("*", f"explode(sequence(1, size(items), {_STRIP})) AS strip")
+    return (
+        spread(strips, "basket", "strip")
+        .selectExpr("*", f"posexplode(slice(items, strip, {_STRIP})) AS (place, item_a)")
+        .selectExpr("item_a", "explode(slice(items, strip + place + 1, size(items))) AS item_b")
+    )
 
 
 def _frequent_items(members: DataFrame, min_baskets: int) -> DataFrame:
@@ -53,23 +62,32 @@ def _frequent_items(members: DataFrame, min_baskets: int) -> DataFrame:
         "item",
         "count AS baskets",
         "largest[0] AS largest_kept",
-        f"slice(largest.basket, 2, {min_baskets}) AS set_aside",
+        f"slice(largest, 2, {min_baskets}) AS set_aside",
     )
 
 
-def _add_baskets_set_aside(candidates: DataFrame, members: DataFrame) -> DataFrame:
-    """Complete the counts. All that is missing was set aside by the item that keeps less."""
+def _add_baskets_set_aside(pairs: DataFrame, members: DataFrame, min_baskets: int) -> DataFrame:
+    """Complete the counts of the pairs that can still reach ``min_baskets``.
+
+    A basket that both items set aside holds both. One that only one item set aside has to be looked
+    up, unless it is so large that the other would have set it aside too.
+    """
     pair = ["item_a", "item_b", "baskets_a", "baskets_b"]
-    a_keeps_less = "largest_kept_a < largest_kept_b"
-    probes = candidates.selectExpr(
-        *pair,
-        "count",
-        f"IF({a_keeps_less}, item_b, item_a) AS item",
-        f"explode_outer(IF({a_keeps_less}, set_aside_a, set_aside_b)) AS basket",
+    probes = (
+        pairs.selectExpr(
+            *pair,
+            "count + size(array_intersect(set_aside_a.basket, set_aside_b.basket)) AS certain",
+            """concat(filter(set_aside_a, basket -> basket <= largest_kept_b),
+                filter(set_aside_b, basket -> basket <= largest_kept_a)).basket AS possible""",
+            "IF(largest_kept_a < largest_kept_b, item_b, item_a) AS item",
+        )
+        .where(f"certain + size(possible) >= {min_baskets}")
+        .withColumn("basket", F.explode_outer("possible"))
     )
     held = members.selectExpr("item", "basket.basket", "true AS held")
     return (
         lookup_join(probes, held, ["item", "basket"])
         .groupBy(*pair)
-        .agg((F.max("count") + F.count("held")).alias("together"))
+        .agg((F.max("certain") + F.count("held")).alias("together"))
+        .where(f"together >= {min_baskets}")
     )

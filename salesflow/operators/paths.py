@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.operators.joins import lookup_join
+from salesflow.operators.joins import fan_out_join, lookup_join
 from salesflow.scratch import materialize_and_count
 
 _ENDS = ("source", "target")
@@ -25,7 +25,7 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
     while at_reach:
         heads = paths.where(f"hops = {reach}").selectExpr("source", "target AS via")
         tails = paths.selectExpr("source AS via", "target", f"hops + {reach} AS hops")
-        longer = heads.join(tails, "via").where("source != target").drop("via")
+        longer = fan_out_join(heads, tails, "via").where("source != target").drop("via")
         reach *= 2
         paths, at_reach = materialize_and_count(
             paths.unionByName(longer).groupBy("source", "target").agg(F.min("hops").alias("hops")),

@@ -1,77 +1,71 @@
-"""A census of the field paths and JSON types in schemaless documents, at any depth."""
+"""The field paths and JSON types that occur in schemaless documents, held as variants."""
 
-import json
-from collections import defaultdict
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    int: "number",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
+_MEMBERS = "try_cast(node.value AS MAP<STRING, VARIANT>)"
+_ELEMENTS = "try_cast(node.value AS ARRAY<VARIANT>)"
+_NODES = "ARRAY<STRUCT<path: STRING, value: VARIANT>>"
 
-_TALLY = """path STRING, json_type STRING, occurrences BIGINT, documents BIGINT,
-    first_micros BIGINT, last_micros BIGINT"""
+# One level of a document: each node's path and type, and the nodes below it.
+_OPENED = f"""transform(
+    transform(walk.level, node -> (
+        node.path AS path, node.value AS value, {_MEMBERS} AS members, {_ELEMENTS} AS elements)),
+    node -> named_struct(
+        'seen', named_struct('path', node.path, 'json_type', CASE
+            WHEN node.members IS NOT NULL THEN 'object' WHEN node.elements IS NOT NULL THEN 'array'
+            ELSE decode(schema_of_variant(node.value),
+                'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'number') END),
+        'below', coalesce(
+            transform(map_entries(node.members), member -> (
+                concat_ws('.', node.path, member.key) AS path, member.value AS value)),
+            transform(node.elements, element -> (node.path || '[]' AS path, element AS value)),
+            array())))"""
 
+# A document has at most one level more than it has opening brackets.
+_WALK = f"""aggregate(
+    sequence(0, regexp_count(json_text, r'[\\[{{]')),
+    CAST((array((NULL, doc)), array())
+        AS STRUCT<level: {_NODES}, seen: ARRAY<STRUCT<path: STRING, json_type: STRING>>>),
+    (walk, _) -> IF(size(walk.level) = 0, walk, transform(array({_OPENED}), opened -> (
+        flatten(opened.below) AS level, concat(walk.seen, opened.seen) AS seen))[0]),
+    walk -> array_sort(walk.seen))"""
 
-def field_census(objects: DataFrame, column: str, addressable_only: bool = False) -> DataFrame:
-    """Count values and documents per ``path`` and ``json_type``, with the span of ``arrived_at``.
 
-    ``column`` holds the text of JSON objects. A path joins field names by dots and adds ``[]`` for
-    an array; the root's is null. With ``addressable_only``, whatever a dotted path cannot reach is
-    left out: array elements, and fields with a dot in their name.
+def field_census(objects: DataFrame) -> DataFrame:
+    """Count values and documents per ``path`` and ``json_type``, with the span of ``arrived_at``.
 
-    Spark has no expression that descends to any depth, so each task walks its own documents and
-    hands on only a tally per Arrow batch.
+    ``objects`` are decoded JSON objects. A path joins field names by dots and adds ``[]`` for an
+    array; the root's is null. Each document is walked level by level, to any depth, within its own
+    row, so only tallies are shuffled.
     """
-
-    def find_holders(texts: list[str]) -> dict[tuple, list[int]]:
-        """List for each path and type the row number of every such value."""
-        holders, decoder = defaultdict(list), json.JSONDecoder()
-        for row, text in enumerate(texts):
-            values = [(None, decoder.raw_decode(text.lstrip())[0])]
-            for path, value in values:
-                json_type = JSON_TYPES[type(value)]
-                holders[path, json_type].append(row)
-                if json_type == "object":
-                    prefix = "" if path is None else f"{path}."
-                    values += [
-                        (prefix + name, child)
-                        for name, child in value.items()
-                        if not (addressable_only and "." in name)
-                    ]
-                elif json_type == "array" and not addressable_only:
-                    values += [(f"{path}[]", child) for child in value]
-        return holders
-
-    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            micros, tallies = batch["micros"].to_numpy(), []
-            for (path, json_type), rows in find_holders(batch[column].tolist()).items():
-                times = micros[np.unique(rows)]
-                valid_path = path and path.encode(errors="replace").decode()
-                tallies.append(
-                    (valid_path, json_type, len(rows), len(times), times.min(), times.max())
-                )
-            yield pd.DataFrame(tallies)
-
+    marked = """transform(seen, (value, i) -> (
+        value.path AS path, value.json_type AS json_type, NOT value <=> get(seen, i - 1) AS new))"""
     return (
-        objects.selectExpr(column, "unix_micros(arrived_at) AS micros")
-        .mapInPandas(tally, _TALLY)
+        objects.selectExpr("arrived_at", f"explode(array({_WALK})) AS seen")
+        .selectExpr("arrived_at", f"inline({marked})")
         .groupBy("path", "json_type")
         .agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.sum("documents").alias("documents"),
-            F.timestamp_micros(F.min("first_micros")).alias("first_seen"),
-            F.timestamp_micros(F.max("last_micros")).alias("last_seen"),
+            F.count("*").alias("occurrences"),
+            F.count_if("new").alias("documents"),
+            F.min("arrived_at").alias("first_seen"),
+            F.max("arrived_at").alias("last_seen"),
         )
     )
+
+
+def path_presence(objects: DataFrame, paths: DataFrame) -> DataFrame:
+    """Count the objects in which each dotted ``path`` is ``present``; null stands for the root.
+
+    Only those paths are descended, and arrays are not entered. Absent paths get no row.
+    """
+    # Variant paths cannot spell every name, so unusual ones are looked up member by member.
+    value = r"""IF(path RLIKE r'^\w++(\.\w++)*+\z', try_variant_get(doc, '$.' || path), aggregate(
+        split(path, r'\.'), doc, (node, name) -> try_cast(node AS MAP<STRING, VARIANT>)[name]))"""
+    found = f"array_append(filter(paths, path -> {value} IS NOT NULL), string(NULL))"
+    return (
+        objects.withColumn("paths", paths.agg(F.collect_set("path")).scalar())
+        .selectExpr(f"explode({found}) AS path")
+        .groupBy("path")
+        .agg(F.count("*").alias("present"))
+    )

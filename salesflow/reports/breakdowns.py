@@ -7,6 +7,7 @@ from salesflow.functions.money import cents, from_cents, money_sum
 from salesflow.functions.times import millis_day
 from salesflow.operators.joins import lookup_join
 from salesflow.operators.sequences import scan, total_before
+from salesflow.scratch import materialize
 from salesflow.sources.tables import read_table
 
 _ATTRIBUTED = "salesman IS NOT NULL AND country IS NOT NULL"
@@ -21,7 +22,7 @@ def best_salesman_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     Only rows that name both a salesman and a country count, also towards ``country_amount``.
     ``share`` is null where that is 0.
     """
-    totals = (
+    totals = materialize(
         read_table(spark, data_dir, "stored_results")
         .where(_ATTRIBUTED)
         .groupBy("country", "salesman")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from salesflow.frames import stored_bytes
 from salesflow.schemas import TABLES
-from salesflow.storage.files import size_in_bytes
 
 # Compressed payload bytes per core: below the first a further task is not worth its start-up,
 # and above the second the table has enough row groups to keep the cores busy as it is.
@@ -31,7 +31,7 @@ def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     rows = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    size = size_in_bytes(spark, table_location(data_dir, name))
+    size = stored_bytes(rows)
     tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
     if tasks < 2 or size > cores * _WELL_SPLIT_BYTES_PER_CORE:
         return rows

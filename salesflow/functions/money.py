@@ -16,6 +16,11 @@ def cents(amount: str) -> Column:
     return F.expr(_CENTS.format(amount))
 
 
+def whole_cents(amount: str) -> str:
+    """SQL: the amount in whole cents, halves away from zero."""
+    return f"round({_CENTS.format(amount)})"
+
+
 def from_cents(total: str) -> Column:
     """Cents as an amount rounded to whole cents, halves away from zero."""
     return F.expr(f"round(round({total}, 4)) / 100")

@@ -3,7 +3,6 @@
 import argparse
 import json
 import logging
-import os
 import signal
 from collections.abc import Sequence
 from contextlib import suppress
@@ -15,14 +14,11 @@ from salesflow.lineage.reporting import read_events
 from salesflow.manual import manual, section, summary
 from salesflow.plans.product_poll import poll_products
 from salesflow.session import build_session
-from salesflow.sources.database import append_missing_rows, read_rows_above
+from salesflow.sources.database import append_missing_rows, login, read_rows_above
 from salesflow.sources.tables import read_table
 from salesflow.sources.topics import Topic
 from salesflow.streaming.catalog import STREAMS
 
-# JDBC properties and the environment variables that hold them, off the command line.
-DATABASE_LOGIN = {"user": "SALESFLOW_DB_USER", "password": "SALESFLOW_DB_PASSWORD"}
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the arguments and run the command they name."""
@@ -123,7 +119,7 @@ def _poll_products(args: argparse.Namespace) -> None:
     topic = Topic(spark, args.topic)
     stop = _stop_signal() if args.pause else None
     while True:
-        rows = read_rows_above(spark, args.url, args.table, topic.last_batch(), _login())
+        rows = read_rows_above(spark, args.url, args.table, topic.last_batch(), login())
         poll_products(rows, topic, **dict(args.set))
         if stop is None or stop.wait(args.pause):
             return
@@ -132,7 +128,7 @@ def _poll_products(args: argparse.Namespace) -> None:
 def _export_results(args: argparse.Namespace) -> None:
     """Copy the result rows that a database table lacks into it."""
     results = read_table(build_session(), args.data, "stored_results")
-    append_missing_rows(results, args.url, args.table, args.above, _login())
+    append_missing_rows(results, args.url, args.table, args.above, login())
 
 
 def _export_lineage(args: argparse.Namespace) -> None:
@@ -153,7 +149,3 @@ def _setting(text: str) -> tuple[str, object]:
     with suppress(ValueError):
         return name, json.loads(value)
     return name, value
-
-
-def _login() -> dict[str, str]:
-    return {name: os.environ[key] for name, key in DATABASE_LOGIN.items() if key in os.environ}

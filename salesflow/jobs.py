@@ -21,7 +21,6 @@ from salesflow.models.segments import seller_segments
 from salesflow.monitoring.alerts import connector_incidents, poll_time_spikes
 from salesflow.monitoring.dashboard import connector_dashboard, connector_status, metric_downsample
 from salesflow.monitoring.logs import invoice_trace_from_logs, select_container_logs
-from salesflow.monitoring.taps import record_tap_counts
 from salesflow.monitoring.templates import log_message_templates
 from salesflow.monitoring.topics import topic_delivery_health
 from salesflow.plans.end_to_end import sales_end_to_end
@@ -36,6 +35,7 @@ from salesflow.plans.repairs import late_product_repair, late_seller_repair
 from salesflow.plans.result_upkeep import result_archive_by_day, salesman_totals_incremental
 from salesflow.plans.salvage import rejected_invoice_salvage
 from salesflow.plans.seller_history import seller_history
+from salesflow.plans.warehouse import sales_warehouse_load
 from salesflow.quality.cities import city_name_resolution
 from salesflow.quality.invoices import duplicate_invoices, invoice_field_profile, invoice_validation
 from salesflow.quality.products import catalog_drift, unknown_skus
@@ -64,6 +64,7 @@ from salesflow.reports.estimates import (
     approx_rolling_active_parties,
 )
 from salesflow.reports.leaderboards import results_listing, top_sales_per_city, top_salesman_country
+from salesflow.reports.months import buyer_cohort_retention, receivables_rollforward
 from salesflow.reports.networks import circular_invoicing, trading_groups
 from salesflow.reports.products import (
     category_sales_monthly,
@@ -80,12 +81,16 @@ from salesflow.streaming.aggregates import (
     lookup_rates_stream,
 )
 from salesflow.streaming.consumer import result_consumer_stream
-from salesflow.streaming.end_to_end import sales_end_to_end_stream
+from salesflow.streaming.end_to_end import (
+    configured_site_flow_stream,
+    sales_end_to_end_stream,
+    stage_telemetry_stream,
+)
 from salesflow.streaming.grace import seller_grace_lookup_stream
 from salesflow.streaming.ingest import invoice_file_ingest, seller_soap_ingest
 from salesflow.streaming.losses import lost_invoices_stream
 from salesflow.streaming.monitoring import counter_rates_stream, log_error_bursts_stream
-from salesflow.streaming.processor import invoice_processor_stream
+from salesflow.streaming.processor import invoice_processor_stream, record_tap_counts
 from salesflow.streaming.resends import invoice_dedup_stream
 from salesflow.streaming.upserts import (
     invoice_state_upsert_stream,
@@ -98,6 +103,7 @@ SUBJECTS = {
     "The whole flow": (
         sales_end_to_end,
         sales_end_to_end_stream,
+        configured_site_flow_stream,
     ),
     "Stages of the flow": (
         invoice_file_ingest,
@@ -127,6 +133,7 @@ SUBJECTS = {
         invoice_state_upsert_stream,
         salesman_totals_incremental,
         result_archive_by_day,
+        sales_warehouse_load,
     ),
     "Sales reports": (
         top_sales_per_city,
@@ -138,12 +145,14 @@ SUBJECTS = {
         sales_rollup,
         city_sales_daily_trend,
         salesman_monthly_rank,
+        buyer_cohort_retention,
     ),
     "Accounting": (
         net_city_sales_by_currency,
         implied_exchange_rates,
         city_sales_in_usd,
         receivables_aging,
+        receivables_rollforward,
         days_to_payment,
         seller_reported_vs_invoiced,
         audit_sample,
@@ -204,6 +213,7 @@ SUBJECTS = {
         connector_incidents,
         poll_time_spikes,
         record_tap_counts,
+        stage_telemetry_stream,
         lookup_rates_stream,
         topic_delivery_health,
     ),

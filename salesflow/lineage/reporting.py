@@ -22,7 +22,9 @@ from salesflow.scratch import new_folder
 from salesflow.sources import topics
 from salesflow.sources.tables import read_payloads, read_table
 from salesflow.storage.files import FolderWriter, exists
+from salesflow.storage.tables import Origin
 
+NAMESPACE = "salesflow"
 EVENTS_SCHEMA = f"{schemas.LINEAGE_EVENTS}, offset_no BIGINT"
 
 logger = logging.getLogger(__name__)
@@ -55,9 +57,9 @@ _CATALOG = Dataset("product_rows", schemas.PRODUCT_ROWS)
 _REQUESTS = Dataset("seller_messages", schemas.SELLER_REQUESTS)
 _RESULT_TABLE = Dataset("mydb.result_entity", schemas.RESULT_TABLE)
 
-FILE_INGEST = Job("invoice-file-ingest", (_FILES,), (_INVOICES,))
-PRODUCT_INGEST = Job("product-table-ingest", (_CATALOG,), (_PRODUCTS,))
-SELLER_INGEST = Job("seller-soap-ingest", (_REQUESTS,), (_SELLERS,))
+FILE_INGEST = Job("invoices-file-connector", (_FILES,), (_INVOICES,))
+PRODUCT_INGEST = Job("products-jdbc-connector", (_CATALOG,), (_PRODUCTS,))
+SELLER_INGEST = Job("sellers-webservice-connector", (_REQUESTS,), (_SELLERS,))
 PROCESSOR = Job("invoice-stream-processor", (_INVOICES, _SELLERS, _PRODUCTS), (_RESULTS,))
 CONSUMER = Job("result-consumer", (_RESULTS,), (_RESULT_TABLE,))
 
@@ -69,7 +71,7 @@ class RunReporter:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str | None, job: Job, namespace: str = "salesflow"
+        self, spark: SparkSession, folder: str | None, job: Job, namespace: str = NAMESPACE
     ):
         self.run_id: str | None = None
         self._spark = spark
@@ -83,13 +85,13 @@ class RunReporter:
         self.run_id = str(uuid.uuid4())
         self._report_boundary("START")
 
-    def handled(self, records: DataFrame, batch: int | None = None) -> None:
+    def handled(self, records: DataFrame, origin: Origin | None = None) -> None:
         """Report one event per record, for the whole run or for one batch of a stream.
 
         A batch that an earlier run of the job has reported is left as it is.
         """
-        name = f"{self.run_id}-RUNNING" if batch is None else f"{self._job.name}-{batch}"
-        self._report(name, "RUNNING", records)
+        source = f"{origin.writer}-{origin.batch}" if origin else self.run_id
+        self._report(f"{self._job.name}-{source}", "RUNNING", records)
 
     def complete(self) -> None:
         """Report the end of the run, with the fields of its datasets."""

@@ -45,16 +45,22 @@ def select_container_logs(
     return select_logs(read_table(spark, data_dir, "log_lines"), labels, since, until)
 
 
-def invoice_steps(lines: DataFrame) -> DataFrame:
-    """Return the lines that report a ``step``, enriched or stored, for an ``invoice_id``."""
-    return lines.where(f"contains(line, ' invoice=') AND line RLIKE {_INVOICE_STEP}").selectExpr(
+def with_invoice_step(lines: DataFrame) -> DataFrame:
+    """Add the ``step``, enriched or stored, that a line reports for an ``invoice_id``, if any."""
+    reported = f"nullif(regexp_extract(line, {_INVOICE_STEP}, 1), '')"
+    return lines.selectExpr(
         "ts",
         "line",
-        f"regexp_extract(line, {_INVOICE_STEP}, 1) AS step",
-        "substring_index(line, '=', -1) AS invoice_id",
+        f"IF(contains(line, ' invoice='), {reported}, NULL) AS step",
+        "IF(step IS NULL, NULL, substring_index(line, '=', -1)) AS invoice_id",
     )
 
 
+def invoice_steps(lines: DataFrame) -> DataFrame:
+    """Return the lines that report a step."""
+    return with_invoice_step(lines).where("step IS NOT NULL")
+
+
 def invoice_trace_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each invoice through the logs, to find lost rows, double inserts and delays.
 

@@ -1,71 +1,84 @@
 """Metrics of the library's own stages, in the form that the dashboard and the alerts read."""
 
 import time
-from collections.abc import Iterable
-from functools import reduce
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salesflow.frames import literal_frame, run_together
+from salesflow.functions.times import utc_day
 from salesflow.monitoring.series import ERROR_COUNTER, POLL_TIME, RUNNING_RATIO, WRITE_COUNTER
 from salesflow.schemas import METRIC_SAMPLES
 from salesflow.sources.tables import table_location
-from salesflow.storage.tables import BatchTable
+from salesflow.storage.files import make_folder
+from salesflow.storage.tables import Origin, SharedTable
 
-_COUNTS = "counted_at TIMESTAMP, stage STRING, records BIGINT, errors BIGINT"
+_STAGE = ["job_namespace", "job_name"]
+_COUNTERS = ["records_in", "written", "errors"]
+_COUNTS = """job_namespace STRING, job_name STRING, day DATE, records_in BIGINT, written BIGINT,
+    errors BIGINT"""
 
 
 class StageMetrics:
-    """Records after each batch what every stage handled.
+    """Records after each batch what one stage took in and wrote, in a folder that stages share.
 
-    ``counts`` has the batch's records and errors per stage. ``samples`` shows each stage as a
-    connector: its counters are the running totals, its poll time is how long the batch took, and
-    its running ratio is the share of the time since the batch before that this one took up.
+    ``counts`` has the batch's numbers by day of arrival. ``samples`` shows the stage as a connector
+    whose task is the namespace: its counters are the running totals, its poll time is how long the
+    stage took for the batch, and its running ratio that time's share since its batch before.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.counts = BatchTable(spark, f"{folder}/stage_counts", _COUNTS)
-        self.samples = BatchTable(spark, table_location(folder, "metric_samples"), METRIC_SAMPLES)
+    def __init__(self, spark: SparkSession, folder: str, namespace: str, stage: str):
+        own = f"site={quote(namespace, safe='')}/stage={stage}"
+        self.counts = SharedTable(spark, f"{folder}/stage_counts/{own}", _COUNTS)
+        samples = table_location(folder, "metric_samples")
+        self.samples = SharedTable(spark, f"{samples}/{own}", METRIC_SAMPLES)
+        self._spark = spark
+        self._namespace = namespace
+        self._stage = stage
         self._idle_since = time.monotonic()
 
-    def record(
-        self, batch: int, outputs: Iterable[tuple[str, BatchTable, str]], started: float
-    ) -> None:
-        """Count a stored batch, which was ``started`` at that reading of the monotonic clock.
+    def record(self, origin: Origin, taken: DataFrame, written: DataFrame, busy: float) -> None:
+        """Count a batch that took ``busy`` seconds. Rows have ``arrived_at``, and taken ``failed``.
 
-        Each of ``outputs`` is a stage's name, a table it writes, and SQL that picks its errors.
+        ``written`` is read back from the stage's output, so a record that was dropped shows.
         """
-        now = time.monotonic()
-        handled = (
-            table.read([batch]).selectExpr(f"'{stage}' AS stage", f"{failed} AS failed")
-            for stage, table, failed in outputs
+        both = taken.selectExpr("arrived_at", "1", "0", "int(failed)").union(
+            written.selectExpr("arrived_at", "0", "1", "0")
         )
-        counts = (
-            reduce(DataFrame.unionByName, handled)
-            .groupBy("stage")
-            .agg(F.count("*").alias("records"), F.count_if("failed").alias("errors"))
+        by_day = _summed(both.toDF("at", *_COUNTERS), utc_day("at").cast("string").alias("day"))
+        stage = dict(zip(_STAGE, (self._namespace, self._stage)))
+        days = [stage | row.asDict() for row in by_day.collect()]
+        counts = literal_frame(self._spark, days, _COUNTS)
+        run_together(
+            self._spark,
+            lambda: self.counts.append_from(origin, lambda: counts),
+            lambda: self.samples.append_from(origin, lambda: self._samples(days, busy)),
         )
-        self.counts.append(batch, counts.withColumn("counted_at", F.current_timestamp()))
-        busy, elapsed = now - started, now - self._idle_since
-        self.samples.append(batch, self._samples(batch, 1000 * busy, busy / elapsed))
-        self._idle_since = now
+        self._idle_since = time.monotonic()
 
-    def _samples(self, batch: int, poll_time_ms: float, running_ratio: float) -> DataFrame:
-        so_far = self.samples.before(batch).selectExpr(
-            "connector AS stage",
-            f"IF(metric = '{WRITE_COUNTER}', reading, 0) AS records",
-            f"IF(metric = '{ERROR_COUNTER}', reading, 0) AS errors",
-        )
-        readings = f"""stack(4, '{WRITE_COUNTER}', records, '{ERROR_COUNTER}', errors,
-            '{POLL_TIME}', {poll_time_ms}D, '{RUNNING_RATIO}', {running_ratio}D)"""
-        return (
-            so_far.unionByName(self.counts.read([batch]).drop("counted_at"))
-            .groupBy(F.col("stage").alias("connector"))
-            .agg(F.sum("records").alias("records"), F.sum("errors").alias("errors"))
-            .selectExpr(
-                "current_timestamp() AS ts",
-                "connector",
-                "'0' AS task",
-                f"{readings} AS (metric, reading)",
-            )
-        )
+    def _samples(self, days: list[dict], busy: float) -> DataFrame:
+        last = self.samples.read(self.samples.batches()[-1:])
+        so_far = dict(last.select("metric", "reading").collect())
+        readings = {
+            WRITE_COUNTER: so_far.get(WRITE_COUNTER, 0) + sum(day["written"] for day in days),
+            ERROR_COUNTER: so_far.get(ERROR_COUNTER, 0) + sum(day["errors"] for day in days),
+            POLL_TIME: 1000 * busy,
+            RUNNING_RATIO: busy / (time.monotonic() - self._idle_since),
+        }
+        series = {"connector": self._stage, "task": self._namespace}
+        rows = [series | {"metric": name, "reading": value} for name, value in readings.items()]
+        return literal_frame(self._spark, rows, METRIC_SAMPLES).withColumn("ts", F.now())
+
+
+def daily_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum the counts that stages recorded in ``folder`` by day, and add running totals."""
+    make_folder(spark, f"{folder}/stage_counts")
+    days = _summed(spark.read.schema(_COUNTS).parquet(f"{folder}/stage_counts"), *_STAGE, "day")
+    so_far = Window.partitionBy(*_STAGE).orderBy("day")
+    return days.withColumns({f"{name}_total": F.sum(name).over(so_far) for name in _COUNTERS[1:]})
+
+
+def _summed(counts: DataFrame, *keys) -> DataFrame:
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTERS)
+    return counts.groupBy(*keys).agg(*sums)

@@ -2,21 +2,17 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from salesflow.frames import literal_frame
-from salesflow.records.invoices import with_invoice_fields
-from salesflow.scratch import materialize, new_folder
-from salesflow.sources.tables import read_payloads
-
 COUNTS_SCHEMA = "tap STRING, status STRING, records BIGINT, keyless BIGINT, payload_bytes BIGINT"
 
 
 class Tap:
     """Counts the messages that flow through it during one action. It keeps no payload or key.
 
-    ``statuses`` maps each status to count to its SQL condition.
+    ``statuses`` maps each status to count to its SQL condition. Messages have a ``msg_key``, and
+    the ``payload_bytes`` with which they entered the job.
     """
 
     def __init__(self, name: str, statuses: Mapping[str, str]):
@@ -30,7 +26,7 @@ class Tap:
             F.expr(f"""struct(
                 count_if({condition}) AS records,
                 count_if(({condition}) AND msg_key IS NULL) AS keyless,
-                nvl(sum(IF({condition}, octet_length(payload), 0)), 0) AS payload_bytes
+                nvl(sum(IF({condition}, payload_bytes, 0)), 0) AS payload_bytes
             )""").alias(status)
             for status, condition in self._statuses.items()
         ]
@@ -38,30 +34,6 @@ class Tap:
 
     def counts(self) -> list[dict]:
         """Return one row of counts per status, once the action has run."""
-        seen = self._observation.get
-        return [
-            {"tap": self._name, "status": name, **seen[name].asDict()} for name in self._statuses
-        ]
-
-
-def record_tap_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Count the messages that enter the processor, and those that leave it by status.
-
-    Three rows: ALL that came in, and the PROCESSED and ERROR ones that went out, which add up to it
-    if nothing was lost. The messages go on to ``records`` in ``output_dir``, and the counts, which
-    hold no payloads or ssns, to ``metrics``.
-    """
-    output_dir = output_dir or new_folder(spark, "tapped")
-    entering = Tap("in", {"ALL": "true"})
-    leaving = Tap("out", {status: f"status = '{status}'" for status in ("PROCESSED", "ERROR")})
-
-    messages = entering.watch(read_payloads(spark, data_dir, "invoice_messages"))
-    judged = with_invoice_fields(messages).selectExpr(
-        *messages.columns, "IF(is_invoice, 'PROCESSED', 'ERROR') AS status"
-    )
-    leaving.watch(judged).write.parquet(f"{output_dir}/records")
-
-    counts = literal_frame(spark, entering.counts() + leaving.counts(), COUNTS_SCHEMA)
-    return materialize(counts, f"{output_dir}/metrics")
+        seen = {name: counts.asDict() for name, counts in self._observation.get.items()}
+        none = {"records": 0, "keyless": 0, "payload_bytes": 0}
+        return [{"tap": self._name, "status": s, **seen.get(s, none)} for s in self._statuses]

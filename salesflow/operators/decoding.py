@@ -10,7 +10,8 @@ _LEADING_SPACE = r"^[ \t\r\n]*"
 def parse(rows: DataFrame, column: str = "payload") -> DataFrame:
     """Add ``doc``, the JSON value that ``column`` starts with, or null if there is none.
 
-    Of a repeated field name the last one counts.
+    Of a repeated field name the last one counts. A number or literal that runs on into other
+    text, such as ``12x`` or ``truex``, is no value.
     """
     _allow_repeated_fields(rows.sparkSession)
     # The generator keeps the optimizer from copying the parser into every filter on the result.

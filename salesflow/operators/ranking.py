@@ -12,6 +12,7 @@ LOG_ORDER = ("arrived_at", "offset_no")
 
 # monotonically_increasing_id() is the partition number times this, plus the row's place in it.
 _IDS_PER_PARTITION = 2**33
+_RANGE_BITS = 18
 
 
 def last_row(columns: Sequence[str], order: Sequence[str] = LOG_ORDER) -> Column:
@@ -50,8 +51,24 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return ordered.selectExpr(f"{first} + _id % {_IDS_PER_PARTITION} AS position", *rows.columns)
 
 
+def with_position_by_number(rows: DataFrame, number: str) -> DataFrame:
+    """Add ``position``, from 1 in the order of a whole number that few rows share.
+
+    Rows are counted per fixed range of that number and numbered within their range. Fixed ranges
+    come out the same every time, so nothing has to be stored; ``rows`` is read twice.
+    """
+    ranged = rows.withColumn("_range", F.zeroifnull(F.shiftright(number, _RANGE_BITS)))
+    up_to = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    before = ranged.groupBy("_range").count().select("_range", up_to.alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(number))
+    numbered = ranged.withColumn("_within", within).join(before, "_range")
+    return numbered.selectExpr("_before + _within AS position", *rows.columns)
+
+
 def cut_points(rows: DataFrame, column: Column | str, parts: int) -> list[int]:
     """Return rising values that cut the rows into about equal parts. Times are epoch seconds."""
+    if parts < 2:
+        return []
     values = rows.select(column).toDF("value").selectExpr("bigint(value) AS value")
     shares = [part / parts for part in range(1, parts)]
-    return sorted({int(cut) for cut in values.approxQuantile("value", shares, 0.01)})
+    return sorted({int(cut) for cut in values.approxQuantile("value", shares, 0.03 / parts)})

@@ -5,27 +5,31 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.frames import run_together
+from salesflow.frames import cached, run_together
+from salesflow.operators.decoding import decode
 from salesflow.records.enrichment import (
+    RECORD_SCHEMA,
+    for_enrichment,
     lookup_versions,
     lookups_in,
     match_on_arrival,
     result_messages,
 )
-from salesflow.records.files import accepted_messages, with_file_outcome
+from salesflow.records.files import FILE_PATTERN
 from salesflow.records.products import catalog_versions
-from salesflow.records.sellers import requests_to_messages, seller_versions
+from salesflow.records.sellers import SELLER_DETAILS, requests_to_messages, seller_versions
 from salesflow.reports.leaderboards import for_export, leaderboard
-from salesflow.schemas import INVOICE_FILES
+from salesflow.schemas import INVOICE_FILES, MESSAGES
 from salesflow.scratch import new_folder, short_lived_scratch
 from salesflow.sources.tables import read_payloads, read_table
 from salesflow.sources.topics import Topic
-from salesflow.storage.tables import BatchTable, VersionedTable
-from salesflow.streaming.consumer import ResultConsumer
+from salesflow.storage.tables import BatchTable, Origin, VersionedTable
+from salesflow.streaming.consumer import ResultConsumer, result_rows
 
 REPORT_KEYS = {"city": ["city"], "salesman": ["salesman", "country"]}
 
-_INTAKE = f"{INVOICE_FILES}, outcome STRING, offset_no BIGINT"
+_WRITER = "SalesLoad"
+_AS_MESSAGE = {"file_name": "msg_key", "modified_at": "arrived_at", "content": "payload"}
 
 
 class SalesLoad:
@@ -35,41 +39,45 @@ class SalesLoad:
     that batch. So it can be run again after a failure, on the same input, or with more files.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._intake = Topic(spark, f"{folder}/intake", _INTAKE)
+    def __init__(self, spark: SparkSession, folder: str, accept_json_sellers: bool = False):
+        self._intake = Topic(spark, f"{folder}/intake", MESSAGES)
         self._consumer = ResultConsumer(spark, folder)
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", INVOICE_FILES)
-        self.records = Topic(spark, f"{folder}/records")
+        self.records = Topic(spark, f"{folder}/records", RECORD_SCHEMA)
         self.results = self._consumer.results
         self._spark = spark
         self._folder = folder
+        self._accept_json = accept_json_sellers
 
     def run(self, files: DataFrame, product_rows: DataFrame, requests: DataFrame) -> DataFrame:
         """Load the new files, publish both reports as JSON, and return them one below the other."""
-        new = with_file_outcome(files.join(self._intake.read(), "file_name", "anti"))
-        wanted = new.where("outcome != 'IGNORED'")
-        self._intake.append_with_new_offsets(self._intake.next_batch(), wanted)
-        versions = lookup_versions(
-            catalog_versions(product_rows), seller_versions(requests_to_messages(requests))
+        wanted = files.where(F.col("file_name").rlike(FILE_PATTERN)).withColumnsRenamed(_AS_MESSAGE)
+        new = wanted.join(self._intake.read(), "msg_key", "anti")
+        self._intake.append_with_new_offsets(self._intake.next_batch(), new)
+        sellers = seller_versions(
+            requests_to_messages(requests), (*SELLER_DETAILS, "format"), self._accept_json
         )
-        for batch in self._intake.batches(after=self.results.last_batch()):
-            with short_lived_scratch(self._spark):
-                self._process(batch, versions)
+        versions = lookup_versions(catalog_versions(product_rows), sellers)
+        last_loaded, _ = self.results.last_from(_WRITER)
+        for batch in self._intake.batches(after=last_loaded):
+            decoded = for_enrichment(decode(self._intake.read([batch])))
+            with short_lived_scratch(self._spark), cached(decoded):
+                self._process(batch, decoded, versions)
 
         reports = run_together(self._spark, *(partial(self._publish, name) for name in REPORT_KEYS))
         both = reports[0].unionByName(reports[1], allowMissingColumns=True)
         return both.select("report", "position", "city", "salesman", "country", "total_amount")
 
-    def _process(self, batch: int, versions: DataFrame) -> None:
-        files = self._intake.read([batch])
-        messages = accepted_messages(files, "offset_no")
+    def _process(self, batch: int, files: DataFrame, versions: DataFrame) -> None:
+        messages = files.where("parses")
+        broken = files.where("NOT parses").select(*_AS_MESSAGE.values()).toDF(*_AS_MESSAGE)
         matched = match_on_arrival(lookups_in(messages), versions)
         run_together(
             self._spark,
-            lambda: self.quarantine.append(batch, files.where("outcome = 'ERROR'")),
+            lambda: self.quarantine.append(batch, broken),
             lambda: self.records.append(batch, result_messages(messages, matched)),
         )
-        self._consumer.process(self._consumer.prepare(self.records.read([batch])), batch)
+        self._consumer.store(result_rows(self.records.read([batch])), Origin(_WRITER, batch))
 
     def _publish(self, name: str) -> DataFrame:
         report = leaderboard(self.results.read(), REPORT_KEYS[name])
@@ -82,7 +90,10 @@ class SalesLoad:
 
 
 def sales_end_to_end(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    accept_json_sellers: bool = False,
 ) -> DataFrame:
     """Take the stored files, catalog and SOAP requests to the result table and both reports.
 
@@ -94,7 +105,7 @@ def sales_end_to_end(
     Returns the reports one below the other, told apart by ``report``: sales per city, and sales per
     salesman and country, each numbered by ``position`` from the highest total down.
     """
-    return SalesLoad(spark, output_dir or new_folder(spark, "sales")).run(
+    return SalesLoad(spark, output_dir or new_folder(spark, "sales"), accept_json_sellers).run(
         read_payloads(spark, data_dir, "invoice_files"),
         read_table(spark, data_dir, "product_rows"),
         read_payloads(spark, data_dir, "seller_messages"),

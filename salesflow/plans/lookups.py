@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesflow.frames import cached
 from salesflow.functions import variants
+from salesflow.operators.decoding import decode
 from salesflow.operators.joins import asof_join
 from salesflow.records.enrichment import (
     ERROR_MESSAGE,
     WALL_CLOCK,
+    for_enrichment,
     lookup_status,
     lookup_versions,
     lookups_in,
@@ -15,7 +18,6 @@ from salesflow.records.enrichment import (
 )
 from salesflow.records.invoices import SKU, read_invoices, with_invoice_fields
 from salesflow.records.products import read_product_versions
-from salesflow.records.results import with_result_fields
 from salesflow.records.sellers import read_seller_versions
 from salesflow.scratch import materialize
 from salesflow.sources.tables import read_payloads
@@ -138,16 +140,14 @@ def replay_enriched_documents(
         read_product_versions(spark, data_dir), read_seller_versions(spark, data_dir)
     )
     messages = read_payloads(spark, data_dir, "invoice_messages")
-    records = result_messages(messages, match_latest(lookups_in(messages), versions))
-    return (
-        with_result_fields(materialize(records.drop("topic"), output_dir))
-        .where("status = 'PROCESSED'")
-        .selectExpr(
-            "offset_no",
-            "invoice_id AS original_invoice_id",
-            "seller_lookup_status",
-            "city AS seller_city",
-            "lines_found",
-            "payload AS record",
-        )
+    with cached(for_enrichment(decode(messages))) as decoded:
+        records = result_messages(decoded, match_latest(lookups_in(decoded), versions))
+        stored = materialize(records.drop("topic"), output_dir)
+    return stored.where("status = 'PROCESSED'").selectExpr(
+        "offset_no",
+        "invoice_id AS original_invoice_id",
+        "seller_lookup_status",
+        "city AS seller_city",
+        "lines_found",
+        "payload AS record",
     )

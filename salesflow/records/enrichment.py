@@ -1,8 +1,9 @@
 """Enrichment: one PROCESSED or ERROR record for every invoice message.
 
-Only the lookup keys of an invoice travel through the join with the product and seller versions.
-The matches are then gathered per message and written into the document, so the documents are
-shuffled at most once, and by their own id, which no hot seller or product can skew.
+An invoice is decoded once. Only its lookup keys travel through the join with the product and seller
+versions. The matches are then gathered per message and written into the document, so the documents
+are shuffled at most once, and by their own id, which no hot seller or product can skew. A record
+comes with its flat fields, so that nothing downstream has to parse it again.
 """
 
 from pyspark.sql import DataFrame
@@ -11,18 +12,24 @@ from pyspark.sql import functions as F
 from salesflow.functions import variants
 from salesflow.operators.joins import asof_join, lookup_join
 from salesflow.operators.ranking import LOG_ORDER, last_row
-from salesflow.records.invoices import IS_LINE, SKU, invoices_in, with_invoice_fields
-from salesflow.sources.topics import RESULT_TOPIC
+from salesflow.records.invoices import IS_LINE, SKU, with_fields_of_doc
+from salesflow.sources.topics import RESULT_TOPIC, TOPIC_SCHEMA
 
 VERSIONS_SCHEMA = """
     is_seller BOOLEAN, key STRING, arrived_at TIMESTAMP, offset_no BIGINT,
-    name STRING, category STRING, city STRING, country STRING"""
+    name STRING, category STRING, city STRING, country STRING, format STRING"""
+
+# ``source_offset`` is the invoice message's place in its own topic.
+RECORD_SCHEMA = f"""{TOPIC_SCHEMA}, source_offset BIGINT, processed_at BIGINT, status STRING,
+    invoice_id STRING, original_status STRING, total_amount DOUBLE, lines_found BIGINT,
+    lines_missed BIGINT, seller_ssn STRING, seller_lookup_status STRING, seller_format STRING,
+    salesman STRING, city STRING, country STRING"""
 
 WALL_CLOCK = "unix_millis(current_timestamp())"
 ERROR_MESSAGE = "IF(doc IS NULL, 'malformed_json', 'missing_invoice_id')"
 
 LOOKUP_KEYS = ("is_seller", "key")
-_DETAILS = ("name", "category", "city", "country")
+_DETAILS = ("name", "category", "city", "country", "format")
 
 
 def lookup_status(match: str) -> str:
@@ -33,19 +40,33 @@ def lookup_status(match: str) -> str:
 def lookup_versions(products: DataFrame, sellers: DataFrame) -> DataFrame:
     """Put product and seller versions into one table, so that one join serves both lookups."""
     of_products = products.selectExpr(
-        "false AS is_seller", "sku AS key", *LOG_ORDER, "name", "category"
+        "false AS is_seller", "sku AS key", *LOG_ORDER, "name", "category", "string(NULL) AS format"
     )
     of_sellers = sellers.selectExpr(
-        "true AS is_seller", "ssn AS key", *LOG_ORDER, "seller_name AS name", "city", "country"
+        "true AS is_seller", "ssn AS key", "seller_name AS name", "* EXCEPT (ssn, seller_name)"
     )
     return of_products.unionByName(of_sellers, allowMissingColumns=True)
 
 
-def lookups_in(messages: DataFrame) -> DataFrame:
+def for_enrichment(decoded: DataFrame) -> DataFrame:
+    """Keep of decoded messages what the next two steps read; cache this to spare a second parse."""
+    return with_fields_of_doc(decoded).selectExpr(
+        "offset_no",
+        "msg_key",
+        "arrived_at",
+        "doc",
+        "doc IS NOT NULL OR unwrapped AS parses",
+        "IF(is_invoice, NULL, payload) AS payload",
+        "octet_length(payload) AS payload_bytes",
+    )
+
+
+def lookups_in(decoded: DataFrame) -> DataFrame:
     """List what each invoice has to look up: its seller at ``place`` 0, then its items in order."""
     keys = f"concat(array(seller_ssn), coalesce(transform(items, item -> {SKU}), array()))"
     return (
-        invoices_in(messages)
+        with_fields_of_doc(decoded)
+        .where("is_invoice")
         .selectExpr("offset_no", "arrived_at", f"posexplode({keys}) AS (place, key)")
         .selectExpr("*", "place = 0 AS is_seller")
     )
@@ -62,22 +83,52 @@ def match_latest(lookups: DataFrame, versions: DataFrame) -> DataFrame:
     return lookup_join(lookups, latest, LOOKUP_KEYS)
 
 
-def result_messages(messages: DataFrame, matched: DataFrame, clock: str = WALL_CLOCK) -> DataFrame:
-    """Turn each invoice message into a message whose payload is its result record, as JSON.
+def result_messages(decoded: DataFrame, matched: DataFrame, clock: str = WALL_CLOCK) -> DataFrame:
+    """Turn each invoice message into a row of ``RECORD_SCHEMA``, whose payload is its JSON record.
 
     ``matched`` holds the messages' lookups with their versions. ``clock`` is SQL for the time of
     processing in epoch milliseconds.
     """
     details = ", ".join(f"version.{name}" for name in _DETAILS)
-    match = f"struct(place, {lookup_status('version')} AS status, {details})"
+    is_line = "place > 0 AND key IS NOT NULL AS is_line"
+    match = f"struct(place, {is_line}, {lookup_status('version')} AS status, {details})"
     in_order = F.expr(f"sort_array(collect_list({match})) AS matches")
-    joined = messages.join(matched.groupBy("offset_no").agg(in_order), "offset_no", "left")
-    return with_invoice_fields(joined).selectExpr(
+    joined = decoded.join(matched.groupBy("offset_no").agg(in_order), "offset_no", "left")
+
+    def lines_with(status: str) -> str:
+        lines = f"filter(matches, match -> match.is_line AND match.status = '{status}')"
+        return f"bigint(array_size({lines}))"
+
+    def own(detail: str) -> str:
+        return variants.text("doc", f"seller.seller_{detail}")
+
+    def of_seller(detail: str) -> str:
+        return f"coalesce(matches[0].{detail}, {own(detail)})"
+
+    of_invoices = {
+        "invoice_id": "invoice_id",
+        "original_status": "status",
+        "total_amount": "total",
+        "lines_found": lines_with("FOUND"),
+        "lines_missed": lines_with("NOT_FOUND"),
+        "seller_ssn": "seller_ssn",
+        "seller_lookup_status": f"nvl2(seller_ssn, matches[0].status, {own('lookup_status')})",
+        "seller_format": "matches[0].format",
+        "salesman": of_seller("name"),
+        "city": of_seller("city"),
+        "country": of_seller("country"),
+    }
+    return with_fields_of_doc(joined).selectExpr(
         f"'{RESULT_TOPIC}' AS topic",
         "offset_no",
         "msg_key",
         f"IF(is_invoice, {_processed_record(clock)}, {_error_record(clock)}) AS payload",
         "arrived_at",
+        "offset_no AS source_offset",
+        "payload_bytes",
+        f"{clock} AS processed_at",
+        "IF(is_invoice, 'PROCESSED', 'ERROR') AS status",
+        *(f"IF(is_invoice, {value}, NULL) AS {name}" for name, value in of_invoices.items()),
     )
 
 

@@ -70,7 +70,12 @@ def with_invoice_fields(messages: DataFrame) -> DataFrame:
     as ``lines`` (sku, quantity, unit_price) and as ``skus``. ``amount`` is the total, 0 if it is
     unusable. ``names_seller`` and ``names_buyer`` tell whether the ssn is a string with content.
     """
-    return derive(decode(messages), _TABLE_FIELDS | _WORKING_FIELDS)
+    return with_fields_of_doc(decode(messages))
+
+
+def with_fields_of_doc(decoded: DataFrame) -> DataFrame:
+    """Like ``with_invoice_fields``, for rows whose ``doc`` is decoded already."""
+    return derive(decoded, _TABLE_FIELDS | _WORKING_FIELDS)
 
 
 def invoices_in(messages: DataFrame) -> DataFrame:

@@ -44,12 +44,16 @@ def requests_to_messages(requests: DataFrame) -> DataFrame:
 def with_seller_fields(messages: DataFrame, accept_json: bool = False) -> DataFrame:
     """Add the seller fields of each ``payload``, and ``well_formed`` for sound XML.
 
-    With ``accept_json``, a JSON object with the same field names is read too.
+    With ``accept_json``, a JSON object with the same field names is read too, and ``format`` tells
+    which of the two a seller came in.
     """
     # The generator keeps the optimizer from copying the XML parser into filters on its fields.
     request = F.explode(F.array(element_texts("payload", SELLER_ELEMENTS)))
     sellers = messages.withColumn("request", request).selectExpr(
-        *messages.columns, "request IS NOT NULL AS well_formed", "request.*"
+        *messages.columns,
+        "request IS NOT NULL AS well_formed",
+        "IF(request IS NULL, 'JSON', 'SOAP') AS format",
+        "request.*",
     )
     if not accept_json:
         return sellers

@@ -16,7 +16,8 @@ STORED_RESULTS = """
 
 # The consumer also records where each row came from and how its product lookups went.
 RESULT_TABLE = f"""{STORED_RESULTS},
-    offset_no BIGINT, msg_key STRING, lines_found BIGINT, lines_missed BIGINT"""
+    offset_no BIGINT, msg_key STRING, arrived_at TIMESTAMP,
+    lines_found BIGINT, lines_missed BIGINT"""
 
 DATASETS = """ARRAY<STRUCT<
     namespace: STRING, name: STRING, fields: ARRAY<STRUCT<name: STRING, type: STRING>>>>"""

@@ -1,9 +1,26 @@
 """Tables in a relational database, reached through JDBC."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+# JDBC properties and the environment variables that hold them, off the command line.
+_LOGIN = {"user": "SALESFLOW_DB_USER", "password": "SALESFLOW_DB_PASSWORD"}
+
+
+def login() -> dict[str, str]:
+    """Return the JDBC user and password that the environment sets."""
+    return {name: os.environ[key] for name, key in _LOGIN.items() if key in os.environ}
+
+
+def poll_table(spark: SparkSession, location: str, table: str, mark: int | None) -> DataFrame:
+    """Read the rows above ``mark`` from ``table`` at a JDBC URL, or else from a Parquet path."""
+    if location.startswith("jdbc:"):
+        return read_rows_above(spark, location, table, mark, login())
+    rows = spark.read.parquet(location)
+    return rows if mark is None else rows.where(f"id > {int(mark)}")
+
 
 def read_rows_above(
     spark: SparkSession,

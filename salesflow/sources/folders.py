@@ -1,38 +1,75 @@
 """Folders into which other systems drop files.
 
-Spark does not list files that are empty or whose names start with a dot or an underscore, and it
-reads each path once. Writers should therefore give a file its final name when it is complete.
+Each path is read once, so writers should give a file its final name when it is complete. Spark's
+file source overlooks files that are empty or whose names start with a dot or an underscore. Those
+are found in the folder's listing and added, so that every file is accounted for.
 """
 
+import posixpath
+from collections.abc import Callable, Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from salesflow.storage.files import make_folder
+from salesflow.frames import literal_frame
+from salesflow.scratch import materialize
+from salesflow.storage.files import Child, children, exists, make_folder, read_bytes
+from salesflow.storage.tables import BatchTable
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 # By default a stream silently skips files dated over a week before the newest one it has seen.
 _ANY_AGE = {"maxFileAge": "36500d"}
 _FILE_NAME = "substring_index(path, '/', -1)"
+_BYTES_PER_GROUP = 32 * 2**20
+
+
+class WatchedFolder:
+    """The files that appear in a folder, as an input of a streaming job."""
+
+    def __init__(self, spark: SparkSession, folder: str, shape: Callable[[DataFrame], DataFrame]):
+        self._spark = spark
+        self._folder = folder
+        self._shape = shape
+        self._copies: BatchTable | None = None
+        self._checked: set[Child] = set()
+
+    def open(self, copies_folder: str) -> DataFrame:
+        """Return the stream. Overlooked files reach it through a table in ``copies_folder``."""
+        make_folder(self._spark, self._folder)
+        self._copies, self._checked = BatchTable(self._spark, copies_folder, _BINARY_FILE), set()
+        files = self._spark.readStream.load(
+            self._folder, "binaryFile", _BINARY_FILE, ignoreMissingFiles=True, **_ANY_AGE
+        )
+        return self._shape(files.union(watch_table(self._spark, copies_folder, _BINARY_FILE)))
+
+    def reconcile(self) -> None:
+        """Add to the stream the overlooked files that it has not had yet."""
+        found = _overlooked(self._spark, self._folder)
+        if unchecked := [file._asdict() for file in found - self._checked]:
+            paths = literal_frame(self._spark, unchecked, "path STRING")
+            new = {row.path for row in paths.join(self._copies.read(), "path", "anti").collect()}
+            for rows in _read_in_groups(self._spark, (file for file in found if file.path in new)):
+                self._copies.append(self._copies.next_batch(), rows)
+        self._checked = found
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Read each file of a folder as one row of ``file_name``, ``modified_at`` and ``content``."""
-    return _as_documents(spark.read.load(folder, format="binaryFile"))
+    files = spark.read.load(folder, format="binaryFile")
+    for rows in _read_in_groups(spark, _overlooked(spark, folder)):
+        files = files.union(materialize(rows))
+    return _as_documents(files)
 
 
-def watch_documents(spark: SparkSession, folder: str) -> DataFrame:
+def watch_documents(spark: SparkSession, folder: str) -> WatchedFolder:
     """Stream the files that appear in a folder, shaped as in ``read_documents``."""
-    return _as_documents(_watch_files(spark, folder))
+    return WatchedFolder(spark, folder, _as_documents)
 
 
-def watch_request_files(spark: SparkSession, folder: str) -> DataFrame:
+def watch_request_files(spark: SparkSession, folder: str) -> WatchedFolder:
     """Stream files of one SOAP body each as requests. A hash of the path stands for the offset."""
-    return _watch_files(spark, folder).selectExpr(
-        "xxhash64(path) AS offset_no",
-        f"{_FILE_NAME} AS msg_key",
-        "content AS body",
-        "modificationTime AS arrived_at",
-    )
+    return WatchedFolder(spark, folder, _as_requests)
 
 
 def watch_table(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -41,11 +78,39 @@ def watch_table(spark: SparkSession, folder: str, schema: StructType | str) -> D
     return spark.readStream.load(folder, "parquet", schema, recursiveFileLookup=True, **_ANY_AGE)
 
 
-def _watch_files(spark: SparkSession, folder: str) -> DataFrame:
-    make_folder(spark, folder)
-    return spark.readStream.load(
-        folder, "binaryFile", _BINARY_FILE, ignoreMissingFiles=True, **_ANY_AGE
-    )
+def _overlooked(spark: SparkSession, folder: str) -> set[Child]:
+    return {
+        child
+        for child in children(spark, folder)
+        if not child.is_folder and (child.size == 0 or posixpath.basename(child.path)[0] in "._")
+    }
+
+
+def _read_in_groups(spark: SparkSession, files: Iterable[Child]) -> Iterator[DataFrame]:
+    """Read files that Spark's readers refuse, a bounded amount at a time."""
+
+    def read(group: list[Child]) -> DataFrame:
+        columns = {
+            "path": [file.path for file in group],
+            "millis": [file.modified_millis for file in group],
+            "content": [read_bytes(spark, file.path) for file in group],
+        }
+        return spark.createDataFrame(pa.table(columns)).selectExpr(
+            "path",
+            "timestamp_millis(millis) AS modificationTime",
+            "bigint(length(content)) AS length",
+            "content",
+        )
+
+    group, size = [], 0
+    for file in (file for file in files if exists(spark, file.path)):
+        group.append(file)
+        size += file.size
+        if size >= _BYTES_PER_GROUP:
+            yield read(group)
+            group, size = [], 0
+    if group:
+        yield read(group)
 
 
 def _as_documents(files: DataFrame) -> DataFrame:
@@ -54,3 +119,12 @@ def _as_documents(files: DataFrame) -> DataFrame:
         "modificationTime AS modified_at",
         "make_valid_utf8(string(content)) AS content",
     )
+
+
+def _as_requests(files: DataFrame) -> DataFrame:
+    return files.selectExpr(
+        "xxhash64(path) AS offset_no",
+        f"{_FILE_NAME} AS msg_key",
+        "content AS body",
+        "modificationTime AS arrived_at",
+    )

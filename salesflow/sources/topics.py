@@ -1,6 +1,6 @@
 """Topics: logs of keyed text messages, kept in a folder of Parquet files or in Kafka."""
 
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ RESULT_TOPIC = "sales.processor.result.v1"
 
 TOPIC_SCHEMA = f"topic STRING, {MESSAGES}"
 
-_KAFKA_PARTITION_LIMIT = 4096
+_MOST_PARTITIONS = 4096
 
 
 class Topic(BatchTable):
@@ -35,7 +35,11 @@ class Topic(BatchTable):
 
 
 def watch_topic(spark: SparkSession, location: str) -> DataFrame:
-    """Stream a topic from its start. ``location`` is a folder or ``kafka://brokers/topic``."""
+    """Stream a topic from its start. ``location`` is a folder or ``kafka://brokers/topic``.
+
+    A query string passes options to the Kafka source, such as ``maxOffsetsPerTrigger``, and may
+    raise ``most_partitions``.
+    """
     address = urlsplit(location)
     if address.scheme != "kafka":
         return watch_table(spark, location, MESSAGES)
@@ -43,14 +47,20 @@ def watch_topic(spark: SparkSession, location: str) -> DataFrame:
         "kafka.bootstrap.servers": address.netloc,
         "subscribe": address.path.lstrip("/"),
         "startingOffsets": "earliest",
-    }
-    return from_kafka_records(spark.readStream.load(format="kafka", **options))
+    } | dict(parse_qsl(address.query))
+    most_partitions = int(options.pop("most_partitions", _MOST_PARTITIONS))
+    return from_kafka_records(spark.readStream.load(format="kafka", **options), most_partitions)
+
 
+def from_kafka_records(records: DataFrame, most_partitions: int = _MOST_PARTITIONS) -> DataFrame:
+    """Shape Kafka records as messages, with one offset that is unique across partitions.
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Shape Kafka records as messages, with one offset that is unique across partitions."""
+    A record from beyond the first ``most_partitions`` fails the query, as its offset would collide.
+    """
+    too_many = f"raise_error('the topic has more than {most_partitions} partitions')"
+    partition = f"IF(partition < {most_partitions}, partition, {too_many})"
     return records.selectExpr(
-        f"offset * {_KAFKA_PARTITION_LIMIT} + partition AS offset_no",
+        f"offset * {most_partitions} + {partition} AS offset_no",
         "make_valid_utf8(string(key)) AS msg_key",
         "make_valid_utf8(string(value)) AS payload",
         "timestamp AS arrived_at",

@@ -1,12 +1,27 @@
 """Folder operations on any file system that Spark can write to."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+_PRINTED_STATUS = re.compile(
+    r"Status\{path=(.*?); isDirectory=(\w+)(?:; length=(\d+))?.*?; modification_time=(-?\d+)", re.S
+)
+
+
+class Child(NamedTuple):
+    """A file or subfolder."""
+
+    path: str
+    is_folder: bool
+    size: int
+    modified_millis: int
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
@@ -28,15 +43,29 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Return the names in a folder; none if the folder is missing."""
+    return [posixpath.basename(child.path) for child in children(spark, path)]
+
+
+def children(spark: SparkSession, path: str) -> list[Child]:
+    """Return what a folder holds; nothing if the folder is missing."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
     statuses = file_system.listStatus(location)
-    children = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-    # Joined in the JVM, because fetching the paths one by one takes several calls for each.
-    listing = _java(spark, "org.apache.commons.collections4.IteratorUtils").getIterator(children)
+    # Printed in the JVM, because fetching the entries one by one takes several calls for each.
+    listing = _java(spark, "org.apache.commons.collections4.IteratorUtils").getIterator(statuses)
     listing = _java(spark, "org.apache.commons.lang3.StringUtils").join(listing, "\n")
-    return [posixpath.basename(child) for child in listing.splitlines()]
+    return [
+        Child(path, is_folder == "true", int(size or 0), int(millis))
+        for path, is_folder, size, millis in _PRINTED_STATUS.findall(listing)
+    ]
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Return the content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(_java(spark, "org.apache.commons.io.IOUtils").toByteArray(stream))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

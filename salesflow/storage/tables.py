@@ -2,17 +2,20 @@
 
 Streams and incremental loads repeat their last batch after a failure. These tables are plain
 folders with one subfolder per batch, so a repeat finds its subfolder and adds nothing. A table
-has one writer at a time and any number of readers.
+has any number of readers, and one writer unless it is a ``SharedTable``.
 """
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.frames import empty_frame
-from salesflow.storage.files import FolderWriter, child_names, size_in_bytes
+from salesflow.storage.files import FolderWriter, child_names, exists, make_folder, size_in_bytes
 
 _BATCH = "batch="
 
@@ -20,9 +23,31 @@ _BATCH = "batch="
 _COMPACTION_SHARE = 0.2
 _MOST_PENDING_BATCHES = 1024
 
+_listings: ContextVar[dict[str, set[int]]] = ContextVar("listings")
+
 logger = logging.getLogger(__name__)
 
 
+@contextmanager
+def remembered_listings(listings: dict[str, set[int]]) -> Iterator[None]:
+    """Keep track of the tables' batches in ``listings``, so that each folder is listed only once.
+
+    This is for a writer's own tables, which nobody else changes.
+    """
+    outer = _listings.set(listings)
+    try:
+        yield
+    finally:
+        _listings.reset(outer)
+
+
+class Origin(NamedTuple):
+    """Where rows come from: a writer, and one of its own rising batch numbers."""
+
+    writer: str
+    batch: int
+
+
 class BatchTable:
     """An append-only table, partitioned by a batch number that rises with every append."""
 
@@ -32,12 +57,11 @@ class BatchTable:
         self._empty = empty_frame(spark, schema)
         self._file_format = file_format
         self._writer = FolderWriter(spark, path, file_format)
+        self._highest: dict[str, tuple[int | None, int | None]] = {}
 
     def batches(self, after: int | None = None) -> list[int]:
         """Return the numbers of the stored batches in rising order."""
-        names = child_names(self.spark, self.path)
-        numbers = [int(name.removeprefix(_BATCH)) for name in names if name.startswith(_BATCH)]
-        return sorted(number for number in numbers if after is None or number > after)
+        return sorted(number for number in self._stored() if after is None or number > after)
 
     def last_batch(self) -> int | None:
         """Return the highest batch number, or None while the table is empty."""
@@ -50,7 +74,7 @@ class BatchTable:
     def append(self, batch: int, rows: DataFrame) -> None:
         """Store the table's columns of ``rows`` as one batch, unless that batch is stored."""
         self._writer.write_once(f"{_BATCH}{batch}", rows.selectExpr(*self._empty.columns))
-        logger.info("batch %d is stored in %s", batch, self.path)
+        self._note_stored(batch)
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """Return the rows of the given batches, by default of all."""
@@ -68,23 +92,75 @@ class BatchTable:
         """Return the bytes that the given batches take up."""
         return sum(size_in_bytes(self.spark, self._folder(number)) for number in batches)
 
-    def highest(self, rising_column: str, default: int) -> int:
+    def highest(self, rising_column: str, default: int | None) -> int | None:
         """Return the greatest value of a column that rises from batch to batch."""
-        for batch in reversed(self.batches()):
-            value = self.read([batch]).agg(F.max(rising_column)).first()[0]
-            if value is not None:
-                return value
-        return default
+        checked, value = self._highest.get(rising_column, (None, None))
+        newer = self.batches(after=checked)
+        maxima = (self.read([batch]).agg(F.max(rising_column)).first()[0] for batch in newer[::-1])
+        value = next((found for found in maxima if found is not None), value)
+        self._highest[rising_column] = (max(newer, default=checked), value)
+        return default if value is None else value
 
     def retire(self, batches: Iterable[int]) -> None:
         """Drop superseded batches, as far as this run wrote them."""
         for batch in batches:
             self._writer.drop_if_own(f"{_BATCH}{batch}")
+            _listings.get({}).get(self.path, set()).discard(batch)
+
+    def _stored(self) -> set[int]:
+        listings = _listings.get({})
+        if self.path not in listings:
+            names = (name for name in child_names(self.spark, self.path) if name.startswith(_BATCH))
+            listings[self.path] = {int(name.removeprefix(_BATCH)) for name in names}
+        return listings[self.path]
+
+    def _note_stored(self, batch: int) -> None:
+        _listings.get({}).get(self.path, set()).add(batch)
+        logger.info("batch %d is stored in %s", batch, self.path)
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{_BATCH}{batch}"
 
 
+class SharedTable(BatchTable):
+    """A table to which several writers append in turn, each counting its own batches from 0.
+
+    The table numbers the batches itself, and stamps each with its origin as part of the write.
+    """
+
+    def append_from(self, origin: Origin, rows: Callable[[], DataFrame]) -> int:
+        """Store ``rows()`` unless that origin's are stored; return the batch that holds them."""
+        own, number = self.last_from(origin.writer)
+        if own == origin.batch:
+            return number
+        if own is not None and own > origin.batch:
+            raise ValueError(f"{self.path} already holds later batches than {origin}")
+
+        def fill(draft: str) -> None:
+            rows().selectExpr(*self._empty.columns).write.parquet(draft)
+            make_folder(self.spark, f"{draft}/{stamp}")
+
+        number, stamp = self.next_batch(), f"_from/{origin.writer}/{origin.batch}"
+        self._writer.fill_once(f"{_BATCH}{number}", fill)
+        if not exists(self.spark, f"{self._folder(number)}/{stamp}"):
+            raise FileExistsError(f"another writer is appending to {self.path}")
+        self._note_stored(number)
+        return number
+
+    def last_from(self, writer: str) -> tuple[int, int] | tuple[None, None]:
+        """Return a writer's last batch by its own number and by the table's."""
+        for number in reversed(self.batches()):
+            for own in child_names(self.spark, f"{self._folder(number)}/_from/{writer}"):
+                return int(own), number
+        return None, None
+
+    def _stored(self) -> set[int]:
+        stored = super()._stored()
+        while exists(self.spark, self._folder(following := max(stored, default=-1) + 1)):
+            stored.add(following)
+        return stored
+
+
 class VersionedTable(BatchTable):
     """A table that is published whole; each batch is a version that replaces the one before."""
 
@@ -119,9 +195,16 @@ class RangedTable(BatchTable):
 
     def between(self, low: int, high: int) -> DataFrame:
         """Return the rows whose value lies within the bounds."""
-        spans = self.ranges().items()
-        rows = self.read(batch for batch, (first, last) in spans if first <= high and last >= low)
-        return rows.where(f"{self._column} BETWEEN {low} AND {high}")
+        return self.within([(low, high)])
+
+    def within(self, spans: Sequence[tuple[int, int]]) -> DataFrame:
+        """Return the rows whose value lies within any of the pairs of bounds."""
+        rows = self.read(
+            batch
+            for batch, (first, last) in self.ranges().items()
+            if any(first <= high and last >= low for low, high in spans)
+        )
+        return rows.where(" OR ".join(f"{self._column} BETWEEN {a} AND {b}" for a, b in spans))
 
 
 class MergedTable:

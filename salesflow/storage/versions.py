@@ -5,20 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.operators.ranking import keep_last
-from salesflow.scratch import checkpoint
-from salesflow.storage.tables import BatchTable, VersionedTable
+from salesflow.operators.joins import lookup_join
+from salesflow.operators.ranking import LOG_ORDER, keep_last
+from salesflow.scratch import materialize
+from salesflow.storage.tables import BatchTable, RangedTable, VersionedTable
 
 # Keys are broadcast as 8-byte hashes, so this bounds the size whatever the keys are.
 _MOST_KEYS_TO_BROADCAST = 1_000_000
+_NEVER = 2**63 - 1
 
 
 class VersionStore:
-    """Keeps every version, and now and then a snapshot of each key's last one.
+    """Keeps recent versions, a snapshot of each key's last one before those, and an archive.
 
-    Facts that are no older than anything in the snapshot need only it and the versions stored
-    since. A batch with an older fact reads the whole history instead, and gets the right answer
-    however late it is. Either way a small batch passes on only the versions of its own keys.
+    Most facts need only the first two. The archive is indexed by when its versions had been
+    superseded, so a late fact opens just the part that reaches back to its own time, and gets the
+    right answer however late it is. A small batch passes on only the versions of its own keys.
     """
 
     def __init__(
@@ -31,6 +33,8 @@ class VersionStore:
     ):
         self._history = BatchTable(spark, f"{path}/history", schema)
         self._snapshots = VersionedTable(spark, f"{path}/snapshots", schema)
+        archived = f"{schema}, superseded BIGINT"
+        self._archive = RangedTable(spark, f"{path}/archive", archived, "superseded")
         self._keys = keys
         self._snapshot_every = snapshot_every
 
@@ -42,24 +46,33 @@ class VersionStore:
             # The newest batch stays out: its own facts may be older than some of its versions.
             settled = recent[:-1]
             known = self._snapshots.current().unionByName(self._history.read(settled))
-            self._snapshots.publish(settled[-1], keep_last(known, self._keys))
+            latest = materialize(keep_last(known, self._keys))
+            self._archive.append(settled[-1], self._superseded(known, latest))
+            self._snapshots.publish(settled[-1], latest)
+            self._history.retire(settled)
 
     def versions_for(self, facts: DataFrame) -> DataFrame:
         """Return versions among which each fact finds the ones just before and after it."""
         snapshot_batch = self._snapshots.last_batch()
+        versions = self._history.read(self._history.batches(after=snapshot_batch))
         if snapshot_batch is None:
-            return self._history.read()
+            return versions
         key_hash = F.xxhash64(*self._keys)
         first_use = F.expr("unix_micros(min(arrived_at)) AS first_use")
-        wanted = checkpoint(facts.groupBy(key_hash.alias("wanted")).agg(first_use))
+        wanted = materialize(facts.groupBy(key_hash.alias("wanted")).agg(first_use))
         key_count, oldest_fact = wanted.selectExpr("count(*)", "min(first_use)").first()
 
-        snapshot = self._snapshots.read([snapshot_batch])
-        if snapshot.where(F.unix_micros("arrived_at") > F.lit(oldest_fact)).isEmpty():
-            recent = self._history.read(self._history.batches(after=snapshot_batch))
-            versions = snapshot.unionByName(recent)
-        else:
-            versions = self._history.read()
-        if key_count > _MOST_KEYS_TO_BROADCAST:
-            return versions
-        return versions.join(F.broadcast(wanted), key_hash == F.col("wanted"), "semi")
+        versions = versions.unionByName(self._snapshots.read([snapshot_batch]))
+        versions = versions.withColumn("superseded", F.lit(_NEVER))
+        if oldest_fact is not None:
+            versions = versions.unionByName(self._archive.between(oldest_fact + 1, _NEVER))
+        if key_count <= _MOST_KEYS_TO_BROADCAST:
+            needed = (key_hash == F.col("wanted")) & (F.col("superseded") > F.col("first_use"))
+            versions = versions.join(F.broadcast(wanted), needed, "semi")
+        return versions.drop("superseded")
+
+    def _superseded(self, versions: DataFrame, latest: DataFrame) -> DataFrame:
+        """Return all but the latest versions, each with the time at which that one arrived."""
+        ends = latest.select(*self._keys, F.struct(*LOG_ORDER).alias("last"))
+        older = lookup_join(versions, ends, self._keys).where(F.struct(*LOG_ORDER) < F.col("last"))
+        return older.withColumn("superseded", F.unix_micros("last.arrived_at"))

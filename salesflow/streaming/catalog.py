@@ -7,9 +7,9 @@ from salesflow.sources.folders import watch_documents, watch_request_files, watc
 from salesflow.sources.topics import TOPIC_SCHEMA, watch_topic
 from salesflow.streaming.aggregates import CityLeaderboard, HotSkus, HourlyCountrySales, LookupRates
 from salesflow.streaming.consumer import ResultConsumer
-from salesflow.streaming.end_to_end import SalesFlow
+from salesflow.streaming.end_to_end import SalesFlow, SiteFlow
 from salesflow.streaming.grace import SellerGraceLookup
-from salesflow.streaming.ingest import InvoiceFileIngest, SellerSoapIngest
+from salesflow.streaming.ingest import InvoiceFileIngest, ProductIngest, SellerSoapIngest
 from salesflow.streaming.kafka import KafkaForwarder
 from salesflow.streaming.losses import LostInvoices
 from salesflow.streaming.monitoring import CounterRates, ErrorBursts
@@ -31,7 +31,10 @@ _LINES = {"log_lines": partial(watch_table, schema=schemas.LOG_LINES)}
 
 STREAMS = {
     "sales-flow": (SalesFlow, _FILES | _CATALOG | _REQUESTS),
+    "site-flow": (SiteFlow, _FILES | _REQUESTS),
+    "site-flow-from-topic": (SiteFlow, _INVOICES | _REQUESTS),
     "ingest-invoice-files": (InvoiceFileIngest, _FILES),
+    "ingest-product-rows": (ProductIngest, _CATALOG),
     "ingest-seller-requests": (SellerSoapIngest, _REQUESTS),
     "ingest-seller-files": (SellerSoapIngest, {"request_folder": watch_request_files}),
     "process-invoices": (InvoiceProcessor, _INVOICES | _PRODUCTS | _SELLERS),

@@ -1,73 +1,90 @@
 """The result consumer: from the result topic into the table that the reports read."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from salesflow.frames import cached, run_together
-from salesflow.lineage.reporting import CONSUMER, RunReporter
-from salesflow.operators.ranking import with_position
+from salesflow.frames import run_together
+from salesflow.lineage.reporting import CONSUMER
+from salesflow.operators.ranking import with_position_by_number
 from salesflow.records.results import with_result_fields
 from salesflow.schemas import MESSAGES, RESULT_TABLE
+from salesflow.sources.database import append_missing_rows, login
 from salesflow.sources.tables import read_payloads, table_location
-from salesflow.storage.tables import BatchTable
-from salesflow.streaming.job import StreamJob
+from salesflow.storage.tables import Origin, SharedTable
 from salesflow.streaming.replay import BATCHES, replay
+from salesflow.streaming.stage import Stage
 
 _FLAT_FIELDS = (
     "invoice_id", "salesman", "city", "country", "status", "total_amount", "processed_at"
 )
+_ROW = ("msg_key", "arrived_at", *_FLAT_FIELDS, "lines_found", "lines_missed")
 
 
-class ResultConsumer(StreamJob):
+def result_rows(records: DataFrame) -> DataFrame:
+    """Prepare the processor's own records for the consumer from their flat fields, unparsed."""
+    rows = records.selectExpr(
+        "source_offset AS offset_no", *_ROW, "true AS parses", "string(NULL) AS payload"
+    )
+    return rows.fillna(0, ["total_amount", "lines_found", "lines_missed"])
+
+
+class ResultConsumer(Stage):
     """Appends one flat row to ``results`` for every message that parses; nothing is merged.
 
-    Ids count the rows from 1 without gaps, in the order of batches and offsets. Messages that do
-    not parse are kept in ``skipped``, and counted in the observed metrics of the query's progress.
-    With a ``lineage_folder``, every run and every stored row is reported there.
+    Ids go on from the highest one in the table, whoever wrote it, without gaps and in the order of
+    batches and offsets. Messages that do not parse are kept in ``skipped``. With a JDBC URL as
+    ``result_database``, each batch is also appended to ``result_table`` there.
     """
 
+    job = CONSUMER
+    failed = "NOT parses"
+
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, lineage_folder: str | None = None
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        result_database: str | None = None,
+        result_table: str = "result_entity",
+        **site,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, **site)
         location = table_location(self.folder, "stored_results")
-        self.results = BatchTable(spark, location, RESULT_TABLE)
-        self.skipped = BatchTable(spark, f"{self.folder}/skipped", MESSAGES)
-        self._lineage = RunReporter(spark, lineage_folder, CONSUMER)
-        self.reporters.append(self._lineage)
+        self.results = SharedTable(spark, location, RESULT_TABLE)
+        self.skipped = SharedTable(spark, f"{self.folder}/skipped", MESSAGES)
+        self._database = result_database
+        self._table = result_table
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        flat = with_result_fields(messages).selectExpr(
-            "offset_no",
-            "msg_key",
-            "arrived_at",
-            "doc IS NOT NULL AS parses",
-            "IF(doc IS NULL, payload, NULL) AS payload",
-            *_FLAT_FIELDS,
-            "lines_found",
-            "lines_missed",
+        return with_result_fields(messages).selectExpr(
+            "offset_no", *_ROW, "doc IS NOT NULL AS parses", "IF(parses, NULL, payload) AS payload"
         )
-        return flat.observe("consumer", F.expr("count_if(NOT parses) AS skipped"))
 
-    def process(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            run_together(
-                self.spark,
-                lambda: self._store(rows.where("parses"), batch),
-                lambda: self.skipped.append(batch, rows.where("NOT parses")),
-            )
+    def write(self, rows: DataFrame, origin: Origin) -> DataFrame:
+        stored, _ = run_together(
+            self.spark,
+            lambda: self.store(rows.where("parses"), origin),
+            lambda: self.skipped.append_from(origin, lambda: rows.where(self.failed)),
+        )
+        return stored
+
+    def store(self, rows: DataFrame, origin: Origin) -> DataFrame:
+        """Give prepared rows their ids and append them, once; return them as they are stored."""
+
+        def with_ids() -> DataFrame:
+            last_id = self.results.highest("id", default=0)
+            numbered = with_position_by_number(rows, "offset_no")
+            return numbered.selectExpr("*", f"position + {last_id} AS id")
 
-    def _store(self, records: DataFrame, batch: int) -> None:
-        last_id = self.results.highest("id", default=0)
-        numbered = with_position(records, ["offset_no"])
-        self.results.append(batch, numbered.withColumn("id", F.col("position") + last_id))
-        self._lineage.handled(records, batch)
+        stored = self.results.read([self.results.append_from(origin, with_ids)])
+        if self._database and (first_id := stored.selectExpr("min(id)").first()[0]):
+            exported = stored.select("id", *_FLAT_FIELDS)
+            append_missing_rows(exported, self._database, self._table, first_id - 1, login())
+        return stored
 
 
 def result_consumer_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Stream the stored result topic into a new result table and return that table.
+    """Stream the stored result topic into the result table and return that table.
 
     Every message that parses is stored, errors and repeats included, with an ``id`` that counts
     from 1 in offset order. The seller is taken from the enriched invoice. Missing text is null and

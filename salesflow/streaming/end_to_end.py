@@ -1,25 +1,26 @@
 """The whole flow as one stream: ingestion, enrichment and the result table."""
 
-import time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salesflow.frames import cached, run_together
 from salesflow.functions.times import as_utc
-from salesflow.lineage import reporting
-from salesflow.monitoring.stages import StageMetrics
-from salesflow.records.products import rows_to_messages
+from salesflow.lineage.reporting import NAMESPACE
+from salesflow.monitoring.stages import daily_stage_counts
+from salesflow.operators.joins import lookup_join
+from salesflow.records.sellers import read_seller_messages
+from salesflow.scratch import new_folder
+from salesflow.sources.database import poll_table
 from salesflow.sources.tables import read_payloads, read_table, table_location
-from salesflow.sources.topics import Topic
-from salesflow.storage.tables import BatchTable
-from salesflow.streaming.consumer import ResultConsumer
-from salesflow.streaming.ingest import InvoiceFileIngest, SellerSoapIngest
+from salesflow.storage.tables import Origin
+from salesflow.streaming.consumer import ResultConsumer, result_rows
+from salesflow.streaming.ingest import InvoiceFileIngest, ProductIngest, SellerSoapIngest
 from salesflow.streaming.job import StreamJob
 from salesflow.streaming.multiplex import multiplex, select_input
 from salesflow.streaming.processor import InvoiceProcessor
-from salesflow.streaming.replay import BATCHES, replay
-
-_SOURCE_LOADS = (reporting.FILE_INGEST, reporting.PRODUCT_INGEST, reporting.SELLER_INGEST)
+from salesflow.streaming.replay import BATCHES, OrderedTable, replay
+from salesflow.streaming.stage import Stage
 
 
 class SalesFlow(StreamJob):
@@ -27,56 +28,96 @@ class SalesFlow(StreamJob):
 
     The stages share one query and one checkpoint. A batch takes all that the three sources hold,
     which keeps them in step, so do not limit their rates. Each stage still writes its own topic.
+    Invoices that come as messages rather than files go straight to the processor.
 
     The flow's folder is a data folder for other jobs, which can run while the flow does: it holds
-    ``stored_results``, the stages' ``metric_samples`` and, with ``lineage``, ``lineage_events``.
+    ``stored_results``, the stages' ``metric_samples`` and, with ``lineage``, ``lineage_events``
+    under the site's ``namespace``. With a JDBC URL as ``result_database``, each batch of results
+    is also appended to ``result_table`` there.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, lineage: bool = True):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        lineage: bool = True,
+        namespace: str = NAMESPACE,
+        accept_json_sellers: bool = False,
+        result_database: str | None = None,
+        result_table: str = "result_entity",
+    ):
         super().__init__(spark, folder)
-        events = table_location(self.folder, "lineage_events") if lineage else None
-        self.files = InvoiceFileIngest(spark, f"{self.folder}/invoices")
-        self.product_topic = Topic(spark, f"{self.folder}/products/topic")
-        self.sellers = SellerSoapIngest(spark, f"{self.folder}/sellers")
-        self.processor = InvoiceProcessor(spark, f"{self.folder}/processor", lineage_folder=events)
-        self.consumer = ResultConsumer(spark, self.folder, lineage_folder=events)
-        self.metrics = StageMetrics(spark, self.folder)
-        self.reporters += [reporting.RunReporter(spark, events, load) for load in _SOURCE_LOADS]
-        self.reporters += self.processor.reporters + self.consumer.reporters
-
-    def prepare(self, files: DataFrame, product_rows: DataFrame, requests: DataFrame) -> DataFrame:
-        return multiplex(
-            files=self.files.prepare(files),
-            products=rows_to_messages(product_rows),
-            sellers=self.sellers.prepare(requests),
+        site = _reporting_to(self.folder, namespace, lineage)
+        self.files = InvoiceFileIngest(spark, f"{self.folder}/invoices", **site)
+        self.products = ProductIngest(spark, f"{self.folder}/products", **site)
+        self.sellers = SellerSoapIngest(spark, f"{self.folder}/sellers", **site)
+        self.processor = InvoiceProcessor(
+            spark, f"{self.folder}/processor", accept_json_sellers=accept_json_sellers, **site
         )
+        self.consumer = ResultConsumer(spark, self.folder, result_database, result_table, **site)
+        for stage in (self.files, self.products, self.sellers, self.processor, self.consumer):
+            self.reporters += stage.reporters
+
+    def prepare(self, invoices: DataFrame, catalog: DataFrame, requests: DataFrame) -> DataFrame:
+        return self._united(invoices, requests, products=self.products.prepare(catalog))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        started = time.monotonic()
-        versions = self.processor.versions
+        origin = self.origin(batch)
         with cached(rows):
-            products, sellers = select_input(rows, "products"), select_input(rows, "sellers")
-            run_together(
+            topics = run_together(
                 self.spark,
-                lambda: self.files.write(select_input(rows, "files"), batch),
-                lambda: self.product_topic.append(batch, products),
-                lambda: self.sellers.process(sellers, batch),
-                lambda: versions.process(versions.prepare(products, sellers), batch),
+                lambda: self._ingest_invoices(rows, origin),
+                lambda: self._ingest_products(rows, origin),
+                lambda: self.sellers.handle(select_input(rows, "sellers"), origin),
             )
-        self.processor.publish(self.files.topic.read([batch]), batch)
-        self.consumer.process(self.consumer.prepare(self.processor.topic.read([batch])), batch)
-        self.metrics.record(batch, self._outputs(), started)
-
-    def _outputs(self) -> list[tuple[str, BatchTable, str]]:
-        """List the tables that show what each stage handled, and which of their rows are errors."""
-        return [
-            (reporting.FILE_INGEST.name, self.files.outcomes, "outcome = 'ERROR'"),
-            (reporting.PRODUCT_INGEST.name, self.product_topic, "false"),
-            (reporting.SELLER_INGEST.name, self.sellers.topic, "repaired"),
-            (reporting.PROCESSOR.name, self.consumer.results, "status = 'ERROR'"),
-            (reporting.CONSUMER.name, self.consumer.results, "false"),
-            (reporting.CONSUMER.name, self.consumer.skipped, "true"),
-        ]
+        with cached(self.processor.prepare(*topics)) as messages:
+            records = self.processor.handle(messages, origin)
+        self.consumer.handle(result_rows(records), origin)
+
+    def _united(self, invoices: DataFrame, requests: DataFrame, **more: DataFrame) -> DataFrame:
+        are_files = "file_name" in invoices.columns
+        first = {"files": self.files.prepare(invoices)} if are_files else {"invoices": invoices}
+        return multiplex(**first, **more, sellers=self.sellers.prepare(requests))
+
+    def _ingest_invoices(self, rows: DataFrame, origin: Origin) -> DataFrame:
+        if "files" in rows.columns:
+            return self.files.handle(select_input(rows, "files"), origin)
+        return select_input(rows, "invoices")
+
+    def _ingest_products(self, rows: DataFrame, origin: Origin) -> DataFrame:
+        return self.products.handle(select_input(rows, "products"), origin)
+
+
+class SiteFlow(SalesFlow):
+    """The whole flow with the catalog polled from ``product_source``, a JDBC URL or Parquet path.
+
+    Once a batch of invoices is fixed, it polls for the rows above the highest id published so far,
+    so no invoice overtakes a product. The other settings are those of ``sales-flow``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None,
+        product_source: str,
+        product_table: str = "products",
+        **settings,
+    ):
+        super().__init__(spark, folder, **settings)
+        self._source = product_source
+        self._table = product_table
+
+    def prepare(self, invoices: DataFrame, requests: DataFrame) -> DataFrame:
+        return self._united(invoices, requests)
+
+    def _ingest_products(self, rows: DataFrame, origin: Origin) -> DataFrame:
+        topic = self.products.topic
+        # A repeated batch keeps the rows of its first poll.
+        if topic.last_batch() == origin.batch:
+            return self.products.handle(topic.read([origin.batch]), origin)
+        polled = poll_table(self.spark, self._source, self._table, topic.highest("offset_no", None))
+        with cached(self.products.prepare(polled)) as messages:
+            return self.products.handle(messages, origin)
 
 
 def sales_end_to_end_stream(
@@ -108,3 +149,83 @@ def sales_end_to_end_stream(
         "lines_found",
         "lines_missed",
     )
+
+
+def configured_site_flow_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    **settings,
+) -> DataFrame:
+    """Run one site's flow from its settings, over the stored invoice topic and seller requests.
+
+    This is the backfill of ``SiteFlow``. Unless ``settings`` say otherwise, it polls the stored
+    catalog and takes sellers as SOAP or JSON. Returns one row per invoice message, errors included;
+    ``seller_format`` tells how the seller's version came, and is null if there was none.
+    """
+    catalog = table_location(data_dir, "product_rows")
+    settings = {"product_source": catalog, "accept_json_sellers": True} | settings
+    flow = SiteFlow(spark, output_dir, **settings)
+    replay(
+        flow,
+        (read_payloads(spark, data_dir, "invoice_messages"), "arrived_at"),
+        (read_payloads(spark, data_dir, "seller_messages"), "arrived_at"),
+        batches=batches,
+    )
+    formats = flow.processor.topic.read().selectExpr("source_offset AS offset_no", "seller_format")
+    return lookup_join(flow.consumer.results.read(), formats, ["offset_no"]).select(
+        "offset_no",
+        "status",
+        "invoice_id",
+        "total_amount",
+        "lines_found",
+        "seller_format",
+        "salesman",
+        "city",
+        "country",
+    )
+
+
+def stage_telemetry_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    namespace: str = "kafka-pipeline",
+) -> DataFrame:
+    """Run each of the five stages alone over its stored input, and return what they counted.
+
+    One row per stage and day of arrival, with the records that it took in, wrote and found in
+    error, and running totals. A file or result that does not parse is an error and not written; a
+    message that is no invoice is an error and written as such. Any other gap between ``records_in``
+    and ``written`` is a loss. ``output_dir`` also gets the stages' metrics and lineage.
+    """
+    folder = output_dir or new_folder(spark, "stages")
+
+    def stored(table: str, order: str = "arrived_at") -> OrderedTable:
+        return read_payloads(spark, data_dir, table), order
+
+    inputs = {
+        InvoiceFileIngest: [stored("invoice_files", "modified_at")],
+        ProductIngest: [stored("product_rows", "id")],
+        SellerSoapIngest: [stored("seller_messages", "offset_no")],
+        InvoiceProcessor: [
+            stored("invoice_messages"),
+            stored("product_messages"),
+            (read_seller_messages(spark, data_dir), "arrived_at"),
+        ],
+        ResultConsumer: [stored("result_messages", "offset_no")],
+    }
+
+    def run(stage: type[Stage]) -> None:
+        job = stage(spark, f"{folder}/{stage.job.name}", **_reporting_to(folder, namespace))
+        replay(job, *inputs[stage], batches=batches)
+
+    run_together(spark, *(partial(run, stage) for stage in inputs))
+    return daily_stage_counts(spark, folder)
+
+
+def _reporting_to(folder: str, namespace: str, lineage: bool = True) -> dict:
+    events = table_location(folder, "lineage_events") if lineage else None
+    return {"lineage_folder": events, "metrics_folder": folder, "namespace": namespace}

@@ -8,7 +8,7 @@ from salesflow.functions.times import DAY, MICROS_PER_SECOND
 from salesflow.operators.joins import asof_join
 from salesflow.records.invoices import invoices_in
 from salesflow.records.sellers import read_seller_messages, seller_versions
-from salesflow.scratch import checkpoint
+from salesflow.scratch import materialize
 from salesflow.sources.tables import read_payloads
 from salesflow.storage.tables import BatchTable, VersionedTable
 from salesflow.storage.versions import VersionStore
@@ -50,7 +50,7 @@ class SellerGraceLookup(StreamJob):
             newest = "unix_micros(max(nvl(invoices.arrived_at, sellers.arrived_at)))"
             now = rows.selectExpr(newest).first()[0]
             invoices = select_input(rows, "invoices").unionByName(self._waiting_before(step))
-            decided = checkpoint(self._decide(invoices, now))
+            decided = materialize(self._decide(invoices, now))
         run_together(
             self.spark,
             lambda: self.settled.append(step, decided.where("outcome IS NOT NULL")),

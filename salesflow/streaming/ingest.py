@@ -1,59 +1,83 @@
-"""Ingestion of invoice files and SOAP requests into their topics."""
+"""Ingestion of invoice files, catalog rows and SOAP requests into their topics."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesflow.frames import cached, run_together
+from salesflow.frames import run_together
+from salesflow.lineage import reporting
 from salesflow.records.files import FILE_PATTERN, accepted_messages, with_file_outcome
+from salesflow.records.products import rows_to_messages
 from salesflow.records.sellers import requests_to_messages
 from salesflow.schemas import INVOICE_FILES
 from salesflow.sources.tables import read_payloads, read_table
 from salesflow.sources.topics import TOPIC_SCHEMA, Topic
-from salesflow.storage.tables import BatchTable
-from salesflow.streaming.job import StreamJob
+from salesflow.storage.tables import BatchTable, Origin
 from salesflow.streaming.replay import BATCHES, replay
+from salesflow.streaming.stage import Stage
 
 _OUTCOMES = "file_name STRING, modified_at TIMESTAMP, outcome STRING, size_bytes BIGINT"
 
 
-class InvoiceFileIngest(StreamJob):
+class InvoiceFileIngest(Stage):
     """Sends good files to ``topic`` and bad ones to ``quarantine``, and logs all ``outcomes``."""
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, pattern: str = FILE_PATTERN):
-        super().__init__(spark, folder)
+    job = reporting.FILE_INGEST
+    taken = "outcome != 'IGNORED'"
+    failed = "outcome = 'ERROR'"
+
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, pattern: str = FILE_PATTERN, **site
+    ):
+        super().__init__(spark, folder, **site)
         self.topic = Topic(spark, f"{self.folder}/topic")
         self.quarantine = BatchTable(spark, f"{self.folder}/quarantine", INVOICE_FILES)
         self.outcomes = BatchTable(spark, f"{self.folder}/outcomes", _OUTCOMES)
         self._pattern = pattern
 
     def prepare(self, files: DataFrame) -> DataFrame:
-        return with_file_outcome(files, self._pattern)
-
-    def process(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            self.write(rows, batch)
+        return with_file_outcome(files, self._pattern).selectExpr("*", "modified_at AS arrived_at")
 
-    def write(self, files: DataFrame, batch: int) -> None:
-        """Write the three tables from prepared files, which are read once for each."""
+    def write(self, rows: DataFrame, origin: Origin) -> DataFrame:
         run_together(
             self.spark,
-            lambda: self.topic.append_with_new_offsets(batch, accepted_messages(files)),
-            lambda: self.quarantine.append(batch, files.where("outcome = 'ERROR'")),
-            lambda: self.outcomes.append(batch, files),
+            lambda: self.topic.append_with_new_offsets(origin.batch, accepted_messages(rows)),
+            lambda: self.quarantine.append(origin.batch, rows.where(self.failed)),
+            lambda: self.outcomes.append(origin.batch, rows),
         )
+        return self.topic.read([origin.batch])
+
+
+class ProductIngest(Stage):
+    """Publishes every catalog row to ``topic`` as JSON."""
+
+    job = reporting.PRODUCT_INGEST
 
+    def __init__(self, spark: SparkSession, folder: str | None = None, **site):
+        super().__init__(spark, folder, **site)
+        self.topic = Topic(spark, f"{self.folder}/topic")
+
+    def prepare(self, product_rows: DataFrame) -> DataFrame:
+        return rows_to_messages(product_rows)
+
+    def write(self, rows: DataFrame, origin: Origin) -> DataFrame:
+        self.topic.append(origin.batch, rows)
+        return self.topic.read([origin.batch])
 
-class SellerSoapIngest(StreamJob):
+
+class SellerSoapIngest(Stage):
     """Publishes every received SOAP body to ``topic`` as text, whatever bytes it holds."""
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        super().__init__(spark, folder)
+    job = reporting.SELLER_INGEST
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, **site):
+        super().__init__(spark, folder, **site)
         self.topic = Topic(spark, f"{self.folder}/topic", f"{TOPIC_SCHEMA}, repaired BOOLEAN")
 
     def prepare(self, requests: DataFrame) -> DataFrame:
         return requests_to_messages(requests)
 
-    def process(self, rows: DataFrame, batch: int) -> None:
-        self.topic.append(batch, rows)
+    def write(self, rows: DataFrame, origin: Origin) -> DataFrame:
+        self.topic.append(origin.batch, rows)
+        return self.topic.read([origin.batch])
 
 
 def invoice_file_ingest(

@@ -1,6 +1,8 @@
 """The frame shared by all streaming jobs."""
 
+import uuid
 from abc import ABC, abstractmethod
+from functools import cached_property, partial
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,14 +10,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from salesflow.lineage.reporting import RunReporter, reported
 from salesflow.scratch import new_folder, short_lived_scratch
+from salesflow.sources.folders import WatchedFolder
+from salesflow.storage.files import child_names, make_folder
+from salesflow.storage.tables import Origin, remembered_listings
 
 
 class StreamJob(ABC):
     """A streaming job that keeps its tables and its checkpoint together in one folder.
 
     A new instance on the same folder resumes where the last one stopped. Spark may hand a batch
-    to ``process`` twice after a failure, so every write in it is keyed by the batch number.
-    Each run is announced to the job's lineage ``reporters``, if it has any.
+    to ``process`` twice after a failure, so every write in it is keyed by the batch number, and in
+    tables that other jobs write too, by its ``origin``. Each run is announced to the job's lineage
+    ``reporters``, if it has any.
     """
 
     output_mode = "append"
@@ -33,28 +39,58 @@ class StreamJob(ABC):
     def process(self, rows: DataFrame, batch: int) -> None:
         """Write the effects of one batch."""
 
+    def origin(self, batch: int) -> Origin:
+        """Return what tells this job's batch from the one of the same number of any other."""
+        return Origin(self._writer_id, batch)
+
     def writer(self, *streams: DataFrame, every: str | None = None) -> DataStreamWriter:
         """Set the job up to poll at the interval ``every``, or else to stop when caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        self._claim_folder()
         return (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._process_and_tidy_up)
+            .foreachBatch(partial(self._process_and_tidy_up, listings={}))
             .option("checkpointLocation", f"{self.folder}/_checkpoint")
             .trigger(**trigger)
         )
 
-    def run(self, *streams: DataFrame, every: str | None = None, stop: Event | None = None) -> None:
-        """Process all that the streams hold and, with ``every``, go on until ``stop`` is set."""
+    def run(
+        self,
+        *inputs: DataFrame | WatchedFolder,
+        every: str | None = None,
+        stop: Event | None = None,
+    ) -> None:
+        """Process all that the inputs hold and, with ``every``, go on until ``stop`` is set."""
+        streams, folders = list(inputs), []
+        for number, source in enumerate(inputs):
+            if isinstance(source, WatchedFolder):
+                streams[number] = source.open(f"{self.folder}/overlooked/{number}")
+                source.reconcile()
+                folders.append(source)
         with reported(self.spark, *self.reporters):
             query = self.writer(*streams, every=every).start()
             try:
-                while not query.awaitTermination(timeout=1):
-                    if stop is not None and stop.is_set():
-                        break
+                while not query.awaitTermination(timeout=1) and not (stop and stop.is_set()):
+                    for folder in folders if every else ():
+                        folder.reconcile()
             finally:
                 query.stop()
 
-    def _process_and_tidy_up(self, rows: DataFrame, batch: int) -> None:
-        with short_lived_scratch(self.spark):
+    @cached_property
+    def _writer_id(self) -> str:
+        """A name that lasts as long as the checkpoint, and so as long as the batch numbers."""
+        folder = f"{self.folder}/_checkpoint/writer"
+        if not child_names(self.spark, folder):
+            make_folder(self.spark, f"{folder}/{uuid.uuid4().hex}")
+        return f"{type(self).__name__}-{min(child_names(self.spark, folder))}"
+
+    def _claim_folder(self) -> None:
+        """Refuse another writer's folder, where this job's batches would pass for stored ones."""
+        if others := set(child_names(self.spark, f"{self.folder}/_owner")) - {self._writer_id}:
+            raise FileExistsError(f"{self.folder} belongs to {min(others)}; use a new folder")
+        make_folder(self.spark, f"{self.folder}/_owner/{self._writer_id}")
+
+    def _process_and_tidy_up(self, rows: DataFrame, batch: int, listings: dict) -> None:
+        with short_lived_scratch(self.spark), remembered_listings(listings):
             self.process(rows, batch)

@@ -3,31 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.functions.times import HOUR, MINUTE
-from salesflow.monitoring.logs import invoice_steps
-from salesflow.scratch import checkpoint, new_folder
+from salesflow.functions.times import HOUR, MINUTE, seconds_between
+from salesflow.monitoring.logs import with_invoice_step
 from salesflow.sources.tables import read_table
-from salesflow.storage.tables import BatchTable
-from salesflow.streaming.job import StreamJob
+from salesflow.storage.tables import VersionedTable
 from salesflow.streaming.replay import BATCHES, replay
+from salesflow.streaming.upserts import UpsertJob
 
-_ALERTS = "invoice_id STRING, first_enriched_at TIMESTAMP, last_enriched_at TIMESTAMP, lines BIGINT"
-# Makes each task merge its own sessions before the shuffle, so that a hot invoice id cannot skew.
-_MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+_ALERTS = """invoice_id STRING, first_enriched_at TIMESTAMP, last_enriched_at TIMESTAMP,
+    lines BIGINT, stored_at TIMESTAMP"""
 
 
-class LostInvoices(StreamJob):
-    """Adds to ``alerts`` each invoice that is logged as enriched but not, around then, as stored.
+class LostInvoices(UpsertJob):
+    """Keeps in ``alerts`` the invoices that were not stored in time after they were enriched.
 
-    An invoice's lines form a session while they are at most ``patience_seconds`` apart, in either
-    order, as the containers' clocks differ. A session is judged and forgotten once the log is
-    ``lateness_seconds`` past its end, so the state holds only the invoices under way. An alert is
-    not taken back if a line comes later still; ``invoice_trace_from_logs`` has the last word.
-
-    Spark saves one state store per shuffle partition in every batch, and keeps the number that the
-    first start had. Give it about as many as there are cores.
+    ``patience_seconds`` count from an invoice's first enriched line, so retries buy no time. The
+    clock is the newest log line of any kind, less ``lateness_seconds``, so it runs on while the
+    pipeline is down. Lines count however late they come: one that shows that an invoice was stored
+    in time takes its alert back, and one that shows it was stored later fills in ``stored_at``.
     """
 
+    schema = f"{_ALERTS}, newest_line TIMESTAMP"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -36,28 +33,36 @@ class LostInvoices(StreamJob):
         lateness_seconds: int = 10 * MINUTE,
     ):
         super().__init__(spark, folder)
-        self.alerts = BatchTable(spark, f"{self.folder}/alerts", _ALERTS)
-        self._patience = f"{patience_seconds} seconds"
-        self._lateness = f"{lateness_seconds} seconds"
+        self.alerts = VersionedTable(spark, f"{self.folder}/alerts", _ALERTS)
+        self._patience = patience_seconds
+        self._lateness = lateness_seconds
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        self.spark.conf.set(_MERGE_SESSIONS_EARLY, "true")
-        return (
-            invoice_steps(lines)
-            .withWatermark("ts", self._lateness)
-            .groupBy("invoice_id", F.session_window("ts", self._patience))
-            .agg(
-                F.min("ts").alias("first_enriched_at"),
-                F.max("ts").alias("last_enriched_at"),
-                F.count("*").alias("lines"),
-                F.expr("any(step = 'stored') AS stored"),
-            )
-            .where("NOT stored")
+        return with_invoice_step(lines).selectExpr(
+            "invoice_id",
+            "IF(step = 'enriched', ts, NULL) AS first_enriched_at",
+            "first_enriched_at AS last_enriched_at",
+            "bigint(step <=> 'enriched') AS lines",
+            "IF(step = 'stored', ts, NULL) AS stored_at",
+            "ts AS newest_line",
+        )
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("invoice_id").agg(
+            F.min("first_enriched_at").alias("first_enriched_at"),
+            F.max("last_enriched_at").alias("last_enriched_at"),
+            F.sum("lines").alias("lines"),
+            F.min("stored_at").alias("stored_at"),
+            F.max("newest_line").alias("newest_line"),
         )
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        # Spark fails a stateful batch that is not computed, and a repeated append computes nothing.
-        self.alerts.append(batch, checkpoint(rows))
+        super().process(rows, batch)
+        invoices = self.table.read()
+        timed = invoices.withColumn("now", invoices.agg(F.max("newest_line")).scalar())
+        is_due = seconds_between("first_enriched_at", "now") >= self._patience + self._lateness
+        too_slow = seconds_between("first_enriched_at", "stored_at") > self._patience
+        self.alerts.publish(batch, timed.where(is_due & (F.isnull("stored_at") | too_slow)))
 
 
 def lost_invoices_stream(
@@ -66,12 +71,10 @@ def lost_invoices_stream(
     """Raise an alert for each invoice that was enriched and still not stored an hour later.
 
     A failed insert leaves no row to look for, so only the logs can show it. Streams the stored log
-    lines through ``LostInvoices`` and returns the alerts; invoices whose time is not yet up at the
-    end of the log have none.
+    lines through ``LostInvoices`` and returns the alerts. ``lines`` counts the attempts, and
+    ``stored_at`` is null unless one succeeded in the end. Invoices whose time is not yet up at the
+    end of the log have no alert.
     """
-    folder = output_dir or new_folder(spark, "lost-invoices")
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
-    lines = read_table(session, data_dir, "log_lines")
-    replay(LostInvoices(session, folder), (lines, "ts"), batches=batches)
-    return LostInvoices(spark, folder).alerts.read()
+    job = LostInvoices(spark, output_dir)
+    replay(job, (read_table(spark, data_dir, "log_lines"), "ts"), batches=batches)
+    return job.alerts.current()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesflow.functions.times import MINUTE, seconds_between, time_block
+from salesflow.functions.times import HOUR, MINUTE, seconds_between, time_block
 from salesflow.monitoring.logs import CONTAINER_LABELS, select_logs
 from salesflow.monitoring.series import (
     ERROR_COUNTER,
@@ -33,7 +33,8 @@ class CounterRates(UpsertJob):
     """Per-second rates of records written and errors logged, over sliding one-minute windows.
 
     A rate cannot be updated from its old value, because a late sample may reveal a reset. The
-    samples are therefore kept, and each batch recomputes just the windows that it touches.
+    samples are therefore kept, and each batch recomputes just the windows that it touches. It reads
+    back one span for each hour in which it has samples, so a late one costs two more minutes.
     """
 
     schema = """counter STRING, connector STRING, task STRING, window_end TIMESTAMP, points BIGINT,
@@ -52,11 +53,12 @@ class CounterRates(UpsertJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         self._samples.append(batch, points(rows))
-        span = self._samples.ranges().get(batch)
-        if span is None:
+        new = self._samples.read([batch])
+        reach = F.min("second") - WINDOW_SECONDS, F.max("second") + WINDOW_SECONDS
+        spans = [row[1:] for row in new.groupBy(time_block("ts", HOUR)).agg(*reach).collect()]
+        if not spans:
             return
-        nearby = self._samples.between(span[0] - WINDOW_SECONDS, span[1] + WINDOW_SECONDS)
-        touched = _per_window(self._samples.read([batch]))
+        nearby, touched = self._samples.within(spans), _per_window(new)
         in_windows = semi_join(_per_window(nearby), touched, ["window_end", *SERIES])
         windows = per_period(points(in_windows.repartition("window_end", *TASK)), "window_end")
         rates = windows.where("points >= 2").selectExpr(

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 
 
 def multiplex(**streams: DataFrame) -> DataFrame:
-    """Unite streams of different shapes. A row is a struct in the column named after its input."""
+    """Unite streams of different shapes, which Spark then polls in the order given.
+
+    A row has its ``arrived_at``, and is a struct in the column named after its input.
+    """
     tagged = (
-        stream.selectExpr(f"'{name}' AS input", f"struct(*) AS {name}")
+        stream.selectExpr(f"'{name}' AS input", "arrived_at", f"struct(*) AS {name}")
         for name, stream in streams.items()
     )
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)

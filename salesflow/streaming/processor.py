@@ -1,83 +1,128 @@
 """The invoice processor: three topics in, one result record per invoice message out."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
+from salesflow.frames import cached, empty_frame, literal_frame
 from salesflow.functions import variants
-from salesflow.lineage.reporting import PROCESSOR, RunReporter
+from salesflow.lineage.reporting import PROCESSOR
+from salesflow.monitoring.taps import COUNTS_SCHEMA, Tap
+from salesflow.operators.decoding import decode
 from salesflow.records.enrichment import (
     LOOKUP_KEYS,
+    RECORD_SCHEMA,
     VERSIONS_SCHEMA,
+    for_enrichment,
     lookup_versions,
     lookups_in,
     match_on_arrival,
     result_messages,
 )
 from salesflow.records.products import product_versions
-from salesflow.records.results import with_result_fields
-from salesflow.records.sellers import read_seller_messages, seller_versions
+from salesflow.records.sellers import SELLER_DETAILS, read_seller_messages, seller_versions
+from salesflow.scratch import materialize, new_folder, short_lived_scratch
 from salesflow.sources.tables import read_payloads
-from salesflow.sources.topics import RESULT_TOPIC, Topic
+from salesflow.sources.topics import RESULT_TOPIC
+from salesflow.storage.tables import Origin, SharedTable
 from salesflow.storage.versions import VersionStore
-from salesflow.streaming.job import StreamJob
+from salesflow.streaming.multiplex import multiplex, select_input
 from salesflow.streaming.replay import BATCHES, replay
+from salesflow.streaming.stage import Stage
 
+logger = logging.getLogger(__name__)
 
-class VersionLoader(StreamJob):
-    """Adds the versions among the product and seller messages to ``store``, dropping the rest."""
 
-    def __init__(self, spark: SparkSession, folder: str, accept_json_sellers: bool = False):
-        super().__init__(spark, folder)
-        self.store = VersionStore(spark, folder, VERSIONS_SCHEMA, LOOKUP_KEYS)
-        self._accept_json = accept_json_sellers
+class TappedEnrichment:
+    """The ``records`` of decoded invoice messages, with a tap before and after the enrichment."""
 
-    def prepare(self, products: DataFrame, sellers: DataFrame) -> DataFrame:
-        return lookup_versions(
-            product_versions(products), seller_versions(sellers, accept_json=self._accept_json)
-        )
+    def __init__(self, decoded: DataFrame, versions: DataFrame):
+        self._entering = Tap("in", {"ALL": "true"})
+        self._leaving = Tap("out", {name: f"status = '{name}'" for name in ("PROCESSED", "ERROR")})
+        matched = match_on_arrival(lookups_in(decoded), versions)
+        self.records = self._leaving.watch(result_messages(self._entering.watch(decoded), matched))
 
-    def process(self, rows: DataFrame, batch: int) -> None:
-        self.store.add(batch, rows)
+    def counts(self) -> list[dict]:
+        """Return what both taps saw, once the records have been written."""
+        return self._entering.counts() + self._leaving.counts()
 
 
-class InvoiceProcessor(StreamJob):
+class InvoiceProcessor(Stage):
     """Enriches each invoice with the products and the seller known on its arrival.
 
-    Once a batch of invoices is fixed, the product and seller topics are read to their ends. So an
-    invoice never overtakes a version published before it, however the batches fall. A miss is
-    final, and later versions never revise a record. With a ``lineage_folder``, every run and
-    every message handled is reported there.
+    A batch takes the invoices first and then all that the product and seller topics hold, so an
+    invoice never overtakes a version published before it. A miss is final, and later versions never
+    revise a record. The counts of the records that enter and leave are logged for each batch.
+
+    Several processors may take turns on one ``result_topic``. Its offsets go on from the highest
+    one there, and each record names its invoice's in ``source_offset``.
     """
 
+    job = PROCESSOR
+    taken = "input = 'invoices'"
+    failed = f"NOT {variants.has('invoices.doc', 'invoiceId')}"
+
     def __init__(
         self,
         spark: SparkSession,
         folder: str | None = None,
         result_topic: str | None = None,
         accept_json_sellers: bool = False,
-        lineage_folder: str | None = None,
+        **site,
     ):
-        super().__init__(spark, folder)
-        self.topic = Topic(spark, result_topic or f"{self.folder}/{RESULT_TOPIC}")
-        self.versions = VersionLoader(spark, f"{self.folder}/versions", accept_json_sellers)
-        self._version_loading: DataStreamWriter | None = None
-        self._lineage = RunReporter(spark, lineage_folder, PROCESSOR)
-        self.reporters.append(self._lineage)
+        super().__init__(spark, folder, **site)
+        location = result_topic or f"{self.folder}/{RESULT_TOPIC}"
+        self.topic = SharedTable(spark, location, RECORD_SCHEMA)
+        self.versions = VersionStore(spark, f"{self.folder}/versions", VERSIONS_SCHEMA, LOOKUP_KEYS)
+        self._accept_json = accept_json_sellers
 
     def prepare(self, invoices: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
-        self._version_loading = self.versions.writer(products, sellers)
-        return invoices
+        known = seller_versions(sellers, (*SELLER_DETAILS, "format"), self._accept_json)
+        return multiplex(
+            invoices=for_enrichment(decode(invoices)),
+            versions=lookup_versions(product_versions(products), known),
+        )
 
-    def process(self, rows: DataFrame, batch: int) -> None:
-        self._version_loading.start().awaitTermination()
-        self.publish(rows, batch)
+    def write(self, rows: DataFrame, origin: Origin) -> DataFrame:
+        self.versions.add(origin.batch, select_input(rows, "versions"))
+        invoices, runs = select_input(rows, "invoices"), []
 
-    def publish(self, invoices: DataFrame, batch: int) -> None:
-        """Publish the records of a batch of invoice messages, by the versions stored so far."""
-        lookups = lookups_in(invoices)
-        matched = match_on_arrival(lookups, self.versions.store.versions_for(lookups))
-        self.topic.append(batch, result_messages(invoices, matched))
-        self._lineage.handled(self.topic.read([batch]), batch)
+        def records() -> DataFrame:
+            versions = self.versions.versions_for(lookups_in(invoices))
+            runs.append(TappedEnrichment(invoices, versions))
+            offset = F.col("offset_no") + self._offset_shift(invoices)
+            return runs[-1].records.withColumn("offset_no", offset)
+
+        stored = self.topic.append_from(origin, records)
+        for run in runs:
+            logger.info("batch %d passed the taps as %s", origin.batch, run.counts())
+        return self.topic.read([stored])
+
+    def _offset_shift(self, invoices: DataFrame) -> int:
+        """Return what lifts the invoices' offsets above all that the result topic has."""
+        highest = self.topic.highest("offset_no", default=None)
+        if highest is None:
+            return 0
+        return invoices.selectExpr(f"greatest({highest} + 1 - min(offset_no), 0)").first()[0]
+
+
+def record_tap_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Count the messages that enter the processor, and those that leave it by status.
+
+    Runs the processor's enrichment once over the stored invoice topic, with no products or sellers
+    known, and writes its records to ``records`` in ``output_dir``. Three rows: ALL that came in,
+    and the PROCESSED and ERROR ones that went out, which add up to it if nothing was lost. The
+    counts hold no payloads or ssns, and are also written to ``metrics``.
+    """
+    output_dir = output_dir or new_folder(spark, "tapped")
+    messages = read_payloads(spark, data_dir, "invoice_messages")
+    with short_lived_scratch(spark), cached(for_enrichment(decode(messages))) as decoded:
+        run = TappedEnrichment(decoded, empty_frame(spark, VERSIONS_SCHEMA))
+        run.records.write.parquet(f"{output_dir}/records")
+    return materialize(literal_frame(spark, run.counts(), COUNTS_SCHEMA), f"{output_dir}/metrics")
 
 
 def invoice_processor_stream(
@@ -97,18 +142,17 @@ def invoice_processor_stream(
         (read_seller_messages(spark, data_dir), "arrived_at"),
         batches=batches,
     )
-    looked_up = variants.has("doc", "raw_data.seller.ssn")
-    return with_result_fields(job.topic.read()).selectExpr(
-        "offset_no",
+    return job.topic.read().selectExpr(
+        "source_offset AS offset_no",
         "msg_key",
         "processed_at",
         "status",
         "invoice_id AS original_invoice_id",
-        f"{variants.text('doc', 'original_status')} AS original_status",
-        f"{variants.field('doc', 'total_amount', 'double')} AS total_amount",
-        "IF(status = 'PROCESSED', lines_found, NULL) AS lines_found",
-        "IF(status = 'PROCESSED', lines_missed, NULL) AS lines_missed",
-        f"IF({looked_up}, seller_lookup_status, NULL) AS seller_lookup_status",
+        "original_status",
+        "total_amount",
+        "lines_found",
+        "lines_missed",
+        "nvl2(seller_ssn, seller_lookup_status, NULL) AS seller_lookup_status",
         "salesman AS seller_name",
         "city AS seller_city",
         "country AS seller_country",

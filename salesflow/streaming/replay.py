@@ -1,45 +1,47 @@
 """Backfills: feeding stored tables to a streaming job in the order in which they arrived.
 
-The tables are first copied, in parts, to a backlog in the job's folder. Part by part then moves
-into the folders that the job watches.
+The rows that the job has not had yet are first copied, in parts, to a backlog in its folder. Part
+by part then moves into the folders that the job watches. A digest of every row stays behind, by
+which the next backfill tells what is new.
 """
 
-import logging
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.frames import run_together
+from salesflow.frames import run_together, stored_bytes
 from salesflow.lineage.reporting import reported
 from salesflow.operators.ranking import cut_points
 from salesflow.sources.folders import watch_table
-from salesflow.storage.files import FolderWriter, child_names, exists, make_folder, move
+from salesflow.storage.files import FolderWriter, child_names, make_folder, move
 from salesflow.streaming.job import StreamJob
 
 # A table, and the whole number or time that orders it.
 OrderedTable = tuple[DataFrame, Column | str]
 
 BATCHES = 3
-
-logger = logging.getLogger(__name__)
+# A batch takes at most about this much stored input for each core.
+BATCH_BYTES_PER_CORE = 128 * 2**20
 
 
 def replay(job: StreamJob, *tables: OrderedTable, batches: int = BATCHES) -> None:
-    """Run a job over stored tables, in about as many batches as asked for.
+    """Run a job over stored tables in about ``batches`` batches, or more if they would be large.
 
     The job is started for every batch and stops when it has caught up, as it would on a schedule.
-    A job's folder takes one backfill: run again, it finishes one that failed and else does nothing.
+    Run again, a backfill finishes one that failed, and then takes the rows that have been added.
     """
-    spark, backlog, finished = job.spark, f"{job.folder}/backlog", f"{job.folder}/_backfilled"
-    if exists(spark, finished):
-        logger.warning("%s is backfilled already; nothing is read", job.folder)
-        return
+    spark, done = job.spark, f"{job.folder}/backfilled"
+    size = sum(stored_bytes(rows) for rows, _ in tables)
+    parts = max(batches, -(-size // (BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)))
+    earlier = [f"{done}/{name}" for name in child_names(spark, done)]
+    name = f"backlog-{len(earlier)}"
+    resumed = name in child_names(spark, job.folder)
     copies = FolderWriter(spark, job.folder)
-    copies.fill_once("backlog", partial(_hold, spark, tables, batches))
+    copies.fill_once(name, partial(_hold, spark, tables, parts, earlier))
 
-    folders = [f"{backlog}/{number}" for number in range(len(tables))]
+    folders = [f"{job.folder}/{name}/{number}" for number in range(len(tables))]
     streams = [
         watch_table(spark, f"{folder}/released", rows.schema)
         for folder, (rows, _) in zip(folders, tables, strict=True)
@@ -50,23 +52,55 @@ def replay(job: StreamJob, *tables: OrderedTable, batches: int = BATCHES) -> Non
         while more:
             more = _release_next_part(spark, folders)
             writer.start().awaitTermination()
-    make_folder(spark, finished)
-    copies.drop_if_own("backlog")
+    make_folder(spark, done)
+    move(spark, f"{job.folder}/{name}/digests", f"{done}/{name}")
+    copies.drop_if_own(name)
+    if resumed:
+        replay(job, *tables, batches=batches)
 
 
-def _hold(spark: SparkSession, tables: Sequence[OrderedTable], parts: int, backlog: str) -> None:
-    """Copy the tables in parts that split the first one evenly.
+def _hold(
+    spark: SparkSession, tables: Sequence[OrderedTable], parts: int, earlier: list[str], to: str
+) -> None:
+    """Copy what the ``earlier`` backfills lacked, in parts that split the first table evenly.
 
     All are cut at the same values, so they advance in step and ties stay together.
     """
-    cuts = cut_points(*tables[0], parts=parts)
-
-    def copy(number: int, rows: DataFrame, order: Column | str) -> None:
+    unread = [
+        (_unread(rows, [f"{backfill}/{number}" for backfill in earlier]), order)
+        for number, (rows, order) in enumerate(tables)
+    ]
+    cuts = F.lit(cut_points(*unread[0], parts=parts)).cast("array<bigint>")
+    writes = []
+    for number, (rows, order) in enumerate(unread):
         place = (F.col(order) if isinstance(order, str) else order).cast("bigint")
-        part = F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: place > cut))
-        rows.withColumn("part", part).write.partitionBy("part").parquet(f"{backlog}/{number}/held")
-
-    run_together(spark, *(partial(copy, number, *table) for number, table in enumerate(tables)))
+        parted = rows.withColumn("part", F.size(F.filter(cuts, lambda cut: place > cut)))
+        writes.append(partial(parted.write.partitionBy("part").parquet, f"{to}/{number}/held"))
+        writes.append(partial(rows.select(_digest(rows)).write.parquet, f"{to}/digests/{number}"))
+    run_together(spark, *writes)
+
+
+def _digest(rows: DataFrame) -> Column:
+    """128 bits of a row's values and of which ones are null."""
+    values = [f"map_entries({name})" if kind[:4] == "map<" else name for name, kind in rows.dtypes]
+    content = ", ".join(f"{value} IS NULL, {value}" for value in values)
+    return F.expr(f"(xxhash64({content}) AS low, xxhash64(1L, {content}) AS high) AS digest")
+
+
+def _unread(rows: DataFrame, digest_folders: list[str]) -> DataFrame:
+    """Take out each row as many times as its digest is stored."""
+    if not digest_folders:
+        return rows
+    read = rows.sparkSession.read.parquet(*digest_folders).withColumn("copies", F.lit(-1))
+    return (
+        rows.select(_digest(rows), F.lit(1).alias("copies"), F.struct("*").alias("row"))
+        .unionByName(read, allowMissingColumns=True)
+        .groupBy("digest")
+        .agg(F.sum("copies").alias("copies"), F.any_value("row", True).alias("row"))
+        .where("copies > 0")
+        .selectExpr("row.*", "explode(sequence(1, copies))")
+        .select(*rows.columns)
+    )
 
 
 def _release_next_part(spark: SparkSession, folders: Sequence[str]) -> bool:

@@ -24,9 +24,12 @@ def parse(payload):
 
     try:
         decoder = json.JSONDecoder(parse_float=Decimal, parse_constant=refuse)
-        return decoder.raw_decode((payload or "").lstrip(" \t\r\n"))[0]
+        source = (payload or "").lstrip(" \t\r\n")
+        value, end = decoder.raw_decode(source)
     except ValueError:
         return MISSING
+    runs_on = r"\w" if source[0] in "tfn" else r"[^ \t\r\n]"
+    return MISSING if source[0] not in '"[{' and re.match(runs_on, source[end:]) else value
 
 
 def decode(payload):

@@ -1,6 +1,7 @@
 """The Spark session and the input tables that the tests share."""
 
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from salesflow.session import build_session
 from tests import awkward
@@ -54,3 +55,22 @@ def tables(request, tmp_path_factory):
 def sample():
     """Stored tables large enough to learn from."""
     return stored_tables("sf0.01")
+
+
+@pytest.fixture
+def database(spark, monkeypatch):
+    """Answer JDBC reads and writes from temporary views, and list the partitioning asked for."""
+    ranges = []
+
+    def read(_reader, _url, table, *partitioning, properties):
+        ranges.extend([partitioning] if partitioning else [])
+        return spark.sql(f"SELECT * FROM {table}")
+
+    def write(writer, _url, table, _mode, _properties):
+        rows = writer._df
+        rows = rows.union(spark.table(table)) if spark.catalog.tableExists(table) else rows
+        spark.createDataFrame(rows.toArrow(), rows.schema).createOrReplaceTempView(table)
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", read)
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write)
+    return ranges

@@ -5,7 +5,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from salesflow.cli import main
 from salesflow.jobs import JOBS
@@ -16,25 +15,6 @@ from salesflow.streaming.kafka import KafkaForwarder
 from tests.support import assert_rows, at, frame, tuples
 
 
-@pytest.fixture
-def database(spark, monkeypatch):
-    """Answer JDBC reads and writes from temporary views, and list the partitioning asked for."""
-    ranges = []
-
-    def read(_reader, _url, table, *partitioning, properties):
-        ranges.extend([partitioning] if partitioning else [])
-        return spark.sql(f"SELECT * FROM {table}")
-
-    def write(writer, _url, table, _mode, _properties):
-        rows = writer._df
-        rows = rows.union(spark.table(table)) if spark.catalog.tableExists(table) else rows
-        spark.createDataFrame(rows.toArrow(), rows.schema).createOrReplaceTempView(table)
-
-    monkeypatch.setattr(DataFrameReader, "jdbc", read)
-    monkeypatch.setattr(DataFrameWriter, "jdbc", write)
-    return ranges
-
-
 def test_list_describes_every_job(capsys):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == 2 * (len(JOBS) + len(STREAMS))
@@ -111,3 +91,8 @@ def test_kafka_offsets_are_unique_across_partitions(spark):
     messages = from_kafka_records(frame(spark, schema, rows)).orderBy("offset_no")
     assert tuples(messages.select("msg_key", "payload")) == [(None, None), (None, "a"), ("k", "b")]
     assert messages.select("offset_no").distinct().count() == 3
+
+    beyond = frame(spark, schema, [(None, b"c", 4096, 0, at())])
+    with pytest.raises(Exception, match="more than 4096 partitions"):
+        from_kafka_records(beyond).collect()
+    assert from_kafka_records(beyond, most_partitions=8192).first().offset_no == 4096

@@ -5,7 +5,9 @@ import json
 import pytest
 
 from salesflow.lineage.reporting import PROCESSOR, RunReporter, read_events
+from salesflow.operators.decoding import decode
 from salesflow.records.enrichment import (
+    for_enrichment,
     lookup_versions,
     lookups_in,
     match_on_arrival,
@@ -57,7 +59,7 @@ def records(spark):
     versions = lookup_versions(
         product_versions(messages(spark, *PRODUCTS)), seller_versions(messages(spark, *SELLERS))
     )
-    invoices = messages(spark, *INVOICES.values())
+    invoices = for_enrichment(decode(messages(spark, *INVOICES.values())))
     matched = match_on_arrival(lookups_in(invoices), versions)
     results = result_messages(invoices, matched, clock="42")
     payloads = [json.loads(row["payload"]) for row in dicts(results.orderBy("offset_no"))]

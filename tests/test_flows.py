@@ -1,15 +1,22 @@
 """Ingestion, the processor, the consumer and the whole flow, against their brute-force versions."""
 
 import json
+from collections import Counter
 
 from salesflow.plans.end_to_end import SalesLoad, sales_end_to_end
+from salesflow.plans.lookups import replay_enriched_documents
 from salesflow.plans.product_poll import product_table_poll
 from salesflow.streaming.consumer import result_consumer_stream
-from salesflow.streaming.end_to_end import sales_end_to_end_stream
+from salesflow.streaming.end_to_end import (
+    configured_site_flow_stream,
+    sales_end_to_end_stream,
+    stage_telemetry_stream,
+)
 from salesflow.streaming.ingest import invoice_file_ingest, seller_soap_ingest
 from salesflow.streaming.processor import invoice_processor_stream
+from tests import awkward
 from tests import brute_force as bf
-from tests.support import assert_rows, dicts
+from tests.support import assert_rows, at, dicts
 
 
 def test_sales_end_to_end(spark, tables, tmp_path):
@@ -118,3 +125,61 @@ def test_result_consumer_stream(spark, tables):
         for number, m in enumerate(sorted(tables.results, key=lambda m: m.id), 1)
     ]
     assert_rows(result_consumer_stream(spark, tables.path), expected)
+
+
+def test_an_invoice_as_deep_as_the_parser_allows_keeps_its_row(spark, tmp_path):
+    deep = '{"invoiceId": "A", "total": 5, "x": ' + "[" * 999 + "]" * 999 + "}"
+    rows = {"invoice_messages": [(0, None, deep, at())], "invoice_files": [("a.json", at(), deep)]}
+    data = awkward.write(tmp_path, rows)
+    assert replay_enriched_documents(spark, data).first().original_invoice_id == "A"
+    assert sales_end_to_end(spark, data).first().total_amount == 5
+    assert sales_end_to_end_stream(spark, data, batches=1).first().status == "PROCESSED"
+
+
+def test_configured_site_flow_stream(spark, tables):
+    sellers = []
+    for row in tables.rows("seller_messages"):
+        document = bf.decode((row["body"] or b"").decode(errors="replace"))
+        as_json = {name: bf.text(document, name) for name in bf.SELLER_FIELDS}
+        as_soap = bf.shred(row["body"])
+        kind, fields = ("SOAP", as_soap) if isinstance(as_soap, dict) else ("JSON", as_json)
+        if not bf.blank(fields.get("ssn")):
+            sellers.append((row["arrived_at"], row["offset_no"], kind, fields))
+
+    def expected(message):
+        if message not in tables.invoices:
+            return message.id, "ERROR", None, 0.0, 0, None, None, None, None
+        known = [s for s in sellers if s[3]["ssn"] == message.ssn and s[0] <= message.at]
+        *_, kind, seller = max(known, default=(None, {}))
+        record = bf.result_record(message, tables.catalog, {}, message.at)
+        supplied = (seller.get(name) for name in ("sellerName", "city", "country"))
+        details = (own if new is None else new for new, own in zip(supplied, bf.seller_of(record)))
+        flat = message.invoice_id, float(message.amount), bf.lookups_of(record)[0]
+        return message.id, "PROCESSED", *flat, kind, *details
+
+    results = configured_site_flow_stream(spark, tables.path, batches=2)
+    assert_rows(results, map(expected, tables.invoice_messages))
+
+
+def test_stage_telemetry_stream(spark, tables):
+    def if_it_parses(text):
+        return (0, 1) if bf.parse(text) is bf.MISSING else (1, 0)
+
+    files = [row for row in tables.rows("invoice_files") if row["file_name"].endswith(".json")]
+    taken = {
+        "invoices-file-connector": [(f["modified_at"], *if_it_parses(f["content"])) for f in files],
+        "products-jdbc-connector": [(p["created_at"], 1, 0) for p in tables.rows("product_rows")],
+        "sellers-webservice-connector": [(m.at, 1, 0) for m in tables.seller_messages],
+        "invoice-stream-processor": [
+            (m.at, 1, int(m not in tables.invoices)) for m in tables.invoice_messages
+        ],
+        "result-consumer": [(m.at, *if_it_parses(m.payload)) for m in tables.result_messages],
+    }
+    expected = []
+    for job, records in taken.items():
+        totals = Counter()
+        for day, rows in sorted(bf.group(records, lambda record: record[0].date()).items()):
+            counts = {"written": sum(row[1] for row in rows), "errors": sum(row[2] for row in rows)}
+            totals.update(counts)
+            expected.append(("here", job, day, len(rows), *counts.values(), *totals.values()))
+    assert_rows(stage_telemetry_stream(spark, tables.path, batches=2, namespace="here"), expected)

@@ -1,16 +1,17 @@
 """Taps, log selection, loss alerts and log templates. The log lines are made up."""
 
-import re
+import json
 from datetime import timedelta
 
+from salesflow.functions.masking import mask_json_objects
 from salesflow.monitoring.logs import invoice_trace_from_logs, select_logs
-from salesflow.monitoring.taps import record_tap_counts
 from salesflow.monitoring.templates import log_message_templates, message_templates
+from salesflow.records.enrichment import result_messages
 from salesflow.schemas import LOG_LINES
-from salesflow.sources.tables import read_table
 from salesflow.streaming.losses import LostInvoices, lost_invoices_stream
+from salesflow.streaming.processor import record_tap_counts
 from salesflow.streaming.replay import replay
-from tests import brute_force as bf
+from tests import awkward
 from tests.support import assert_rows, at, dicts, frame
 
 
@@ -26,8 +27,21 @@ def test_record_tap_counts(spark, tables, tmp_path):
         ("out", "ERROR", *counts(everything - invoices)),
     ]
     assert_rows(record_tap_counts(spark, tables.path, str(tmp_path)), expected)
-    passed_on = spark.read.parquet(str(tmp_path / "records")).drop("status")
-    assert_rows(passed_on, [(m.id, m.key, m.payload, m.at) for m in everything])
+    passed_on = spark.read.parquet(str(tmp_path / "records"))
+    assert_rows(
+        passed_on.selectExpr("offset_no", "msg_key", "get_json_object(payload, '$.status')"),
+        [(m.id, m.key, "PROCESSED" if m in invoices else "ERROR") for m in everything],
+    )
+
+
+def test_a_record_that_the_enrichment_drops_shows_between_the_taps(spark, tmp_path, monkeypatch):
+    def lossy(*arguments):
+        return result_messages(*arguments).where("offset_no != 1")
+
+    monkeypatch.setattr("salesflow.streaming.processor.result_messages", lossy)
+    rows = [(offset, None, '{"invoiceId": 1}', at()) for offset in range(3)]
+    counts = record_tap_counts(spark, awkward.write(tmp_path, {"invoice_messages": rows}))
+    assert_rows(counts.select("status", "records"), [("ALL", 3), ("PROCESSED", 2), ("ERROR", 0)])
 
 
 def test_logs_are_selected_by_labels_and_time(spark):
@@ -42,37 +56,24 @@ def test_logs_are_selected_by_labels_and_time(spark):
     assert_rows(chosen.select("line"), [("x 1",), ("x 2",)])
 
 
-def test_lost_invoices_are_those_never_stored_in_time(spark, tables):
-    patience = timedelta(minutes=5)
-    steps = sorted(
-        (found[2], row["ts"], found[1])
-        for row in tables.rows("log_lines")
-        if (found := re.search(r"(enriched|stored) invoice=([A-Za-z0-9-]+)\Z", row["line"]))
-    )
-    sessions = []
-    for name, time, step in steps:
-        if not sessions or name != sessions[-1][0] or time - sessions[-1][1][-1] > patience:
-            sessions.append((name, [], set()))
-        sessions[-1][1].append(time)
-        sessions[-1][2].add(step)
-    newest = max((time for _, time, _ in steps), default=bf.EPOCH)
-    judged_until = bf.EPOCH + timedelta(milliseconds=bf.millis(newest), minutes=-1)
-    expected = [
-        (name, times[0], times[-1], len(times))
-        for name, times, seen in sessions
-        if "stored" not in seen and times[-1] + patience <= judged_until
-    ]
-
-    job = LostInvoices(spark, patience_seconds=patience.seconds, lateness_seconds=60)
-    replay(job, (read_table(spark, tables.path, "log_lines"), "ts"))
-    assert_rows(job.alerts.read(), expected)
+def test_outages_raise_alerts_although_no_invoice_gets_through(spark):
+    lines = [(0, f"enriched invoice={name}") for name in ("stuck", "fine", "slow")]
+    lines += [(1, "stored invoice=fine"), (1.5, "stored invoice=slow")]
+    lines += [(half / 2, "enriched invoice=retried") for half in range(5)]
+    lines += [(hour, "connection refused") for hour in range(4)] + [(2, "enriched invoice=recent")]
+    log = frame(spark, LOG_LINES, [(at(hours=hour), None, line) for hour, line in lines])
+    job = LostInvoices(spark)
+    replay(job, (log, "ts"), batches=2)
+    expected = [("stuck", 1, None), ("retried", 5, None), ("slow", 1, at(hours=1.5))]
+    assert_rows(job.alerts.current().select("invoice_id", "lines", "stored_at"), expected)
 
 
 def test_alerts_agree_with_the_trace_of_the_whole_log(spark, sample):
     traced = dicts(invoice_trace_from_logs(spark, sample.path).where("enriched > 0"))
     due = max(row["enriched_at"] for row in traced) - timedelta(hours=2)
     lost = {row["invoice_id"]: row["enriched_at"] for row in traced if row["outcome"] == "LOST"}
-    alerted = {row["invoice_id"] for row in dicts(lost_invoices_stream(spark, sample.path))}
+    alerts = lost_invoices_stream(spark, sample.path).where("stored_at IS NULL")
+    alerted = {row["invoice_id"] for row in dicts(alerts)}
     assert {name for name, time in lost.items() if time < due} <= alerted <= lost.keys()
     assert alerted
 
@@ -99,3 +100,22 @@ def test_templates_learn_parameters_and_keep_rare_messages_apart(spark):
         ("got <*>", 1),
     ]
     assert_rows(templates.select("template", "lines"), expected)
+
+
+def test_a_failure_after_an_embedded_document_gets_its_own_template(spark):
+    texts = ['sent {"a":1} ok', 'sent {"b":[2]} ok', 'sent {"a":1} FAILED disk full']
+    templates = message_templates(frame(spark, LOG_LINES, [(at(), None, text) for text in texts]))
+    expected = [("sent <*> ok", 2), ("sent <*> FAILED disk full", 1)]
+    assert_rows(templates.select("template", "lines"), expected)
+
+
+def test_only_the_documents_in_a_line_are_masked(spark):
+    document = json.dumps({"a": {"b": '} " {"', "c": "\\"}, "d": [{}]})
+    cases = [
+        (f'{{x}} "got" {document} then {document} end}}', '{x} "got" <*> then <*> end}'),
+        (f"got {json.dumps(document)} end", 'got "<*>" end'),
+        ('got {"a": 1 FAILED disk full', "got <*> FAILED disk full"),
+        ('got {"a": "cut off in a val', "got <*>"),
+    ]
+    lines = frame(spark, "line STRING", [case[:1] for case in cases])
+    assert_rows(lines.select("line", mask_json_objects("line", "<*>")), cases)

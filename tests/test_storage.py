@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from salesflow.scratch import materialize, shared_folder, short_lived_scratch
 from salesflow.storage.files import exists
-from salesflow.storage.tables import BatchTable, MergedTable, VersionedTable
+from salesflow.storage.tables import (
+    BatchTable,
+    MergedTable,
+    Origin,
+    SharedTable,
+    VersionedTable,
+    remembered_listings,
+)
 from salesflow.storage.versions import VersionStore
 from tests.support import assert_rows, at, frame
 
@@ -89,3 +96,42 @@ def test_a_late_fact_sees_versions_that_the_snapshot_has_dropped(spark, tmp_path
 
     assert_rows(offsets_for(1), [(1,), (2,)])
     assert_rows(offsets_for(0.5), [(0,), (1,), (2,)])
+
+
+def test_a_late_fact_opens_only_the_archive_that_reaches_back_to_it(spark, tmp_path):
+    schema = "key STRING, arrived_at TIMESTAMP, offset_no BIGINT"
+    store = VersionStore(spark, str(tmp_path), schema, ["key"], snapshot_every=13)
+    for batch in range(40):
+        store.add(batch, frame(spark, schema, [("k", at(hours=batch), batch)]))
+    versions = store.versions_for(frame(spark, schema, [("k", at(hours=30.5), 0)]))
+    assert_rows(versions.select("offset_no"), [(batch,) for batch in range(25, 40)])
+    opened = {"/".join(file.split("/")[-3:-1]) for file in versions.inputFiles() if "=" in file}
+    assert opened == {"history/batch=39", "snapshots/batch=38", "archive/batch=38"}
+
+
+def test_writers_of_a_shared_table_are_told_apart(spark, tmp_path):
+    first, second = (SharedTable(spark, str(tmp_path), "id BIGINT") for _ in range(2))
+    listings = {}
+    with remembered_listings(listings):
+        assert first.append_from(Origin("a", 0), lambda: spark.range(1)) == 0
+    assert second.append_from(Origin("b", 0), lambda: spark.range(1, 2)) == 1
+    with remembered_listings(listings):
+        assert first.append_from(Origin("a", 0), lambda: spark.range(9)) == 0
+        assert first.append_from(Origin("a", 1), lambda: spark.range(2, 3)) == 2
+
+    def overtaken():
+        second.append_from(Origin("b", 1), lambda: spark.range(3, 4))
+        return spark.range(9)
+
+    with pytest.raises(FileExistsError):
+        first.append_from(Origin("a", 2), overtaken)
+    assert_rows(spark.read.parquet(str(tmp_path)), [(n, n) for n in range(4)])
+
+
+def test_a_running_writer_lists_its_table_once(spark, tmp_path, monkeypatch):
+    table = BatchTable(spark, str(tmp_path), "id BIGINT")
+    with remembered_listings({}):
+        table.append(table.next_batch(), spark.range(1))
+        monkeypatch.setattr("salesflow.storage.tables.child_names", None)
+        table.append(table.next_batch(), spark.range(2))
+        assert (table.batches(), table.highest("id", default=None)) == ([0, 1], 1)

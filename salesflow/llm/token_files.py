@@ -18,6 +18,7 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from salesflow.llm import stream_vbyte
 from salesflow.llm.ordering import with_start
@@ -48,7 +49,9 @@ MAGIC = b"SVBTOK01"
 INDEX = np.dtype([("doc_id", "<i8"), ("n_tokens", "<i4"), ("n_bytes", "<i4"), ("has_id", "?")])
 
 _TOKENS_PER_SLICE = 2**21
-_CODED = "doc_id BIGINT, n_tokens INT, control BINARY, data BINARY"
+_PROBES_PER_RANGE = 32
+_WORD_BREAK = b"\n"
+_CODED = "part INT, doc_id BIGINT, n_tokens INT, control BINARY, data BINARY"
 _FILES = "file STRING, part INT, n_docs BIGINT, n_tokens BIGINT, n_bytes BIGINT, crc32 BIGINT"
 
 
@@ -104,9 +107,11 @@ def write_token_files(
 
         ranking = _ids_by_frequency(encoded, n_ids, id_type)
         _write_file(f"{folder}/ranking.bin", [ranking])
+        ranks, cuts = ranking.argsort().astype("<u4"), _range_cuts(encoded)
         files = materialize(
-            encoded.mapInArrow(partial(_compress, ranks=ranking.argsort(), id_type=id_type), _CODED)
-            .orderBy("doc_id", "control", "data")
+            encoded.mapInArrow(partial(_compress, ranks=ranks, cuts=cuts, id_type=id_type), _CODED)
+            .repartitionById(len(cuts) + 1, "part")
+            .sortWithinPartitions("doc_id", "control", "data")
             .mapInArrow(partial(_write_partition, folder=folder, file_bytes=file_bytes), _FILES)
         )
         lane = F.expr("part DIV 1024")
@@ -170,7 +175,18 @@ def _text_encoder(definition: bytes, by_word: bool) -> Callable[[pa.Array], pa.L
 
     if not by_word:
         return lambda texts: pa.array(encode(texts.to_pylist()), ID_LISTS)
-    memo = WordMemo(lambda words: encode([word.decode() for word in words]))
+
+    # Many words share a call, parted by a token that no word contains.
+    tokenizer.add_tokens([AddedToken(_WORD_BREAK.decode(), normalized=False)])
+    break_id = tokenizer.token_to_id(_WORD_BREAK.decode())
+
+    def encode_words(words: list[bytes]) -> pa.ListArray:
+        groups = [_WORD_BREAK.join([*group, b""]).decode() for group in batched(words, 64)]
+        ids = np.fromiter(chain.from_iterable(encode(groups)), np.int32)
+        ends = np.flatnonzero(ids == break_id) - np.arange(len(words))
+        return pa.ListArray.from_arrays(np.append(0, ends), ids[ids != break_id])
+
+    memo = WordMemo(encode_words)
     return lambda texts: memo.encode(pc.ascii_split_whitespace(texts))
 
 
@@ -201,16 +217,27 @@ def _ids_by_frequency(encoded: DataFrame, n_ids: int, id_type: np.dtype) -> np.n
     return np.argsort(-uses, kind="stable").astype("<u4")
 
 
+def _range_cuts(encoded: DataFrame) -> np.ndarray:
+    """Return ids that cut the documents into a range for each shuffle partition.
+
+    Spark's own range partitioner would compress every document a second time to find them.
+    """
+    ranges = int(encoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probes = _PROBES_PER_RANGE * ranges
+    ids = encoded.select("doc_id").dropna().sample(probes / max(encoded.count(), probes), seed=0)
+    return np.sort(ids.toArrow()["doc_id"].to_numpy())[_PROBES_PER_RANGE::_PROBES_PER_RANGE]
+
+
 def _compress(
-    batches: Iterable[pa.RecordBatch], ranks: np.ndarray, id_type: np.dtype
+    batches: Iterable[pa.RecordBatch], ranks: np.ndarray, cuts: np.ndarray, id_type: np.dtype
 ) -> Iterator[pa.RecordBatch]:
     for batch in _sliced(batches, "ids"):
         counts = pc.binary_length(batch["ids"]).to_numpy() // id_type.itemsize
         ids = joined_bytes(batch["ids"]).view(id_type)
         control, data = stream_vbyte.encode(ranks.take(ids), counts)
-        yield pa.record_batch(
-            {"doc_id": batch["doc_id"], "n_tokens": counts, "control": control, "data": data}
-        )
+        parts = np.searchsorted(cuts, batch["doc_id"].fill_null(-(2**63))).astype(np.int32)
+        coded = {"n_tokens": counts, "control": control, "data": data}
+        yield pa.record_batch({"part": parts, "doc_id": batch["doc_id"], **coded})
 
 
 def _write_partition(

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 ID_LISTS = pa.list_(pa.int32())
 
-_SLICE_SIZE = 4 * 2**20
+_SLICE_SIZE = 8 * 2**20
 _MEMO_BYTES = 96 * 2**20
 _WORDS_PER_CALL = 4096
 
@@ -60,11 +60,12 @@ def per_worker(spark: SparkSession, build: Callable[[bytes], object], model: byt
 class WordMemo:
     """Remembers the ids of the words seen so far, in bounded memory.
 
-    When it is full it forgets the later half, as frequent words tend to come early. That costs
-    time only: a forgotten word is encoded again.
+    ``encode_words`` turns a list of words, as bytes, into a list of ids for each. When the memo is
+    full it forgets the later half, as frequent words tend to come early. That costs time only: a
+    forgotten word is encoded again.
     """
 
-    def __init__(self, encode_words: Callable[[list[bytes]], list], capacity: int = _MEMO_BYTES):
+    def __init__(self, encode_words: Callable, capacity: int = _MEMO_BYTES):
         self._encode_words = encode_words
         self._capacity = capacity
         self._words = pa.array([], pa.binary())

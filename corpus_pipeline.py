@@ -19,8 +19,8 @@ from salesflow.scratch import materialize
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` by a model learned from the labelled documents, and drop those it rejects.
 
-    Null texts, texts without a letter and texts unlike every learned language go. Without any
-    labelled document no language is learned, and all go.
+    Null texts, texts without a letter and texts unlike every learned language go. If there is
+    nothing to learn from, all texts with a letter stay as they are.
     """
     return keep_identified(docs, fit_language_model(docs.where(f"NOT {HELD_OUT}")))
 

@@ -106,7 +106,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.25) -> DataFrame:
-    """Keep the documents that reach ``min_score`` in some language, and store that in ``lang``."""
+    """Keep the documents that reach ``min_score`` in some language, and store that in ``lang``.
+
+    A model that knows no language cannot judge, and rejects only the texts without a letter.
+    """
+    if model.languages == [UNDETERMINED]:
+        return docs.where(_HAS_LETTER)
     predicted = identify_languages(pack(docs, text=F.col("text")), model)
     accepted = predicted.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
     return unpack(accepted.withColumnRenamed("lang_pred", "lang"), "lang")

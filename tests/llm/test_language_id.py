@@ -102,3 +102,5 @@ def test_without_labels_everything_is_undetermined(spark):
     assert identify_languages(documents(spark, []), untrained).isEmpty()
     result = identify_languages(documents(spark, ["some text"]), untrained)
     assert_rows(result.select("lang_pred", "score"), [("und", 0.0)])
+    kept = keep_identified(documents(spark, ["12", "some text"]), untrained)
+    assert_rows(kept.select("text"), [("some text",)])

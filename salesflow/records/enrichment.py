@@ -50,7 +50,7 @@ def lookup_versions(products: DataFrame, sellers: DataFrame) -> DataFrame:
 
 def for_enrichment(decoded: DataFrame) -> DataFrame:
     """Keep of decoded messages what the next two steps read; cache this to spare a second parse."""
-    return with_fields_of_doc(decoded).selectExpr(
+    return with_fields_of_doc(decoded, "is_invoice").selectExpr(
         "offset_no",
         "msg_key",
         "arrived_at",
@@ -65,7 +65,7 @@ def lookups_in(decoded: DataFrame) -> DataFrame:
     """List what each invoice has to look up: its seller at ``place`` 0, then its items in order."""
     keys = f"concat(array(seller_ssn), coalesce(transform(items, item -> {SKU}), array()))"
     return (
-        with_fields_of_doc(decoded)
+        with_fields_of_doc(decoded, "is_invoice", "seller_ssn", "items")
         .where("is_invoice")
         .selectExpr("offset_no", "arrived_at", f"posexplode({keys}) AS (place, key)")
         .selectExpr("*", "place = 0 AS is_seller")
@@ -118,7 +118,8 @@ def result_messages(decoded: DataFrame, matched: DataFrame, clock: str = WALL_CL
         "city": of_seller("city"),
         "country": of_seller("country"),
     }
-    return with_fields_of_doc(joined).selectExpr(
+    fields = ("is_invoice", "invoice_id", "status", "total", "seller_ssn", "items")
+    return with_fields_of_doc(joined, *fields).selectExpr(
         f"'{RESULT_TOPIC}' AS topic",
         "offset_no",
         "msg_key",

@@ -70,12 +70,13 @@ def with_invoice_fields(messages: DataFrame) -> DataFrame:
     as ``lines`` (sku, quantity, unit_price) and as ``skus``. ``amount`` is the total, 0 if it is
     unusable. ``names_seller`` and ``names_buyer`` tell whether the ssn is a string with content.
     """
-    return with_fields_of_doc(decode(messages))
+    return with_fields_of_doc(decode(messages), *_TABLE_FIELDS, *_WORKING_FIELDS)
 
 
-def with_fields_of_doc(decoded: DataFrame) -> DataFrame:
-    """Like ``with_invoice_fields``, for rows whose ``doc`` is decoded already."""
-    return derive(decoded, _TABLE_FIELDS | _WORKING_FIELDS)
+def with_fields_of_doc(decoded: DataFrame, *names: str) -> DataFrame:
+    """Add the named fields of ``with_invoice_fields`` to rows whose ``doc`` is decoded already."""
+    fields = _TABLE_FIELDS | _WORKING_FIELDS
+    return derive(decoded, {name: fields[name] for name in names})
 
 
 def invoices_in(messages: DataFrame) -> DataFrame:

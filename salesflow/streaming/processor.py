@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.frames import cached, empty_frame, literal_frame
+from salesflow.frames import cached, literal_frame
 from salesflow.functions import variants
 from salesflow.lineage.reporting import PROCESSOR
 from salesflow.monitoring.taps import COUNTS_SCHEMA, Tap
@@ -37,10 +37,11 @@ logger = logging.getLogger(__name__)
 class TappedEnrichment:
     """The ``records`` of decoded invoice messages, with a tap before and after the enrichment."""
 
-    def __init__(self, decoded: DataFrame, versions: DataFrame):
+    def __init__(self, decoded: DataFrame, versions: VersionStore):
         self._entering = Tap("in", {"ALL": "true"})
         self._leaving = Tap("out", {name: f"status = '{name}'" for name in ("PROCESSED", "ERROR")})
-        matched = match_on_arrival(lookups_in(decoded), versions)
+        lookups = lookups_in(decoded)
+        matched = match_on_arrival(lookups, versions.versions_for(lookups))
         self.records = self._leaving.watch(result_messages(self._entering.watch(decoded), matched))
 
     def counts(self) -> list[dict]:
@@ -89,10 +90,13 @@ class InvoiceProcessor(Stage):
         invoices, runs = select_input(rows, "invoices"), []
 
         def records() -> DataFrame:
-            versions = self.versions.versions_for(lookups_in(invoices))
-            runs.append(TappedEnrichment(invoices, versions))
-            offset = F.col("offset_no") + self._offset_shift(invoices)
-            return runs[-1].records.withColumn("offset_no", offset)
+            run, shift = run_together(
+                self.spark,
+                lambda: TappedEnrichment(invoices, self.versions),
+                lambda: self._offset_shift(invoices),
+            )
+            runs.append(run)
+            return run.records.withColumn("offset_no", F.col("offset_no") + shift)
 
         stored = self.topic.append_from(origin, records)
         for run in runs:
@@ -112,15 +116,15 @@ def record_tap_counts(
 ) -> DataFrame:
     """Count the messages that enter the processor, and those that leave it by status.
 
-    Runs the processor's enrichment once over the stored invoice topic, with no products or sellers
-    known, and writes its records to ``records`` in ``output_dir``. Three rows: ALL that came in,
-    and the PROCESSED and ERROR ones that went out, which add up to it if nothing was lost. The
-    counts hold no payloads or ssns, and are also written to ``metrics``.
+    Runs the processor's enrichment once over the stored invoice topic, by the versions that a
+    processor keeps in ``output_dir`` if any, and writes the ``records`` there. Three rows: ALL that
+    came in, and the PROCESSED and ERROR ones that went out, which add up to it if nothing was lost.
+    The counts hold no payloads or ssns, and are also written to ``metrics``.
     """
     output_dir = output_dir or new_folder(spark, "tapped")
     messages = read_payloads(spark, data_dir, "invoice_messages")
     with short_lived_scratch(spark), cached(for_enrichment(decode(messages))) as decoded:
-        run = TappedEnrichment(decoded, empty_frame(spark, VERSIONS_SCHEMA))
+        run = TappedEnrichment(decoded, InvoiceProcessor(spark, output_dir).versions)
         run.records.write.parquet(f"{output_dir}/records")
     return materialize(literal_frame(spark, run.counts(), COUNTS_SCHEMA), f"{output_dir}/metrics")
 

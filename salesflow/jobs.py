@@ -22,7 +22,7 @@ from salesflow.monitoring.alerts import connector_incidents, poll_time_spikes
 from salesflow.monitoring.dashboard import connector_dashboard, connector_status, metric_downsample
 from salesflow.monitoring.logs import invoice_trace_from_logs, select_container_logs
 from salesflow.monitoring.templates import log_message_templates
-from salesflow.monitoring.topics import topic_delivery_health
+from salesflow.monitoring.topics import partition_delivery_audit, topic_delivery_health
 from salesflow.plans.end_to_end import sales_end_to_end
 from salesflow.plans.lookups import (
     enrich_items_as_of,
@@ -56,7 +56,12 @@ from salesflow.reports.breakdowns import (
     sales_rollup,
     salesman_monthly_rank,
 )
-from salesflow.reports.currencies import city_sales_in_usd, implied_exchange_rates
+from salesflow.reports.currencies import (
+    city_sales_at_quoted_rates,
+    city_sales_in_usd,
+    daily_exchange_rates,
+    implied_exchange_rates,
+)
 from salesflow.reports.estimates import (
     approx_amount_quantiles,
     approx_buyers_per_city,
@@ -151,6 +156,8 @@ SUBJECTS = {
         net_city_sales_by_currency,
         implied_exchange_rates,
         city_sales_in_usd,
+        daily_exchange_rates,
+        city_sales_at_quoted_rates,
         receivables_aging,
         receivables_rollforward,
         days_to_payment,
@@ -216,6 +223,7 @@ SUBJECTS = {
         stage_telemetry_stream,
         lookup_rates_stream,
         topic_delivery_health,
+        partition_delivery_audit,
     ),
     "Logs": (
         select_container_logs,

@@ -46,3 +46,42 @@ def topic_delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("zeroifnull(sum(offset_no - previous_offset - 1)) AS skipped_offsets"),
         )
     )
+
+
+def partition_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check for every partition of a topic that its reader got each offset once and in order.
+
+    One row per partition, with the span of its offsets. ``missing`` counts those in between that
+    never came, and ``gaps`` and ``longest_gap`` the runs that they form. ``redelivered`` counts
+    deliveries of an offset after its first, and ``out_of_order`` the offsets that first came after
+    a higher one.
+    """
+    partition = ["topic", "partition_no"]
+    # Negated, so that the scan runs from the highest offset down.
+    offsets = (
+        read_table(spark, data_dir, "topic_deliveries")
+        .groupBy(*partition, F.expr("-offset_no AS depth"))
+        .agg(F.count("*").alias("deliveries"), F.expr("-min(delivery_id) AS earliness"))
+    )
+    scanned = scan(
+        offsets,
+        partition,
+        F.expr(f"depth DIV {_OFFSETS_PER_BLOCK}"),
+        ["depth"],
+        depth_above=greatest_before("depth"),
+        earliest_above=greatest_before("earliness"),
+    )
+    return (
+        scanned.withColumn("gap", F.expr("zeroifnull(depth - depth_above - 1)"))
+        .groupBy(*partition)
+        .agg(
+            F.expr("-max(depth) AS first_offset"),
+            F.expr("-min(depth) AS last_offset"),
+            F.sum("deliveries").alias("deliveries"),
+            F.sum("gap").alias("missing"),
+            F.expr("count_if(gap > 0) AS gaps"),
+            F.max("gap").alias("longest_gap"),
+            F.expr("sum(deliveries - 1) AS redelivered"),
+            F.expr("count_if(earliest_above > earliness) AS out_of_order"),
+        )
+    )

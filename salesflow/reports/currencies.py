@@ -1,22 +1,23 @@
-"""Sales in one currency, at exchange rates that are read off the invoices themselves.
+"""Sales in one currency, at quoted exchange rates or at those read off the invoices themselves.
 
-No input holds exchange rates. But the catalog prices each product in US dollars and an invoice in
-its own currency, so the typical ratio of the two is the rate at which the sellers convert.
+The catalog prices each product in US dollars and an invoice in its own currency, so even without a
+feed of quotes, the typical ratio of the two gives the rate at which the sellers convert.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesflow.functions.money import cents, from_cents
-from salesflow.functions.times import utc_month
+from salesflow.functions.times import utc_day, utc_month
 from salesflow.operators.joins import asof_join, lookup_join
 from salesflow.operators.medians import medians
-from salesflow.operators.ranking import LOG_ORDER
+from salesflow.operators.ranking import LOG_ORDER, keep_last
 from salesflow.records.invoices import current_invoices, read_invoices
 from salesflow.records.products import read_list_prices
 from salesflow.records.sellers import read_seller_versions
 from salesflow.reports.leaderboards import rank_totals
 from salesflow.scratch import materialize
+from salesflow.sources.tables import read_table
 
 CATALOG_CURRENCY = "USD"
 
@@ -61,16 +62,66 @@ def city_sales_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     rates = exchange_rates(invoices, read_list_prices(spark, data_dir))
-    current = current_invoices(invoices, "seller_ssn AS ssn", _CURRENCY_CODE, "amount")
     sellers = read_seller_versions(spark, data_dir, ("country", "city"))
+    return _cities_in_usd(invoices, sellers, rates, month=utc_month("arrived_at"))
+
+
+def daily_exchange_rates(spark: SparkSession, data_dir: str, max_age_days: int = 7) -> DataFrame:
+    """Turn the feed of quotes into one rate to the US dollar per currency and calendar day.
+
+    Of a day's positive quotes the last published counts, so corrections replace what they correct.
+    A day without one, such as a holiday, takes the rate ``quoted_on`` the last day before it, for
+    at most ``max_age_days``; after that it has no row. Currency codes are read without regard to
+    case and padding, and quotes for the dollar itself are ignored.
+    """
+    quotes = (
+        read_table(spark, data_dir, "exchange_rates")
+        .where("units_per_usd > 0 AND rate_date IS NOT NULL")
+        .selectExpr(_CURRENCY_CODE, "rate_date AS quoted_on", "quote_id", "units_per_usd")
+        .where(f"currency != '{CATALOG_CURRENCY}'")
+    )
+    next_quote = F.lead("quoted_on").over(Window.partitionBy("currency").orderBy("quoted_on"))
+    return (
+        keep_last(quotes, ["currency", "quoted_on"], ["quote_id", "units_per_usd"])
+        .withColumn("until", F.least(next_quote - 1, F.date_add("quoted_on", max_age_days)))
+        .selectExpr(
+            "currency",
+            "explode(sequence(quoted_on, until)) AS day",
+            "double(units_per_usd) AS per_usd",
+            "quoted_on",
+        )
+    )
+
+
+def city_sales_at_quoted_rates(
+    spark: SparkSession, data_dir: str, max_age_days: int = 7
+) -> DataFrame:
+    """Rank the cities by their sales in US dollars, at the quoted rate of each invoice's day.
+
+    The last message of each invoice counts, at the rate that ``daily_exchange_rates`` gives for the
+    day on which it arrived. Invoices without a rate are counted as ``unconverted`` and add nothing
+    to ``total_amount``.
+    """
+    return _cities_in_usd(
+        read_invoices(spark, data_dir),
+        read_seller_versions(spark, data_dir, ("country", "city")),
+        daily_exchange_rates(spark, data_dir, max_age_days),
+        day=utc_day("arrived_at"),
+    )
+
+
+def _cities_in_usd(
+    invoices: DataFrame, sellers: DataFrame, rates: DataFrame, **period: Column
+) -> DataFrame:
+    current = current_invoices(invoices, "seller_ssn AS ssn", _CURRENCY_CODE, "amount")
     local = (
         asof_join(current.drop("invoice_id", "offset_no"), sellers, ["ssn"], "seller")
-        .withColumn("month", utc_month("arrived_at"))
-        .groupBy("seller.country", "seller.city", "month", "currency")
+        .withColumns(period)
+        .groupBy("seller.country", "seller.city", *period, "currency")
         .agg(F.count("*").alias("invoices"), F.sum(cents("amount")).alias("cents"))
     )
     totals = (
-        lookup_join(local, rates, ["month", "currency"])
+        lookup_join(local, rates, [*period, "currency"])
         .withColumn("per_usd", F.expr(f"IF(currency = '{CATALOG_CURRENCY}', 1, per_usd)"))
         .groupBy("country", "city")
         .agg(

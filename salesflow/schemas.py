@@ -30,6 +30,11 @@ METRIC_SAMPLES = "ts TIMESTAMP, metric STRING, connector STRING, task STRING, re
 
 LOG_LINES = "ts TIMESTAMP, labels MAP<STRING, STRING>, line STRING"
 
+EXCHANGE_RATES = "quote_id BIGINT, currency STRING, rate_date DATE, units_per_usd DECIMAL(18,6)"
+
+TOPIC_DELIVERIES = """
+    delivery_id BIGINT, topic STRING, partition_no BIGINT, offset_no BIGINT, arrived_at TIMESTAMP"""
+
 TABLES = {
     "invoice_messages": MESSAGES,
     "invoice_files": INVOICE_FILES,
@@ -41,6 +46,8 @@ TABLES = {
     "lineage_events": LINEAGE_EVENTS,
     "metric_samples": METRIC_SAMPLES,
     "log_lines": LOG_LINES,
+    "exchange_rates": EXCHANGE_RATES,
+    "topic_deliveries": TOPIC_DELIVERIES,
 }
 
 # The known fields of the JSON payloads. The payloads are open and may hold others.

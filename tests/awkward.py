@@ -71,6 +71,10 @@ COLUMNS = {
     | dict.fromkeys(["metric", "connector", "task"], _TEXT)
     | {"reading": pa.float64()},
     "log_lines": {"ts": _TIME, "labels": pa.map_(_TEXT, _TEXT), "line": _TEXT},
+    "exchange_rates": {"quote_id": _LONG, "currency": _TEXT, "rate_date": pa.date32()}
+    | {"units_per_usd": pa.decimal128(18, 6)},
+    "topic_deliveries": {"delivery_id": _LONG, "topic": _TEXT}
+    | {"partition_no": _LONG, "offset_no": _LONG, "arrived_at": _TIME},
 }
 
 
@@ -329,3 +333,15 @@ class _Maker(random.Random):
             yield from [(time, self.mostly([labels], [labels, None]), line)] * self.choice(
                 [1, 1, 2]
             )
+
+    def exchange_rates(self):
+        for quote in range(200):
+            currency = self.choice(["EUR", "EUR", "BRL", " eur", "USD", " ", None])
+            day = self.mostly([at(days=self.randrange(-9, 120)).date()], [None])
+            rate = self.mostly([Decimal(self.randrange(1, 900)) / 100], [None, 0, -1])
+            yield 2 * quote, currency, day, rate
+
+    def topic_deliveries(self):
+        for delivery in range(400):
+            offset = self.choice([0, 32_750, 2**40]) + delivery // 10 + self.randrange(3)
+            yield 2 * delivery, self.choice("aab"), self.randrange(2), offset, at()

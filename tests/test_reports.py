@@ -165,6 +165,19 @@ def test_city_sales_in_usd(spark, tables):
     assert_rows(currencies.city_sales_in_usd(spark, tables.path), expected)
 
 
+def test_city_sales_at_quoted_rates(spark, tmp_path):
+    # The second quote corrects the first. It holds on day 7, and is too old on day 8.
+    quotes = [(0, "EUR", at().date(), 9), (1, "eur ", at().date(), 2), (2, "EUR", at().date(), 0)]
+    sales = [("A", "EUR", 0, 99), ("A", "EUR", 7, 10), ("B", "EUR", 8, 10), ("C", "USD", 30, 1)]
+    invoices = [
+        (n, None, json.dumps({"invoiceId": name, "currency": code, "total": total}), at(days=day))
+        for n, (name, code, day, total) in enumerate(sales)
+    ]
+    data = awkward.write(tmp_path, {"exchange_rates": quotes, "invoice_messages": invoices})
+    report = currencies.city_sales_at_quoted_rates(spark, data)
+    assert_rows(report.select("invoices", "unconverted", "total_amount"), [(3, 1, 6.0)])
+
+
 def test_audit_sample(spark, tables):
     processed = [row for row in tables.rows("stored_results") if row["status"] == "PROCESSED"]
     strata = bf.group(sorted(processed, key=lambda row: row["id"]), lambda row: row["country"])

@@ -60,7 +60,8 @@ LINE_RULES = {
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its quality measures, its verdict and its cleaned text."""
-    return clean_lines(read_corpus(spark, data_dir).select("doc_id", "text"))
+    cleaned = clean_lines(read_corpus(spark, data_dir).select("doc_id", "text"))
+    return cleaned.selectExpr("* EXCEPT (text)", "text")
 
 
 def clean_lines(

@@ -67,6 +67,7 @@ def test_failing_lines_go_and_a_document_that_loses_too_much_is_rejected(spark):
 
 def test_stored_documents_are_measured_exactly_and_judged_like_their_labels(spark):
     result = quality_rules(spark, stored_folder())
+    assert result.columns[:8] == ["doc_id", *MEASURES, "kept"]
     expected = {row["doc_id"]: measure(row["text"]) for row in stored_rows()}
     assert_rows(result.select("doc_id", *MEASURES), [(i, *row) for i, row in expected.items()])
     kept = dict(tuples(result.select("doc_id", "kept")))

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.frames import cached, literal_frame
+from salesflow.frames import cached, literal_frame, run_together
 from salesflow.functions import variants
 from salesflow.lineage.reporting import PROCESSOR
 from salesflow.monitoring.taps import COUNTS_SCHEMA, Tap

@@ -8,13 +8,15 @@
 3. The *grammar* of a unigram model allows any order of pieces. A BPE model's scores are merge
    priorities, so the cheapest pieces need not be the ones that merging finds. But pieces are a BPE
    encoding exactly if every two neighbours are (van Antwerpen and Neubeck, 2024), so its grammar
-   has the last piece as its state and gives all other neighbours infinite weight.
+   has the last piece as its state and gives all other neighbours infinite weight. That leaves one
+   finite path, and the lexicon of such a model needs no costs.
 
 The cascade is composed with the input on the fly, and the shortest path is the encoding.
 """
 
-from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heappop, heappush
+from itertools import pairwise
 from math import inf
 
 from sentencepiece import sentencepiece_model_pb2 as model_format
@@ -35,6 +37,7 @@ class PieceTransducer:
         model = model_format.ModelProto.FromString(serialized_model)
         _check_supported(model)
         kind, spec = model.SentencePiece, model.normalizer_spec
+        self._is_bpe = model.trainer_spec.model_type == model.trainer_spec.BPE
         self.adds_space = spec.add_dummy_prefix
         self._normaliser = _normaliser(spec.add_dummy_prefix, spec.remove_extra_whitespaces)
 
@@ -45,7 +48,7 @@ class PieceTransducer:
             if entry.type == kind.NORMAL:
                 self.surfaces[number] = entry.piece.replace(MARKER, " ").encode()
                 self._costs[entry.piece] = -entry.score
-                self._lexicon[entry.piece] = (entry.piece, (number,), -entry.score)
+                self._lexicon[entry.piece] = ((number,), 0.0 if self._is_bpe else -entry.score)
                 for end in range(1, len(entry.piece)):
                     self._lexicon.setdefault(entry.piece[:end], ())
             elif entry.type == kind.BYTE:
@@ -53,8 +56,8 @@ class PieceTransducer:
                 self._byte_ids[self.surfaces[number][0]] = number
             elif entry.type == kind.UNKNOWN:
                 self.surfaces[number] = model.trainer_spec.unk_surface.encode()
-        self._fallback_cost = max(self._costs.values()) + _FALLBACK_PENALTY
-        self._is_bpe = model.trainer_spec.model_type == model.trainer_spec.BPE
+        dearest = max(self._costs.values())
+        self._fallback_weight = 0.0 if self._is_bpe else dearest + _FALLBACK_PENALTY
         self._may_follow = lru_cache(_GRAMMAR_ARCS_KEPT)(self._merges_into)
 
     def encode(self, word: bytes) -> list[int]:
@@ -67,46 +70,57 @@ class PieceTransducer:
         return self._shortest_path("".join(symbols))
 
     def _shortest_path(self, symbols: str) -> list[int]:
-        """Relax the composition's states, (input position, grammar state), in topological order."""
-        frontier = {0: {"": (0.0, (), None)}}
-        for start in range(len(symbols)):
-            paths = frontier.pop(start, {}).items()
-            for piece, ids, cost in self._arcs(symbols, start):
-                for last, path in paths:
-                    if self._is_bpe and not self._may_follow(last, piece):
-                        continue
-                    reached = frontier.setdefault(start + len(piece), {})
-                    state = piece if self._is_bpe else ""
-                    if state not in reached or path[0] + cost < reached[state][0]:
-                        reached[state] = (path[0] + cost, ids, path)
-        path, backwards = min(frontier[len(symbols)].values()), []
-        while path:
-            _, ids, path = path
-            backwards += ids[::-1]
-        return backwards[::-1]
-
-    def _arcs(self, symbols: str, start: int) -> Iterator[tuple[str, tuple[int, ...], float]]:
-        """Yield input, output and weight of each way through the lexicon from ``start``."""
-        if (char := symbols[start]) not in self._costs:
-            yield char, tuple(self._byte_ids[byte] for byte in char.encode()), self._fallback_cost
-        for end in range(start + 1, len(symbols) + 1):
-            if arc := self._lexicon.get(symbols[start:end]):
-                yield arc
-            elif arc is None:
-                return
+        """Run Dijkstra's algorithm over the composition's states: input position and grammar state.
+
+        Of equally short paths the one that has read most is followed first, and an arc meets the
+        grammar only when its turn comes, so most of the composition is never built.
+        """
+        lexicon, is_bpe, length = self._lexicon, self._is_bpe, len(symbols)
+        queue, settled = [(0.0, 0, 0, "", "", (), None)], set()
+        while True:
+            distance, progress, _, last, piece, ids, path = heappop(queue)
+            start, state = -progress, piece if is_bpe else ""
+            if (start, state) in settled or state and not self._may_follow(last, piece):
+                continue
+            settled.add((start, state))
+            path = (ids, path)
+            if start == length:
+                return _output_of(path)
+            for end in range(start + 1, length + 1):
+                arc = lexicon.get(piece := symbols[start:end])
+                if arc or end == start + 1:
+                    ids, weight = arc or self._byte_fallback(piece)
+                    heappush(queue, (distance + weight, -end, start, state, piece, ids, path))
+                if arc is None:
+                    break
+
+    def _byte_fallback(self, char: str) -> tuple[tuple[int, ...], float]:
+        return tuple(self._byte_ids[byte] for byte in char.encode()), self._fallback_weight
 
     def _merges_into(self, last: str, piece: str) -> bool:
         """Tell whether merging the characters of two pieces by priority ends in just those two."""
-        parts = list(last + piece)
-        while len(parts) > 1:
-            costs = [self._costs.get(left + right, inf) for left, right in zip(parts, parts[1:])]
-            if min(costs) == inf:
-                break
-            at = costs.index(min(costs))
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        parts, cost_of = list(last + piece), self._costs.get
+        costs = [cost_of(left + right, inf) for left, right in pairwise(parts)]
+        while (least := min(costs, default=inf)) < inf:
+            at = costs.index(least)
+            parts[at] += parts.pop(at + 1)
+            del costs[at]
+            if at > 0:
+                costs[at - 1] = cost_of(parts[at - 1] + parts[at], inf)
+            if at < len(costs):
+                costs[at] = cost_of(parts[at] + parts[at + 1], inf)
         return parts == ([last, piece] if last else [piece])
 
 
+def _output_of(path: tuple | None) -> list[int]:
+    """List the ids along a path, which is its last arc's ids and the path before that."""
+    backwards = []
+    while path:
+        ids, path = path
+        backwards += ids[::-1]
+    return backwards[::-1]
+
+
 def _normaliser(adds_space: bool, squeezes: bool) -> dict[int, tuple[tuple[str, int], ...]]:
     """By state, the output and next state for a character (then copied) and for a space."""
     lead = MARKER if adds_space else ""

@@ -22,8 +22,8 @@ SCHEDULE = ("target_weight", "epoch", "block", "release", "deadline", "slot", "p
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schedule all documents, each source weighted by the square root of its size."""
-    docs = read_corpus(spark, data_dir)
-    return mix_sources(docs, temperature_weights(docs)).select("doc_id", "source", *SCHEDULE)
+    docs = read_corpus(spark, data_dir).select("doc_id", "source")
+    return mix_sources(docs, temperature_weights(docs))
 
 
 def temperature_weights(
@@ -91,7 +91,7 @@ def mix_sources(
     )
 
     draw = F.xxhash64(F.lit(seed), "row.doc_id")
-    order = [draw, document_key("row.")]
+    order = [draw, document_key("row.") if "text" in docs.columns else "row.doc_id", "size"]
     last_epoch = f"greatest((wanted * {block_size} - start - 1) DIV total, 0)"
     scheduled = (
         with_start(rows, ["stream"], hash_lane(spark, draw), order, F.col("size"))

@@ -68,7 +68,9 @@ def drop_near_duplicates(docs: DataFrame, **settings: int) -> DataFrame:
     """Keep exactly one row, with all its columns, of each group that ``simhash_groups`` finds."""
     groups = simhash_groups(docs, **settings)
     kept = groups.where("kept").selectExpr("(doc_id, text_hash) AS doc")
-    rows = pack(docs, doc=document_key()).join(kept, "doc", "left_semi")
+    # With keys of the very same type, the window shares the join's shuffle of the texts.
+    key = document_key().cast(kept.schema["doc"].dataType)
+    rows = pack(docs, doc=key).join(kept, "doc", "left_semi")
     copy = F.row_number().over(Window.partitionBy("doc").orderBy("doc"))
     return unpack(rows.withColumn("copy", copy).where("copy = 1"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.llm.rows import pack, read_corpus, unpack
-from salesflow.llm.transducer import MARKER, TEXT_START, PieceTransducer
+from salesflow.llm.transducer import TEXT_START, PieceTransducer
 from salesflow.llm.words import (
     WordMemo,
     as_binaries,
@@ -38,16 +38,18 @@ def default_model(tokenizer_dir: str | None = None) -> Path:
 def encode_pieces(docs: DataFrame, model_file: str | Path) -> DataFrame:
     """Add ``ids``, the pieces that the SentencePiece library gives for ``text``, and ``n_tokens``.
 
-    The ids are decoded on the spot, and ``round_trip`` tells whether that gave the very text. A
-    null text gives null ids, and an empty one none. Time is linear in the length of a text, with or
-    without spaces. Of equally cheap paths the one with the longer last piece wins. Rows are encoded
-    alone, repeated ones alike.
+    The ids are decoded on the spot, and ``round_trip`` tells whether that gave the very text; it is
+    false where the model rewrites a character or has no piece for it. A null text gives null ids,
+    and an empty one none. Time is linear in the length of a text, with or without spaces. Of
+    equally cheap paths the one with the longer last piece wins. Rows are encoded alone, repeated
+    ones alike.
     """
     model = Path(model_file).read_bytes()
-    decode, memo = _decoder(model), per_worker(docs.sparkSession, _word_memo, model)
+    transducer, memo = PieceTransducer(model), per_worker(docs.sparkSession, _word_memo, model)
+    decode, open_ends = _decoder(transducer), transducer.open_ends
 
     def encode_slice(texts: pa.Array) -> pa.Array:
-        ids = memo().encode(_words(texts.fill_null("").cast(pa.binary())))
+        ids = memo().encode(_words(texts.fill_null("").cast(pa.binary()), open_ends))
         ids = pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
         restored = pc.equal(decode(ids), texts).fill_null(True)
         return pa.StructArray.from_arrays([ids, restored], ["ids", "round_trip"])
@@ -71,7 +73,7 @@ def decode_pieces(rows: DataFrame, model_file: str | Path) -> DataFrame:
     space. Null gives null. Control ids read as nothing, and null or unknown ids, like bytes that
     form no character, as U+FFFD.
     """
-    decode_slice = _decoder(Path(model_file).read_bytes())
+    decode_slice = _decoder(PieceTransducer(Path(model_file).read_bytes()))
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
@@ -81,8 +83,7 @@ def decode_pieces(rows: DataFrame, model_file: str | Path) -> DataFrame:
     return unpack(pack(rows, decoded=F.arrow_udf(decode, "string")("ids")), "decoded")
 
 
-def _decoder(model: bytes) -> Callable[[pa.ListArray], pa.Array]:
-    transducer = PieceTransducer(model)
+def _decoder(transducer: PieceTransducer) -> Callable[[pa.ListArray], pa.Array]:
     invalid, added = len(transducer.surfaces), b" " * transducer.adds_space
     surfaces = pa.array([*transducer.surfaces, "\ufffd".encode()], pa.binary())
 
@@ -102,12 +103,11 @@ def _word_memo(model: bytes) -> WordMemo:
     return WordMemo(lambda words: [transducer.encode(word) for word in words])
 
 
-def _words(texts: pa.Array) -> pa.ListArray:
+def _words(texts: pa.Array, open_ends: set[int]) -> pa.ListArray:
     """Cut texts before each run of spaces, where every path through the lexicon is at its start."""
     marked = pc.binary_join_element_wise(TEXT_START, texts, b"")
     content, texts_at = joined_bytes(marked), offsets_of(pc.binary_length(marked))
-    # A marker in the text counts as a space, so a byte that may end one ends no word.
-    ends_word = ~np.isin(np.arange(256), list(b" " + TEXT_START + MARKER.encode()[-1:]))
+    ends_word = ~np.isin(np.arange(256), list(open_ends))
     cuts = np.zeros(len(content) + 1, bool)
     cuts[1:-1] = (content[1:] == ord(" ")) & ends_word[content[:-1]]
     cuts[texts_at] = True

@@ -1,10 +1,11 @@
 """A SentencePiece model as a cascade of weighted transducers over the tropical semiring.
 
-1. The *normaliser* rewrites characters: spaces become the marker, a text gets a leading one, and
-   extra spaces go if the model says so.
+1. The *normaliser* applies the model's character rules (see ``rewriting``). Then spaces become the
+   marker, a text gets a leading one, and extra spaces go if the model says so.
 2. The *lexicon* has a state for every prefix of a piece. Where a piece ends, an arc back to the
    start writes its id at the cost of minus its score. A character that is no piece has a dearer
-   *byte fallback* arc, which writes the ids of its UTF-8 bytes.
+   *byte fallback* arc, which writes the ids of its UTF-8 bytes, or the unknown id if the model has
+   none for bytes.
 3. The *grammar* of a unigram model allows any order of pieces. A BPE model's scores are merge
    priorities, so the cheapest pieces need not be the ones that merging finds. But pieces are a BPE
    encoding exactly if every two neighbours are (van Antwerpen and Neubeck, 2024), so its grammar
@@ -21,25 +22,37 @@ from math import inf
 
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
+from salesflow.llm.rewriting import RewriteRules
+
 MARKER = "▁"
 # Precedes the first character of a text. The byte never occurs in UTF-8.
 TEXT_START = b"\xff"
 
+_SPACES = (b" ", MARKER.encode())
 _BEFORE_TEXT, _IN_TEXT, _SPACE_OWED = range(3)
 _FALLBACK_PENALTY = 10.0
 _GRAMMAR_ARCS_KEPT = 2**18
 
 
 class PieceTransducer:
-    """Compiled from a unigram or BPE model with byte fallback and no character rewriting rules."""
+    """Compiled from a unigram or BPE model whose pieces lie within words.
+
+    A text may be cut before any space, unless the byte before it is one of ``open_ends``: those
+    can end something that the normaliser turns into a space or into nothing.
+    """
 
     def __init__(self, serialized_model: bytes):
         model = model_format.ModelProto.FromString(serialized_model)
-        _check_supported(model)
         kind, spec = model.SentencePiece, model.normalizer_spec
+        self._rules = RewriteRules(spec.precompiled_charsmap)
+        _check_supported(model, self._rules)
         self._is_bpe = model.trainer_spec.model_type == model.trainer_spec.BPE
         self.adds_space = spec.add_dummy_prefix
-        self._normaliser = _normaliser(spec.add_dummy_prefix, spec.remove_extra_whitespaces)
+        self._squeezes = spec.remove_extra_whitespaces
+        self._normaliser = _normaliser(self.adds_space, self._squeezes)
+        self.open_ends = {symbol[-1] for symbol in (*_SPACES, TEXT_START)} | {
+            byte for byte, output in self._rules.endings() if not output or output.endswith(_SPACES)
+        }
 
         # What each id reads as, which is the transducer the other way round.
         self.surfaces = [b""] * len(model.pieces)
@@ -56,18 +69,29 @@ class PieceTransducer:
                 self._byte_ids[self.surfaces[number][0]] = number
             elif entry.type == kind.UNKNOWN:
                 self.surfaces[number] = model.trainer_spec.unk_surface.encode()
+                self._unknown_id = number
         dearest = max(self._costs.values())
         self._fallback_weight = 0.0 if self._is_bpe else dearest + _FALLBACK_PENALTY
         self._may_follow = lru_cache(_GRAMMAR_ARCS_KEPT)(self._merges_into)
 
     def encode(self, word: bytes) -> list[int]:
         """Return the ids of a text, or of a part of one from a run of spaces up to a later run."""
+        ids = self._shortest_path(self._normalised(word))
+        if self._byte_ids:
+            return ids
+        # A run of unknown characters is one piece.
+        return [own for last, own in pairwise([None, *ids]) if not last == own == self._unknown_id]
+
+    def _normalised(self, word: bytes) -> str:
         state = _BEFORE_TEXT if word.startswith(TEXT_START) else _IN_TEXT
         symbols = []
-        for char in word.removeprefix(TEXT_START).decode():
+        for char in self._rules.apply(word.removeprefix(TEXT_START)).decode():
             written, state = self._normaliser[state][char == " "]
             symbols.append(written if char == " " else written + char)
-        return self._shortest_path("".join(symbols))
+        if self._squeezes:
+            return "".join(symbols).rstrip(MARKER)
+        # A text that the rules delete altogether still gets its leading marker.
+        return "".join(symbols) or MARKER * (self.adds_space and word != TEXT_START)
 
     def _shortest_path(self, symbols: str) -> list[int]:
         """Run Dijkstra's algorithm over the composition's states: input position and grammar state.
@@ -95,6 +119,8 @@ class PieceTransducer:
                     break
 
     def _byte_fallback(self, char: str) -> tuple[tuple[int, ...], float]:
+        if not self._byte_ids:
+            return (self._unknown_id,), self._fallback_weight
         return tuple(self._byte_ids[byte] for byte in char.encode()), self._fallback_weight
 
     def _merges_into(self, last: str, piece: str) -> bool:
@@ -133,12 +159,12 @@ def _normaliser(adds_space: bool, squeezes: bool) -> dict[int, tuple[tuple[str,
     }
 
 
-def _check_supported(model: "model_format.ModelProto") -> None:
+def _check_supported(model: "model_format.ModelProto", rules: RewriteRules) -> None:
     kind, trainer, spec = model.SentencePiece, model.trainer_spec, model.normalizer_spec
     obstacles = {
         "is neither unigram nor BPE": trainer.model_type not in (trainer.UNIGRAM, trainer.BPE),
-        "has no byte fallback": not trainer.byte_fallback,
-        "rewrites characters": spec.precompiled_charsmap,
+        "rewrites spaces": rules.reads(ord(" ")),
+        "writes runs of spaces": any(b"  " in output for _, output in rules.endings()),
         "does not mark spaces": not spec.escape_whitespaces,
         "has pieces that span words": any(MARKER in p.piece.lstrip(MARKER) for p in model.pieces),
         "has user-defined or unused pieces": any(

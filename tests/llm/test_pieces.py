@@ -5,7 +5,7 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from salesflow.llm.pieces import (
@@ -26,7 +26,18 @@ from tests.llm.corpora import (
 )
 from tests.support import assert_rows, dicts, frame
 
-ANY_BUT_THE_MARKER = st.characters(exclude_characters="▁", codec="utf-8")
+VARIANTS = [
+    "as stored",
+    "unigram",
+    "squeezing",
+    "no leading space",
+    "no byte fallback",
+    "rewriting",
+    "rewriting, squeezing, no leading space",
+    "unigram, rewriting, squeezing, no byte fallback",
+]
+# Characters that the rules fold, compose, expand, delete or turn into spaces.
+REWRITTEN = "  aeAE▁\t\n\x01\u00a0\u00a8\u0301\u0323\u1100\u1161\u200b\u3000\ufb01\ufdfa\uff76\uff9e"
 
 
 @pytest.fixture(scope="module")
@@ -34,28 +45,40 @@ def library():
     return SentencePieceProcessor(model_file=str(default_model()))
 
 
-@pytest.fixture(scope="module", params=["as stored", "unigram", "squeezing", "no leading space"])
-def encoders(request):
+def changed_model(variant):
     model = ModelProto.FromString(default_model().read_bytes())
-    model.normalizer_spec.remove_extra_whitespaces = request.param == "squeezing"
-    model.normalizer_spec.add_dummy_prefix = request.param != "no leading space"
-    if request.param == "unigram":
+    model.normalizer_spec.remove_extra_whitespaces = "squeezing" in variant
+    model.normalizer_spec.add_dummy_prefix = "no leading space" not in variant
+    if "rewriting" in variant:
+        folding = SentencePieceNormalizer(rule_name="nmt_nfkc_cf").serialized_model_proto()
+        rules = ModelProto.FromString(folding).normalizer_spec.precompiled_charsmap
+        model.normalizer_spec.precompiled_charsmap = rules
+    if "no byte fallback" in variant:
+        model.trainer_spec.byte_fallback = False
+        for piece in model.pieces:
+            piece.type = piece.CONTROL if piece.type == piece.BYTE else piece.type
+    if "unigram" in variant:
         model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
         chance = random.Random(0)
         for piece in model.pieces:
             # Scores made up for the test.
             piece.score = chance.uniform(-15, -5) if piece.type == piece.NORMAL else 0
-    serialized = model.SerializeToString()
+    return model.SerializeToString()
+
+
+@pytest.fixture(scope="module", params=VARIANTS)
+def encoders(request):
+    serialized = changed_model(request.param)
     library = SentencePieceProcessor(model_proto=serialized)
     return PieceTransducer(serialized), library, request.param
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(text=st.text("  aaeinrst.\né日🧪") | st.text(ANY_BUT_THE_MARKER))
+@given(text=st.text("  aaeinrst.\né日🧪") | st.text(REWRITTEN) | st.text())
 def test_the_shortest_path_is_the_encoding_of_the_library(encoders, text):
     transducer, library, kind = encoders
     # A unigram model's pieces cost the same in any order, as in "a" + "aa" and "aa" + "a".
-    arrange = sorted if kind == "unigram" else list
+    arrange = sorted if "unigram" in kind else list
     assert arrange(transducer.encode(TEXT_START + text.encode())) == arrange(library.encode(text))
 
 
@@ -76,6 +99,17 @@ def test_odd_rows(spark, library):
         assert row["round_trip"] == ("▁" not in (row["text"] or ""))
 
 
+@pytest.mark.parametrize("variant", ["rewriting", "rewriting, squeezing, no leading space"])
+def test_texts_are_not_cut_where_the_rules_make_or_join_spaces(spark, tmp_path, variant):
+    model_file, chance = tmp_path / "changed.model", random.Random(0)
+    model_file.write_bytes(changed_model(variant))
+    library = SentencePieceProcessor(model_file=str(model_file))
+    texts = ["".join(chance.choices(REWRITTEN, k=n % 12)) for n in range(2000)] + ODD_TEXTS[1:]
+    result = decode_pieces(encode_pieces(documents(spark, texts), model_file), model_file)
+    expected = [(i, ids, library.decode(ids)) for i, ids in enumerate(library.encode(texts))]
+    assert_rows(result.select("doc_id", "ids", "decoded"), expected)
+
+
 def test_ids_that_no_text_gives(spark, library):
     word, cut_off = library.encode("word"), library.piece_to_id("<0xE6>")
     cases = [([1, *word, 2], "word"), ([*word, cut_off], "word�"), ([-1, None, 10**6], "�" * 3)]
@@ -86,8 +120,8 @@ def test_ids_that_no_text_gives(spark, library):
 
 def test_a_model_that_cannot_be_compiled_is_refused():
     model = ModelProto.FromString(default_model().read_bytes())
-    model.trainer_spec.byte_fallback = False
-    with pytest.raises(ValueError, match="no byte fallback"):
+    model.pieces.add(piece="▁of▁the")
+    with pytest.raises(ValueError, match="pieces that span words"):
         PieceTransducer(model.SerializeToString())
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from salesflow.frames import literal_frame
 from salesflow.llm.ordering import hash_lane, with_start
-from salesflow.llm.rows import document_key, pack, read_corpus, unpack
+from salesflow.llm.rows import pack, read_corpus, unpack
 
 # As a key of the weights: all sources that are not named there, and rows without a source.
 OTHERS = None
@@ -91,10 +91,11 @@ def mix_sources(
     )
 
     draw = F.xxhash64(F.lit(seed), "row.doc_id")
-    order = [draw, document_key("row.") if "text" in docs.columns else "row.doc_id", "size"]
+    tie = F.xxhash64("row.text" if "text" in docs.columns else "row.source")
+    order = [draw, tie, "size"]
     last_epoch = f"greatest((wanted * {block_size} - start - 1) DIV total, 0)"
     scheduled = (
-        with_start(rows, ["stream"], hash_lane(spark, draw), order, F.col("size"))
+        with_start(rows, ["stream"], hash_lane(rows, draw, tie), order, F.col("size"))
         .join(F.broadcast(streams), "stream", "left")
         .withColumn("epoch", F.expr(f"explode(sequence(0, int({last_epoch})))"))
         .withColumns({"offset": F.expr("epoch * total + start"), "share": F.array_size("turns")})

@@ -2,19 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesflow.operators.timelines import fair_shares
+
 _LANES_PER_PARTITION = 8
+_PROBES_PER_SHARE = 64
 
 
-def hash_lane(spark: SparkSession, draw: Column, even_groups: int = 1) -> Column:
-    """Cut the range of the 64-bit hash ``draw`` into enough lanes to occupy every task.
+def hash_lane(rows: DataFrame, draw: Column, tie: Column, even_groups: int = 1) -> Column:
+    """Cut the order of two 64-bit hashes, ``draw`` then ``tie``, into lanes that occupy every task.
 
-    Rows that fall into ``even_groups`` groups of equal size need that many times fewer lanes.
+    A lane is a range of ``draw``. Only a draw that many rows share, such as that of a missing id,
+    is cut further, so ``tie`` is not even read while there is none. Rows that fall into
+    ``even_groups`` groups of equal size need that many times fewer lanes.
     """
-    lanes = _LANES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return F.shiftright(draw, 64 - max((lanes // even_groups).bit_length(), 1))
+    lanes = _LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lane = F.shiftright(draw, 64 - max((lanes // even_groups).bit_length(), 1))
+    crowded = _crowded_values(rows, draw)
+    if not crowded:
+        return lane
+    passed = F.size(F.filter(F.lit(crowded), lambda value: value < draw))
+    # Other draws lie before the next crowded one, and so before all its lanes.
+    within = F.when(draw.isin(crowded), F.shiftright(tie, 64 - lanes.bit_length()))
+    return F.struct(lane.alias("range"), passed.alias("passed"), within.alias("within"))
 
 
 def with_start(
@@ -39,3 +51,14 @@ def with_start(
         .join(totals.select(*keys, "lane", across.alias("across")), [*keys, "lane"])
         .select(*rows.columns, (F.zeroifnull("across") + F.zeroifnull("within")).alias("start"))
     )
+
+
+def _crowded_values(rows: DataFrame, column: Column) -> list[int]:
+    """List the values that seem to hold more than a fair share, by a sample of a fixed size.
+
+    That decides only how the work is divided, and there are about as many as shares at most.
+    """
+    probes = _PROBES_PER_SHARE * fair_shares(rows.sparkSession)
+    probed = rows.select(column.alias("value")).sample(probes / max(rows.count(), probes), seed=0)
+    crowds = probed.groupBy("value").count().where(f"count > {_PROBES_PER_SHARE}")
+    return sorted(crowd.value for crowd in crowds.collect())

@@ -43,7 +43,7 @@ def write_shards(docs: DataFrame, folder: str, shards: int) -> DataFrame:
     ``doc_id`` decides the ``shard``, so rows with the same id, or with none, stay together.
     ``slot`` numbers a shard's rows from 0 without gaps, in a fixed pseudo-random order; repeated
     rows each get their own. Texts, null or of any length, are stored as they are. Many tasks write
-    each shard, and a shard without rows has no subfolder.
+    each shard, even if its texts all have one id, and a shard without rows has no subfolder.
     """
     return _write(pack(docs, shard=jump_shard(F.col("doc_id"), shards)), folder, shards)
 
@@ -84,7 +84,7 @@ def _write(assigned: DataFrame, folder: str, shards: int) -> DataFrame:
     spark = assigned.sparkSession
     # Salted, so that the order within a shard is independent of the hash that chose the shard.
     draw = F.xxhash64(F.lit("slot"), "row.doc_id")
-    lane = hash_lane(spark, draw, even_groups=shards)
+    lane = hash_lane(assigned, draw, F.xxhash64("row.text"), even_groups=shards)
     slotted = with_start(assigned, ["shard"], lane, [draw, document_key("row.")], F.lit(1))
     rows = unpack(slotted.withColumnRenamed("start", "slot"), "shard", "slot")
     rows.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)

@@ -51,7 +51,8 @@ INDEX = np.dtype([("doc_id", "<i8"), ("n_tokens", "<i4"), ("n_bytes", "<i4"), ("
 _TOKENS_PER_SLICE = 2**21
 _PROBES_PER_RANGE = 32
 _WORD_BREAK = b"\n"
-_CODED = "part INT, doc_id BIGINT, n_tokens INT, control BINARY, data BINARY"
+_TOKENIZED = "doc_id BIGINT, tie BIGINT, ids BINARY"
+_CODED = "part INT, doc_id BIGINT, tie BIGINT, n_tokens INT, control BINARY, data BINARY"
 _FILES = "file STRING, part INT, n_docs BIGINT, n_tokens BIGINT, n_bytes BIGINT, crc32 BIGINT"
 
 
@@ -84,7 +85,7 @@ def write_token_files(
     ``by_word`` for a tokenizer that drops white space: each distinct word is then encoded once.
 
     A null or empty text is the end id alone. Null ids come first, rows with equal ids are all
-    stored, in the order of their coded bytes, and other columns are ignored. A file ends with the
+    stored, in the order of their texts' hashes, and other columns are ignored. A file ends with the
     batch that takes it past ``file_bytes``, never inside a document. No rows give no token files.
     """
     spark = docs.sparkSession
@@ -97,10 +98,10 @@ def write_token_files(
     encoder = per_worker(spark, partial(_text_encoder, by_word=by_word), definition)
 
     with short_lived_scratch(spark):
-        texts = docs.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
+        texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text"), readable_text())
         tokenize = partial(_tokenize, encoder=encoder, end_id=end_id, id_type=id_type)
         staging = new_folder(spark, "ids")
-        texts.mapInArrow(tokenize, "doc_id BIGINT, ids BINARY").write.parquet(
+        texts.toDF("doc_id", "tie", "text").mapInArrow(tokenize, _TOKENIZED).write.parquet(
             staging, compression="zstd"
         )
         encoded = spark.read.parquet(staging)
@@ -111,7 +112,7 @@ def write_token_files(
         files = materialize(
             encoded.mapInArrow(partial(_compress, ranks=ranks, cuts=cuts, id_type=id_type), _CODED)
             .repartitionById(len(cuts) + 1, "part")
-            .sortWithinPartitions("doc_id", "control", "data")
+            .sortWithinPartitions("doc_id", "tie")
             .mapInArrow(partial(_write_partition, folder=folder, file_bytes=file_bytes), _FILES)
         )
         lane = F.expr("part DIV 1024")
@@ -198,7 +199,7 @@ def _tokenize(
         counts = lists.value_lengths().to_numpy()
         ids = np.insert(lists.flatten().to_numpy().astype(id_type), counts.cumsum(), end_id)
         ended = as_binaries(ids, offsets_of(counts + 1))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ended})
+        yield pa.record_batch({"doc_id": batch["doc_id"], "tie": batch["tie"], "ids": ended})
 
 
 def _ids_by_frequency(encoded: DataFrame, n_ids: int, id_type: np.dtype) -> np.ndarray:
@@ -218,14 +219,20 @@ def _ids_by_frequency(encoded: DataFrame, n_ids: int, id_type: np.dtype) -> np.n
 
 
 def _range_cuts(encoded: DataFrame) -> np.ndarray:
-    """Return ids that cut the documents into a range for each shuffle partition.
+    """Return sort keys that cut the documents into a range for each shuffle partition.
 
     Spark's own range partitioner would compress every document a second time to find them.
     """
     ranges = int(encoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probes = _PROBES_PER_RANGE * ranges
-    ids = encoded.select("doc_id").dropna().sample(probes / max(encoded.count(), probes), seed=0)
-    return np.sort(ids.toArrow()["doc_id"].to_numpy())[_PROBES_PER_RANGE::_PROBES_PER_RANGE]
+    probed = encoded.select("doc_id", "tie").sample(probes / max(encoded.count(), probes), seed=0)
+    return np.sort(_sort_keys(probed.toArrow()))[_PROBES_PER_RANGE::_PROBES_PER_RANGE]
+
+
+def _sort_keys(docs: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """Return records that compare as the documents are ordered, so that even one id can be cut."""
+    fields = [docs["doc_id"].is_valid(), docs["doc_id"].fill_null(0), docs["tie"]]
+    return np.rec.fromarrays(fields, formats="?,i8,i8")
 
 
 def _compress(
@@ -235,9 +242,9 @@ def _compress(
         counts = pc.binary_length(batch["ids"]).to_numpy() // id_type.itemsize
         ids = joined_bytes(batch["ids"]).view(id_type)
         control, data = stream_vbyte.encode(ranks.take(ids), counts)
-        parts = np.searchsorted(cuts, batch["doc_id"].fill_null(-(2**63))).astype(np.int32)
-        coded = {"n_tokens": counts, "control": control, "data": data}
-        yield pa.record_batch({"part": parts, "doc_id": batch["doc_id"], **coded})
+        parts = np.searchsorted(cuts, _sort_keys(batch)).astype(np.int32)
+        place = {"part": parts, "doc_id": batch["doc_id"], "tie": batch["tie"]}
+        yield pa.record_batch(place | {"n_tokens": counts, "control": control, "data": data})
 
 
 def _write_partition(

@@ -40,6 +40,11 @@ def documents(spark, texts, partitions=3):
     return frame(spark, DOCUMENTS, rows).repartition(partitions)
 
 
+def crowded_ids(spark, size=3000):
+    """Different texts, of which a third have no id and another third the same one."""
+    return documents(spark, [([None, 7, i][i % 3], f"text {i}") for i in range(size)])
+
+
 def with_clashing_columns(rows):
     return rows.selectExpr("*", *(f"'mine' AS `{name}`" for name in CLASHING_NAMES))
 

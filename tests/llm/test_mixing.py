@@ -17,6 +17,7 @@ from salesflow.llm.mixing import (
 from tests.llm.corpora import (
     DOCUMENTS,
     clashing_columns_survive,
+    crowded_ids,
     stored_folder,
     with_clashing_columns,
 )
@@ -103,6 +104,13 @@ def test_odd_rows_come_back_unchanged_and_interleaved(spark):
     assert clashing_columns_survive(dicts(mix_sources(docs, {"a": 1})))
 
 
+def test_crowded_ids_are_scheduled_alike_whether_or_not_they_are_cut(spark):
+    docs = crowded_ids(spark)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        whole = tuples(mix_sources(docs, {"web": 1}))
+    assert_rows(mix_sources(docs, {"web": 1}), whole)
+
+
 def test_stored_documents(spark):
     rows = dicts(source_mixture(spark, stored_folder()))
     weights = {row["source"]: row["target_weight"] for row in rows}

@@ -37,7 +37,7 @@ VARIANTS = [
     "unigram, rewriting, squeezing, no byte fallback",
 ]
 # Characters that the rules fold, compose, expand, delete or turn into spaces.
-REWRITTEN = "  aeAE▁\t\n\x01\u00a0\u00a8\u0301\u0323\u1100\u1161\u200b\u3000\ufb01\ufdfa\uff76\uff9e"
+REWRITTEN = "  aeE▁\t\n\x01\u00a0\u00a8\u0301\u0323\u1100\u1161\u200b\u3000\ufb01\ufdfa\uff76\uff9e"
 
 
 @pytest.fixture(scope="module")

@@ -10,6 +10,7 @@ from salesflow.llm.sharding import jump_hash, jump_hash_shards, write_appended_s
 from tests.llm.corpora import (
     ODD_TEXTS,
     clashing_columns_survive,
+    crowded_ids,
     documents,
     stored_folder,
     stored_rows,
@@ -61,6 +62,16 @@ def test_odd_rows_are_stored_alike_however_the_work_is_divided(spark, tmp_path):
         assert_rows(write_shards(docs, str(tmp_path / "second"), 3), tuples(stored))
 
 
+def test_the_rows_of_one_id_are_written_by_many_tasks(spark, tmp_path):
+    docs = crowded_ids(spark)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stored = write_shards(docs, str(tmp_path / "cut"), 4)
+    assert slots_are_gapless(dicts(stored))
+    assert max(size for _, size in tuples(stored.groupBy("_metadata.file_path").count())) < 500
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        assert_rows(write_shards(docs, str(tmp_path / "whole"), 4), tuples(stored))
+
+
 def test_appended_shards_equal_those_of_a_fresh_layout(spark, tmp_path):
     docs = documents(spark, [f"text {number}" for number in range(100)])
     fresh = write_shards(docs, str(tmp_path / "fresh"), 6).where("shard >= 4")

@@ -17,6 +17,7 @@ from salesflow.llm.token_files import read_token_files, token_id_files, write_to
 from salesflow.llm.words import WordMemo, joined_bytes
 from tests.llm.corpora import (
     ODD_TEXTS,
+    crowded_ids,
     documents,
     prose,
     stored_folder,
@@ -88,6 +89,14 @@ def test_odd_rows_come_back_in_order_from_many_files(spark, tmp_path, name, by_w
     assert ranking == sorted(uses, key=lambda token: (-uses[token], token))
 
 
+def test_the_documents_of_one_id_are_written_by_many_tasks(spark, tmp_path):
+    write_token_files(crowded_ids(spark), str(tmp_path), tokenizer_file(), 1, by_word=True)
+    assert max(file["n_docs"] for file in dicts(spark.read.parquet(f"{tmp_path}/manifest"))) < 700
+    stored = dicts(read_token_files(spark, str(tmp_path)).orderBy("start"))
+    named = sorted([7] * 1000 + list(range(2, 3000, 3)))
+    assert [row["doc_id"] for row in stored] == [None] * 1000 + named
+
+
 def test_a_used_folder_and_a_damaged_file_are_refused(spark, tmp_path):
     docs = documents(spark, ["some text"])
     write_token_files(docs, str(tmp_path), tokenizer_file(), 1)

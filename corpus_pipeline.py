@@ -5,6 +5,8 @@ stored before the next one starts, so a lost executor costs only the tasks that
 Stages keep the columns that they are given, whatever their names, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesflow.llm.language_id import HELD_OUT, fit_language_model, keep_identified
@@ -14,6 +16,7 @@ from salesflow.llm.pieces import default_model, encode_pieces
 from salesflow.llm.rows import read_corpus
 from salesflow.llm.simhash import drop_near_duplicates
 from salesflow.scratch import materialize
+from salesflow.session import build_session
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("result", help="new folder for the tokenized corpus")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.result)

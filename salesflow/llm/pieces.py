@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm.rows import pack, read_corpus, unpack
+from salesflow.llm.rows import once, pack, read_corpus, unpack
 from salesflow.llm.transducer import TEXT_START, PieceTransducer
 from salesflow.llm.words import (
     WordMemo,
@@ -60,7 +60,7 @@ def encode_pieces(docs: DataFrame, model_file: str | Path) -> DataFrame:
             yield from (encode_slice(texts[part]) for part in bounded_slices(sizes))
 
     encoded = F.arrow_udf(encode, "ids ARRAY<INT>, round_trip BOOLEAN")(F.make_valid_utf8("text"))
-    counted = pack(docs, encoded=encoded).selectExpr(
+    counted = pack(docs, encoded=once(encoded)).selectExpr(
         "row", "encoded.*", "bigint(array_size(encoded.ids)) AS n_tokens"
     )
     return unpack(counted, "ids", "n_tokens", "round_trip")

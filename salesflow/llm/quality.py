@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm.rows import WHITE_SPACE, count_words, pack, read_corpus, text_bytes, unpack
+from salesflow.llm.rows import WHITE_SPACE, count_words, once, pack, read_corpus, text_bytes, unpack
 
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 8
@@ -121,8 +121,8 @@ def clean_lines(
     }
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     judged = (
-        pack(docs, n_repeat_words=F.arrow_udf(_repeated_words, "long")(text_bytes()))
-        .withColumn("lines", F.transform(lines, judge))
+        pack(docs, n_repeat_words=once(F.arrow_udf(_repeated_words, "long")(text_bytes())))
+        .withColumn("lines", once(F.transform(lines, judge)))
         .withColumns({name: measure.cast("long") for name, measure in base.items()} | cleaning)
         .withColumn("base_failed", (F.col("n_words") < min_words) | too_repetitive)
         .withColumn("kept", ~F.col("base_failed") & (F.col("lost_share") <= max_lost_share))

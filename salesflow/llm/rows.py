@@ -33,6 +33,15 @@ def unpack(packed: DataFrame, *outputs: str) -> DataFrame:
     return packed.select(*(columns | {name: F.col(name) for name in outputs}).values())
 
 
+def once(costly: Column) -> Column:
+    """The same values, computed once however often later steps use them; one for each ``select``.
+
+    Spark moves a filter towards the scan by copying into it the expressions that it reads. It
+    stops at a generator, while filters on the other columns still pass.
+    """
+    return F.explode(F.array(costly))
+
+
 def document_key(prefix: str = "") -> Column:
     """What identifies and orders documents even where ``doc_id`` is null or repeated."""
     return F.struct(f"{prefix}doc_id", F.xxhash64(f"{prefix}text").alias("text_hash"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.llm.rows import pack, unpack
+from salesflow.llm.rows import once, pack, unpack
 
 # The roles, and the names under which transcripts usually show them.
 SPEAKERS = {
@@ -119,7 +119,7 @@ def parse_transcripts(rows: DataFrame, model: TranscriptModel) -> DataFrame:
         ]
 
     turns = F.udf(parse, TURNS, useArrow=True)(F.make_valid_utf8("transcript"))
-    return unpack(pack(rows, turns=turns), "turns")
+    return unpack(pack(rows, turns=once(turns)), "turns")
 
 
 def _observe(lines: list[str]) -> tuple[list[int], np.ndarray, list[int]]:

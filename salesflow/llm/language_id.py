@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.frames import literal_frame
-from salesflow.llm.rows import pack, read_corpus, readable_text, unpack
+from salesflow.llm.rows import once, pack, read_corpus, readable_text, unpack
 from salesflow.operators.ranking import top_per_group
 from salesflow.scratch import materialize
 
@@ -97,7 +97,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.StructArray.from_arrays([best, pa.array(score)], ["lang_pred", "score"])
 
     guess = F.arrow_udf(predict, "lang_pred STRING, score DOUBLE")(readable_text())
-    predicted = pack(docs, guess=guess, has_letter=F.expr(_HAS_LETTER)).selectExpr(
+    predicted = pack(docs, guess=once(guess), has_letter=F.expr(_HAS_LETTER)).selectExpr(
         "row",
         f"IF(has_letter, guess.lang_pred, '{UNDETERMINED}') AS lang_pred",
         "IF(has_letter, guess.score, 0) AS score",

@@ -15,8 +15,8 @@
 The cascade is composed with the input on the fly, and the shortest path is the encoding.
 """
 
-from functools import lru_cache
-from heapq import heappop, heappush
+from collections.abc import Callable
+from functools import lru_cache, partial
 from itertools import pairwise
 from math import inf
 
@@ -30,6 +30,7 @@ TEXT_START = b"\xff"
 
 _SPACES = (b" ", MARKER.encode())
 _BEFORE_TEXT, _IN_TEXT, _SPACE_OWED = range(3)
+_PASSED = ""
 _FALLBACK_PENALTY = 10.0
 _GRAMMAR_ARCS_KEPT = 2**18
 
@@ -72,11 +73,14 @@ class PieceTransducer:
                 self._unknown_id = number
         dearest = max(self._costs.values())
         self._fallback_weight = 0.0 if self._is_bpe else dearest + _FALLBACK_PENALTY
-        self._may_follow = lru_cache(_GRAMMAR_ARCS_KEPT)(self._merges_into)
+        self._prefix_tree = _prefix_tree(self._lexicon) if self._is_bpe else {}
+        self._longest_piece = max(map(len, self._costs))
+        self._may_follow = lru_cache(_GRAMMAR_ARCS_KEPT)(partial(_merges_into, self._costs.get))
 
     def encode(self, word: bytes) -> list[int]:
         """Return the ids of a text, or of a part of one from a run of spaces up to a later run."""
-        ids = self._shortest_path(self._normalised(word))
+        search = self._shortest_path_in_grammar if self._is_bpe else self._shortest_path
+        ids = search(self._normalised(word))
         if self._byte_ids:
             return ids
         # A run of unknown characters is one piece.
@@ -94,48 +98,81 @@ class PieceTransducer:
         return "".join(symbols) or MARKER * (self.adds_space and word != TEXT_START)
 
     def _shortest_path(self, symbols: str) -> list[int]:
-        """Run Dijkstra's algorithm over the composition's states: input position and grammar state.
-
-        Of equally short paths the one that has read most is followed first, and an arc meets the
-        grammar only when its turn comes, so most of the composition is never built.
-        """
-        lexicon, is_bpe, length = self._lexicon, self._is_bpe, len(symbols)
-        queue, settled = [(0.0, 0, 0, "", "", (), None)], set()
-        while True:
-            distance, progress, _, last, piece, ids, path = heappop(queue)
-            start, state = -progress, piece if is_bpe else ""
-            if (start, state) in settled or state and not self._may_follow(last, piece):
-                continue
-            settled.add((start, state))
-            path = (ids, path)
-            if start == length:
-                return _output_of(path)
+        """Relax the arcs of the composition in the order of the input; it has no cycles."""
+        length = len(symbols)
+        distances, paths = [0.0] + [inf] * length, [None] * (length + 1)
+        for start in range(length):
             for end in range(start + 1, length + 1):
-                arc = lexicon.get(piece := symbols[start:end])
+                arc = self._lexicon.get(piece := symbols[start:end])
                 if arc or end == start + 1:
                     ids, weight = arc or self._byte_fallback(piece)
-                    heappush(queue, (distance + weight, -end, start, state, piece, ids, path))
+                    if distances[start] + weight < distances[end]:
+                        distances[end], paths[end] = distances[start] + weight, (ids, paths[start])
                 if arc is None:
                     break
+        return _output_of(paths[length])
+
+    def _shortest_path_in_grammar(self, symbols: str) -> list[int]:
+        """Search depth first: where arcs weigh zero or infinity, the first whole path is shortest.
+
+        Longer pieces are tried first, so most of the composition is never built. One finite path at
+        most leads to each position, so none is visited twice.
+        """
+        may_follow, root, longest = self._may_follow, self._prefix_tree, self._longest_piece
+        path, untried, start, length = [""], [], 0, len(symbols)
+        while start < length:
+            state = root
+            for char in symbols[start : start + longest]:
+                if char not in state:
+                    break
+                state = state[char]
+            arcs = state[_PASSED] or (symbols[start], None)
+            while not may_follow(path[-1], arcs[0]):
+                arcs = arcs[1]
+                while not arcs:
+                    start, arcs = start - len(path.pop()), untried.pop()
+            path.append(arcs[0])
+            untried.append(arcs[1])
+            start += len(arcs[0])
+        ids = []
+        for piece in path[1:]:
+            ids += (self._lexicon.get(piece) or self._byte_fallback(piece))[0]
+        return ids
 
     def _byte_fallback(self, char: str) -> tuple[tuple[int, ...], float]:
         if not self._byte_ids:
             return (self._unknown_id,), self._fallback_weight
         return tuple(self._byte_ids[byte] for byte in char.encode()), self._fallback_weight
 
-    def _merges_into(self, last: str, piece: str) -> bool:
-        """Tell whether merging the characters of two pieces by priority ends in just those two."""
-        parts, cost_of = list(last + piece), self._costs.get
-        costs = [cost_of(left + right, inf) for left, right in pairwise(parts)]
-        while (least := min(costs, default=inf)) < inf:
-            at = costs.index(least)
-            parts[at] += parts.pop(at + 1)
-            del costs[at]
-            if at > 0:
-                costs[at - 1] = cost_of(parts[at - 1] + parts[at], inf)
-            if at < len(costs):
-                costs[at] = cost_of(parts[at] + parts[at + 1], inf)
-        return parts == ([last, piece] if last else [piece])
+
+def _prefix_tree(lexicon: dict[str, tuple]) -> dict:
+    """Link the lexicon's states by character, and return the first.
+
+    Under ``_PASSED`` a state has the longest piece on the way to it, paired with the same for the
+    shorter ones. The first character counts as a piece, as it has its fallback.
+    """
+    states = {"": {_PASSED: None}}
+    for prefix in sorted(lexicon):
+        parent = states[prefix[:-1]]
+        shorter = parent[_PASSED]
+        passed = (prefix, shorter) if lexicon[prefix] or not shorter else shorter
+        states[prefix] = parent[prefix[-1]] = {_PASSED: passed}
+    return states[""]
+
+
+def _merges_into(cost_of: Callable, last: str, piece: str) -> bool:
+    """Tell whether merging the characters of two pieces by priority ends in just those two."""
+    parts = list(last + piece)
+    costs = [cost_of(left + right, inf) for left, right in pairwise(parts)]
+    while (least := min(costs, default=inf)) < inf:
+        at = costs.index(least)
+        parts[at] += parts.pop(at + 1)
+        del costs[at]
+        if at > 0:
+            costs[at - 1] = cost_of(parts[at - 1] + parts[at], inf)
+        if at < len(costs):
+            costs[at] = cost_of(parts[at] + parts[at + 1], inf)
+    return parts == ([last, piece] if last else [piece])
 
 
 def _output_of(path: tuple | None) -> list[int]:

@@ -21,6 +21,9 @@ from salesflow.llm.words import (
     per_worker,
 )
 
+# Encoding and decoding a slice takes many times its size in arrays.
+_SLICE_BYTES = 2 * 2**20
+
 
 def sentencepiece_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
@@ -56,8 +59,10 @@ def encode_pieces(docs: DataFrame, model_file: str | Path) -> DataFrame:
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            sizes = pc.binary_length(texts).fill_null(0)
-            yield from (encode_slice(texts[part]) for part in bounded_slices(sizes))
+            for part in bounded_slices(pc.binary_length(texts).fill_null(0), _SLICE_BYTES):
+                yield encode_slice(texts[part])
+                # Arrow would hold on to every outgrown copy of the memo.
+                pa.default_memory_pool().release_unused()
 
     encoded = F.arrow_udf(encode, "ids ARRAY<INT>, round_trip BOOLEAN")(F.make_valid_utf8("text"))
     counted = pack(docs, encoded=once(encoded)).selectExpr(

@@ -20,6 +20,7 @@ from salesflow.llm.linking import merge_roots, with_block_counts, with_component
 from salesflow.llm.quantizer import ProductQuantizer
 from salesflow.llm.rows import pack, read_corpus, unpack
 from salesflow.llm.words import as_binaries, joined_bytes, offsets_of
+from salesflow.operators.components import connected_components
 from salesflow.operators.joins import lookup_join
 from salesflow.scratch import materialize
 
@@ -89,8 +90,8 @@ def embedding_groups(
         .agg(F.sum("n_links").alias("n_links"))
     )
     counts = found.groupBy(F.col("source").alias("node")).agg(F.sum("n_links").alias("others"))
-    links = found.where("source != target").select("source", "target")
-    groups = with_component_id(nodes.select("node", "first_id", "copies"), links)
+    components = connected_components(found.where("source != target").select("source", "target"))
+    groups = with_component_id(nodes.select("node", "first_id", "copies"), components)
     grouped = lookup_join(rows, lookup_join(groups, counts, ["node"]), ["node"]).selectExpr(
         "row",
         "zeroifnull(copies - 1) + zeroifnull(others) AS n_links",

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.operators.components import connected_components, relabel
+from salesflow.operators.components import relabel
 from salesflow.operators.joins import lookup_join
 from salesflow.scratch import materialize
 
@@ -34,12 +34,14 @@ def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             roots[:] = above
 
 
-def with_component_id(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``component_id``: the least ``first_id`` that a ``node`` reaches over the links.
+def with_component_id(nodes: DataFrame, *rounds: DataFrame) -> DataFrame:
+    """Add ``component_id``: the least ``first_id`` in the group that a ``node`` ends up in.
 
-    ``links`` has ``source`` and ``target``, and is read more than once.
+    Each round is a table of components, whose nodes are the components of the round before.
     """
     labelled = nodes.withColumn("component", F.col("node"))
-    labelled = materialize(relabel(labelled, "component", connected_components(links)))
+    for components in rounds:
+        labelled = relabel(labelled, "component", components)
+    labelled = materialize(labelled)
     least = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return lookup_join(labelled, least, ["component"]).drop("component")

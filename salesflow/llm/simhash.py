@@ -15,10 +15,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesflow.llm.linking import merge_roots, with_block_counts, with_component_id
+from salesflow.llm.linking import merge_roots, with_component_id
 from salesflow.llm.rows import document_key, pack, read_corpus, text_bytes, unpack
+from salesflow.operators.components import condense, connected_components, relabel
 from salesflow.operators.joins import lookup_join
-from salesflow.scratch import materialize
+from salesflow.scratch import materialize, materialize_and_count
 
 BITS = 64
 HASH_SEED = 42
@@ -48,15 +49,14 @@ def simhash_groups(
 
     The other arguments change only how the work is divided. ``keyed_links`` is the length of the
     chain in the shuffle key: by default a fingerprint gets 25 keys of 26 bits, and with 4 it gets
-    70 of 32. A bucket beyond ``block_size`` is searched as pairs of blocks, in different tasks.
+    70 of 32. A bucket beyond ``block_size`` is searched in blocks, by different tasks.
     """
     ring = Pigeonring(max_distance, keyed_links)
     prints = materialize(
         docs.select(document_key().alias("doc"), simhash(text_bytes(), shingle_words).alias("node"))
     ).withColumn("id", F.expr("(doc.doc_id IS NULL AS unnamed, doc)"))
     nodes = materialize(prints.groupBy("node").agg(F.min("id").alias("first_id")))
-    links = materialize(_links(nodes, ring, block_size))
-    return lookup_join(prints, with_component_id(nodes, links), ["node"]).selectExpr(
+    return lookup_join(prints, group_fingerprints(nodes, ring, block_size), ["node"]).selectExpr(
         "doc.*",
         "node AS fingerprint",
         "component_id.doc.doc_id AS component_id",
@@ -134,26 +134,70 @@ class Pigeonring:
         return alive[np.bitwise_count(differences[alive]) <= self.max_distance]
 
 
-def _links(nodes: DataFrame, ring: Pigeonring, block_size: int) -> DataFrame:
-    """Return enough links between distinct fingerprints to connect all that are within reach."""
+def group_fingerprints(nodes: DataFrame, ring: Pigeonring, block_size: int) -> DataFrame:
+    """Give each distinct fingerprint, ``node``, the least ``first_id`` that it is connected to.
+
+    A first round searches every block of a bucket alone. That finishes the buckets of one block,
+    and already connects nearly all of a crowd of near copies. A second round makes the comparisons
+    that can still join two groups, so the bulk of a crowd is never compared block by block.
+    """
     keys = ", ".join(
         f"({first}Y AS first, xxhash64({index}, node & {mask}L) AS bucket)"
         for index, (first, mask) in enumerate(ring.key_masks())
     )
     keyed = nodes.selectExpr("node", f"inline(array({keys}))")
-    tiles = (
-        with_block_counts(keyed, ["bucket"], block_size, blocks=F.lit(True))
-        .withColumn("block", F.pmod(F.hash("node"), "blocks"))
-        .withColumn("partner", F.expr("explode(sequence(0, blocks - 1))"))
-        .where("block != partner OR blocks = 1")
+    sizes = keyed.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    crowded, n_crowded = materialize_and_count(sizes.where("blocks > 1"))
+    sized = lookup_join(keyed, crowded, ["bucket"])
+    own_block = F.expr("xxhash64(bucket, pmod(hash(bucket, node), blocks))")
+    groups = connected_components(materialize(_links(sized.withColumn("tile", own_block), ring)))
+    if not n_crowded:
+        return with_component_id(nodes, groups)
+
+    groups = materialize(groups)
+    crowds = sized.where("blocks > 1").selectExpr("bucket", "first", "node", "node AS component")
+    missed = _links(_stray_tiles(relabel(crowds, "component", groups), block_size), ring)
+    bridges = materialize(condense(missed, groups))
+    return with_component_id(nodes, groups, connected_components(bridges))
+
+
+def _stray_tiles(crowds: DataFrame, block_size: int) -> DataFrame:
+    """Pair each block of a bucket's strays, those outside its largest group, with every other."""
+    layouts = (
+        crowds.groupBy("bucket", "component")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.expr("max_by(component, (count, component)) AS largest"),
+            F.expr(f"ceil(max(count) / {block_size}) AS joined_blocks"),
+            F.expr(f"ceil((sum(count) - max(count)) / {block_size}) AS stray_blocks"),
+        )
+    )
+    draw = "hash(node)"
+    return (
+        lookup_join(crowds, materialize(layouts), ["bucket"])
+        .where("stray_blocks > 0")
+        .withColumn("stray", F.col("component") != F.col("largest"))
+        .selectExpr(
+            "bucket",
+            "first",
+            "node",
+            # Blocks of strays are numbered from -1 down, and those of the largest group from 0 up.
+            f"IF(stray, -1 - pmod({draw}, stray_blocks), pmod({draw}, joined_blocks)) AS block",
+            "explode(sequence(-stray_blocks, IF(stray, joined_blocks - 1, -1))) AS partner",
+        )
+        .where("block != partner")
         .withColumn("tile", F.expr("xxhash64(bucket, sort_array(array(block, partner)))"))
-        .select("tile", "first", "node")
     )
 
+
+def _links(tiles: DataFrame, ring: Pigeonring) -> DataFrame:
+    """Return enough links to connect all fingerprints of a ``tile`` that are within reach."""
+
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_search_tiles(batch, ring) for batch in _whole_tiles(batches))
 
-    ordered = tiles.repartition("tile").sortWithinPartitions("tile")
+    ordered = tiles.select("tile", "first", "node").repartition("tile").sortWithinPartitions("tile")
     return ordered.mapInArrow(search, "source BIGINT, target BIGINT").distinct()
 
 

@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 import xxhash
 
+from salesflow.llm import simhash
 from salesflow.llm.simhash import (
     Pigeonring,
     drop_near_duplicates,
+    group_fingerprints,
     simhash_groups,
     simhash_near_dedup,
 )
@@ -23,7 +25,7 @@ from tests.llm.corpora import (
     stored_rows,
     with_clashing_columns,
 )
-from tests.support import assert_rows, dicts, settings
+from tests.support import assert_rows, dicts, frame, settings
 
 
 def fingerprint(text):
@@ -65,6 +67,25 @@ def test_crowds_of_near_copies_lose_no_link(spark, block_size):
         assert_rows(groups.select("doc_id", "component_id"), enumerate(expected))
 
 
+def test_a_connected_crowd_is_not_compared_block_by_block(spark, monkeypatch):
+    searched, links = [], simhash._links
+
+    def counted_links(tiles, ring):
+        searched.append(tiles.count())
+        return links(tiles, ring)
+
+    monkeypatch.setattr(simhash, "_links", counted_links)
+    # Each of the near ones is within reach of a single member of the crowd.
+    crowd = list(range(2**12))
+    near = [0b1111 << shift | 77 * shift for shift in range(12, 52, 4)]
+    far = 0b11111 << 56
+    nodes = frame(spark, "node BIGINT, first_id BIGINT", [(n, n) for n in [*crowd, *near, far]])
+    ring = Pigeonring(4, 3)
+    groups = group_fingerprints(nodes, ring, block_size=32).select("node", "component_id")
+    assert_rows(groups, [*((node, 0) for node in crowd + near), (far, far)])
+    assert sum(searched) < 3 * len(crowd) * len(list(ring.key_masks()))
+
+
 @pytest.mark.parametrize(("distance", "keyed_links"), [(0, 3), (2, 3), (4, 1), (4, 3), (4, 4)])
 def test_every_difference_within_reach_passes_some_key_and_its_chain(distance, keyed_links):
     ring = Pigeonring(distance, keyed_links)

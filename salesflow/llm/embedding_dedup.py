@@ -7,6 +7,7 @@ distances keep a margin that no neighbour can fall outside of, so the index deci
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesflow.llm.linking import merge_roots, with_block_counts, with_component_id
+from salesflow.llm.linking import merge_roots, with_component_id
 from salesflow.llm.quantizer import ProductQuantizer
 from salesflow.llm.rows import pack, read_corpus, unpack
 from salesflow.llm.words import as_binaries, joined_bytes, offsets_of
@@ -32,7 +33,14 @@ _USABLE = """
 # 128 bits that name a distinct vector of a label.
 _DIGEST = "format_string('%016x%016x', xxhash64(label, embedding), xxhash64(1, label, embedding))"
 _ENTRY = "home INT, probes ARRAY<INT>, codes BINARY, error FLOAT"
-_LIST = ["label", "width", "list"]
+# Only vectors that agree in these can link.
+_SPACE = ["label", "width"]
+_SHARD = [*_SPACE, "shard"]
+
+# A block's size in 4-byte components, and as how many the rest of an entry is counted.
+_COMPONENTS_PER_BLOCK = 2**24
+_ENTRY_OVERHEAD = 64
+_ROWS_PER_STEP = 1024
 
 
 def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +55,7 @@ def embedding_groups(
     list_size: int = 256,
     subspaces: int = 8,
     sample_size: int = 65_536,
-    block_size: int = 1024,
+    block_size: int = 16_384,
 ) -> DataFrame:
     """Link the rows of one ``label`` whose ``embedding`` reach ``min_cosine`` in double precision.
 
@@ -59,7 +67,7 @@ def embedding_groups(
 
     The other arguments change only the cost. The index is fitted on at most ``sample_size``
     vectors, with a list for every ``list_size`` vectors of the largest label, up to an eighth of
-    the sample. Members and visitors of a list meet in blocks of ``block_size``, in different tasks.
+    the sample. A task takes on about ``block_size`` squared distances at a time, even in a crowd.
     """
     if not -1 <= min_cosine < 1:
         raise ValueError("min_cosine must be at least -1 and less than 1")
@@ -84,7 +92,7 @@ def embedding_groups(
 
     found = materialize(
         _tiles(entries, block_size)
-        .groupBy(*_LIST, "member_block", "visitor_block")
+        .groupBy(*_SHARD, "member_block", "visitor_block")
         .applyInArrow(search, "source STRING, target STRING, n_links BIGINT")
         .groupBy("source", "target")
         .agg(F.sum("n_links").alias("n_links"))
@@ -152,50 +160,100 @@ def _index(nodes: DataFrame, shared: Broadcast, min_cosine: float) -> DataFrame:
 
 
 def _tiles(entries: DataFrame, block_size: int) -> DataFrame:
-    """Bring every block of a list's members together with every block of its visitors."""
-    roles = entries.selectExpr("*", "posexplode(array_prepend(probes, home)) AS (role, list)")
-    placed = with_block_counts(
-        roles.withColumn("member", F.col("role") == 0),
-        _LIST,
-        block_size,
-        member_blocks=F.col("member"),
-        visitor_blocks=~F.col("member"),
+    """Bring every block of a shard's members together with every block of its visitors.
+
+    A label's lists are dealt into shards of about ``block_size`` members. A vector travels to a
+    shard once, however many of its lists it probes.
+    """
+    sizes = entries.groupBy(*_SPACE).agg(F.ceil(F.count("*") / block_size).alias("shards"))
+    divided = materialize(sizes.where("shards > 1"))
+    sharded = lookup_join(entries, divided, _SPACE).fillna(1, "shards")
+    visited = "array_distinct(transform(probes, list -> list % shards))"
+    roles = sharded.selectExpr(
+        "*", f"posexplode(array_prepend({visited}, home % shards)) AS (role, shard)"
+    ).withColumn("member", F.col("role") == 0)
+    placed = lookup_join(roles, materialize(_crowded_shards(sharded, block_size)), _SHARD)
+    return (
+        placed.fillna(1, ["member_blocks", "visitor_blocks"])
+        .selectExpr(
+            "*",
+            "pmod(hash(node), IF(member, member_blocks, visitor_blocks)) AS own",
+            "explode(sequence(0, IF(member, visitor_blocks, member_blocks) - 1)) AS other",
+        )
+        .selectExpr(
+            *entries.columns,
+            "shard",
+            "member",
+            "IF(member, own, other) AS member_block",
+            "IF(member, other, own) AS visitor_block",
+        )
     )
-    return placed.selectExpr(
-        "*",
-        "pmod(hash(node), IF(member, member_blocks, visitor_blocks)) AS own",
-        "explode(sequence(0, IF(member, visitor_blocks, member_blocks) - 1)) AS other",
-    ).selectExpr(
-        *entries.columns,
-        "list",
-        "member",
-        "IF(member, own, other) AS member_block",
-        "IF(member, other, own) AS visitor_block",
+
+
+def _crowded_shards(sharded: DataFrame, block_size: int) -> DataFrame:
+    """Return into how many blocks each side is cut, for the shards that need more than one tile.
+
+    A tile has about ``block_size`` squared distances to estimate at most, and a bounded number of
+    vector components. Blocks of equal size on both sides get there with the fewest copies.
+    """
+    most_rows = f"({_COMPONENTS_PER_BLOCK} / (width + {_ENTRY_OVERHEAD}))"
+    square = "round(sqrt(tiles * members / visitors))"
+    return (
+        sharded.selectExpr("*", "posexplode(array_prepend(probes, home)) AS (role, list)")
+        .groupBy(*_SPACE, F.expr("list % shards AS shard"), "list")
+        .agg(F.expr("count_if(role = 0) AS members"), F.expr("count_if(role > 0) AS visitors"))
+        .groupBy(*_SHARD)
+        .agg(
+            F.expr(f"sum(double(members) * visitors) / {block_size**2} AS tiles"),
+            F.sum("members").alias("members"),
+            F.sum("visitors").alias("visitors"),
+        )
+        .selectExpr(
+            *_SHARD,
+            f"ceil(greatest({square}, members / {most_rows}, 1)) AS member_blocks",
+            f"ceil(greatest(tiles / member_blocks, visitors / {most_rows})) AS visitor_blocks",
+        )
+        .where("member_blocks * visitor_blocks > 1")
     )
 
 
 def _search_tile(tile: pa.Table, quantizer: ProductQuantizer, min_cosine: float) -> pa.Table:
     """Return for each linked vector of a tile its number of links there, and one of its group."""
-    members, visitors = tile.filter(tile["member"]), tile.filter(pc.invert(tile["member"]))
-    member, visitor = _linked_pairs(members, visitors, quantizer, min_cosine)
-    both = pa.concat_tables([members, visitors])
-    nodes, copies = both["node"].combine_chunks().dictionary_encode(), both["copies"].to_numpy()
-    size, visitor = len(nodes.dictionary), visitor + len(members)
-    left, right = nodes.indices.to_numpy()[member], nodes.indices.to_numpy()[visitor]
-    links = np.bincount(left, copies[visitor], size) + np.bincount(right, copies[member], size)
-    roots = np.arange(size)
-    merge_roots(roots, left, right)
-    names = nodes.dictionary
-    found = {"source": names, "target": names.take(roots), "n_links": links.astype(np.int64)}
+    tile = tile.combine_chunks()
+    encoded = tile["node"].combine_chunks().dictionary_encode()
+    names, nodes, copies = encoded.dictionary, encoded.indices.to_numpy(), tile["copies"].to_numpy()
+    roots, links = np.arange(len(names)), np.zeros(len(names), np.int64)
+    for members, visitors in _meetings(tile):
+        pairs = _linked_pairs(tile.take(members), tile.take(visitors), quantizer, min_cosine)
+        left, right = members[pairs[0]], visitors[pairs[1]]
+        np.add.at(links, nodes[left], copies[right])
+        np.add.at(links, nodes[right], copies[left])
+        merge_roots(roots, nodes[left], nodes[right])
+    found = {"source": names, "target": names.take(roots), "n_links": links}
     return pa.table(found).filter(links > 0)
 
 
+def _meetings(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield the row numbers of each list's members and visitors, a step of each at a time."""
+
+    def steps(rows: np.ndarray) -> list[np.ndarray]:
+        return [rows[at : at + _ROWS_PER_STEP] for at in range(0, len(rows), _ROWS_PER_STEP)]
+
+    is_member, homes = tile["member"].to_numpy(), tile["home"].to_numpy()
+    lists = np.unique(homes[is_member])
+    probed = pc.list_flatten(tile["probes"]).to_numpy()
+    visitors = pc.list_parent_indices(tile["probes"]).to_numpy()
+    here = ~is_member[visitors] & np.isin(probed, lists)
+    probed, visitors = probed[here], visitors[here]
+    for home in lists:
+        members = np.flatnonzero(is_member & (homes == home))
+        yield from product(steps(members), steps(visitors[probed == home]))
+
+
 def _linked_pairs(
     members: pa.Table, visitors: pa.Table, quantizer: ProductQuantizer, min_cosine: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Return the indexes of the members and visitors that link, and that no other tile counts."""
-    if not len(members) or not len(visitors):
-        return np.empty(0, int), np.empty(0, int)
+    """Return the indexes of the members and visitors that link, and that no other step counts."""
     queries = _unit_vectors(visitors)
     near = quantizer.candidates(
         quantizer.project(queries),

@@ -1,13 +1,11 @@
-"""What the near-duplicate searches share: cutting crowded buckets, and turning links into groups.
+"""What the near-duplicate searches share: turning links into groups.
 
 A search compares the rows of a bucket inside a task and hands on one link per row at most, so a
 group of copies never leaves a task as all of its pairs.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.operators.components import relabel
@@ -15,16 +13,6 @@ from salesflow.operators.joins import lookup_join
 from salesflow.scratch import materialize
 
 
-def with_block_counts(
-    rows: DataFrame, bucket: Sequence[str], block_size: int, **sides: Column
-) -> DataFrame:
-    """Add a column per side: how many blocks the bucket's rows that meet its condition fill."""
-    blocks = [F.ceil(F.count_if(side) / block_size).alias(name) for name, side in sides.items()]
-    crowded = rows.groupBy(*bucket).agg(*blocks).where(F.greatest(F.lit(1), *sides) > 1)
-    counted = lookup_join(rows, materialize(crowded), bucket)
-    return counted.withColumns({name: F.greatest(name, F.lit(1)).cast("int") for name in sides})
-
-
 def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Join the groups of ``left[i]`` and ``right[i]``; ``roots`` has each row's lowest fellow."""
     while (apart := roots[left] != roots[right]).any():

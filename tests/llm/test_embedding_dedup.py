@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from salesflow.llm import embedding_dedup
 from salesflow.llm.embedding_dedup import embedding_groups, embedding_near_dedup
 from salesflow.llm.quantizer import ProductQuantizer
 from tests.llm.corpora import (
@@ -47,6 +48,38 @@ def test_recall_is_complete_even_at_the_threshold_and_in_a_crowd(spark, width, b
     assert_rows(groups.select(*RESULT), expected)
 
 
+@pytest.fixture
+def tiles(monkeypatch):
+    """The rows that each search sends to its tasks."""
+    seen, make = [], embedding_dedup._tiles
+
+    def remembered(entries, block_size):
+        seen.append(make(entries, block_size))
+        return seen[-1]
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", remembered)
+    return seen
+
+
+def test_a_vector_travels_once_to_a_shard_however_many_lists_it_probes(spark, tiles):
+    vectors = np.random.default_rng(0).normal(size=(2000, 64)).astype(np.float32)
+    rows = frame(spark, EMBEDDINGS, [(i, vector, 0) for i, vector in enumerate(vectors.tolist())])
+    embedding_groups(rows, list_size=32, block_size=1000)
+    copies, probes = tiles[0].selectExpr(f"count(*) / {len(vectors)}", "avg(size(probes))").first()
+    assert copies <= 3 < probes
+
+
+@pytest.mark.parametrize(("block_size", "largest_tile"), [(300, 700), (16_384, 3000)])
+def test_a_crowded_list_is_searched_in_tiles_and_steps(spark, tiles, block_size, largest_tile):
+    noise = unit(np.random.default_rng(0).normal(size=(1500, 16)))
+    vectors = (np.eye(16)[0] + 0.2 * noise).astype(np.float32)
+    rows = frame(spark, EMBEDDINGS, [(i, vector, 0) for i, vector in enumerate(vectors.tolist())])
+    groups = embedding_groups(rows, list_size=len(vectors), block_size=block_size)
+    assert_rows(groups.select(*RESULT), all_pairs(vectors, [0] * len(vectors)))
+    sizes = dicts(tiles[0].groupBy("shard", "member_block", "visitor_block").count())
+    assert max(tile["count"] for tile in sizes) <= largest_tile
+
+
 def test_the_index_rules_out_most_pairs():
     points = unit(np.random.default_rng(0).normal(size=(4000, 64))).astype(np.float32)
     quantizer = ProductQuantizer.fit(points, lists=64, subspaces=8)

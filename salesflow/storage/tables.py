@@ -183,14 +183,14 @@ class RangedTable(BatchTable):
         self._ranges: dict[int, tuple[int, int] | None] = {}
 
     def ranges(self) -> dict[int, tuple[int, int]]:
-        """Return the least and greatest value of every batch that has rows."""
+        """Return the least and greatest value of every batch that has any."""
         unmeasured = [batch for batch in self.batches() if batch not in self._ranges]
         if unmeasured:
             folder = rf"regexp_extract(_metadata.file_path, r'{_BATCH}(-?\d+)/[^/]*$')"
             per_batch = self.read(unmeasured).groupBy(F.expr(f"bigint({folder})"))
             measured = per_batch.agg(F.min(self._column), F.max(self._column)).collect()
             self._ranges |= dict.fromkeys(unmeasured)
-            self._ranges |= {batch: (low, high) for batch, low, high in measured}
+            self._ranges |= {batch: (low, high) for batch, low, high in measured if low is not None}
         return {batch: span for batch, span in self._ranges.items() if span}
 
     def between(self, low: int, high: int) -> DataFrame:
@@ -204,7 +204,8 @@ class RangedTable(BatchTable):
             for batch, (first, last) in self.ranges().items()
             if any(first <= high and last >= low for low, high in spans)
         )
-        return rows.where(" OR ".join(f"{self._column} BETWEEN {a} AND {b}" for a, b in spans))
+        inside = (f"{self._column} BETWEEN {low} AND {high}" for low, high in spans)
+        return rows.where(" OR ".join(inside) or "false")
 
 
 class MergedTable:

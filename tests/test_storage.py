@@ -13,6 +13,7 @@ from salesflow.storage.tables import (
     BatchTable,
     MergedTable,
     Origin,
+    RangedTable,
     SharedTable,
     VersionedTable,
     remembered_listings,
@@ -135,3 +136,14 @@ def test_a_running_writer_lists_its_table_once(spark, tmp_path, monkeypatch):
         monkeypatch.setattr("salesflow.storage.tables.child_names", None)
         table.append(table.next_batch(), spark.range(2))
         assert (table.batches(), table.highest("id", default=None)) == ([0, 1], 1)
+
+
+def test_a_late_span_opens_its_own_batch_and_none_of_those_since(spark, tmp_path):
+    table = RangedTable(spark, str(tmp_path), "second BIGINT", "second")
+    for batch in range(4):
+        table.append(batch, spark.range(100 * batch, 100 * batch + 100, 1, 1).toDF("second"))
+    table.append(4, frame(spark, "second BIGINT", [(None,)]))
+    rows = table.within([(10, 11), (399, 450)])
+    assert_rows(rows, [(10,), (11,), (399,)])
+    assert {file.split("/")[-2] for file in rows.inputFiles()} == {"batch=0", "batch=3"}
+    assert table.within([]).isEmpty()

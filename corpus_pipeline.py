@@ -39,11 +39,12 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources by the square roots of their sizes until one runs out.
+    """Interleave the sources by the square roots of their sizes until 1% of the weight runs out.
 
-    Rare sources and rows without a source count as one. No document is repeated.
+    So a few stray rows are all used without ending the mixture. Every source has its own weight,
+    and rows without a source count as one. No document is repeated.
     """
-    return in_mixture_order(docs, temperature_weights(docs))
+    return in_mixture_order(docs, temperature_weights(docs), may_run_out=0.01)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

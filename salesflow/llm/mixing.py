@@ -6,19 +6,31 @@ released block with the earliest deadline. After any number of slots each source
 one block from its share. The schedule repeats, so one period gives every row its slot.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from heapq import heappop, heappush
+from itertools import batched, islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesflow.frames import literal_frame
 from salesflow.llm.ordering import hash_lane, with_start
 from salesflow.llm.rows import pack, read_corpus, unpack
+from salesflow.operators.joins import lookup_join
+from salesflow.scratch import materialize
+
+# A weight by source, or a table with one ``weight`` for each ``source``.
+Weights = Mapping[str | None, float] | DataFrame
 
 # As a key of the weights: all sources that are not named there, and rows without a source.
 OTHERS = None
 SCHEDULE = ("target_weight", "epoch", "block", "release", "deadline", "slot", "place", "in_mixture")
 
+# Even the lightest source has this many turns in a period, so that rounding hardly moves it.
+_LEAST_TURNS = 100
+_TURNS_PER_BATCH = 2**16
+
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schedule all documents, each source weighted by the square root of its size."""
@@ -26,95 +38,90 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(docs, temperature_weights(docs))
 
 
-def temperature_weights(
-    docs: DataFrame, exponent: float = 0.5, least_share: float = 0.01
-) -> dict[str | None, float]:
-    """Weigh each source by its number of documents to the power of ``exponent``.
+def temperature_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
+    """Give each ``source`` a ``weight``: its number of documents to the power of ``exponent``.
 
-    Sources under ``least_share`` of the rows are pooled as ``OTHERS``, which bounds the result. A
-    pool that is itself smaller takes in the smallest source, lest it end the mixture early.
+    Rows without a source count as one source.
     """
-    total = docs.count()
-    large = F.col("source").isNotNull() & (F.col("count") >= least_share * total)
-    sizes = dict(sorted(docs.groupBy("source").count().where(large).collect()))
-    if pooled := total - sum(sizes.values()):
-        if pooled < least_share * total:
-            pooled += sizes.pop(min(sizes, key=sizes.get))
-        sizes[OTHERS] = pooled
-    return {source: size**exponent for source, size in sizes.items()}
+    return docs.groupBy("source").agg(F.pow(F.count("*"), exponent).alias("weight"))
 
 
 def mix_sources(
     docs: DataFrame,
-    weights: Mapping[str | None, float],
+    weights: Weights,
     block_size: int = 4,
     size: Column | None = None,
     slots: int | None = None,
     seed: int = 0,
     resolution: int = 10_000,
+    may_run_out: float = 0.0,
 ) -> DataFrame:
     """Give every row its ``slot`` in the mixture and its ``place`` in that slot's block.
 
     Blocks hold ``block_size`` rows or, if ``size`` is given, that much of it (tokens, say; null and
     less than 1 count as 1). A row belongs to the ``block`` in which it starts. Weights are
-    relative. ``target_weight`` shows them as rounded, to at least one part in about ``resolution``.
+    relative. ``target_weight`` shows them as rounded to whole turns in a period, which has about
+    ``resolution`` slots, or as many more as give the lightest source a hundred turns.
 
-    Rows are ``in_mixture`` up to the first slot whose source has run out. If a number of ``slots``
-    is asked for instead, sources start over as often as needed, and their rows come again with the
-    next ``epoch``. Rows that are left over are still returned; those of a source without weight
-    have a null schedule. Equal deadlines go to the source that sorts first, repeated rows and null
-    ids or texts are scheduled like any other, and no rows give no rows.
+    Rows are ``in_mixture`` up to the first slot whose source has run out, which a tiny source does
+    early. Sources that together hold at most the fraction ``may_run_out`` of the weight leave their
+    later slots empty rather than end the mixture. If a number of ``slots`` is asked for instead,
+    sources start over as often as needed, and their rows come again with the next ``epoch``.
+
+    Rows that are left over are still returned; those of a source without weight have a null
+    schedule. Equal deadlines go to the source that sorts first, repeated rows and null ids or texts
+    are scheduled like any other, and no rows give no rows.
     """
-    if block_size < 1 or any(not 0 <= weight < float("inf") for weight in weights.values()):
-        raise ValueError("block_size must be positive, and weights finite and not negative")
-    spark = docs.sparkSession
-    sources = sorted(filter(weights.get, weights), key=lambda source: (source is OTHERS, source))
-    shares = [max(1, round(resolution * weights[name] / sum(weights.values()))) for name in sources]
-    timetable, period = pfair_period(shares), sum(shares)
+    if block_size < 1 or not 0 <= may_run_out < 1:
+        raise ValueError("block_size must be positive, and may_run_out at least 0 and under 1")
+    sources = _number_sources(docs, weights)
+    shares = sources.where("weight > 0").select("stream", _share(sources, resolution))
+    period = shares.agg(F.sum("share")).first()[0] or 0
+    others = sources.where("source IS NULL").selectExpr("coalesce(max(stream), -1)").first()[0]
 
     size = F.lit(1) if size is None else F.greatest(size, F.lit(1))
-    rows = pack(docs, stream=_stream_number(sources, weights), size=size.cast("long"))
-    totals = dict(rows.groupBy("stream").sum("size").collect())
+    rows = pack(docs, source=F.col("source"), size=size.cast("long"))
+    rows = lookup_join(rows, sources, ["source"]).selectExpr(
+        "row", f"coalesce(stream, {others}) AS stream", "size"
+    )
+    totals = rows.groupBy("stream").agg(F.sum("size").alias("total"))
+    blocks = F.expr(f"(zeroifnull(total) + {block_size - 1}) DIV {block_size}")
+    streams = materialize(shares.join(totals, "stream", "left").withColumn("blocks", blocks))
     if slots is None:
-        missing = [-(-totals.get(stream, 0) // block_size) for stream in range(len(sources))]
-        ends = (j // len(own) * period + own[j % len(own)] for j, own in zip(missing, timetable))
-        slots, wanted = min(ends, default=0), [0] * len(sources)
+        timetable = _timetable(streams, F.expr("least(share, blocks + 1)"))
+        slots = _end_of_mixture(streams, timetable, period, may_run_out)
+        streams = streams.withColumn("wanted", F.lit(0))
     else:
-        wanted = [sum(-(-(slots - slot) // period) for slot in own) for own in timetable]
-    streams = literal_frame(
-        spark,
-        [
-            {"stream": stream, "turns": own, "total": totals.get(stream), "wanted": wanted[stream]}
-            for stream, own in enumerate(timetable)
-        ],
-        "stream INT, turns ARRAY<INT>, total BIGINT, wanted BIGINT",
-    )
+        timetable = _timetable(streams, F.col("share"))
+        wanted = F.expr(f"sum(({slots + period - 1} - first_slot) DIV {period}) AS wanted")
+        streams = materialize(streams.join(timetable.groupBy("stream").agg(wanted), "stream"))
 
     draw = F.xxhash64(F.lit(seed), "row.doc_id")
     tie = F.xxhash64("row.text" if "text" in docs.columns else "row.source")
     order = [draw, tie, "size"]
+    started = with_start(rows, ["stream"], hash_lane(rows, draw, tie), order, F.col("size"))
     last_epoch = f"greatest((wanted * {block_size} - start - 1) DIV total, 0)"
-    scheduled = (
-        with_start(rows, ["stream"], hash_lane(rows, draw, tie), order, F.col("size"))
-        .join(F.broadcast(streams), "stream", "left")
+    in_blocks = (
+        lookup_join(started, streams, ["stream"])
         .withColumn("epoch", F.expr(f"explode(sequence(0, int({last_epoch})))"))
-        .withColumns({"offset": F.expr("epoch * total + start"), "share": F.array_size("turns")})
-        .selectExpr(
-            "row",
-            f"try_divide(share, {period}) AS target_weight",
-            "epoch",
-            f"offset DIV {block_size} AS block",
-            f"block * {period} DIV share AS release",
-            f"((block + 1) * {period} + share - 1) DIV share AS deadline",
-            f"block DIV share * {period} + turns[int(block % share)] AS slot",
-            f"offset % {block_size} AS place",
-            f"coalesce(slot < {slots}, false) AS in_mixture",
-        )
+        .withColumn("offset", F.expr("epoch * total + start"))
+        .selectExpr("*", f"offset DIV {block_size} AS block", "block % share AS turn")
+    )
+    scheduled = lookup_join(in_blocks, timetable, ["stream", "turn"]).selectExpr(
+        "row",
+        f"try_divide(share, {period}) AS target_weight",
+        "epoch",
+        "block",
+        f"block * {period} DIV share AS release",
+        f"((block + 1) * {period} + share - 1) DIV share AS deadline",
+        f"block DIV share * {period} + first_slot AS slot",
+        f"offset % {block_size} AS place",
+        f"coalesce(slot < {slots}, false) AS in_mixture",
     )
     return unpack(scheduled, *SCHEDULE)
 
 
-def in_mixture_order(docs: DataFrame, weights: Mapping[str | None, float], **settings) -> DataFrame:
+def in_mixture_order(docs: DataFrame, weights: Weights, **settings) -> DataFrame:
     """Return just the rows that ``mix_sources`` puts in the mixture, unchanged and in its order."""
     carried = docs.select("doc_id", "source", F.xxhash64("text").alias("text"), F.struct("*"))
     mixed = mix_sources(carried.toDF("doc_id", "source", "text", "row"), weights, **settings)
@@ -123,21 +130,75 @@ def in_mixture_order(docs: DataFrame, weights: Mapping[str | None, float], **set
 
 def pfair_period(shares: Sequence[int]) -> list[list[int]]:
     """Return the slots that each source gets in a period of ``sum(shares)`` slots."""
-    period = sum(shares)
     taken = [[] for _ in shares]
-    for slot in range(period):
-        released = (
-            (-(-(len(own) + 1) * period // share), source)
-            for source, (share, own) in enumerate(zip(shares, taken))
-            if len(own) * period // share <= slot
-        )
-        _deadline, source = min(released)
+    for source, _turn, slot in _pfair_turns(shares):
         taken[source].append(slot)
     return taken
 
 
-def _stream_number(sources: list[str | None], weights: Mapping[str | None, float]) -> Column:
-    """The index in ``sources`` under which a row is scheduled, or -1."""
-    numbers = dict.fromkeys([OTHERS, *weights], -1) | {name: i for i, name in enumerate(sources)}
-    others = F.lit(numbers.pop(OTHERS))
-    return F.coalesce(*(F.when(F.col("source") == name, i) for name, i in numbers.items()), others)
+def _pfair_turns(shares: Sequence[int]) -> Iterator[tuple[int, int, int]]:
+    """Yield a period in order: the source, the number of its turn, and the slot."""
+    period = sum(shares)
+    waiting, released = [(0, source, 0) for source in range(len(shares))], []
+    for slot in range(period):
+        while waiting and waiting[0][0] <= slot:
+            _release, source, turn = heappop(waiting)
+            heappush(released, (-(-(turn + 1) * period // shares[source]), source, turn))
+        _deadline, source, turn = heappop(released)
+        heappush(waiting, ((turn + 1) * period // shares[source], source, turn + 1))
+        yield source, turn, slot
+
+
+def _number_sources(docs: DataFrame, weights: Weights) -> DataFrame:
+    """Store the weights, each with a ``stream`` number that rises with its source."""
+    if not isinstance(weights, DataFrame):
+        entries = [{"source": name, "weight": float(weight)} for name, weight in weights.items()]
+        schema = f"source {dict(docs.dtypes)['source']}, weight DOUBLE"
+        weights = literal_frame(docs.sparkSession, entries, schema)
+    ordered = weights.repartition(1).sortWithinPartitions(F.asc_nulls_last("source"))
+    number = "monotonically_increasing_id() AS stream"
+    sources = materialize(ordered.selectExpr("source", "double(weight) AS weight", number))
+    usable = "CASE WHEN weight >= 0 AND weight < double('inf') THEN struct(source) END"
+    if sources.selectExpr(f"count(DISTINCT {usable}) < count(*)").first()[0]:
+        raise ValueError("weights must be finite and not negative, and one for each source")
+    return sources
+
+
+def _share(sources: DataFrame, resolution: int) -> Column:
+    """A source's number of turns in a period."""
+    total, least = sources.where("weight > 0").agg(F.sum("weight"), F.min("weight")).first()
+    scale = max(resolution / total, _LEAST_TURNS / least) if total else 0.0
+    return F.bround(F.col("weight") * scale).cast("long").alias("share")
+
+
+def _timetable(streams: DataFrame, turns: Column) -> DataFrame:
+    """Store the ``first_slot`` of each stream's first ``turns`` turns.
+
+    Each slot depends on those before it, so one task walks the period, holding an entry per stream.
+    """
+
+    def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, shares, needed = columns = [], [], []
+        for batch in batches:
+            for column, values in zip(columns, batch.columns):
+                column += values.to_pylist()
+        period = _pfair_turns(shares)
+        entries = ((numbers[at], turn, slot) for at, turn, slot in period if turn < needed[at])
+        for part in batched(islice(entries, sum(needed)), _TURNS_PER_BATCH):
+            yield pa.record_batch(list(map(pa.array, zip(*part))), ["stream", "turn", "first_slot"])
+
+    ordered = streams.select("stream", "share", turns).repartition(1).sortWithinPartitions("stream")
+    return materialize(ordered.mapInArrow(walk, "stream BIGINT, turn BIGINT, first_slot BIGINT"))
+
+
+def _end_of_mixture(
+    streams: DataFrame, timetable: DataFrame, period: int, may_run_out: float
+) -> int:
+    """The first slot at which more than ``may_run_out`` of the weight has missed a turn."""
+    missed = (
+        streams.withColumn("turn", F.expr("blocks % share"))
+        .join(timetable, ["stream", "turn"])
+        .selectExpr("share", f"blocks DIV share * {period} + first_slot AS slot")
+        .withColumn("run_out", F.sum("share").over(Window.orderBy("slot")))
+    )
+    return missed.where(F.col("run_out") > may_run_out * period).agg(F.min("slot")).first()[0] or 0

@@ -89,9 +89,35 @@ def test_blocks_can_be_measured_in_any_size(spark):
     assert 600 <= sizes["web"] < 609 and 300 <= sizes["books"] < 309
 
 
-def test_rare_and_missing_sources_are_pooled(spark):
+def test_only_missing_sources_are_pooled(spark):
     docs = corpus(spark, {"web": 400, "books": 98, "rare": 1, None: 1})
-    assert temperature_weights(docs) == {"web": 20, OTHERS: 10}
+    expected = {"web": 20, "books": 98**0.5, "rare": 1, OTHERS: 1}
+    assert dict(tuples(temperature_weights(docs))) == expected
+
+
+def test_hundreds_of_small_sources_keep_their_shares_beside_a_hot_one(spark):
+    sizes = {"hot": 3000} | {f"small{n}": 16 + n % 9 for n in range(300)}
+    docs = corpus(spark, sizes)
+    rows = dicts(mix_sources(docs, temperature_weights(docs)))
+    total = sum(size**0.5 for size in sizes.values())
+    weights = {row["source"]: row["target_weight"] for row in rows}
+    assert weights == pytest.approx({name: n**0.5 / total for name, n in sizes.items()}, rel=0.01)
+    assert greatest_lag(sources_by_slot(rows), weights) < 1
+    assert all(row["release"] <= row["slot"] < row["deadline"] for row in rows)
+    assert len({(row["slot"], row["place"]) for row in rows}) == len(rows) == sum(sizes.values())
+    assert {row["source"] for row in rows if row["in_mixture"]} == set(sizes)
+
+
+def test_the_period_grows_to_fit_the_lightest_source(spark):
+    mixed = mix_sources(corpus(spark, {"web": 8, "rare": 8}), {"web": 49_999, "rare": 1})
+    weights = dict(tuples(mixed.select("source", "target_weight")))
+    assert weights == pytest.approx({"web": 0.99998, "rare": 0.00002})
+
+
+@pytest.mark.parametrize("weight", [-1, float("inf"), float("nan")])
+def test_unusable_weights_are_refused(spark, weight):
+    with pytest.raises(ValueError):
+        mix_sources(corpus(spark, {"web": 1}), {"web": weight})
 
 
 def test_odd_rows_come_back_unchanged_and_interleaved(spark):

@@ -1,5 +1,9 @@
 """The stages of the corpus pipeline, one after the other."""
 
+from collections import Counter
+
+import pytest
+
 import corpus_pipeline
 from salesflow.llm.rows import read_corpus
 from salesflow.scratch import materialize
@@ -42,6 +46,15 @@ def test_every_stage_takes_effect(spark):
     assert all(row["round_trip"] and row["n_chars"] == len(row["text"]) for row in rows)
 
 
+def test_stray_sources_neither_end_nor_bend_the_mixture(spark):
+    sources = ["web"] * 40_000 + ["books"] * 10_000 + ["stray", None]
+    docs = frame(spark, DOCUMENTS, [(i, "text", "en", name, 4) for i, name in enumerate(sources)])
+    mixed = [row["source"] for row in dicts(corpus_pipeline.mix(spark, docs, ""))]
+    assert Counter(mixed) == {"web": pytest.approx(20_000, abs=8)} | Counter(sources[40_000:])
+    # A source with one part in 302 is due within as many blocks of four.
+    assert {"stray", None} <= set(mixed[: 302 * 4])
+
+
 def test_no_rows(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

@@ -116,7 +116,8 @@ def lineage_stale_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def presence_in(topic: str) -> DataFrame:
         paths = declared.where(F.col("dataset_name") == topic).selectExpr("field_name AS path")
-        return path_presence(only_objects(*payloads[topic]), paths).selectExpr(
+        parsed, column = payloads[topic]
+        return path_presence(only_objects(parsed, column), paths, column).selectExpr(
             f"'{topic}' AS dataset_name", "path AS field_name", "present"
         )
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesflow.operators.joins import semi_join
+
 _MEMBERS = "try_cast(node.value AS MAP<STRING, VARIANT>)"
 _ELEMENTS = "try_cast(node.value AS ARRAY<VARIANT>)"
 _NODES = "ARRAY<STRUCT<path: STRING, value: VARIANT>>"
@@ -31,6 +33,19 @@ _WALK = f"""aggregate(
         flatten(opened.below) AS level, concat(walk.seen, opened.seen) AS seen))[0]),
     walk -> array_sort(walk.seen))"""
 
+# The fields of one level's objects. No dotted path leads to a field with a dot in its name.
+_FIELDS = f"""flatten(transform(walk.level, node -> coalesce(
+    transform(filter(map_entries({_MEMBERS}), member -> NOT contains(member.key, '.')),
+        member -> (concat_ws('.', node.path, member.key) AS path, member.value AS value)),
+    array())))"""
+
+_FIELD_PATHS = f"""aggregate(
+    array_repeat(0, depth),
+    CAST((array((NULL, doc)), array(NULL)) AS STRUCT<level: {_NODES}, seen: ARRAY<STRING>>),
+    (walk, _) -> transform(array({_FIELDS}), fields -> (
+        fields AS level, concat(walk.seen, fields.path) AS seen))[0],
+    walk -> walk.seen)"""
+
 
 def field_census(objects: DataFrame) -> DataFrame:
     """Count values and documents per ``path`` and ``json_type``, with the span of ``arrived_at``.
@@ -54,18 +69,19 @@ def field_census(objects: DataFrame) -> DataFrame:
     )
 
 
-def path_presence(objects: DataFrame, paths: DataFrame) -> DataFrame:
+def path_presence(objects: DataFrame, paths: DataFrame, column: str = "json_text") -> DataFrame:
     """Count the objects in which each dotted ``path`` is ``present``; null stands for the root.
 
-    Only those paths are descended, and arrays are not entered. Absent paths get no row.
+    Each object, parsed from ``column``, lists its own paths as deep as the longest wanted one, and
+    their tallies are matched with ``paths``. So an object costs the same however many paths are
+    wanted. Arrays are not entered. Absent paths get no row.
     """
-    # Variant paths cannot spell every name, so unusual ones are looked up member by member.
-    value = r"""IF(path RLIKE r'^\w++(\.\w++)*+\z', try_variant_get(doc, '$.' || path), aggregate(
-        split(path, r'\.'), doc, (node, name) -> try_cast(node AS MAP<STRING, VARIANT>)[name]))"""
-    found = f"array_append(filter(paths, path -> {value} IS NOT NULL), string(NULL))"
-    return (
-        objects.withColumn("paths", paths.agg(F.collect_set("path")).scalar())
-        .selectExpr(f"explode({found}) AS path")
+    deepest = paths.selectExpr(r"zeroifnull(max(size(split(path, r'\.'))))").scalar()
+    tallies = (
+        objects.withColumn("depth", F.least(deepest, F.regexp_count(column, F.lit("[{]"))))
+        .selectExpr(f"explode({_FIELD_PATHS}) AS path")
         .groupBy("path")
         .agg(F.count("*").alias("present"))
     )
+    root = objects.sparkSession.sql("SELECT string(NULL) AS path")
+    return semi_join(tallies, paths.select("path").union(root), ["path"])

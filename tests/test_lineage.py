@@ -5,12 +5,15 @@ from collections import Counter, defaultdict
 from datetime import datetime
 from functools import cache
 from itertools import pairwise
+from time import monotonic
 
 from salesflow.lineage import datasets, export, graph, reporting
 from salesflow.lineage.runs import lineage_output_freshness
+from salesflow.operators.decoding import decode
+from salesflow.operators.profiling import path_presence
 from salesflow.sources import topics
 from tests import brute_force as bf
-from tests.support import assert_rows, dicts, messages
+from tests.support import assert_rows, dicts, frame, messages
 
 
 def mentions(tables):
@@ -102,6 +105,33 @@ def test_lineage_stale_fields(spark, tables):
     assert_rows(datasets.lineage_stale_fields(spark, tables.path), expected)
 
 
+def test_paths_follow_object_fields_of_any_name(spark):
+    documents = [
+        {"a": {"b": None, "c": {"d": {"e": 1}}}, "list": [{"b": 1}], "text": '{"b": 1}'},
+        {"a.b": 1, "a.c": {"d": 1}, "A": 1, "": {"": 1, "x y": 1}},
+        {"a": {"": 1}},
+        {},
+    ]
+    wanted = ["a", "a", "A", "a.b", "a.c.d", "a.", "", ".", ".x y", "list.b", "text.b", "b"]
+    objects = decode(messages(spark, *enumerate(documents)))
+    paths = frame(spark, "path STRING", [(path,) for path in wanted])
+    once = [(path, 1) for path in ("A", "a.b", "a.c.d", "a.", "", ".", ".x y")]
+    assert_rows(path_presence(objects, paths), [(None, 4), ("a", 2), *once])
+    assert_rows(path_presence(objects, paths.limit(0)), [(None, 4)])
+
+
+def test_documents_cost_no_more_when_many_paths_are_wanted(spark):
+    objects = decode(spark.range(20_000).selectExpr("to_json(named_struct('f0', id)) AS payload"))
+
+    def seconds(wanted):
+        paths, started = spark.range(wanted).selectExpr("'f' || id AS path"), monotonic()
+        assert_rows(path_presence(objects, paths), [(None, 20_000), ("f0", 20_000)])
+        return monotonic() - started
+
+    few = seconds(5)
+    assert min(seconds(2000), seconds(2000)) < 3 * few + 2
+
+
 def test_lineage_downstream_impact(spark, tables):
     expected = [
         (*source, *target, hops)

@@ -15,7 +15,7 @@ from salesflow.frames import run_together, stored_bytes
 from salesflow.lineage.reporting import reported
 from salesflow.operators.ranking import cut_points
 from salesflow.sources.folders import watch_table
-from salesflow.storage.files import FolderWriter, child_names, make_folder, move
+from salesflow.storage.files import FolderWriter, child_names, children, make_folder, move
 from salesflow.streaming.job import StreamJob
 
 # A table, and the whole number or time that orders it.
@@ -24,6 +24,8 @@ OrderedTable = tuple[DataFrame, Column | str]
 BATCHES = 3
 # A batch takes at most about this much stored input for each core.
 BATCH_BYTES_PER_CORE = 128 * 2**20
+# A task takes about this much of a batch, which is several times larger once decoded and cached.
+TASK_BYTES = 8 * 2**20
 
 
 def replay(job: StreamJob, *tables: OrderedTable, batches: int = BATCHES) -> None:
@@ -43,7 +45,7 @@ def replay(job: StreamJob, *tables: OrderedTable, batches: int = BATCHES) -> Non
 
     folders = [f"{job.folder}/{name}/{number}" for number in range(len(tables))]
     streams = [
-        watch_table(spark, f"{folder}/released", rows.schema)
+        _in_small_tasks(watch_table(spark, f"{folder}/released", rows.schema), folder)
         for folder, (rows, _) in zip(folders, tables, strict=True)
     ]
     writer = job.writer(*streams)
@@ -80,6 +82,25 @@ def _hold(
     run_together(spark, *writes)
 
 
+def _in_small_tasks(stream: DataFrame, folder: str) -> DataFrame:
+    """Deal the batches of a backlog out to as many tasks as its largest part needs.
+
+    Spark would read a part with one task per core at most, and with far fewer if the table is
+    stored in order, since a part then lies in a few large files. Small parts are not shuffled.
+    """
+    spark = stream.sparkSession
+    parts = [
+        [file.size for file in children(spark, f"{folder}/{state}/{part}")]
+        for state in ("held", "released")
+        for part in child_names(spark, f"{folder}/{state}")
+    ]
+    cores = spark.sparkContext.defaultParallelism
+    tasks = -(-max(map(sum, parts), default=0) // TASK_BYTES)
+    if tasks <= cores and all(size <= TASK_BYTES for sizes in parts for size in sizes):
+        return stream
+    return stream.repartition(max(tasks, cores), _digest(stream)["low"])
+
+
 def _digest(rows: DataFrame) -> Column:
     """128 bits of a row's values and of which ones are null."""
     values = [f"map_entries({name})" if kind[:4] == "map<" else name for name, kind in rows.dtypes]

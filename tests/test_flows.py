@@ -3,6 +3,9 @@
 import json
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from salesflow.plans.end_to_end import SalesLoad, sales_end_to_end
 from salesflow.plans.lookups import replay_enriched_documents
 from salesflow.plans.product_poll import product_table_poll
@@ -14,6 +17,7 @@ from salesflow.streaming.end_to_end import (
 )
 from salesflow.streaming.ingest import invoice_file_ingest, seller_soap_ingest
 from salesflow.streaming.processor import invoice_processor_stream
+from salesflow.streaming.stage import Stage
 from tests import awkward
 from tests import brute_force as bf
 from tests.support import assert_rows, at, dicts
@@ -183,3 +187,31 @@ def test_stage_telemetry_stream(spark, tables):
             totals.update(counts)
             expected.append(("here", job, day, len(rows), *counts.values(), *totals.values()))
     assert_rows(stage_telemetry_stream(spark, tables.path, batches=2, namespace="here"), expected)
+
+
+@pytest.fixture
+def one_large_file(tmp_path, monkeypatch):
+    """Two topics of 2,000 made-up messages, each in one file that is too large for a task."""
+    monkeypatch.setattr("salesflow.streaming.replay.TASK_BYTES", 2**11)
+    topic = [(n, None, json.dumps({"invoiceId": str(n)}), at(seconds=n)) for n in range(2000)]
+    return awkward.write(tmp_path, {"invoice_messages": topic, "result_messages": topic})
+
+
+@pytest.fixture
+def task_rows(monkeypatch):
+    """Note for each kind of stage the most rows of a batch that one task has."""
+    most, handle = Counter(), Stage.handle
+
+    def count_and_handle(stage, rows, origin):
+        for _, size in rows.groupBy(F.spark_partition_id()).count().collect():
+            most[stage.job.name] = max(most[stage.job.name], size)
+        return handle(stage, rows, origin)
+
+    monkeypatch.setattr(Stage, "handle", count_and_handle)
+    return most
+
+
+def test_a_site_flow_shares_a_large_batch_among_small_tasks(spark, one_large_file, task_rows):
+    results = configured_site_flow_stream(spark, one_large_file, batches=1)
+    assert_rows(results.select("offset_no", "invoice_id"), [(n, str(n)) for n in range(2000)])
+    assert 0 < task_rows["invoice-stream-processor"] < 200

@@ -4,11 +4,13 @@ Every aspect is scored as a surprise, roughly the negative log of how often the
 something at least as odd. Surprises are comparable, and add up to the invoice's score.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesflow.functions.times import HOUR, time_block, utc_day
-from salesflow.operators.joins import lookup_join
+from salesflow.operators.joins import even_lookup_join
 from salesflow.operators.ranking import with_position
 from salesflow.records.invoices import read_invoices
 from salesflow.scratch import materialize
@@ -20,6 +22,33 @@ ASPECTS = ("amount", "line_count", "items", "buyer", "timing")
 _PRIOR_INVOICES = 3
 _HOURS_PER_SHIFT = 4
 
+# An invoice has one value for each of its skus and for each other aspect.
+VALUES_PER_TASK = 2**19
+_HOT_KEYS_PER_TASK = 4
+
+
+@dataclass(frozen=True)
+class _Workload:
+    """How many values there are to score, and how many tasks share them."""
+
+    values: int
+    tasks: int
+
+    @classmethod
+    def of(cls, invoices: DataFrame) -> "_Workload":
+        values = invoices.agg(F.sum(F.size("skus") + len(ASPECTS) - 1)).first()[0] or 0
+        cores = invoices.sparkSession.sparkContext.defaultParallelism
+        return cls(values, max(cores, -(-values // VALUES_PER_TASK)))
+
+    def by_invoice(self, rows: DataFrame) -> DataFrame:
+        """Deal rows out to the tasks, those of one invoice together."""
+        return rows.repartition(self.tasks, "offset_no")
+
+    def look_up(self, rows: DataFrame, summary: DataFrame, keys: list[str], size: str) -> DataFrame:
+        """Join the rows with a summary of them, whose column ``size`` counts each key's values."""
+        is_hot = F.col(size) > self.values / (self.tasks * _HOT_KEYS_PER_TASK)
+        return even_lookup_join(rows, materialize(summary), keys, is_hot, self.tasks)
+
 
 def anomaly_scores(invoices: DataFrame) -> DataFrame:
     """Score each invoice on every aspect, and name the aspect that stands out as ``reason``.
@@ -37,11 +66,12 @@ def anomaly_scores(invoices: DataFrame) -> DataFrame:
         F.expr(f"round(nvl(avg(surprise) FILTER (WHERE aspect = '{name}'), 0), 4) AS {name}_score")
         for name in ASPECTS
     ]
-    surprises = _size_surprises(scored).unionByName(_rarity_surprises(scored))
+    work = _Workload.of(scored)
+    surprises = _size_surprises(scored, work).unionByName(_rarity_surprises(scored, work))
     strongest = ", ".join(f"({name}_score AS score, '{name}' AS aspect)" for name in ASPECTS)
     return (
-        scored.select("offset_no", "invoice_id", "seller_ssn", "amount")
-        .join(surprises.groupBy("offset_no").agg(*per_aspect), "offset_no")
+        work.by_invoice(scored.select("offset_no", "invoice_id", "seller_ssn", "amount"))
+        .join(work.by_invoice(surprises).groupBy("offset_no").agg(*per_aspect), "offset_no")
         .selectExpr(
             "*",
             f"round({' + '.join(f'{name}_score' for name in ASPECTS)}, 4) AS score",
@@ -61,12 +91,12 @@ def invoice_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_position(scores, [F.desc("score"), "offset_no"])
 
 
-def _size_surprises(invoices: DataFrame) -> DataFrame:
+def _size_surprises(invoices: DataFrame, work: _Workload) -> DataFrame:
     """Compare amount and line count with the seller's other invoices, by Student's t density.
 
     The invoice itself is left out of the mean and the spread, so that it cannot mask itself.
     """
-    sizes = invoices.selectExpr(
+    sizes = work.by_invoice(invoices).selectExpr(
         "offset_no",
         "seller_ssn",
         """stack(2, 'amount', ln(1 + least(abs(amount), 1e300)), 'line_count', ln(1 + size(skus)))
@@ -75,7 +105,7 @@ def _size_surprises(invoices: DataFrame) -> DataFrame:
     profiles = sizes.groupBy("seller_ssn", "aspect").agg(
         F.count("*").alias("n"), F.avg("size").alias("mean"), F.var_pop("size").alias("variance")
     )
-    compared = lookup_join(sizes, profiles, ["seller_ssn", "aspect"]).selectExpr(
+    compared = work.look_up(sizes, profiles, ["seller_ssn", "aspect"], "n").selectExpr(
         "offset_no",
         "aspect",
         "zeroifnull(try_divide(n * pow(size - mean, 2), n - 1)) AS own_squares",
@@ -85,10 +115,10 @@ def _size_surprises(invoices: DataFrame) -> DataFrame:
     return compared.select("offset_no", "aspect", "surprise")
 
 
-def _rarity_surprises(invoices: DataFrame) -> DataFrame:
+def _rarity_surprises(invoices: DataFrame, work: _Workload) -> DataFrame:
     """Score each sku, buyer and shift by the share of the seller's values that are as rare."""
     single = "named_struct('aspect', '{}', 'value', {})".format
-    values = invoices.selectExpr(
+    values = work.by_invoice(invoices).selectExpr(
         "offset_no",
         "seller_ssn",
         f"""inline(concat(
@@ -101,7 +131,8 @@ def _rarity_surprises(invoices: DataFrame) -> DataFrame:
     whole = Window.partitionBy(*profile)
     share = F.sum("rows").over(whole.orderBy("times")) / F.sum("rows").over(whole)
     levels = counts.groupBy(*profile, "times").agg(F.sum("times").alias("rows"))
-    rarities = lookup_join(counts, levels.withColumn("surprise", -F.ln(share)), [*profile, "times"])
-    return lookup_join(values, rarities, [*profile, "value"]).select(
+    levels = levels.withColumn("surprise", -F.ln(share))
+    rarities = work.look_up(counts, levels, [*profile, "times"], "rows").drop("rows")
+    return work.look_up(values, rarities, [*profile, "value"], "times").select(
         "offset_no", "aspect", "surprise"
     )

@@ -29,6 +29,33 @@ def lookup_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) ->
     )
 
 
+def even_lookup_join(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], is_hot: Column, tasks: int
+) -> DataFrame:
+    """Like ``lookup_join``, in ``tasks`` tasks of about equal size. ``dimension`` is read twice.
+
+    Adaptive execution sizes tasks by compressed bytes, which lets millions of narrow rows into one.
+    The few rows of the dimension for which ``is_hot`` holds are broadcast, so their facts can go
+    to any task.
+    """
+    packed = F.struct(*keys).alias("_keys")
+    entry = F.struct(*(name for name in dimension.columns if name not in keys))
+    hot = dimension.where(is_hot).select(packed, entry.alias("_hot"))
+
+    def dealt(rows: DataFrame, lane: Column) -> DataFrame:
+        place = F.struct("_keys", lane.cast("bigint").alias("lane"))
+        return rows.withColumn("_keys", place).repartition(tasks, "_keys")
+
+    marked = facts.select("*", packed).join(F.broadcast(hot), "_keys", "left")
+    entries = dealt(dimension.select(packed, entry.alias("_entry")), F.lit(0))
+    return (
+        dealt(marked, F.when(F.isnull("_hot"), 0).otherwise(F.xxhash64(*facts.columns)))
+        .join(entries.hint("merge"), "_keys", "left")
+        .withColumn("_entry", F.coalesce("_hot", "_entry"))
+        .select(*facts.columns, "_entry.*")
+    )
+
+
 def semi_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows whose keys occur in ``wanted``, by way of ``lookup_join``."""
     marked = wanted.select(*keys).distinct().withColumn("_wanted", F.lit(True))

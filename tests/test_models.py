@@ -201,3 +201,21 @@ def test_planted_anomalies_come_first(spark):
     scores = anomaly_scores(invoices_in(messages(spark, *usual, *planted)))
     top = scores.orderBy(scores.score.desc()).limit(len(planted)).select("invoice_id", "reason")
     assert_rows(top, [(document["invoiceId"],) * 2 for _, document in planted])
+
+
+def test_more_invoices_are_scored_by_more_tasks(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    invoices = spark.range(1000 * cores).selectExpr(
+        "id AS offset_no",
+        "string(id) AS invoice_id",
+        "IF(id % 2 = 0, 'hot', string(nullif(id % 51, 0))) AS seller_ssn",
+        "string(nullif(id * id % 7, 0)) AS buyer_ssn",
+        "double(id % 97) AS amount",
+        "array('A', string(id * id % 13)) AS skus",
+        "timestamp_seconds(id * 600) AS arrived_at",
+    )
+    expected = tuples(anomaly_scores(invoices))
+    monkeypatch.setattr("salesflow.models.anomalies.VALUES_PER_TASK", 250 * 6)
+    placed = tuples(anomaly_scores(invoices).selectExpr("spark_partition_id()", "*"))
+    assert sorted(row[1:] for row in placed) == sorted(expected)
+    assert max(Counter(row[0] for row in placed).values()) < 400

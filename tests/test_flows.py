@@ -215,3 +215,11 @@ def test_a_site_flow_shares_a_large_batch_among_small_tasks(spark, one_large_fil
     results = configured_site_flow_stream(spark, one_large_file, batches=1)
     assert_rows(results.select("offset_no", "invoice_id"), [(n, str(n)) for n in range(2000)])
     assert 0 < task_rows["invoice-stream-processor"] < 200
+
+
+def test_lone_stages_share_a_large_batch_among_small_tasks(spark, one_large_file, task_rows):
+    counts = stage_telemetry_stream(spark, one_large_file, batches=1)
+    jobs = ["invoice-stream-processor", "result-consumer"]
+    expected = [(job, 2000, 2000, 0) for job in jobs]
+    assert_rows(counts.select("job_name", "records_in", "written", "errors"), expected)
+    assert all(0 < task_rows[job] < 200 for job in jobs)

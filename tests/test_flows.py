@@ -223,3 +223,10 @@ def test_lone_stages_share_a_large_batch_among_small_tasks(spark, one_large_file
     expected = [(job, 2000, 2000, 0) for job in jobs]
     assert_rows(counts.select("job_name", "records_in", "written", "errors"), expected)
     assert all(0 < task_rows[job] < 200 for job in jobs)
+
+
+def test_the_processor_shares_a_large_batch_among_small_tasks(spark, one_large_file, task_rows):
+    records = invoice_processor_stream(spark, one_large_file, batches=2)
+    expected = [(n, str(n)) for n in range(2000)]
+    assert_rows(records.select("offset_no", "original_invoice_id"), expected)
+    assert 0 < task_rows["invoice-stream-processor"] < 200

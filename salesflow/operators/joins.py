@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.frames import spread
-from salesflow.operators.sequences import following, preceding, scan
+from salesflow.operators.sequences import Cut, following, preceding, scan
 from salesflow.operators.timelines import along_timelines, fair_shares
 
 _AFTER_EVERY_VERSION = 2**63 - 1
@@ -107,8 +107,8 @@ def asof_join(
     if next_match:
         measures[next_match] = following("_version")
 
-    def match_versions(rows: DataFrame, block: list[Column]) -> DataFrame:
-        if len(block) > 1:
+    def match_versions(rows: DataFrame, block: Cut) -> DataFrame:
+        if len(block.parts) > 1:
             rows = _without_inner_versions(rows, keys)
         matched = scan(rows, keys, block, ["arrived_at", "_turn"], **measures)
         return matched.where("_version IS NULL").select(*facts.columns, *measures)

@@ -12,8 +12,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+
+@dataclass(frozen=True)
+class Cut:
+    """Blocks named by ``parts``, and the number of ``tasks`` that share them if not Spark's own."""
+
+    parts: list[Column]
+    tasks: int | None = None
+
+
 # A whole number, or several that are compared in turn, or none for keys that need no cutting.
-Block = Column | list[Column]
+Block = Column | list[Column] | Cut
 
 
 @dataclass(frozen=True)
@@ -81,8 +90,9 @@ def scan(
     """
     others = [name for name in rows.columns if name not in keys]
     values = [f"{measure.value} AS {name}" for name, measure in measures.items()]
-    parts = block if isinstance(block, list) else [block]
-    if not parts:
+    if not isinstance(block, Cut):
+        block = Cut(block if isinstance(block, list) else [block])
+    if not block.parts:
         whole = Window.partitionBy(*keys).orderBy(*order)
         results = (
             measure.combine(measure.over(name, whole), F.lit(None)).alias(name)
@@ -90,14 +100,11 @@ def scan(
         )
         return rows.selectExpr("*", *values).select(*keys, *others, *results)
 
-    blocks = {f"_block_{number}": F.zeroifnull(part) for number, part in enumerate(parts)}
+    blocks = {f"_block_{number}": F.zeroifnull(part) for number, part in enumerate(block.parts)}
     cell = [*blocks, "_keys"]
-    cells = (
-        rows.withColumns(blocks)
-        .select(*blocks, F.struct(*keys).alias("_keys"), *others)
-        .repartition(*cell)
-        .selectExpr("*", *values)
-    )
+    placed = rows.withColumns(blocks).select(*blocks, F.struct(*keys).alias("_keys"), *others)
+    dealt = placed.repartition(block.tasks, *cell) if block.tasks else placed.repartition(*cell)
+    cells = dealt.selectExpr("*", *values)
     within_block = Window.partitionBy(*cell).orderBy(*order)
     across_blocks = Window.partitionBy("_keys").orderBy(*blocks)
 

@@ -8,25 +8,31 @@ how the work is divided: every row is processed, and the result does not depend
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesflow.frames import in_tasks, tasks_for
 from salesflow.functions.times import HOUR, MICROS_PER_SECOND, time_block
+from salesflow.operators.sequences import Cut
 from salesflow.scratch import materialize_and_count
 
+# A task sorts about this many rows of the timelines.
+TASK_ROWS = 250_000
+
 _MOST_SHARES = 2**14
 _PROBES_PER_SHARE = 64
 
 
-def fair_shares(spark: SparkSession) -> int:
+def fair_shares(spark: SparkSession, tasks: int | None = None) -> int:
     """Return into how many shares the rows are divided; a group with more than one is a crowd."""
-    return min(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), _MOST_SHARES)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(2 * max(partitions, tasks or 0), _MOST_SHARES)
 
 
 def along_timelines(
     rows: DataFrame,
     keys: Sequence[str],
-    work: Callable[[DataFrame, list[Column]], DataFrame],
+    work: Callable[[DataFrame, Cut], DataFrame],
     lane: str = "0",
 ) -> DataFrame:
     """Return ``work(rows, block)`` for the ordinary keys together with that for the crowded ones.
@@ -36,13 +42,15 @@ def along_timelines(
     ``lane``, SQL for a number that does not fall in the order of rows that arrived together.
 
     The rows are computed once and stored in the shared folder, so select the needed columns first.
+    The number of tasks follows the number of rows.
     """
     rows, total = materialize_and_count(rows)
+    tasks = tasks_for(rows.sparkSession, total, TASK_ROWS)
     key = F.xxhash64(*keys)
     hour, second = time_block("arrived_at", HOUR), time_block("arrived_at", 1)
-    hot_keys, hours, seconds = _crowds(rows.select(key, hour, second), total)
+    hot_keys, hours, seconds = _crowds(rows.select(key, hour, second), total, tasks)
     if not hot_keys:
-        return work(rows, [])
+        return work(in_tasks(rows, tasks, *keys), Cut([]))
 
     start = (
         F.when(second.isin(seconds), F.unix_micros("arrived_at"))
@@ -51,16 +59,17 @@ def along_timelines(
     )
     block = [start, F.when(second.isin(seconds), F.expr(lane))] if seconds else [start]
     is_hot = key.isin(hot_keys)
-    return work(rows.where(~is_hot), []).unionByName(work(rows.where(is_hot), block))
+    ordinary = in_tasks(rows.where(~is_hot), tasks, *keys)
+    return work(ordinary, Cut([])).unionByName(work(rows.where(is_hot), Cut(block, tasks)))
 
 
-def _crowds(places: DataFrame, total: int) -> list[list[int]]:
+def _crowds(places: DataFrame, total: int, tasks: int | None) -> list[list[int]]:
     """List the keys, and their hours and seconds, that seem to hold more than a fair share.
 
     A fixed number of rows is probed per share, so no list has many more entries than shares.
     """
     levels = ["key", "hour", "second"]
-    probes = _PROBES_PER_SHARE * fair_shares(places.sparkSession)
+    probes = _PROBES_PER_SHARE * fair_shares(places.sparkSession, tasks)
     probed = places.toDF(*levels).sample(probes / max(total, probes), seed=0)
     crowds = probed.rollup(*levels).count().where(f"count > {_PROBES_PER_SHARE}").collect()
     return [sorted({crowd[level] for crowd in crowds} - {None}) for level in levels]

@@ -13,6 +13,7 @@ from salesflow.records.enrichment import (
     lookup_versions,
     lookups_in,
     match_on_arrival,
+    record_tasks,
     result_messages,
 )
 from salesflow.records.files import FILE_PATTERN
@@ -72,10 +73,11 @@ class SalesLoad:
         messages = files.where("parses")
         broken = files.where("NOT parses").select(*_AS_MESSAGE.values()).toDF(*_AS_MESSAGE)
         matched = match_on_arrival(lookups_in(messages), versions)
+        records = result_messages(messages, matched, tasks=record_tasks(messages))
         run_together(
             self._spark,
             lambda: self.quarantine.append(batch, broken),
-            lambda: self.records.append(batch, result_messages(messages, matched)),
+            lambda: self.records.append(batch, records),
         )
         self._consumer.store(result_rows(self.records.read([batch])), Origin(_WRITER, batch))
 

@@ -14,6 +14,7 @@ from salesflow.records.enrichment import (
     lookup_versions,
     lookups_in,
     match_latest,
+    record_tasks,
     result_messages,
 )
 from salesflow.records.invoices import SKU, read_invoices, with_invoice_fields
@@ -141,7 +142,8 @@ def replay_enriched_documents(
     )
     messages = read_payloads(spark, data_dir, "invoice_messages")
     with cached(for_enrichment(decode(messages))) as decoded:
-        records = result_messages(decoded, match_latest(lookups_in(decoded), versions))
+        matched = match_latest(lookups_in(decoded), versions)
+        records = result_messages(decoded, matched, tasks=record_tasks(decoded))
         stored = materialize(records.drop("topic"), output_dir)
     return stored.where("status = 'PROCESSED'").selectExpr(
         "offset_no",

@@ -1,11 +1,11 @@
 """The history of every seller's name, city and country."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.operators.joins import lookup_join, semi_join
 from salesflow.operators.ranking import keep_last
-from salesflow.operators.sequences import following, scan, total_before, with_previous_row
+from salesflow.operators.sequences import Cut, following, scan, total_before, with_previous_row
 from salesflow.operators.timelines import along_timelines
 from salesflow.plans.loads import id_ranges, new_rows
 from salesflow.records.sellers import SELLER_DETAILS, read_seller_messages, seller_versions
@@ -24,7 +24,7 @@ def seller_periods(versions: DataFrame) -> DataFrame:
     Of versions that arrived together only the last counts, so no period is empty.
     """
 
-    def period_starts(moments: DataFrame, block: list[Column]) -> DataFrame:
+    def period_starts(moments: DataFrame, block: Cut) -> DataFrame:
         compared = with_previous_row(moments, ["ssn"], block, ["arrived_at"])
         return scan(
             compared.where("NOT details <=> previous.details").drop("previous"),

@@ -11,7 +11,7 @@ from salesflow.functions.money import whole_cents
 from salesflow.functions.times import utc_day
 from salesflow.operators.joins import asof_join, lookup_join, semi_join
 from salesflow.operators.ranking import LOG_ORDER, cut_points, keep_last
-from salesflow.operators.sequences import following, scan
+from salesflow.operators.sequences import Cut, following, scan
 from salesflow.operators.timelines import along_timelines
 from salesflow.plans.loads import in_range, new_rows
 from salesflow.records.invoices import SKU, invoices_in
@@ -57,7 +57,7 @@ class Dimension:
     def add(self, load: int, versions: DataFrame) -> None:
         """Add members for new versions, and shorten the periods that they cut into."""
 
-        def with_ends(rows: DataFrame, block: list) -> DataFrame:
+        def with_ends(rows: DataFrame, block: Cut) -> DataFrame:
             return scan(rows, [self._name], block, LOG_ORDER, ends=following("arrived_at"))
 
         touched = semi_join(self._versions(), versions, [self._name]).withColumn("old", F.lit(True))

@@ -9,6 +9,7 @@ comes with its flat fields, so that nothing downstream has to parse it again.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesflow.frames import in_tasks, tasks_for
 from salesflow.functions import variants
 from salesflow.operators.joins import asof_join, lookup_join
 from salesflow.operators.ranking import LOG_ORDER, last_row
@@ -28,6 +29,9 @@ RECORD_SCHEMA = f"""{TOPIC_SCHEMA}, source_offset BIGINT, processed_at BIGINT, s
 WALL_CLOCK = "unix_millis(current_timestamp())"
 ERROR_MESSAGE = "IF(doc IS NULL, 'malformed_json', 'missing_invoice_id')"
 
+# A task writes the records of about this much invoice text.
+TASK_PAYLOAD_BYTES = 16 * 2**20
+
 LOOKUP_KEYS = ("is_seller", "key")
 _DETAILS = ("name", "category", "city", "country", "format")
 
@@ -83,17 +87,29 @@ def match_latest(lookups: DataFrame, versions: DataFrame) -> DataFrame:
     return lookup_join(lookups, latest, LOOKUP_KEYS)
 
 
-def result_messages(decoded: DataFrame, matched: DataFrame, clock: str = WALL_CLOCK) -> DataFrame:
+def record_tasks(decoded: DataFrame) -> int | None:
+    """Measure the messages right away, and return the ``tasks`` that their records need."""
+    size = decoded.selectExpr("nvl(sum(payload_bytes), 0)").first()[0]
+    return tasks_for(decoded.sparkSession, size, TASK_PAYLOAD_BYTES)
+
+
+def result_messages(
+    decoded: DataFrame, matched: DataFrame, clock: str = WALL_CLOCK, tasks: int | None = None
+) -> DataFrame:
     """Turn each invoice message into a row of ``RECORD_SCHEMA``, whose payload is its JSON record.
 
     ``matched`` holds the messages' lookups with their versions. ``clock`` is SQL for the time of
-    processing in epoch milliseconds.
+    processing in epoch milliseconds. ``tasks`` tasks share the work, or by default Spark's own.
     """
     details = ", ".join(f"version.{name}" for name in _DETAILS)
     is_line = "place > 0 AND key IS NOT NULL AS is_line"
     match = f"struct(place, {is_line}, {lookup_status('version')} AS status, {details})"
-    in_order = F.expr(f"sort_array(collect_list({match})) AS matches")
-    joined = decoded.join(matched.groupBy("offset_no").agg(in_order), "offset_no", "left")
+    matches = (
+        in_tasks(matched.selectExpr("offset_no", f"{match} AS match"), tasks, "offset_no")
+        .groupBy("offset_no")
+        .agg(F.expr("sort_array(collect_list(match)) AS matches"))
+    )
+    joined = in_tasks(decoded, tasks, "offset_no").join(matches, "offset_no", "left")
 
     def lines_with(status: str) -> str:
         lines = f"filter(matches, match -> match.is_line AND match.status = '{status}')"

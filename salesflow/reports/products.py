@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.functions import variants
@@ -12,7 +12,7 @@ from salesflow.functions.times import seconds_between, utc_month
 from salesflow.operators.joins import asof_join
 from salesflow.operators.pairs import frequent_pairs
 from salesflow.operators.ranking import LOG_ORDER, keep_last, top_per_group
-from salesflow.operators.sequences import with_previous_row
+from salesflow.operators.sequences import Cut, with_previous_row
 from salesflow.operators.timelines import along_timelines
 from salesflow.records.invoices import IS_LINE, SKU, current_invoices, newest_day, read_invoices
 from salesflow.records.products import catalog_versions, read_list_prices, read_product_versions
@@ -116,7 +116,7 @@ def product_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         "sku", "id", "arrived_at", "created_at", "price_usd"
     )
 
-    def new_prices(rows: DataFrame, block: list[Column]) -> DataFrame:
+    def new_prices(rows: DataFrame, block: Cut) -> DataFrame:
         """Keep the rows that set a price, each with the ``previous`` one that did."""
         with_previous = partial(
             with_previous_row, keys=["sku"], block=block, order=["arrived_at", "id"]

@@ -14,10 +14,12 @@ from salesflow.records.enrichment import (
     LOOKUP_KEYS,
     RECORD_SCHEMA,
     VERSIONS_SCHEMA,
+    WALL_CLOCK,
     for_enrichment,
     lookup_versions,
     lookups_in,
     match_on_arrival,
+    record_tasks,
     result_messages,
 )
 from salesflow.records.products import product_versions
@@ -42,7 +44,8 @@ class TappedEnrichment:
         self._leaving = Tap("out", {name: f"status = '{name}'" for name in ("PROCESSED", "ERROR")})
         lookups = lookups_in(decoded)
         matched = match_on_arrival(lookups, versions.versions_for(lookups))
-        self.records = self._leaving.watch(result_messages(self._entering.watch(decoded), matched))
+        entered, tasks = self._entering.watch(decoded), record_tasks(decoded)
+        self.records = self._leaving.watch(result_messages(entered, matched, WALL_CLOCK, tasks))
 
     def counts(self) -> list[dict]:
         """Return what both taps saw, once the records have been written."""

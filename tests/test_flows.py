@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from salesflow.plans.end_to_end import SalesLoad, sales_end_to_end
 from salesflow.plans.lookups import replay_enriched_documents
 from salesflow.plans.product_poll import product_table_poll
+from salesflow.sources.topics import RESULT_TOPIC
 from salesflow.streaming.consumer import result_consumer_stream
 from salesflow.streaming.end_to_end import (
     configured_site_flow_stream,
@@ -20,7 +21,7 @@ from salesflow.streaming.processor import invoice_processor_stream
 from salesflow.streaming.stage import Stage
 from tests import awkward
 from tests import brute_force as bf
-from tests.support import assert_rows, at, dicts
+from tests.support import assert_rows, at, dicts, soap
 
 
 def test_sales_end_to_end(spark, tables, tmp_path):
@@ -230,3 +231,36 @@ def test_the_processor_shares_a_large_batch_among_small_tasks(spark, one_large_f
     expected = [(n, str(n)) for n in range(2000)]
     assert_rows(records.select("offset_no", "original_invoice_id"), expected)
     assert 0 < task_rows["invoice-stream-processor"] < 200
+
+
+@pytest.fixture
+def many_lookups(tmp_path, monkeypatch):
+    """2,000 made-up invoices of one seller, too many for the session's shuffle partitions."""
+    monkeypatch.setattr("salesflow.records.enrichment.TASK_PAYLOAD_BYTES", 2**12)
+    monkeypatch.setattr("salesflow.operators.timelines.TASK_ROWS", 200)
+    invoices = (
+        {"invoiceId": str(n), "seller": {"ssn": "S"}, "items": [{"itemId": f"P{n % 200}"}]}
+        for n in range(2000)
+    )
+    topics = {
+        "invoice_messages": [
+            (n, None, json.dumps(invoice), at(minutes=n)) for n, invoice in enumerate(invoices)
+        ],
+        "product_messages": [(n, None, json.dumps({"sku": f"P{n}"}), at()) for n in range(100)],
+        "seller_messages": [
+            (n, None, soap(ssn="S", city=f"C{n}").encode(), at(minutes=500 * n)) for n in range(4)
+        ],
+    }
+    return awkward.write(tmp_path, topics)
+
+
+def most_records_of_a_task(spark, processor_folder):
+    records = spark.read.parquet(f"{processor_folder}/{RESULT_TOPIC}")
+    return max(size for _, size in records.groupBy("_metadata.file_path").count().collect())
+
+
+def test_the_processor_joins_a_large_batch_in_small_tasks(spark, many_lookups, tmp_path):
+    records = invoice_processor_stream(spark, many_lookups, f"{tmp_path}/out", batches=1)
+    expected = [(n, int(n % 200 < 100), f"C{n // 500}") for n in range(2000)]
+    assert_rows(records.select("offset_no", "lines_found", "seller_city"), expected)
+    assert most_records_of_a_task(spark, f"{tmp_path}/out") < 100

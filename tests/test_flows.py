@@ -264,3 +264,11 @@ def test_the_processor_joins_a_large_batch_in_small_tasks(spark, many_lookups, t
     expected = [(n, int(n % 200 < 100), f"C{n // 500}") for n in range(2000)]
     assert_rows(records.select("offset_no", "lines_found", "seller_city"), expected)
     assert most_records_of_a_task(spark, f"{tmp_path}/out") < 100
+
+
+def test_a_lone_processor_counts_a_batch_joined_in_small_tasks(spark, many_lookups, tmp_path):
+    counts = stage_telemetry_stream(spark, many_lookups, f"{tmp_path}/out", batches=1)
+    by_day = {"invoice-stream-processor": (1440, 560), "sellers-webservice-connector": (3, 1)}
+    expected = [(job, count, count) for job, days in by_day.items() for count in days]
+    assert_rows(counts.select("job_name", "records_in", "written"), expected)
+    assert most_records_of_a_task(spark, f"{tmp_path}/out/invoice-stream-processor") < 100
